@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.jobs.run_log import Batch, RunLog
 from waybill.sources.warehouse import DataFile, Warehouse
-from waybill.tables import Table
+from waybill.tables import RUN_HISTORY, Table
 
 
 class PlannedStop(RuntimeError):
@@ -18,16 +18,20 @@ class PlannedStop(RuntimeError):
 
 
 class StoppingWarehouse(Warehouse):
-    """A warehouse that writes one table after the other, and stops when it gets to `before`."""
+    """A warehouse that writes one table after the other, and stops once, at the table `before`.
+
+    A batch that has nothing to write there is stopped before its success is logged.
+    """
 
     parallel_writes = 1
 
     def __init__(self, spark: SparkSession, root: str, before: Table) -> None:
         super().__init__(spark, root)
-        self._before = before
+        self._stops_at = {before, RUN_HISTORY}
 
     def write_files(self, table: Table, rows: DataFrame) -> list[DataFile]:
-        if table is self._before:
+        if table in self._stops_at:
+            self._stops_at.clear()
             raise PlannedStop(f"drill: stopped before writing {table.name}")
         return super().write_files(table, rows)
 

@@ -17,10 +17,8 @@ from waybill.streams import PRODUCTS, STREAMS, Stream
 IS_VALID = "(size(faults) = 0)"
 IS_UNPARSABLE = "array_contains(faults.rule, 'parse')"
 BROKEN_RULES = "array_join(sort_array(array_distinct(faults.rule)), ',')"
-FAULTS_AS_TEXT = (
-    "array_join(transform(faults, fault -> concat(fault.field, ' breaks the rule ', fault.rule)),"
-    " '\\n')"
-)
+_MESSAGES = "transform(faults, fault -> concat(fault.field, ' breaks the rule ', fault.rule))"
+FAULTS_AS_TEXT = f"array_join(sort_array(array_distinct({_MESSAGES})), chr(10))"
 
 _LINE_FIELD = literal(r"^event_data\.products\[(\d+)\]\.?(.*)$")
 

@@ -57,7 +57,7 @@ def merge_header_model(spark: SparkSession, folder: str) -> DataFrame:
     """Merge into the stored header what lies above its two high-water marks, and return it."""
     warehouse = inputs.working_copy(spark, folder, [*_SOURCES, CUR_SHIPMENT])
     build_models(warehouse, RUN_TIME, [CUR_SHIPMENT])
-    return warehouse.read(CUR_SHIPMENT).drop(ROOT_KEY, "meta_update_tmst")
+    return _write_times_last(warehouse.read(CUR_SHIPMENT)).drop(ROOT_KEY, "meta_update_tmst")
 
 
 def merge_products_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,4 +88,8 @@ def _stage_in_two_runs(spark: SparkSession, folder: str, stream: Stream) -> Data
 def _detail_model(spark: SparkSession, folder: str, stream: Stream, full_refresh: bool) -> DataFrame:
     warehouse = inputs.working_copy(spark, folder, [stream.cleansed, stream.detail])
     build_models(warehouse, RUN_TIME, [stream.staged, stream.detail], full_refresh=full_refresh)
-    return warehouse.read(stream.detail).drop(EVENT_TYPE_LIST, ROOT_KEY)
+    return _write_times_last(warehouse.read(stream.detail)).drop(EVENT_TYPE_LIST, ROOT_KEY)
+
+
+def _write_times_last(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(f"* EXCEPT ({', '.join(_WRITE_TIMES)})", *_WRITE_TIMES)
