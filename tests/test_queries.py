@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_tables import awkward_rows, export
 from tests.comparing import assert_same_rows, run_sql
+from waybill.operators import folding, sizing
 from waybill.queries.catalog import all_queries, sql_definitions
 from waybill.sources.warehouse import Warehouse
 
@@ -45,8 +46,10 @@ def results(request, spark, harsh_spark, data_folder, tmp_path_factory) -> Resul
     if request.param == "empty":
         return run_all(spark, export(folder, {}))
     with pytest.MonkeyPatch.context() as patch:
-        # No file counts as small, so merges take the way that they take on large tables.
+        # Nothing counts as small and many keys as hot, so jobs work as they do on large tables.
         patch.setattr(Warehouse, "small_bytes", 0)
+        patch.setattr(sizing, "SMALL_BYTES", 0)
+        patch.setattr(folding, "HOT_KEY_ELEMENTS", 8)
         return run_all(harsh_spark, export(folder, awkward_rows(seed=1)))
 
 

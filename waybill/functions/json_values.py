@@ -16,16 +16,18 @@ def allow_repeated_members(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_document(text: str) -> str:
-    """The variant of a text that is exactly one JSON value in UTF-8; otherwise null.
+def parse_sealed(text: str) -> str:
+    """Parse a text as the first element of an array whose second element is the text's hash.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as
-    the first element of an array whose second element is the text's hash: the parser finds the
-    hash in that place only if one value, and nothing else, came before it.
+    Spark's parser stops after the first value and ignores what follows. But it finds the hash in
+    the second place only if one value, and nothing else, came before it; see `is_one_value`.
     """
-    sealed = f"try_parse_json(concat('[', try_validate_utf8({text}), ',', xxhash64({text}), ']'))"
-    intact = f"try_variant_get(pair, '$[1]', 'bigint') = xxhash64({text})"
-    return f"transform(array({sealed}), pair -> if({intact}, variant_get(pair, '$[0]'), NULL))[0]"
+    return f"try_parse_json(concat('[', try_validate_utf8({text}), ',', xxhash64({text}), ']'))"
+
+
+def is_one_value(text: str, sealed: str) -> str:
+    """Whether the text, whose `parse_sealed` is given, is exactly one JSON value in UTF-8."""
+    return f"(try_variant_get({sealed}, '$[1]', 'bigint') <=> xxhash64({text}))"
 
 
 def whole_int(number: str) -> str:

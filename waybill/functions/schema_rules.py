@@ -22,11 +22,11 @@ NO_FAULTS = "cast(array() AS array<struct<field:string,rule:string>>)"
 _WHOLE_DOCUMENT = "'$'"
 
 
-def schema_faults(document: str, schema: Schema) -> str:
-    """The array of faults of the variant `document`, which is null if it could not be parsed."""
+def schema_faults(document: JsonValue, schema: Schema, is_parsed: str) -> str:
+    """The array of a document's faults. Unless it `is_parsed`, that is its only fault."""
     check_schema(schema)
-    root = _Place(JsonValue(document), _WHOLE_DOCUMENT, schema)
-    return f"if({document} IS NULL, {root.fault('parse')}, {_faults(root, schema)})"
+    root = _Place(document, _WHOLE_DOCUMENT, schema)
+    return f"if({is_parsed}, {_faults(root, schema)}, {root.fault('parse')})"
 
 
 @dataclass(frozen=True)
@@ -69,15 +69,19 @@ def _passes(place: _Place, schema: Schema) -> str:
     return f"(size({_faults(place, schema)}) = 0)"
 
 
-def _faults(place: _Place, schema: Schema) -> str:
-    """The faults of a value that is present."""
+def _faults(place: _Place, schema: Schema, if_absent: str | None = None) -> str:
+    """The faults of a value; it must be present unless `if_absent` gives those of its absence."""
+
+    def if_present(faults: str) -> str:
+        return f"if({place.value.is_present}, {faults}, {if_absent})" if if_absent else faults
+
     if isinstance(schema, bool):
-        return NO_FAULTS if schema else place.fault("forbidden")
+        return if_present(NO_FAULTS if schema else place.fault("forbidden"))
     groups = (_own_faults, _member_faults, _element_faults, _combined_faults)
     found = _all_of(faults for group in groups for faults in group(place, schema))
     if type_test := _type_test(place.value, schema):
-        return f"if({type_test}, {found}, {place.fault('type')})"
-    return found
+        return f"if({type_test}, {found}, {if_present(place.fault('type'))})"
+    return if_present(found)
 
 
 def _type_test(value: JsonValue, schema: Mapping[str, Any]) -> str:
@@ -148,9 +152,8 @@ def _member_faults(place: _Place, schema: Mapping[str, Any]) -> Iterator[str]:
     is_object = "true" if schema.get("type") == "object" else place.value.is_a("object")
     for name in dict.fromkeys([*declared, *required]):
         member = place.member(name)
-        if_present = _faults(member, declared.get(name, True))
         if_absent = member.fault_if(is_object, "required") if name in required else NO_FAULTS
-        yield f"if({member.value.is_present}, {if_present}, {if_absent})"
+        yield _faults(member, declared.get(name, True), if_absent)
     for name, dependents in schema.get("dependentRequired", {}).items():
         for member in map(place.member, dependents):
             missing = f"{place.value.member(name).is_present} AND NOT {member.value.is_present}"
@@ -175,8 +178,7 @@ def _undeclared_member_faults(place: _Place, schema: Mapping[str, Any]) -> str:
 def _element_faults(place: _Place, schema: Mapping[str, Any]) -> Iterator[str]:
     prefix = schema.get("prefixItems", [])
     for position, subschema in enumerate(prefix):
-        element = place.element(position, place.value.element(position))
-        yield _only_if(element.value.is_present, _faults(element, subschema))
+        yield _faults(place.element(position, place.value.element(position)), subschema, NO_FAULTS)
     item, index = f"item{place.depth}", f"index{place.depth}"
     element = place.element(index, JsonValue(item))
     if "items" in schema:

@@ -34,9 +34,13 @@ def cleanse_batch(
     merge: Callable[[DataFrame, DataFrame], DataFrame] = merge_newer,
 ) -> BatchCounts:
     """Merge some raw rows of a stream into its cleansed table."""
-    counts = collect_counts(cleanse_counts(raw))
-    if counts.rows_read:
+    if raw.isEmpty():
+        return BatchCounts()
+
+    def write() -> None:
         cleansed = cleanse_deliveries(raw, stream, run_time)
         touched = raw.select("event_id")
         transaction.rewrite(stream.cleansed, lambda stored: merge(stored, cleansed), touched)
+
+    counts, _ = transaction.together([lambda: collect_counts(cleanse_counts(raw)), write])
     return counts

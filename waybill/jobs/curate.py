@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from waybill.jobs.backlog import RunOptions, collect_counts, work_off
 from waybill.jobs.run_log import BatchCounts, RunLog
+from waybill.operators.sizing import reusable
 from waybill.plans import curated
 from waybill.plans.batches import Job, curate_counts
 from waybill.plans.curated import PRODUCT_KEY
@@ -38,12 +39,20 @@ def upsert_adding_lineage(transaction: Transaction, table: Table, rows: DataFram
 def _curate_batch(
     transaction: Transaction, cleansed: DataFrame, stream: Stream, run_time: datetime
 ) -> BatchCounts:
-    events = materialize(typed_events(cleansed, stream))
-    counts = collect_counts(curate_counts(events, stream))
-    if counts.rows_read:
-        update_detail = _upsert_statuses if stream.name == STATUS.name else _replace_products
-        changes = (_upsert_headers, update_detail)
-        transaction.together(partial(change, transaction, events, run_time) for change in changes)
+    events = typed_events(cleansed, stream)
+    if stream.name == STATUS.name:
+        events, update_detail = materialize(events), _upsert_statuses
+    else:
+        events, update_detail = materialize(stage(reusable(events), [ROOT_KEY])), _replace_products
+    if events.isEmpty():
+        return BatchCounts()
+    counts, *_ = transaction.together(
+        [
+            lambda: collect_counts(curate_counts(events, stream)),
+            partial(_upsert_headers, transaction, events, run_time),
+            partial(update_detail, transaction, events, run_time),
+        ]
+    )
     return counts
 
 
@@ -56,13 +65,9 @@ def _upsert_statuses(transaction: Transaction, events: DataFrame, run_time: date
     upsert_adding_lineage(transaction, CUR_STATUS, rows)
 
 
-def _replace_products(transaction: Transaction, events: DataFrame, run_time: datetime) -> None:
-    """A products event lists all of a shipment's products, so those that it leaves out go."""
-    latest = materialize(stage(events, [ROOT_KEY]))
+def _replace_products(transaction: Transaction, latest: DataFrame, run_time: datetime) -> None:
+    """A shipment's latest event lists all its products, so those that it leaves out are deleted."""
     rows = curated.product_rows(curated.product_lines(latest), run_time)
-
-    def replace(stored: DataFrame) -> DataFrame:
-        kept = stored.join(curated.orphan_keys(stored, latest), PRODUCT_KEY, "left_anti")
-        return curated.merge_adding_lineage(CUR_PRODUCT, kept, rows)
-
-    transaction.rewrite(CUR_PRODUCT, replace, rows.select(PRODUCT_KEY), latest.select(ROOT_KEY))
+    shipments = latest.select(ROOT_KEY)
+    merge = partial(curated.merge_adding_lineage, CUR_PRODUCT, rows=rows, delete_unmatched=shipments)
+    transaction.rewrite(CUR_PRODUCT, merge, rows.select(PRODUCT_KEY), shipments)

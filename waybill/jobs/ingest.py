@@ -14,6 +14,7 @@ from waybill.functions.schema_check import check_schema
 from waybill.functions.sql import literal, lookup
 from waybill.operators.frames import project, union_all
 from waybill.operators.ordering import Numbered, number_rows
+from waybill.operators.sizing import partitions_to_fill_cores
 from waybill.plans import validation
 from waybill.sources.archive import Archive
 from waybill.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -133,7 +134,8 @@ def load_files(
             table_name=destination_table(streams),
         )
 
-    judged = number_rows(validation.of_streams(files, streams), order, "table_name", judge)
+    offered = validation.of_streams(files, streams)
+    judged = number_rows(offered, order, "table_name", judge, partitions_to_fill_cores(offered))
     rows = project(
         judged.rows,
         "*",

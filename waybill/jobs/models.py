@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from waybill.operators.folding import latest_per_key
 from waybill.operators.frames import local_frame
+from waybill.operators.sizing import reusable
 from waybill.plans import curated
 from waybill.plans.curated import PRODUCT_KEY
 from waybill.plans.events import BY_OFFSET, merge_staged, stage, typed_events
@@ -63,7 +64,7 @@ class _Build:
         bound = "true" if self.up_to_offset is None else f"raw_offset_id <= {self.up_to_offset}"
         cleansed = self.transaction.read_spread(stream.cleansed)
         new = cleansed.where(f"raw_offset_id > {mark} AND {bound}")
-        return stage(typed_events(new, stream, *kept), stream.staged.key)
+        return stage(reusable(typed_events(new, stream, *kept)), stream.staged.key)
 
     def staged_news(self, stream: Stream) -> DataFrame:
         """The rows of the stream's staging table that its detail table has not seen."""
@@ -156,11 +157,7 @@ def _build_products(build: _Build) -> None:
         return
     read = build.transaction.read
     orphans = curated.orphan_keys(read(CUR_PRODUCT), read(STAGED_PRODUCTS))
-
-    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-        kept = stored.join(orphans, PRODUCT_KEY, "left_anti")
-        return curated.merge_replacing(CUR_PRODUCT, kept, new)
-
+    merge = partial(curated.merge_replacing, CUR_PRODUCT, delete_unmatched=orphans)
     build.store(CUR_PRODUCT, rows, merge, orphans)
 
 

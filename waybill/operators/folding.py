@@ -6,9 +6,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from waybill.operators.frames import aggregate, project
+from waybill.operators.frames import aggregate, project, union_all
+from waybill.operators.lookups import key_set, matching
+from waybill.operators.sizing import is_small
 
-SHARDS_PER_KEY = 64
+# A key with more elements than this is hot, and is folded in this many shards first.
+HOT_KEY_ELEMENTS = 20_000
+SHARDS_PER_HOT_KEY = 256
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -23,52 +27,74 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 def fold_per_key(
     rows: DataFrame,
     keys: Sequence[str],
+    order: Sequence[str],
     *,
     sets: Sequence[str],
     ascending: bool,
-    order: Sequence[str] = (),
     totals: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """One row per key, with the same columns as `rows`.
+    """One row per key, with the same columns as `rows`. Keys must not be null.
 
     Args:
+        order: expressions; the row that is greatest in them gives all columns not named below.
         sets: array columns. Each becomes the sorted, distinct elements over all the key's rows.
         ascending: the direction in which the sets are sorted.
-        order: expressions; the row that is greatest in them gives all remaining columns.
         totals: columns to combine over all the key's rows, each with `max`, `min` or `sum`.
 
-    The elements of a key are salted over `SHARDS_PER_KEY` groups by their hash, which remove the
-    repeats and sort in parallel. What reaches the key's last task is one candidate row per shard
-    and the elements of the result itself, in sorted runs that don't overlap.
+    Ordinary keys take one shuffle. Hot keys are counted out first, and their elements are salted
+    by hash into shards that drop repeats and sort in parallel. A hot key's last task then gets
+    one candidate row per shard, and no elements but those of the result. For this a large input
+    is read up to three times.
     """
     totals = totals or {}
-    first_element = "coalesce(element_no, 0) = 0"
-    in_shard = {name: f"sort_array(collect_set(element.{name}), {ascending})" for name in sets}
-    in_key = {name: f"sort_array(flatten(collect_list({name})), {ascending})" for name in sets}
-    for name, function in totals.items():
-        in_shard[name] = f"{function}({name}) FILTER (WHERE {first_element})"
-        in_key[name] = f"{function}({name})"
-    results = [*keys, *in_key]
-    if order:
-        rank = f"if({first_element}, struct({', '.join(order)}), NULL)"
-        candidate = _struct_of_others(rows, results)
-        in_shard |= {"latest": f"max_by({candidate}, {rank})", "latest_rank": f"max({rank})"}
-        in_key["latest"] = "max_by(latest, latest_rank)"
-        results.append("latest.*")
-
-    elements = project(rows, "*", f"posexplode_outer({_tagged(sets)}) AS (element_no, element)")
-    shards = aggregate(elements, [*keys, f"pmod(xxhash64(element), {SHARDS_PER_KEY})"], **in_shard)
-    return aggregate(shards, keys, **in_key).selectExpr(*results)
+    candidates = project(
+        rows,
+        *keys,
+        *sets,
+        *totals,
+        latest=_struct_of_others(rows, [*keys, *sets, *totals]),
+        rank=f"struct({', '.join(order)})",
+    )
+    hot_keys = None if is_small(rows) else _hot_keys(rows, keys, sets)
+    if hot_keys is not None:
+        shards = _fold_shards(matching(candidates, hot_keys), keys, sets, totals)
+        candidates = union_all([candidates.join(hot_keys, list(keys), "left_anti"), shards])
+    folded = aggregate(
+        candidates,
+        keys,
+        latest="max_by(latest, rank)",
+        **{n: f"sort_array(array_distinct(flatten(collect_list({n}))), {ascending})" for n in sets},
+        **{name: f"{function}({name})" for name, function in totals.items()},
+    )
+    return folded.selectExpr("* EXCEPT (latest)", "latest.*")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], sets: Sequence[str]) -> DataFrame | None:
+    n_elements = " + ".join(f"size({name})" for name in sets)
+    counted = aggregate(rows, keys, n_elements=f"sum(greatest({n_elements}, 1))")
+    hot_keys = key_set(counted.where(f"n_elements > {HOT_KEY_ELEMENTS}").select(*keys))
+    return None if hot_keys.isEmpty() else hot_keys
+
+
+def _fold_shards(
+    candidates: DataFrame, keys: Sequence[str], sets: Sequence[str], totals: Mapping[str, str]
+) -> DataFrame:
+    """One candidate per key and shard. A row competes and counts in its first element's shard."""
+    tagged = []
+    for source in sets:
+        fields = ", ".join(f"'{name}', {'item' if name == source else 'NULL'}" for name in sets)
+        tagged.append(f"transform({source}, item -> named_struct({fields}))")
+    exploded = f"posexplode_outer(concat({', '.join(tagged)})) AS (element_no, element)"
+    once = {name: f"if(element_no > 0, NULL, {name})" for name in ("latest", "rank", *totals)}
+    return aggregate(
+        project(project(candidates, "*", exploded), *keys, "element", **once),
+        [*keys, f"pmod(xxhash64(element), {SHARDS_PER_HOT_KEY}) AS shard"],
+        latest="max_by(latest, rank)",
+        rank="max(rank)",
+        **{name: f"sort_array(collect_set(element.{name}))" for name in sets},
+        **{name: f"{function}({name})" for name, function in totals.items()},
+    ).drop("shard")
 
 
 def _struct_of_others(rows: DataFrame, excluded: Sequence[str]) -> str:
     return f"struct({', '.join(name for name in rows.columns if name not in excluded)})"
-
-
-def _tagged(sets: Sequence[str]) -> str:
-    """The elements of all the arrays in one, each in a struct that fills only its array's field."""
-    arrays = []
-    for source in sets:
-        fields = ", ".join(f"'{name}', {'item' if name == source else 'NULL'}" for name in sets)
-        arrays.append(f"transform({source}, item -> named_struct({fields}))")
-    return f"concat({', '.join(arrays)})"

@@ -35,6 +35,7 @@ def number_rows(
     order: Sequence[str],
     group: str,
     derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    slices: int | None = None,
 ) -> Numbered:
     """Number the rows of each of a handful of groups in `order`, with a single shuffle.
 
@@ -43,8 +44,10 @@ def number_rows(
         group: a string column whose values come from the code, such as table or job names.
         derive: adds costly columns, `group` possibly among them. It runs after the shuffle, where
             the work is evenly spread and is not repeated for the sample of the range bounds.
+        slices: how many slices to cut; by default Spark decides.
     """
-    in_order = derive(rows.repartitionByRange(*order)).sortWithinPartitions(group, *order)
+    ranged = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
+    in_order = derive(ranged).sortWithinPartitions(group, *order)
     sliced = materialize(
         project(in_order, "*", slice_no="spark_partition_id()", serial="monotonically_increasing_id()")
     )

@@ -16,6 +16,7 @@ def upsert(
     *,
     combine: Mapping[str, str] | None = None,
     replace_if: str = "true",
+    delete_unmatched: DataFrame | None = None,
 ) -> DataFrame:
     """The stored rows after inserting the updates of new keys and merging those of known keys.
 
@@ -25,17 +26,22 @@ def upsert(
     Args:
         combine: for some columns, their value when a key is on both sides.
         replace_if: when the update's values replace the stored ones in all other columns.
+        delete_unmatched: distinct values of some columns. A stored row that has such values, but
+            gets no update, is deleted.
     """
     combine = combine or {}
-    old = project(stored, "*", is_stored="true").alias("old")
-    new = project(updates, "*", is_update="true").alias("new")
+    old = project(stored, "*", is_stored="true")
+    if delete_unmatched is not None:
+        in_scope = project(delete_unmatched, "*", needs_update="true")
+        old = old.join(in_scope, delete_unmatched.columns, "left")
+    new = project(updates, "*", is_update="true")
+    pairs = old.alias("old").join(new.alias("new"), list(keys), "full_outer")
+    if delete_unmatched is not None:
+        pairs = pairs.where("needs_update IS NULL OR is_update")
 
     def merged(name: str) -> str:
-        matched = combine.get(name, f"if({replace_if}, new.{name}, old.{name})")
-        return (
-            f"CASE WHEN is_update IS NULL THEN old.{name} WHEN is_stored IS NULL THEN new.{name}"
-            f" ELSE {matched} END AS {name}"
-        )
-
-    columns = (name if name in keys else merged(name) for name in stored.columns)
-    return old.join(new, list(keys), "full_outer").selectExpr(*columns)
+        winner = f"if(is_stored IS NULL OR (is_update AND {replace_if}), new.{name}, old.{name})"
+        value = f"if(is_stored AND is_update, {combine[name]}, {winner})" if name in combine else winner
+        return f"{value} AS {name}"
+
+    return pairs.selectExpr(*(name if name in keys else merged(name) for name in stored.columns))

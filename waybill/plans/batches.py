@@ -9,7 +9,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from waybill.functions.sql import literal
-from waybill.operators.folding import latest_per_key
 from waybill.operators.frames import aggregate, project, union_all
 from waybill.operators.ordering import Numbered, number_rows
 from waybill.streams import STATUS, STREAMS, Stream
@@ -92,13 +91,14 @@ def cleanse_counts(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def curate_counts(events: DataFrame, stream: Stream, by: Sequence[str] = ()) -> DataFrame:
-    """What a curate batch logs: it reads staged events and writes headers and detail rows."""
+    """What a curate batch logs: it reads staged events, and writes headers and detail rows.
+
+    Products events must be only the latest of each shipment in the batch.
+    """
     if stream.name == STATUS.name:
         staged_name, detail_keys = "event_name", "array(shipment_status_uuid)"
     else:
-        keyed = project(events, *by, ROOT_KEY, "raw_offset_id", keys="lines.shipment_product_uuid")
-        events = latest_per_key(keyed, [*by, ROOT_KEY], ["raw_offset_id"])
-        staged_name, detail_keys = "''", "keys"
+        staged_name, detail_keys = "''", "lines.shipment_product_uuid"
 
     # One distinct count serves all three kinds of key.
     keys = (

@@ -6,49 +6,21 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from waybill.functions.json_values import JsonValue, allow_repeated_members, with_members
-from waybill.functions.keys import key_of, keys_of_each
 from waybill.functions.lists import list_items, list_text, sorted_union
 from waybill.functions.sql import literal
 from waybill.operators.folding import fold_per_key
 from waybill.operators.frames import project
 from waybill.operators.upsert import upsert
-from waybill.streams import STATUS, Stream
+from waybill.plans.keyed_payloads import with_keyed_payload
+from waybill.streams import Stream
 from waybill.tables import PATH_LIST, SOURCE_PATH
 
 
-def with_keyed_payload(rows: DataFrame, stream: Stream) -> DataFrame:
-    """Add `payload_cln`: the `payload` with its deterministic keys, unknown members kept."""
-    allow_repeated_members(rows.sparkSession)
-    event = JsonValue("document")
-    data = event.member("event_data")
-    parsed = project(rows, "*", document="parse_json(payload)")
-    named = project(parsed, "*", business_id=data.member("shipment_business_id").converted("string"))
-
-    if stream.name == STATUS.name:
-        detail_keys = key_of("business_id", data.member("status").converted("string"))
-        detail = {"shipment_status_uuid": "cast(detail_keys AS variant)"}
-    else:
-        lines = data.member("products")
-        product_ids = f"{lines.converted('array<struct<product_id:string>>')}.product_id"
-        detail_keys = keys_of_each("business_id", product_ids)
-        keyed_line = with_members(
-            JsonValue("line").members, shipment_product_uuid="cast(line_key AS variant)"
-        )
-        keyed_lines = f"zip_with({lines.elements}, detail_keys, (line, line_key) -> {keyed_line})"
-        detail = {"products": f"to_variant_object({keyed_lines})"}
-
-    keyed_data = with_members(data.members, shipment_uuid="cast(shipment_key AS variant)", **detail)
-    keyed = project(named, "*", shipment_key=key_of("business_id"), detail_keys=detail_keys)
-    payload = f"to_json({with_members(event.members, event_data=keyed_data)})"
-    return project(keyed, *rows.columns, payload_cln=payload)
-
-
 def cleanse_deliveries(raw: DataFrame, stream: Stream, run_time: datetime) -> DataFrame:
     """The cleansed rows of some raw rows: per event id the last delivery, listing all of them."""
     deliveries = project(raw, "*", paths=f"array({SOURCE_PATH})", offsets="array(offset_id)")
     events = fold_per_key(
-        deliveries, ["event_id"], sets=["paths", "offsets"], ascending=False, order=["offset_id"]
+        deliveries, ["event_id"], ["offset_id"], sets=["paths", "offsets"], ascending=False
     )
     return project(
         with_keyed_payload(events, stream),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -102,17 +103,14 @@ def product_rows(lines: DataFrame, run_time: datetime, order: Sequence[str] = BY
     return _as_rows_of(CUR_PRODUCT, winners, run_time)
 
 
-def merge_adding_lineage(
-    table: Table, stored: DataFrame, rows: DataFrame, replace_if: str = "true"
-) -> DataFrame:
-    """Upsert by the batch rule: the new row wins, and the lineage of both adds up."""
-    combine = _added_lineage(table, ascending=False)
-    return upsert(stored, rows, table.key, combine=combine, replace_if=replace_if)
+def merge_adding_lineage(table: Table, stored: DataFrame, rows: DataFrame, **rules: Any) -> DataFrame:
+    """Upsert by the batch rule: the lineage adds up. `rules` are further options of `upsert`."""
+    return upsert(stored, rows, table.key, combine=_added_lineage(table, ascending=False), **rules)
 
 
-def merge_replacing(table: Table, stored: DataFrame, rows: DataFrame) -> DataFrame:
+def merge_replacing(table: Table, stored: DataFrame, rows: DataFrame, **rules: Any) -> DataFrame:
     """Upsert rows that bring their whole lineage: only the stored insert time stays."""
-    return upsert(stored, rows, table.key, combine=_WRITE_TIMES)
+    return upsert(stored, rows, table.key, combine=_WRITE_TIMES, **rules)
 
 
 def merge_model_headers(stored: DataFrame, headers: DataFrame) -> DataFrame:

@@ -99,14 +99,8 @@ def stage(
     totals: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Per key the event that is last in `order`, listing the files of all the key's events."""
-    folded = fold_per_key(
-        assign(events, **{PATH_LIST: list_items(PATH_LIST)}),
-        keys,
-        sets=[PATH_LIST],
-        ascending=ascending,
-        order=order,
-        totals=totals,
-    )
+    listed = assign(events, **{PATH_LIST: list_items(PATH_LIST)})
+    folded = fold_per_key(listed, keys, order, sets=[PATH_LIST], ascending=ascending, totals=totals)
     return assign(folded, **{PATH_LIST: list_text(PATH_LIST)})
 
 

@@ -6,7 +6,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from waybill.functions.json_values import JsonValue, allow_repeated_members, parse_document
+from waybill.functions.json_values import (
+    JsonValue,
+    allow_repeated_members,
+    is_one_value,
+    parse_sealed,
+)
 from waybill.functions.schema_check import Schema
 from waybill.functions.schema_rules import schema_faults
 from waybill.functions.sql import is_in, literal, lookup
@@ -20,6 +25,7 @@ BROKEN_RULES = "array_join(sort_array(array_distinct(faults.rule)), ',')"
 _MESSAGES = "transform(faults, fault -> concat(fault.field, ' breaks the rule ', fault.rule))"
 FAULTS_AS_TEXT = f"array_join(sort_array(array_distinct({_MESSAGES})), chr(10))"
 
+_DOCUMENT = JsonValue("sealed").element(0)
 _LINE_FIELD = literal(r"^event_data\.products\[(\d+)\]\.?(.*)$")
 
 
@@ -31,7 +37,7 @@ def of_streams(files: DataFrame, streams: Sequence[Stream] = STREAMS) -> DataFra
 def with_faults(
     files: DataFrame, streams: Sequence[Stream] = STREAMS, text: str = "content"
 ) -> DataFrame:
-    """Add the parsed `document` and its `faults` under the format of each row's `event_type`.
+    """Parse each text and add its `faults` under the format of its row's `event_type`.
 
     Filtering the result on its faults would make Spark parse and check every text again for each
     use of them; aggregate, explode or checkpoint first.
@@ -40,16 +46,11 @@ def with_faults(
 
 
 def with_header(checked: DataFrame) -> DataFrame:
-    """Replace the `document` by as much of the event's id, name and time as can be read."""
-    event = JsonValue("document")
-    texts = project(
-        checked,
-        "* EXCEPT (document)",
-        event_id=event.member("event_id").text,
-        event_name=event.member("event_name").text,
-        event_timestamp=event.member("event_timestamp").text,
-    )
-    return project(texts, "* EXCEPT (event_timestamp)", event_tmst=read_time("event_timestamp"))
+    """Add to the result of `with_faults` as much of the event's id, name and time as can be read."""
+    members = ("event_id", "event_name", "event_timestamp")
+    texts = {name: f"if(is_parsed, {_DOCUMENT.member(name).text}, NULL)" for name in members}
+    headed = project(checked, "* EXCEPT (sealed, is_parsed)", **texts)
+    return project(headed, "* EXCEPT (event_timestamp)", event_tmst=read_time("event_timestamp"))
 
 
 def field_faults(files: DataFrame) -> DataFrame:
@@ -91,6 +92,7 @@ def verdicts(files: DataFrame, event_type: str, schema: Schema) -> DataFrame:
 
 def _with_faults(files: DataFrame, schemas: Mapping[str, Schema], text: str) -> DataFrame:
     allow_repeated_members(files.sparkSession)
-    faults = {name: schema_faults("document", schema) for name, schema in schemas.items()}
-    parsed = project(files, "*", document=parse_document(text))
+    faults = {name: schema_faults(_DOCUMENT, schema, "is_parsed") for name, schema in schemas.items()}
+    sealed = project(files, "*", sealed=parse_sealed(text))
+    parsed = project(sealed, "*", is_parsed=is_one_value(text, "sealed"))
     return project(parsed, "*", faults=lookup("event_type", faults))

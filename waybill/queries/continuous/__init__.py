@@ -86,7 +86,7 @@ def stream_reject_rates(spark: SparkSession, folder: str) -> DataFrame:
 def _replay(spark: SparkSession, folder: str, job: StreamingJob, *tables: Table) -> Warehouse:
     replays = [
         Replay(
-            inputs.read_table(spark, folder, table),
+            inputs.read_for_parsing(spark, folder, table),
             table,
             arrival="arrived_at" if table is LANDING_FILES else None,
         )

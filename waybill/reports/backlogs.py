@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 
 from waybill.functions.sql import is_in, literal, lookup
 from waybill.functions.times import utc_day
+from waybill.operators.folding import latest_per_key
 from waybill.operators.frames import aggregate, local_frame, project, union_all
 from waybill.operators.ordering import scan_in_order, total_before
 from waybill.plans.batches import Job, Progress, cleanse_counts, curate_counts, number_backlogs
-from waybill.plans.events import typed_events
-from waybill.tables import SOURCE_PATH
+from waybill.plans.events import BY_OFFSET, typed_events
+from waybill.streams import PRODUCTS
+from waybill.tables import ROOT_KEY, SOURCE_PATH
 
 Sources = Mapping[Job, DataFrame]
 
@@ -69,6 +71,9 @@ def planned_curate_batches(sources: Sources, progress: Progress, batch_size: int
         offsets = numbered.rows.where(f"job_name = {literal(job.name)}")
         batch_of = project(offsets, *_BATCH, raw_offset_id="offset_id")
         events = typed_events(rows, job.stream).join(batch_of, "raw_offset_id")
+        if job.stream.name == PRODUCTS.name:
+            lines = events.select(*_BATCH, ROOT_KEY, *BY_OFFSET, "lines")
+            events = latest_per_key(lines, [*_BATCH, ROOT_KEY], BY_OFFSET)
         counts.append(curate_counts(events, job.stream, _BATCH))
     batches = _as_history(union_all(counts), progress).where("rows_read > 0 OR batch_id = 1")
     backlog_size = lookup("job_name", {job.name: numbered.sizes[job.name] for job in backlogs})

@@ -52,9 +52,16 @@ def lists_by_shipment(curated: Mapping[Table, DataFrame]) -> DataFrame:
         event_types=list_items(EVENT_TYPE_LIST),
         paths=list_items(PATH_LIST),
     )
-    totals = {"n_rows": "sum", "meta_source_tmst": "max"}
+    folded = fold_per_key(
+        rows,
+        [ROOT_KEY],
+        ["meta_source_tmst"],
+        sets=["event_types", "paths"],
+        ascending=True,
+        totals={"n_rows": "sum"},
+    )
     return project(
-        fold_per_key(rows, [ROOT_KEY], sets=["event_types", "paths"], ascending=True, totals=totals),
+        folded,
         ROOT_KEY,
         "n_rows",
         meta_source_event_type_lst=f"nullif({list_text('event_types')}, '')",

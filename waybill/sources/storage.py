@@ -29,10 +29,6 @@ class Storage:
         entries = self._files.listStatus(self._path(folder))
         return {entry.getPath().getName(): entry.getLen() for entry in entries}
 
-    def total_size(self, path: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._files.getContentSummary(self._path(path)).getLength()
-
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
         try:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waybill.functions.times import utc_day
 from waybill.operators.frames import local_frame, project, union_all
 from waybill.operators.lookups import key_set, matching
+from waybill.operators.sizing import partitions_to_fill_cores
 from waybill.session import concurrently
 from waybill.sources.storage import Storage
 from waybill.tables import EXPORTED_TABLES, Table
@@ -34,10 +35,6 @@ T = TypeVar("T")
 MANIFEST_FOLDER = "_manifests"
 _RESET_MARK = "reset_at_version"
 
-# Below the first size a shuffle costs more than it saves; the second is a Parquet row group's.
-_MIN_SPREAD_BYTES = 2**19
-_ROW_GROUP_BYTES = 2**27
-
 
 class ConcurrentWriteError(RuntimeError):
     """Another job published a change first; nothing of this transaction is visible."""
@@ -77,18 +74,12 @@ class Snapshot:
         return self._scan(table, self.files.get(table.name, []))
 
     def read_spread(self, table: Table) -> DataFrame:
-        """Like `read`, for work that is heavy per row, such as parsing JSON.
-
-        A Parquet row group is read by a single task. So a table that is too small to have one for
-        every core is shuffled over the cores; a larger one is left alone.
-        """
-        rows, files = self.read(table), self.files.get(table.name, [])
-        cores = self.spark.sparkContext.defaultParallelism
-        if not files or 2 * len(files) > cores or 2 * len(rows.inputFiles()) > cores:
-            return rows
-        size = sum(file.size or Storage(self.spark, file.path).total_size(file.path) for file in files)
-        worthwhile = _MIN_SPREAD_BYTES < size < cores * _ROW_GROUP_BYTES / 2
-        return rows.repartition(cores, *table.key) if worthwhile else rows
+        """Like `read`, but on all cores even if the table is a few files; for parsing its JSON."""
+        rows = self.read(table)
+        partitions = partitions_to_fill_cores(rows)
+        if partitions and 2 * len(rows.inputFiles()) <= partitions:
+            return rows.repartition(partitions, *table.key)
+        return rows
 
     def read_distinct(self, table: Table) -> DataFrame:
         """Like `read`, but a row that an export repeats comes once."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from waybill.jobs.run_log import Batch
 from waybill.operators.frames import union_all
 from waybill.operators.lookups import key_set
+from waybill.operators.sizing import reusable
 from waybill.plans import curated
 from waybill.plans.events import stage, typed_events
 from waybill.plans.validation import of_streams
@@ -71,7 +72,7 @@ def _update_products(batch: Batch, cleansed: DataFrame, run_time: datetime) -> N
 
 
 def _update_statuses(batch: Batch, cleansed: DataFrame, run_time: datetime) -> None:
-    events = typed_events(cleansed, STATUS)
+    events = reusable(typed_events(cleansed, STATUS))
     rows = curated.status_rows(stage(events, CUR_STATUS.key), run_time)
     is_later = "new.meta_raw_offset_id > nvl(old.meta_raw_offset_id, 0)"
     batch.transaction.rewrite(

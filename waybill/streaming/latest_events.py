@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -56,10 +57,5 @@ def refresh_products(
     claimants = key_set(matching(all_lines, open_keys).select(ROOT_KEY))
     lines = matching(product_lines(latest.of(transaction, claimants)), open_keys)
     rows = curated.product_rows(lines, run_time, latest.order)
-
-    def refresh(stored: DataFrame) -> DataFrame:
-        unclaimed = matching(stored.select(PRODUCT_KEY), open_keys).join(lines, PRODUCT_KEY, "left_anti")
-        kept = stored.join(unclaimed, PRODUCT_KEY, "left_anti")
-        return curated.merge_replacing(CUR_PRODUCT, kept, rows)
-
-    transaction.rewrite(CUR_PRODUCT, refresh, open_keys)
+    merge = partial(curated.merge_replacing, CUR_PRODUCT, rows=rows, delete_unmatched=open_keys)
+    transaction.rewrite(CUR_PRODUCT, merge, open_keys)
