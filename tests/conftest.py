@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_tables import awkward_rows, export
 from waybill.session import get_session
 from waybill.sources.warehouse import Warehouse
 
@@ -48,3 +49,9 @@ def data_folder() -> Path:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def awkward_folder(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """Exports of the made-up system in `awkward_tables`."""
+    return export(tmp_path_factory.mktemp("awkward"), awkward_rows(seed=1))

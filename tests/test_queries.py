@@ -10,7 +10,7 @@ import pyarrow
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.awkward_tables import awkward_rows, export
+from tests.awkward_tables import export
 from tests.comparing import assert_same_rows, run_sql
 from waybill.operators import folding, sizing
 from waybill.queries.catalog import all_queries, sql_definitions
@@ -39,18 +39,17 @@ def run_all(spark: SparkSession, folder: Path) -> Results:
 
 
 @pytest.fixture(scope="module", params=["exported", "awkward", "empty"])
-def results(request, spark, harsh_spark, data_folder, tmp_path_factory) -> Results:
+def results(request, spark, harsh_spark, data_folder, awkward_folder, tmp_path_factory) -> Results:
     if request.param == "exported":
         return run_all(spark, data_folder / "sf0.01")
-    folder = tmp_path_factory.mktemp(request.param)
     if request.param == "empty":
-        return run_all(spark, export(folder, {}))
+        return run_all(spark, export(tmp_path_factory.mktemp("empty"), {}))
     with pytest.MonkeyPatch.context() as patch:
         # Nothing counts as small and many keys as hot, so jobs work as they do on large tables.
         patch.setattr(Warehouse, "small_bytes", 0)
         patch.setattr(sizing, "SMALL_BYTES", 0)
         patch.setattr(folding, "HOT_KEY_ELEMENTS", 8)
-        return run_all(harsh_spark, export(folder, awkward_rows(seed=1)))
+        return run_all(harsh_spark, awkward_folder)
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)

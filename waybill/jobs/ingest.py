@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from waybill.functions.schema_check import check_schema
 from waybill.functions.sql import literal, lookup
 from waybill.operators.frames import project, union_all
+from waybill.operators.lookups import not_yet_in
 from waybill.operators.ordering import Numbered, number_rows
 from waybill.operators.sizing import partitions_to_fill_cores
 from waybill.plans import validation
 from waybill.sources.archive import Archive
 from waybill.sources.warehouse import Snapshot, Transaction, Warehouse
-from waybill.streams import STREAMS, Stream
+from waybill.streams import STREAMS, Stream, in_processing_order
 from waybill.tables import LANDING_FILES, QUARANTINE, SOURCE_PATH, Table
 
 logger = logging.getLogger(__name__)
@@ -28,9 +29,15 @@ ContentReader = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Load:
-    """What a load appended: per table, the range of ids that its rows got."""
+    """What a load appended.
+
+    Attributes:
+        ids: for each table, the range of ids that its new rows got.
+        rows: those rows, each with its `table_name` and its id as `row_id`.
+    """
 
     ids: dict[Table, range]
+    rows: DataFrame
 
     @property
     def n_processed(self) -> int:
@@ -54,7 +61,7 @@ def ingest(
     warehouse: Warehouse,
     files: DataFrame,
     run_time: datetime,
-    streams: Sequence[Stream] = STREAMS,
+    streams: Iterable[Stream | str] = STREAMS,
     read_content: ContentReader | None = None,
 ) -> Load:
     """Load those landing files of the streams that no earlier load has taken.
@@ -66,9 +73,10 @@ def ingest(
         files: rows with `file_path`, `event_type` and `content`.
         read_content: adds `content` if `files` is only a listing; just new files are then opened.
     """
+    chosen = in_processing_order(streams)
     with warehouse.transaction() as transaction:
-        new = unloaded_files(transaction, files, streams)
-        return load_files(transaction, new, run_time, streams, read_content=read_content)[0]
+        new = unloaded_files(transaction, files, chosen)
+        return load_files(transaction, new, run_time, chosen, read_content=read_content)
 
 
 def reprocess_days(
@@ -82,14 +90,23 @@ def reprocess_days(
     """Load the files of a range of day folders, both ends included, even those loaded before."""
     in_range = files.where(f"dt BETWEEN {literal(first_day)} AND {literal(last_day)}")
     with warehouse.transaction() as transaction:
-        return load_files(transaction, in_range, run_time, streams)[0]
+        return load_files(transaction, in_range, run_time, streams)
+
 
+def archive_files(
+    archive: Archive,
+    files: DataFrame,
+    streams: Sequence[Stream] = STREAMS,
+    read_content: ContentReader | None = None,
+) -> None:
+    """Keep the streams' valid files in the archive folders and the others in the quarantine ones.
 
-def archive_files(archive: Archive, files: DataFrame, streams: Sequence[Stream] = STREAMS) -> None:
-    """Keep the streams' valid files in the archive folders and the others in the quarantine ones."""
-    checked = validation.with_faults(validation.of_streams(files, streams), streams)
+    A path that is stored already is left out, so an interrupted call can simply be repeated.
+    """
+    new = not_yet_in(validation.of_streams(files, streams), archive.read().select("file_path"))
+    checked = validation.with_faults(read_content(new) if read_content else new, streams)
     destination = f"if({validation.IS_VALID}, 'archive', 'quarantine')"
-    archive.add(project(checked, *LANDING_FILES.columns, destination=destination))
+    archive.append(project(checked, *LANDING_FILES.columns, destination=destination))
 
 
 def loaded_paths(tables: Snapshot, streams: Sequence[Stream] = STREAMS) -> DataFrame:
@@ -100,12 +117,12 @@ def loaded_paths(tables: Snapshot, streams: Sequence[Stream] = STREAMS) -> DataF
     return union_all(
         project(tables.read(table), event_type=event_type, file_path=SOURCE_PATH)
         for table, event_type in stream_of.items()
-    ).distinct()
+    )
 
 
 def unloaded_files(tables: Snapshot, files: DataFrame, streams: Sequence[Stream] = STREAMS) -> DataFrame:
     """The files that no load has taken yet."""
-    return files.join(loaded_paths(tables, streams), ["event_type", "file_path"], "left_anti")
+    return not_yet_in(files, loaded_paths(tables, streams))
 
 
 def load_files(
@@ -115,11 +132,8 @@ def load_files(
     streams: Sequence[Stream] = STREAMS,
     order: Sequence[str] = ("file_path",),
     read_content: ContentReader | None = None,
-) -> tuple[Load, DataFrame]:
-    """Append every file of the streams to its raw table or to the quarantine, with ids in `order`.
-
-    Returns the load, and its files as table rows with their `table_name` and `row_id`.
-    """
+) -> Load:
+    """Append every file of the streams to its raw table or the quarantine, with ids in `order`."""
     for stream in streams:
         check_schema(stream.event_format)
 
@@ -144,14 +158,14 @@ def load_files(
         traceback_message="NULL",
     )
     tables = [*(stream.raw for stream in streams), QUARANTINE]
-    load, loaded = append_numbered(transaction, Numbered(rows, judged.sizes), tables)
+    load = append_numbered(transaction, Numbered(rows, judged.sizes), tables)
     logger.info(
         "processed %d files: %d accepted, %d quarantined",
         load.n_processed,
         load.n_accepted,
         load.n_quarantined,
     )
-    return load, loaded
+    return load
 
 
 def destination_table(streams: Sequence[Stream]) -> str:
@@ -160,13 +174,8 @@ def destination_table(streams: Sequence[Stream]) -> str:
     return f"if({validation.IS_VALID}, {raw_table}, {literal(QUARANTINE.name)})"
 
 
-def append_numbered(
-    transaction: Transaction, numbered: Numbered, tables: Sequence[Table]
-) -> tuple[Load, DataFrame]:
-    """Append rows that are numbered per `table_name` to those tables, continuing their ids.
-
-    Returns the load, and the rows with the id that each got as `row_id`.
-    """
+def append_numbered(transaction: Transaction, numbered: Numbered, tables: Sequence[Table]) -> Load:
+    """Append rows that are numbered per `table_name` to those tables, continuing their ids."""
     ids: dict[Table, range] = {}
 
     def append(table: Table) -> None:
@@ -179,4 +188,5 @@ def append_numbered(
 
     transaction.together(partial(append, table) for table in tables)
     last_id = lookup("table_name", {table.name: ids[table].start - 1 for table in tables})
-    return Load(ids), project(numbered.rows, "*", row_id=f"{last_id} + position")
+    with_ids = project(numbered.rows, "*", row_id=f"{last_id} + position")
+    return Load(ids, with_ids.where("row_id IS NOT NULL"))

@@ -71,7 +71,7 @@ class _Build:
         staged = self.transaction.read(stream.staged)
         if not self.is_incremental(stream.detail):
             return staged
-        [mark] = self.transaction.greatest(stream.detail, "meta_raw_offset_id")
+        mark = high_water_marks(self.transaction, stream.detail)[stream]
         return staged.where(f"raw_offset_id > {mark}")
 
     def store(
@@ -112,6 +112,15 @@ def build_models(
             transaction.together(partial(_BUILDERS[t], build) for t in layer if t in chosen)
 
 
+def high_water_marks(tables: Snapshot, model: Table) -> dict[Stream, int]:
+    """The greatest offset that a curated model has taken from each stream that feeds it."""
+    if model is CUR_SHIPMENT:
+        columns = {stream: stream.header_offset for stream in STREAMS}
+    else:
+        columns = {stream: "meta_raw_offset_id" for stream in STREAMS if stream.detail is model}
+    return dict(zip(columns, tables.greatest(model, *columns.values())))
+
+
 def check_models(tables: Snapshot) -> ModelCheck:
     """Run the data tests of all five models. A failing test doesn't stop the others."""
     tests = model_tests({table: tables.read(table) for table in MODELS})
@@ -133,10 +142,10 @@ def _build_staging(stream: Stream, build: _Build) -> None:
 
 
 def _build_headers(build: _Build) -> None:
-    """Each stream has its own offsets, so the header keeps a high-water mark for each."""
     if build.is_incremental(CUR_SHIPMENT):
-        marks = build.transaction.greatest(CUR_SHIPMENT, *(s.header_offset for s in STREAMS))
-        staged = [build.staged_above(stream, mark) for stream, mark in zip(STREAMS, marks)]
+        marks = high_water_marks(build.transaction, CUR_SHIPMENT)
+        staged = [build.staged_above(stream, mark) for stream, mark in marks.items()]
+        staged = build.transaction.together(partial(reusable, rows) for rows in staged)
     else:
         staged = [build.transaction.read(stream.staged) for stream in STREAMS]
     rows = curated.model_header_rows(staged, build.run_time)

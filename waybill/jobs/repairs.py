@@ -1,4 +1,4 @@
-"""Corrections of earlier loads: undoing them, and giving rejected files another chance."""
+"""Corrections: undoing loads, retrying rejected files, and cleansing rows that were passed over."""
 
 from __future__ import annotations
 
@@ -10,11 +10,18 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from waybill.functions.sql import literal
+from waybill.jobs.cleanse import cleanse_batch
 from waybill.jobs.ingest import append_numbered, destination_table
+from waybill.jobs.run_log import read_progress
 from waybill.operators.folding import latest_per_key
 from waybill.operators.frames import project, union_all
+from waybill.operators.lookups import key_set, matching, not_yet_in
 from waybill.operators.ordering import number_rows
 from waybill.plans import validation
+from waybill.plans.batches import Job
+from waybill.plans.cleansed import merge_in_any_order
+from waybill.reports.lineage import lost_in_cleansing
+from waybill.session import materialize
 from waybill.sources.warehouse import Warehouse
 from waybill.streams import STREAMS, Stream
 from waybill.tables import LOAD_TABLES, QUARANTINE, SOURCE_PATH, Table
@@ -27,12 +34,12 @@ def roll_back_files(warehouse: Warehouse, files: DataFrame) -> dict[str, int]:
 
     Returns the number of deleted rows per table. Their ids are not used again.
     """
-    paths = project(files, meta_source_file_path="file_path")
+    paths = key_set(project(files, meta_source_file_path="file_path"))
     deleted: dict[str, int] = {}
     with warehouse.transaction() as transaction:
 
         def delete_from(table: Table) -> None:
-            deleted[table.name] = warehouse.read(table).join(paths, SOURCE_PATH, "left_semi").count()
+            deleted[table.name] = matching(warehouse.read(table), paths).count()
             if deleted[table.name]:
                 transaction.delete_from_log(table, paths)
 
@@ -57,7 +64,7 @@ def release_dead_letters(
         QUARANTINE.key,
     )
     in_raw = union_all(warehouse.read(stream.raw).select(*file_key) for stream in streams)
-    waiting = last_rejections.join(in_raw.distinct(), file_key, "left_anti")
+    waiting = not_yet_in(last_rejections, in_raw)
 
     def judge(rows: DataFrame) -> DataFrame:
         return project(
@@ -69,9 +76,25 @@ def release_dead_letters(
 
     judged = number_rows(waiting, QUARANTINE.key, "table_name", judge)
     with warehouse.transaction() as transaction:
-        load, rows = append_numbered(transaction, judged, [stream.raw for stream in streams])
-        released = project(rows.where("row_id IS NOT NULL"), *waiting.columns, offset_id="row_id")
+        load = append_numbered(transaction, judged, [stream.raw for stream in streams])
+        released = project(load.rows, *waiting.columns, offset_id="row_id")
         if load.n_accepted:
             transaction.delete_from_log(QUARANTINE, released.select(*QUARANTINE.key))
     logger.info("released %d files; %d still fail", load.n_accepted, judged.sizes[QUARANTINE.name])
     return released
+
+
+def cleanse_lost_rows(warehouse: Warehouse, job: Job, run_time: datetime) -> DataFrame:
+    """Cleanse the raw rows that a cleanse job's watermark has passed without leaving a trace.
+
+    Such a row wins only if no later delivery of its event is cleansed. No watermark moves, and a
+    second call finds nothing. Returns the `offset_id` and `event_id` of the rows.
+    """
+    watermark = read_progress(warehouse, [job.name]).watermarks[job.name]
+    passed = warehouse.read(job.source).where(f"{job.offset} <= {watermark}")
+    lost = lost_in_cleansing(job, passed, warehouse.read(job.stream.cleansed))
+    rows = materialize(matching(passed, key_set(lost.select("offset_id"))))
+    with warehouse.transaction() as transaction:
+        counts = cleanse_batch(transaction, rows, job.stream, run_time, merge_in_any_order)
+    logger.info("%s: cleansed %d lost rows", job.name, counts.rows_read)
+    return rows.select("offset_id", "event_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from waybill.operators.sizing import is_small
 from waybill.session import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -27,3 +28,14 @@ def key_set(keys: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) ->
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of `keys` in all of its columns."""
     return rows.join(keys, keys.columns, "left_semi")
+
+
+def not_yet_in(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of a batch that equal no row of `known` in its columns.
+
+    A long history is first narrowed to the batch's keys. Few of those are known as a rule, so
+    neither the history nor the batch's wide rows need a shuffle.
+    """
+    if not is_small(known):
+        known = key_set(matching(known, key_set(batch.select(*known.columns))))
+    return batch.join(known, known.columns, "left_anti")

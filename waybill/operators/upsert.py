@@ -40,7 +40,7 @@ def upsert(
         pairs = pairs.where("needs_update IS NULL OR is_update")
 
     def merged(name: str) -> str:
-        winner = f"if(is_stored IS NULL OR (is_update AND {replace_if}), new.{name}, old.{name})"
+        winner = f"if(is_stored IS NULL OR (is_update AND ({replace_if})), new.{name}, old.{name})"
         value = f"if(is_stored AND is_update, {combine[name]}, {winner})" if name in combine else winner
         return f"{value} AS {name}"
 

@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from waybill.functions.lists import merge_lists
+from waybill.functions.lists import list_items, merge_lists
 from waybill.functions.sql import literal
 from waybill.operators.folding import latest_per_key
 from waybill.operators.frames import project, union_all
@@ -103,6 +103,17 @@ def product_rows(lines: DataFrame, run_time: datetime, order: Sequence[str] = BY
     return _as_rows_of(CUR_PRODUCT, winners, run_time)
 
 
+def lineage_rows(events: DataFrame) -> DataFrame:
+    """One row for each file that an event lists."""
+    return project(
+        events,
+        ROOT_KEY,
+        "raw_offset_id",
+        event_type=EVENT_TYPE_LIST,
+        meta_source_file_path=f"explode(array_distinct({list_items(PATH_LIST)}))",
+    )
+
+
 def merge_adding_lineage(table: Table, stored: DataFrame, rows: DataFrame, **rules: Any) -> DataFrame:
     """Upsert by the batch rule: the lineage adds up. `rules` are further options of `upsert`."""
     return upsert(stored, rows, table.key, combine=_added_lineage(table, ascending=False), **rules)

@@ -13,15 +13,17 @@ from waybill.jobs.backlog import RunOptions
 from waybill.jobs.cleanse import cleanse
 from waybill.jobs.drills import PlannedStop, StoppingRunLog
 from waybill.jobs.pipeline import run_pipeline
+from waybill.jobs.repairs import cleanse_lost_rows
 from waybill.jobs.run_log import RunLog
-from waybill.operators.frames import project
+from waybill.operators.frames import project, union_all
+from waybill.operators.lookups import matching
 from waybill.plans.batches import Job, jobs_of
 from waybill.queries import inputs, results
 from waybill.queries.inputs import RUN_TIME
 from waybill.session import concurrently
 from waybill.sources.warehouse import Warehouse
 from waybill.streams import PRODUCTS, STATUS, Stream
-from waybill.tables import PATH_LIST, RUN_HISTORY, SOURCE_PATH
+from waybill.tables import PATH_LIST, RUN_HISTORY, SOURCE_PATH, SYSTEM_TABLES
 
 
 def cleanse_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,6 +65,20 @@ def cleanse_resume_after_failure(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def recleanse_lost_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleanse the raw rows that were passed over, and return the cleansed rows of their events."""
+    warehouse = inputs.working_copy(spark, folder, SYSTEM_TABLES)
+
+    def repair(job: Job) -> DataFrame:
+        lost = cleanse_lost_rows(warehouse, job, RUN_TIME)
+        return matching(warehouse.read(job.stream.cleansed), lost.select("event_id"))
+
+    repaired = concurrently(spark, (partial(repair, job) for job in jobs_of("cleanse")))
+    return union_all(repaired).select(
+        "event_type", "event_id", "raw_offset_id", SOURCE_PATH, "raw_offset_id_lst", PATH_LIST
+    )
+
+
 def _cleanse_stream(spark: SparkSession, folder: str, stream: Stream, keys: str) -> DataFrame:
     warehouse = inputs.working_copy(spark, folder, [stream.raw, stream.cleansed, RUN_HISTORY])
     run_pipeline(warehouse, stages=["cleanse"], streams=[stream], options=RunOptions(RUN_TIME))

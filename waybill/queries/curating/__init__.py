@@ -16,9 +16,11 @@ from waybill.operators.frames import aggregate, local_frame, project, union_all
 from waybill.plans.batches import Job
 from waybill.queries import inputs
 from waybill.queries.inputs import RUN_TIME
+from waybill.reports import estimates, lineage
 from waybill.sources.warehouse import Snapshot, Warehouse
 from waybill.streams import PRODUCTS, STATUS, STREAMS, Stream
 from waybill.tables import (
+    CUR_LINEAGE,
     CUR_PRODUCT,
     CUR_SHIPMENT,
     EVENT_TYPE_LIST,
@@ -48,6 +50,19 @@ def curate_products(spark: SparkSession, folder: str) -> DataFrame:
     return _curate_detail(spark, folder, PRODUCTS)
 
 
+def curate_with_lineage_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Curate both backlogs, keeping the files of the hottest shipments as rows and not in lists.
+
+    Returns the whole lineage afterwards, one row per shipment and file.
+    """
+    hot = estimates.hot_shipments(inputs.raw_logs(spark, folder, for_parsing=True), share=0.01)
+    business_ids = tuple(row.shipment_business_id for row in hot.collect())
+    warehouse = inputs.working_copy(spark, folder, [*SYSTEM_TABLES, CUR_LINEAGE])
+    options = RunOptions(RUN_TIME, lineage_rows_for=business_ids)
+    run_pipeline(warehouse, stages=["curate"], options=options)
+    return lineage.files_by_shipment(warehouse.read(CUR_SHIPMENT), warehouse.read(CUR_LINEAGE))
+
+
 def curate_atomic_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Rehearse a products job that stops between its writes, and tell what readers see.
 

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.jobs.models import build_models, check_models
+from waybill.functions.sql import literal
+from waybill.jobs.models import build_models, check_models, high_water_marks
+from waybill.operators.frames import project, union_all
 from waybill.queries import inputs
 from waybill.queries.inputs import RUN_TIME
+from waybill.session import concurrently
+from waybill.sources.warehouse import open_tables
 from waybill.streams import PRODUCTS, STATUS, STREAMS, Stream
 from waybill.tables import (
     CUR_SHIPMENT,
+    CURATED,
     EVENT_TYPE_LIST,
     LATEST_PATH,
     PATH_LIST,
@@ -77,6 +84,24 @@ def build_and_test_models(spark: SparkSession, folder: str) -> DataFrame:
     return check_models(warehouse).outcomes
 
 
+def model_backlogs(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell each curated model's high-water mark per stream, and how many cleansed rows wait."""
+    tables = open_tables(spark, folder)
+    marks = concurrently(spark, (partial(high_water_marks, tables, table) for table in CURATED))
+    return union_all(
+        project(
+            tables.read(stream.cleansed).where(f"raw_offset_id > {mark}"),
+            model=literal(table.name),
+            event_type=literal(stream.name),
+            high_water_mark=f"bigint({mark})",
+            n_remaining="count(*)",
+            last_offset_id="max(raw_offset_id)",
+        )
+        for table, by_stream in zip(CURATED, marks)
+        for stream, mark in by_stream.items()
+    )
+
+
 def _stage_in_two_runs(spark: SparkSession, folder: str, stream: Stream) -> DataFrame:
     warehouse = inputs.working_copy(spark, folder, [stream.cleansed])
     [last_offset] = warehouse.greatest(stream.cleansed, "raw_offset_id")

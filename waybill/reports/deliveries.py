@@ -11,6 +11,7 @@ from waybill.functions.times import micros_between, utc_day, whole_seconds
 from waybill.operators.components import least_connected
 from waybill.operators.folding import latest_per_key
 from waybill.operators.frames import aggregate, project, union_all
+from waybill.operators.lookups import matching
 from waybill.operators.ordering import max_before, scan_in_order
 from waybill.reports.payloads import raw_lines
 from waybill.session import materialize
@@ -25,10 +26,11 @@ def redeliveries(raw: DataFrame) -> DataFrame:
 
     `winner_is_stale` tells that cleansing keeps a delivery which is older than another one.
     """
+    repeated = aggregate(raw, _EVENT, n_rows="count(*)").where("n_rows > 1").select(*_EVENT)
     deliveries = project(
-        raw, "* EXCEPT (payload)", business_id=BUSINESS_ID, digest="unhex(sha2(payload, 256))"
+        matching(raw, repeated), "*", business_id=BUSINESS_ID, digest="unhex(sha2(payload, 256))"
     )
-    events = aggregate(
+    return aggregate(
         deliveries,
         _EVENT,
         n_deliveries="count(*)",
@@ -40,7 +42,6 @@ def redeliveries(raw: DataFrame) -> DataFrame:
         " WHEN min(digest) != max(digest) THEN 'changed' ELSE 'copy' END",
         winner_is_stale="max_by(event_tmst, offset_id) < max(event_tmst)",
     )
-    return events.where("n_deliveries > 1")
 
 
 def key_collisions(raw_products: DataFrame) -> DataFrame:

@@ -71,6 +71,12 @@ def lists_by_shipment(curated: Mapping[Table, DataFrame]) -> DataFrame:
     )
 
 
+def files_by_shipment(headers: DataFrame, lineage_rows: DataFrame) -> DataFrame:
+    """One row per shipment and file that fed it, whether its header lists the file or a row does."""
+    listed = project(headers, "shipment_uuid", file_path=f"explode({list_items(PATH_LIST)})")
+    return listed.union(lineage_rows.select(ROOT_KEY, SOURCE_PATH)).distinct()
+
+
 def lost_in_cleansing(job: Job, passed: DataFrame, cleansed: DataFrame) -> DataFrame:
     """The raw rows, of those that a job has `passed`, whose offset no cleansed row lists."""
     sources = project(passed, "*", target="event_id", trace="string(offset_id)")

@@ -18,7 +18,7 @@ def load_counts(files: DataFrame, loaded_paths: DataFrame) -> DataFrame:
     A file is ignored (no known stream), skipped (loaded before), raw or quarantined.
     """
     judged = project(with_faults(files), "event_type", "dt", "file_path", n_faults="array_size(faults)")
-    loaded = project(loaded_paths, "*", is_loaded="true")
+    loaded = project(loaded_paths.distinct(), "*", is_loaded="true")
     return aggregate(
         judged.join(loaded, ["event_type", "file_path"], "left"),
         ["event_type", "dt"],

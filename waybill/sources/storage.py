@@ -25,9 +25,10 @@ class Storage:
         self._files.mkdirs(self._path(path))
 
     def sizes(self, folder: str) -> dict[str, int]:
-        """The size in bytes of each entry of a folder, by name."""
+        """The size in bytes of a folder's entries by path, but for markers and checksums."""
         entries = self._files.listStatus(self._path(folder))
-        return {entry.getPath().getName(): entry.getLen() for entry in entries}
+        named = ((entry.getPath().getName(), entry) for entry in entries)
+        return {f"{folder}/{name}": entry.getLen() for name, entry in named if name[0] not in "._"}
 
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))

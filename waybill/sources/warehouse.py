@@ -187,13 +187,22 @@ class Warehouse(Snapshot):
         """Where a streaming job keeps its progress. After a reset it starts over, too."""
         return f"{self.root}/_streams/{self.marks.get(_RESET_MARK, 0)}/{name}"
 
+    def unused_files(self) -> Iterator[str]:
+        """The files that were replaced or never committed.
+
+        Whoever looks after the storage may delete them while no job runs and no copy needs them.
+        """
+        used = {file.path for files in self.files.values() for file in files}
+        for table_folder in self._storage.sizes(self.root):
+            for write_folder in self._storage.sizes(table_folder):
+                yield from (path for path in self._storage.sizes(write_folder) if path not in used)
+
     def write_files(self, table: Table, rows: DataFrame) -> list[DataFile]:
         """Write rows into a new folder of the table. No reader sees them yet."""
         folder = f"{self.root}/{table.name}/{uuid.uuid4().hex}"
         declared = (f"cast({name} AS {kind}) AS {name}" for name, kind in table.columns.items())
         rows.selectExpr(*declared).write.parquet(folder)
-        sizes = self._storage.sizes(folder)
-        return [DataFile(f"{folder}/{name}", sizes[name]) for name in sizes if name[0] not in "._"]
+        return [DataFile(path, size) for path, size in self._storage.sizes(folder).items()]
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/{MANIFEST_FOLDER}/{version:012d}.json"

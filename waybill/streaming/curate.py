@@ -66,13 +66,13 @@ def _update_headers(batch: Batch, cleansed: DataFrame, run_time: datetime) -> No
 
 
 def _update_products(batch: Batch, cleansed: DataFrame, run_time: datetime) -> None:
-    events = materialize(typed_events(cleansed, PRODUCTS))
+    events = materialize(typed_events(of_streams(cleansed, [PRODUCTS]), PRODUCTS))
     _ALLOCATIONS.add(batch.transaction, events)
-    refresh_products(batch.transaction, _ALLOCATIONS, key_set(events.select(ROOT_KEY)), run_time)
+    refresh_products(batch.transaction, _ALLOCATIONS, events, run_time)
 
 
 def _update_statuses(batch: Batch, cleansed: DataFrame, run_time: datetime) -> None:
-    events = reusable(typed_events(cleansed, STATUS))
+    events = reusable(typed_events(of_streams(cleansed, [STATUS]), STATUS))
     rows = curated.status_rows(stage(events, CUR_STATUS.key), run_time)
     is_later = "new.meta_raw_offset_id > nvl(old.meta_raw_offset_id, 0)"
     batch.transaction.rewrite(

@@ -43,19 +43,16 @@ class LatestEvents:
 
 
 def refresh_products(
-    transaction: Transaction, latest: LatestEvents, shipments: DataFrame, run_time: datetime
+    transaction: Transaction, latest: LatestEvents, events: DataFrame, run_time: datetime
 ) -> None:
-    """Decide anew every product key that these shipments held or now list.
+    """Decide anew every product key that some events list or that their shipments hold.
 
-    Each such key goes to the latest line that lists it, in any shipment, or is deleted.
+    Each such key goes to the latest current line that has it, in any shipment, or is deleted.
+    `latest` must have taken in the events already.
     """
-    held = matching(transaction.read(CUR_PRODUCT), shipments).select(PRODUCT_KEY)
-    listed = product_lines(latest.of(transaction, shipments)).select(PRODUCT_KEY)
-    open_keys = key_set(held.union(listed))
-
-    all_lines = product_lines(transaction.read(latest.table).select(ROOT_KEY, "lines"))
-    claimants = key_set(matching(all_lines, open_keys).select(ROOT_KEY))
-    lines = matching(product_lines(latest.of(transaction, claimants)), open_keys)
+    held = matching(transaction.read(CUR_PRODUCT), key_set(events.select(ROOT_KEY)))
+    open_keys = key_set(held.select(PRODUCT_KEY).union(product_lines(events).select(PRODUCT_KEY)))
+    lines = matching(product_lines(transaction.read(latest.table)), open_keys)
     rows = curated.product_rows(lines, run_time, latest.order)
     merge = partial(curated.merge_replacing, CUR_PRODUCT, rows=rows, delete_unmatched=open_keys)
     transaction.rewrite(CUR_PRODUCT, merge, open_keys)

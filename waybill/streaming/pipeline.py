@@ -87,11 +87,11 @@ def _take_through_layers(
 ) -> None:
     transaction = batch.transaction
     new = unloaded_files(transaction, files)
-    _, loaded = load_files(transaction, new, run_time, order=["arrived_at", "file_path"])
+    load = load_files(transaction, new, run_time, order=["arrived_at", "file_path"])
     events = {}
 
     def raw_rows(job: Job) -> DataFrame:
-        accepted = loaded.where(f"table_name = {literal(job.stream.raw.name)}")
+        accepted = load.rows.where(f"table_name = {literal(job.stream.raw.name)}")
         return project(accepted, "*", offset_id="row_id")
 
     def cleanse(job: Job) -> None:
@@ -111,7 +111,7 @@ def _take_through_layers(
         [
             partial(_refresh_headers, transaction, union_all(events.values()), run_time),
             partial(_refresh_statuses, transaction, events[STATUS], run_time),
-            partial(_refresh_products, transaction, events[PRODUCTS], run_time),
+            partial(refresh_products, transaction, _ARRIVALS[PRODUCTS], events[PRODUCTS], run_time),
         ]
     )
 
@@ -125,7 +125,3 @@ def _refresh_headers(transaction: Transaction, events: DataFrame, run_time: date
 def _refresh_statuses(transaction: Transaction, events: DataFrame, run_time: datetime) -> None:
     latest = _ARRIVALS[STATUS].of(transaction, key_set(events.select(*CUR_STATUS.key)))
     upsert_adding_lineage(transaction, CUR_STATUS, curated.status_rows(latest, run_time))
-
-
-def _refresh_products(transaction: Transaction, events: DataFrame, run_time: datetime) -> None:
-    refresh_products(transaction, _ARRIVALS[PRODUCTS], key_set(events.select(ROOT_KEY)), run_time)

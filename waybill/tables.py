@@ -179,6 +179,13 @@ CUR_STATUS = _curated(
 )
 CURATED = (CUR_SHIPMENT, CUR_PRODUCT, CUR_STATUS)
 
+# The files of those shipments that have too many of them for a list in a single cell.
+CUR_LINEAGE = Table(
+    "cur_shipment_file",
+    {ROOT_KEY: "string", SOURCE_PATH: "string", "event_type": "string", "raw_offset_id": "bigint"},
+    key=(ROOT_KEY, SOURCE_PATH, "event_type", "raw_offset_id"),
+)
+
 RUN_STATUSES = ("success", "failed")
 RUN_HISTORY = Table(
     "run_history",
