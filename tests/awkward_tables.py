@@ -27,7 +27,9 @@ Row = dict[str, Any]
 BUSINESS_IDS = ["a", "ab", "abc", "A", "a ", "", "é", "é", 'q"\\', "￮", "\U0001f4e6"]
 PRODUCT_IDS = ["bc", "c", "", "bcd", "cd", "d", "p,1", "P"]
 EVENT_NAMES = ["moved", "Moved", "moved ", ""]
-FILE_NAMES = ["f", "F", "x,y", "z,,a", "_under", ".dot", "a b+%20", "c:d", "[g]*", "ü", "\U0001f4e6"]
+FILE_NAMES = [
+    "f", "F", "x,y", "z,,a", "_under", ".dot", "a b+%20", "c:d", "[g]*", "ü", "\U0001f4e6"
+]
 WRONG_VALUES = [None, 5, True, [], {}, "", "Start", "2026-02-30T00:00:00Z", "2026-10-01 00:00:00Z"]
 WRONG_LINES = [
     None,
@@ -135,7 +137,9 @@ class _Maker(random.Random):
         }
         if event_type == STATUS.name:
             data["status"] = self.choice(SHIPMENT_STATUSES)
-            data["status_timestamp"] = "2026-10-01" if stored and self.chance(0.2) else self.time_text()
+            data[
+                "status_timestamp"
+            ] = "2026-10-01" if stored and self.chance(0.2) else self.time_text()
         else:
             amounts = [1, 1, 0, -3, 4.0, 2**31 - 1, -(2**31), *([2**31, 10**20] if stored else [])]
             data["products"] = [
@@ -165,7 +169,9 @@ class _Maker(random.Random):
         if self.chance(0.3):
             self.spoil(event)
         text = json.dumps(event, indent=self.choice([None, 2]), ensure_ascii=self.chance(0.5))
-        corrupted = ["", " \n", "null", "7", f"[{text}]", text * 2, text + "]", text[:-1], "no json"]
+        corrupted = [
+            "", " \n", "null", "7", f"[{text}]", text * 2, text + "]", text[:-1], "no json"
+        ]
         return self.choice(corrupted) if self.chance(0.1) else text.replace("\n", "\r\n") + "\n"
 
     def landing_file(self) -> Row:
@@ -238,8 +244,12 @@ class _Maker(random.Random):
                 "shipment_status": status,
                 "shipment_status_tmst": self.time(),
                 tables.LATEST_PATH: self.choice(["", *self.sample(self._paths, 5)]),
-                tables.EVENT_TYPE_LIST: self.choice(["", "shipment_status", "x,,shipment_products,x"]),
-                tables.PATH_LIST: self.path_list(*self.sample(self._paths, 400 * (shipment == "hot"))),
+                tables.EVENT_TYPE_LIST: self.choice(
+                    ["", "shipment_status", "x,,shipment_products,x"]
+                ),
+                tables.PATH_LIST: self.path_list(
+                    *self.sample(self._paths, 400 * (shipment == "hot"))
+                ),
                 tables.ROOT_KEY: key(shipment if self.chance(0.8) else self.business_id()),
                 "meta_source_tmst": self.time(),
                 "meta_raw_offset_id": self.randrange(1, 300),
@@ -272,7 +282,9 @@ class _Maker(random.Random):
         }
 
     def model(self) -> list[Row]:
-        mappings = [None, "event_timestamp", "event_data.status_timestamp", "event_data.carrier_code"]
+        mappings = [
+            None, "event_timestamp", "event_data.status_timestamp", "event_data.carrier_code"
+        ]
         mappings += ["producer.app", "trace.id", "event_data", "EVENT_ID", "event_id.x", "it's [0]"]
         return [
             {
@@ -285,6 +297,10 @@ class _Maker(random.Random):
                 "key_type": self.choice([None, None, "PRIMARY", "NATURAL", "FOREIGN"]),
                 "source_mapping": self.choice(mappings),
             }
-            for entity, table in zip(["shipment", "shipment_product", "shipment_status"], tables.CURATED)
-            for order, name in enumerate([*list(table.columns)[:-2], "Shipment_UUID", "o'clock ${x}"])
+            for entity, table in zip(
+                ["shipment", "shipment_product", "shipment_status"], tables.CURATED
+            )
+            for order, name in enumerate(
+                [*list(table.columns)[:-2], "Shipment_UUID", "o'clock ${x}"]
+            )
         ]

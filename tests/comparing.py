@@ -22,7 +22,7 @@ def run_sql(sql: str, folder: Path | str) -> pyarrow.Table:
 
 
 def assert_same_rows(actual: pyarrow.Table, expected: pyarrow.Table) -> None:
-    """The same columns, types and rows, in any order of rows; doubles may differ in the last bits."""
+    """The same columns, types and rows, in any row order; doubles may differ in the last bits."""
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):

@@ -123,7 +123,9 @@ def score_made_up(spark, folder, is_cancelled, max_products=6):
         status = "cancel" if is_cancelled(shipment, n_products, dice.random()) else "complete"
         parent = {"shipment_uuid": shipment}
         rows[CUR_SHIPMENT].append(parent | {"shipment_type": dice.choice(["return", None])})
-        rows[CUR_STATUS].append(parent | {"shipment_status_uuid": shipment, "shipment_status": status})
+        rows[CUR_STATUS].append(
+            parent | {"shipment_status_uuid": shipment, "shipment_status": status}
+        )
         for line in range(n_products):
             product = {"shipment_product_uuid": f"{shipment}{line}", "product_qty": 1}
             rows[CUR_PRODUCT].append(parent | product)

@@ -90,7 +90,9 @@ def test_dead_letters_of_a_stricter_format_are_released_once(warehouse, files):
     ingest(warehouse, files, at(1), [strict, PRODUCTS])
     released = release_dead_letters(warehouse, at(2))
     assert rows_of(released, "event_id", "offset_id") == [("e2", 2)]
-    assert rows_of(warehouse.read(RAW_STATUS), "offset_id", "payload")[1] == (2, FILES[1]["content"])
+    assert rows_of(
+        warehouse.read(RAW_STATUS), "offset_id", "payload"
+    )[1] == (2, FILES[1]["content"])
     assert rows_of(warehouse.read(QUARANTINE), "rules") == [("parse",), ("required,type",)]
     assert release_dead_letters(warehouse, at(3)).isEmpty()
 
@@ -109,7 +111,9 @@ def test_a_real_folder_is_read_whole_and_at_any_depth(spark, warehouse, tmp_path
     root = tmp_path / "landing zone"
     day = root / "pending" / STATUS.name / f"dt={DAY}"
     valid = FILES[0]["content"].replace("\n", "\r\n").encode()
-    contents = {"_a%20.json": valid, "x/y/.b:c.json": valid, "empty.json": b"", "c.json.gz": b"\xff"}
+    contents = {
+        "_a%20.json": valid, "x/y/.b:c.json": valid, "empty.json": b"", "c.json.gz": b"\xff"
+    }
     for name, content in contents.items():
         (day / name).parent.mkdir(parents=True, exist_ok=True)
         (day / name).write_bytes(content)
@@ -121,7 +125,9 @@ def test_a_real_folder_is_read_whole_and_at_any_depth(spark, warehouse, tmp_path
         if content
     )
     listing = landing.list_landing_files(spark, str(root))
-    load = ingest(warehouse, listing, at(1), read_content=partial(landing.with_content, root=str(root)))
+    load = ingest(
+        warehouse, listing, at(1), read_content=partial(landing.with_content, root=str(root))
+    )
     assert (load.n_accepted, load.n_quarantined) == (2, 1)
 
 

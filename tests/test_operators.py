@@ -97,7 +97,9 @@ def test_series_are_collapsed_across_slices(rows, groups):
     series = ordering.collapse_series(rows, ["key"], ["place"], ["value"])
     expected = set()
     for key, group in groups.items():
-        runs = [[row["place"] for row in run] for _, run in groupby(group, lambda row: row["value"])]
+        runs = [
+            [row["place"] for row in run] for _, run in groupby(group, lambda row: row["value"])
+        ]
         for number, (run, later) in enumerate(zip(runs, [*runs[1:], [None]]), 1):
             expected.add((key, number, len(run), run[0], run[-1], later[0]))
     places = (f"{row}.place AS {row}" for row in ("first_row", "last_row", "next_row"))

@@ -87,8 +87,12 @@ def test_a_first_load_an_increment_and_an_idle_run(spark, warehouse):
     files = as_frame(spark, FIRST_LOAD + INCREMENT)
     run_pipeline(warehouse, files, options=RunOptions(at(21)))
     assert products_by_shipment(warehouse) == [("s2", "p6", 9), ("s2", "p7", 1), ("s3", "p5", 2)]
-    assert ("e4", "5,4") in rows_of(warehouse.read(CLEANSED_PRODUCTS), "event_id", "raw_offset_id_lst")
-    stamps = rows_of(warehouse.read(CUR_PRODUCT), "product_id", "meta_insert_tmst", "meta_update_tmst")
+    assert ("e4", "5,4") in rows_of(
+        warehouse.read(CLEANSED_PRODUCTS), "event_id", "raw_offset_id_lst"
+    )
+    stamps = rows_of(
+        warehouse.read(CUR_PRODUCT), "product_id", "meta_insert_tmst", "meta_update_tmst"
+    )
     assert stamps == [("p5", at(20), at(20)), ("p6", at(20), at(21)), ("p7", at(21), at(21))]
 
     before = contents(warehouse, LAYER_TABLES)

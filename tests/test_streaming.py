@@ -87,7 +87,9 @@ def test_a_late_delivery_adds_lineage_and_is_logged(spark, warehouse, tmp_path):
     feeder = Feeder(spark, tmp_path, cleanse_job(), RAW_STATUS)
     feeder.feed(raw.where("offset_id = 2"))
     target = feeder.feed(raw)
-    assert rows_of(cleansed_rows(target), "shipment_uuid", "raw_offset_id_lst") == [(key("b"), "2,1")]
+    assert rows_of(
+        cleansed_rows(target), "shipment_uuid", "raw_offset_id_lst"
+    ) == [(key("b"), "2,1")]
     logged = target.read(RUN_HISTORY).where("job_name = 'stream_cleanse_shipment_status_dev'")
     assert rows_of(logged, "rows_read") == [(1,), (2,)]
 

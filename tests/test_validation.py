@@ -50,7 +50,14 @@ CASES = {
     ),
     "numbers": (
         {"minimum": 0, "exclusiveMaximum": 1, "multipleOf": 0.01},
-        {"0": "", "0.07": "", '"7"': "", "-1": "minimum", "1": "exclusiveMaximum", "0.075": "multipleOf"},
+        {
+            "0": "",
+            "0.07": "",
+            '"7"': "",
+            "-1": "minimum",
+            "1": "exclusiveMaximum",
+            "0.075": "multipleOf",
+        },
     ),
     "other bounds": (
         {"exclusiveMinimum": 0, "maximum": 1},
@@ -65,7 +72,11 @@ CASES = {
         {"[]": "", '["a",[1],2]': "", "[1]": "type", '["a",[1,null]]': "type"},
     ),
     "members": (
-        {"required": ["a.b", "it's"], "properties": {"a.b": {"type": "string"}}, "maxProperties": 2},
+        {
+            "required": ["a.b", "it's"],
+            "properties": {"a.b": {"type": "string"}},
+            "maxProperties": 2,
+        },
         {
             '{"a.b":1,"a.b":"last","it\'s":null}': "",
             "[]": "",
@@ -174,7 +185,9 @@ def meets_strict_format(text: str) -> bool:
         return type(value) in (int, float) and value == int(value) and 1 <= value <= upper
 
     def is_line(line):
-        return len(line) == 2 and is_id(line["product_id"]) and is_whole(line["product_quantity"], 1e5)
+        return len(line) == 2 and is_id(line["product_id"]) and is_whole(
+            line["product_quantity"], 1e5
+        )
 
     try:
         event = json.loads(text)

@@ -40,6 +40,11 @@ def micros_between(start: str, end: str) -> str:
     return f"(unix_micros({end}) - unix_micros({start}))"
 
 
+def seconds_between(start: str, end: str) -> str:
+    """The seconds from one timestamp to another, with their fraction."""
+    return f"({micros_between(start, end)} / 1000000)"
+
+
 def whole_seconds(micros: str) -> str:
     """Microseconds as whole seconds, towards minus infinity."""
     return f"(({micros} - pmod({micros}, 1000000)) DIV 1000000)"

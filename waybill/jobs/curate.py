@@ -91,5 +91,7 @@ def _replace_products(transaction: Transaction, latest: DataFrame, run_time: dat
     """A shipment's latest event lists all its products, so those that it leaves out are deleted."""
     rows = curated.product_rows(curated.product_lines(latest), run_time)
     shipments = latest.select(ROOT_KEY)
-    merge = partial(curated.merge_adding_lineage, CUR_PRODUCT, rows=rows, delete_unmatched=shipments)
+    merge = partial(
+        curated.merge_adding_lineage, CUR_PRODUCT, rows=rows, delete_unmatched=shipments
+    )
     transaction.rewrite(CUR_PRODUCT, merge, rows.select(PRODUCT_KEY), shipments)

@@ -1,4 +1,4 @@
-"""Recovery drills: stop a real job at its most awkward moment, to rehearse the restart on a copy."""
+"""Recovery drills: stop a real job at its most awkward moment, to rehearse its restart."""
 
 from __future__ import annotations
 

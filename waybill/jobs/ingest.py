@@ -120,7 +120,9 @@ def loaded_paths(tables: Snapshot, streams: Sequence[Stream] = STREAMS) -> DataF
     )
 
 
-def unloaded_files(tables: Snapshot, files: DataFrame, streams: Sequence[Stream] = STREAMS) -> DataFrame:
+def unloaded_files(
+    tables: Snapshot, files: DataFrame, streams: Sequence[Stream] = STREAMS
+) -> DataFrame:
     """The files that no load has taken yet."""
     return not_yet_in(files, loaded_paths(tables, streams))
 

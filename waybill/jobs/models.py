@@ -19,7 +19,6 @@ from waybill.operators.folding import latest_per_key
 from waybill.operators.frames import local_frame
 from waybill.operators.sizing import reusable
 from waybill.plans import curated
-from waybill.plans.curated import PRODUCT_KEY
 from waybill.plans.events import BY_OFFSET, merge_staged, stage, typed_events
 from waybill.reports.quality import model_tests
 from waybill.sources.warehouse import Snapshot, Transaction, Warehouse

@@ -109,12 +109,16 @@ class RunLog:
             "meta_insert_tmst": now,
         }
 
-    def _success_row(self, job_name: str, started_at: datetime, counts: BatchCounts) -> dict[str, Any]:
+    def _success_row(
+        self, job_name: str, started_at: datetime, counts: BatchCounts
+    ) -> dict[str, Any]:
         if counts.to_id_inclusive is None:
             counts = BatchCounts(self.watermarks[job_name])
         return self._row(job_name, started_at, "success") | counts._asdict()
 
-    def _log_failure(self, job_names: Sequence[str], started_at: datetime, error: Exception) -> None:
+    def _log_failure(
+        self, job_names: Sequence[str], started_at: datetime, error: Exception
+    ) -> None:
         details = {
             "error_message": str(error) or type(error).__name__,
             "traceback_message": "".join(traceback.format_exception(error)),

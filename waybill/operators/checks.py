@@ -36,7 +36,7 @@ def without_parent(rows: DataFrame, column: str, parent_keys: DataFrame) -> Data
 
 
 def run_checks(tables: Sequence[TableChecks], parent_keys: DataFrame | None = None) -> DataFrame:
-    """One row per `table_name`, `column_name` and `test`, with `n_failures` and the table's `n_rows`.
+    """One row per `table_name`, `column_name` and `test`, with `n_failures` and `n_rows`.
 
     Failures are rows with a null (`not_null`), values in more than one row (`unique`), and rows
     whose value is not among `parent_keys` (`relationships`). Tests that pass have a row too.
@@ -70,7 +70,12 @@ def _declared_tests(table: TableChecks) -> DataFrame:
     tests = [(name, "not_null", f"count_if({identifier(name)} IS NULL)") for name in table.not_null]
     tests += [(name, "unique", "0L") for name in table.unique]
     tests += [(name, "relationships", "0L") for name in table.relationships]
-    results = ", ".join(f"struct({literal(name)}, '{test}', {count})" for name, test, count in tests)
-    typed = f"cast(array({results}) AS array<struct<column_name:string,test:string,n_failures:bigint>>)"
+    results = ", ".join(
+        f"struct({literal(name)}, '{test}', {count})" for name, test, count in tests
+    )
+    result_type = "struct<column_name:string,test:string,n_failures:bigint>"
+    typed = f"cast(array({results}) AS array<{result_type}>)"
     totals = project(table.rows, results=typed, n_rows="count(*)")
-    return project(totals, f"{literal(table.table_name)} AS table_name", "inline(results)", "n_rows")
+    return project(
+        totals, f"{literal(table.table_name)} AS table_name", "inline(results)", "n_rows"
+    )

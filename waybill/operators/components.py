@@ -15,7 +15,7 @@ import pyarrow
 from pyarrow import compute
 from pyspark.sql import DataFrame
 
-from waybill.operators.frames import aggregate, project, union_all
+from waybill.operators.frames import aggregate, project
 from waybill.session import materialize
 
 
@@ -78,6 +78,8 @@ def _contract_partitions(links: DataFrame) -> DataFrame:
             while (root[root] != root).any():
                 root = root[root]
         children = numpy.flatnonzero(root != numpy.arange(len(names)))
-        yield pyarrow.record_batch({"node": names.take(children), "parent": names.take(root[children])})
+        yield pyarrow.record_batch(
+            {"node": names.take(children), "parent": names.take(root[children])}
+        )
 
     return links.mapInArrow(contract, "node string, parent string")

@@ -34,7 +34,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def local_frame(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
+def local_frame(
+    spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str
+) -> DataFrame:
     """A few records, or none, as a relation whose size the optimizer knows."""
     struct = StructType.fromDDL(schema)
     table = pyarrow.Table.from_pylist(list(records), to_arrow_schema(struct))

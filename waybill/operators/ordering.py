@@ -49,7 +49,9 @@ def number_rows(
     ranged = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
     in_order = derive(ranged).sortWithinPartitions(group, *order)
     sliced = materialize(
-        project(in_order, "*", slice_no="spark_partition_id()", serial="monotonically_increasing_id()")
+        project(
+            in_order, "*", slice_no="spark_partition_id()", serial="monotonically_increasing_id()"
+        )
     )
     summaries = aggregate(sliced, [group, "slice_no"], size="count(*)", first="min(serial)")
 

@@ -34,4 +34,6 @@ def partitions_to_fill_cores(rows: DataFrame) -> int | None:
     so well that a few megabytes of it are then many seconds of parsing on a single core.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return cores if _WORTH_A_SHUFFLE_BYTES < estimated_bytes(rows) < cores * _BYTES_PER_CORE else None
+    return cores if _WORTH_A_SHUFFLE_BYTES < estimated_bytes(
+        rows
+    ) < cores * _BYTES_PER_CORE else None

@@ -40,8 +40,9 @@ def upsert(
         pairs = pairs.where("needs_update IS NULL OR is_update")
 
     def merged(name: str) -> str:
-        winner = f"if(is_stored IS NULL OR (is_update AND ({replace_if})), new.{name}, old.{name})"
-        value = f"if(is_stored AND is_update, {combine[name]}, {winner})" if name in combine else winner
+        value = f"if(is_stored IS NULL OR (is_update AND ({replace_if})), new.{name}, old.{name})"
+        if name in combine:
+            value = f"if(is_stored AND is_update, {combine[name]}, {value})"
         return f"{value} AS {name}"
 
     return pairs.selectExpr(*(name if name in keys else merged(name) for name in stored.columns))

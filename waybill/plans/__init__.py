@@ -1 +1 @@
-"""What each layer means, as functions from DataFrames to DataFrames. Nothing here writes a table."""
+"""What each layer means, as functions of DataFrames. Nothing here writes a table."""

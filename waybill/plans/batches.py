@@ -86,7 +86,11 @@ def cleanse_counts(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """What a cleanse batch logs: it reads deliveries and writes one row per event id."""
     events = aggregate(raw, [*by, "event_id"], last_offset="max(offset_id)", n_rows="count(*)")
     return aggregate(
-        events, by, to_id_inclusive="max(last_offset)", rows_read="sum(n_rows)", rows_written="count(*)"
+        events,
+        by,
+        to_id_inclusive="max(last_offset)",
+        rows_read="sum(n_rows)",
+        rows_written="count(*)",
     )
 
 

@@ -47,7 +47,8 @@ def merge_newer(stored: DataFrame, cleansed: DataFrame) -> DataFrame:
 def merge_in_any_order(stored: DataFrame, cleansed: DataFrame) -> DataFrame:
     """Merge rows that may be late or repeated: the higher offset wins, and each is listed once."""
     old, new = (
-        f"cast({list_items(f'{side}.raw_offset_id_lst')} AS array<bigint>)" for side in ("old", "new")
+        f"cast({list_items(f'{side}.raw_offset_id_lst')} AS array<bigint>)"
+        for side in ("old", "new")
     )
     return upsert(
         stored,

@@ -97,7 +97,9 @@ def product_lines(events: DataFrame) -> DataFrame:
     return project(lines.where("line_no IS NOT NULL"), "* EXCEPT (line)", "line.*")
 
 
-def product_rows(lines: DataFrame, run_time: datetime, order: Sequence[str] = BY_OFFSET) -> DataFrame:
+def product_rows(
+    lines: DataFrame, run_time: datetime, order: Sequence[str] = BY_OFFSET
+) -> DataFrame:
     """The product rows of current lines. On a shared key the last event's last line wins."""
     winners = latest_per_key(lines, [PRODUCT_KEY], [*order, "line_no"])
     return _as_rows_of(CUR_PRODUCT, winners, run_time)
@@ -114,7 +116,9 @@ def lineage_rows(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_adding_lineage(table: Table, stored: DataFrame, rows: DataFrame, **rules: Any) -> DataFrame:
+def merge_adding_lineage(
+    table: Table, stored: DataFrame, rows: DataFrame, **rules: Any
+) -> DataFrame:
     """Upsert by the batch rule: the lineage adds up. `rules` are further options of `upsert`."""
     return upsert(stored, rows, table.key, combine=_added_lineage(table, ascending=False), **rules)
 

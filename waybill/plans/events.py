@@ -36,8 +36,10 @@ def typed_events(cleansed: DataFrame, stream: Stream, *kept: str) -> DataFrame:
     An unreadable status time or quantity becomes null; the event stays.
     """
     parsed = project(cleansed, "*", data=event_data("payload_cln", *_MEMBERS[stream.name]))
-    is_status = stream.name == STATUS.name
-    detail_keys = "data.shipment_status_uuid" if is_status else "data.products.shipment_product_uuid"
+    if stream.name == STATUS.name:
+        detail_keys = "data.shipment_status_uuid"
+    else:
+        detail_keys = "data.products.shipment_product_uuid"
     return _typed(parsed, stream, "data.shipment_uuid", detail_keys, kept)
 
 

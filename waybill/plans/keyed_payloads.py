@@ -37,7 +37,9 @@ def with_keyed_payload(rows: DataFrame, stream: Stream) -> DataFrame:
 
     data = event_data("payload", "shipment_business_id", "products" if has_lines else "status")
     keyed = project(project(rows, "*", data=data), "*", **data_keys, **line_parts)
-    doubtful = project(keyed, "*", document=f"if({_is_plain(has_lines)}, NULL, parse_json(payload))")
+    doubtful = project(
+        keyed, "*", document=f"if({_is_plain(has_lines)}, NULL, parse_json(payload))"
+    )
     names = list(data_keys)
     payload = f"if(document IS NULL, {_written_in(names, has_lines)}, {_rebuilt(names, has_lines)})"
     return project(doubtful, *rows.columns, payload_cln=payload)
@@ -59,8 +61,8 @@ def _written_in(data_keys: list[str], has_lines: bool) -> str:
     text = "payload"
     if has_lines:
         line_start = f"concat({member('shipment_product_uuid', 'line_key')}, {_PRODUCT_ID})"
-        joined = f"zip_with(pieces, line_keys, (piece, line_key) -> concat_ws('', piece, {line_start}))"
-        text = f"array_join({joined}, '')"
+        continued = f"(piece, line_key) -> concat_ws('', piece, {line_start})"
+        text = f"array_join(zip_with(pieces, line_keys, {continued}), '')"
     members = ", ".join(member(name, name) for name in data_keys)
     return f"replace({text}, {_BUSINESS_ID}, concat({members}, {_BUSINESS_ID}))"
 
@@ -70,7 +72,10 @@ def _rebuilt(data_keys: list[str], has_lines: bool) -> str:
     data = event.member("event_data")
     added = {name: f"cast({name} AS variant)" for name in data_keys}
     if has_lines:
-        line = with_members(JsonValue("line").members, shipment_product_uuid="cast(line_key AS variant)")
-        lines = f"zip_with({data.member('products').elements}, line_keys, (line, line_key) -> {line})"
+        line = with_members(
+            JsonValue("line").members, shipment_product_uuid="cast(line_key AS variant)"
+        )
+        elements = data.member("products").elements
+        lines = f"zip_with({elements}, line_keys, (line, line_key) -> {line})"
         added["products"] = f"to_variant_object({lines})"
     return f"to_json({with_members(event.members, event_data=with_members(data.members, **added))})"

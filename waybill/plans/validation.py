@@ -46,7 +46,7 @@ def with_faults(
 
 
 def with_header(checked: DataFrame) -> DataFrame:
-    """Add to the result of `with_faults` as much of the event's id, name and time as can be read."""
+    """Add to `with_faults` as much of the event's id, name and time as can be read."""
     members = ("event_id", "event_name", "event_timestamp")
     texts = {name: f"if(is_parsed, {_DOCUMENT.member(name).text}, NULL)" for name in members}
     headed = project(checked, "* EXCEPT (sealed, is_parsed)", **texts)
@@ -55,7 +55,9 @@ def with_header(checked: DataFrame) -> DataFrame:
 
 def field_faults(files: DataFrame) -> DataFrame:
     """One row per file and faulty member, leaving out the elements of `products`."""
-    faults = project(with_faults(of_streams(files)), "file_path", "event_type", "inline_outer(faults)")
+    faults = project(
+        with_faults(of_streams(files)), "file_path", "event_type", "inline_outer(faults)"
+    )
     outside_lines = faults.where(f"field NOT RLIKE {_LINE_FIELD}")
     return outside_lines.select("file_path", "field", "event_type", "rule")
 
@@ -92,7 +94,9 @@ def verdicts(files: DataFrame, event_type: str, schema: Schema) -> DataFrame:
 
 def _with_faults(files: DataFrame, schemas: Mapping[str, Schema], text: str) -> DataFrame:
     allow_repeated_members(files.sparkSession)
-    faults = {name: schema_faults(_DOCUMENT, schema, "is_parsed") for name, schema in schemas.items()}
+    faults = {
+        name: schema_faults(_DOCUMENT, schema, "is_parsed") for name, schema in schemas.items()
+    }
     sealed = project(files, "*", sealed=parse_sealed(text))
     parsed = project(sealed, "*", is_parsed=is_one_value(text, "sealed"))
     return project(parsed, "*", faults=lookup("event_type", faults))

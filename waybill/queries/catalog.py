@@ -22,7 +22,9 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for package in pkgutil.iter_modules(waybill.queries.__path__, "waybill.queries."):
         if package.ispkg:
-            for name, function in inspect.getmembers(import_module(package.name), inspect.isfunction):
+            for name, function in inspect.getmembers(
+                import_module(package.name), inspect.isfunction
+            ):
                 if function.__module__ == package.name and not name.startswith("_"):
                     found[name] = function
     return found

@@ -110,7 +110,9 @@ def _stage_in_two_runs(spark: SparkSession, folder: str, stream: Stream) -> Data
     return warehouse.read(stream.staged)
 
 
-def _detail_model(spark: SparkSession, folder: str, stream: Stream, full_refresh: bool) -> DataFrame:
+def _detail_model(
+    spark: SparkSession, folder: str, stream: Stream, full_refresh: bool
+) -> DataFrame:
     warehouse = inputs.working_copy(spark, folder, [stream.cleansed, stream.detail])
     build_models(warehouse, RUN_TIME, [stream.staged, stream.detail], full_refresh=full_refresh)
     return _write_times_last(warehouse.read(stream.detail)).drop(EVENT_TYPE_LIST, ROOT_KEY)

@@ -55,9 +55,10 @@ def next_batches(sources: Sources, progress: Progress, batch_size: int) -> DataF
 
 
 def planned_cleanse_batches(sources: Sources, progress: Progress, batch_size: int) -> DataFrame:
-    """The history rows that the next runs of these cleanse jobs will log, closing batch included."""
+    """The history rows that the next runs of these cleanse jobs will log, to the closing batch."""
     backlogs = {
-        job: rows.select(job.offset, "event_id") for job, rows in _backlogs(sources, progress).items()
+        job: rows.select(job.offset, "event_id")
+        for job, rows in _backlogs(sources, progress).items()
     }
     return _as_history(cleanse_counts(number_backlogs(backlogs, batch_size).rows, _BATCH), progress)
 
@@ -65,7 +66,9 @@ def planned_cleanse_batches(sources: Sources, progress: Progress, batch_size: in
 def planned_curate_batches(sources: Sources, progress: Progress, batch_size: int) -> DataFrame:
     """The history rows that the next runs of these curate jobs will log, and what each leaves."""
     backlogs = _backlogs(sources, progress)
-    numbered = number_backlogs({job: rows.select(job.offset) for job, rows in backlogs.items()}, batch_size)
+    numbered = number_backlogs(
+        {job: rows.select(job.offset) for job, rows in backlogs.items()}, batch_size
+    )
     counts = []
     for job, rows in backlogs.items():
         offsets = numbered.rows.where(f"job_name = {literal(job.name)}")
@@ -77,7 +80,9 @@ def planned_curate_batches(sources: Sources, progress: Progress, batch_size: int
         counts.append(curate_counts(events, job.stream, _BATCH))
     batches = _as_history(union_all(counts), progress).where("rows_read > 0 OR batch_id = 1")
     backlog_size = lookup("job_name", {job.name: numbered.sizes[job.name] for job in backlogs})
-    return project(batches, "*", n_remaining=f"greatest({backlog_size} - batch_id * {batch_size}, 0)")
+    return project(
+        batches, "*", n_remaining=f"greatest({backlog_size} - batch_id * {batch_size}, 0)"
+    )
 
 
 def batch_coverage(sources: Sources, progress: Progress, history: DataFrame) -> DataFrame:
@@ -90,7 +95,11 @@ def batch_coverage(sources: Sources, progress: Progress, history: DataFrame) ->
         f"{is_in('job_name', progress.watermarks)} AND status = 'success'"
         " AND to_id_inclusive > from_id_exclusive"
     )
-    steps = project(ranges, "job_name", "stack(2, from_id_exclusive, 1, to_id_inclusive, -1) AS (offset_id, step)")
+    steps = project(
+        ranges,
+        "job_name",
+        "stack(2, from_id_exclusive, 1, to_id_inclusive, -1) AS (offset_id, step)",
+    )
     bounds = aggregate(steps, ["job_name", "offset_id"], step="sum(step)", is_bound="true")
     rows = (
         project(
@@ -103,7 +112,10 @@ def batch_coverage(sources: Sources, progress: Progress, history: DataFrame) ->
         for job, source in sources.items()
     )
     swept = scan_in_order(
-        union_all([bounds, *rows]), ["job_name"], ["offset_id", "is_bound"], cover=total_before("step")
+        union_all([bounds, *rows]),
+        ["job_name"],
+        ["offset_id", "is_bound"],
+        cover=total_before("step"),
     )
     coverage = (
         "CASE WHEN cover = 1 THEN 'once' WHEN cover > 1 THEN 'repeated'"
@@ -120,11 +132,13 @@ def batch_coverage(sources: Sources, progress: Progress, history: DataFrame) ->
 
 
 def _backlogs(sources: Sources, progress: Progress) -> dict[Job, DataFrame]:
-    return {job: job.rows_between(rows, progress.watermarks[job.name]) for job, rows in sources.items()}
+    return {
+        job: job.rows_between(rows, progress.watermarks[job.name]) for job, rows in sources.items()
+    }
 
 
 def _as_history(counts: DataFrame, progress: Progress) -> DataFrame:
-    """Chain counted batches: each hands its last offset to the next, which adds an empty last one."""
+    """Chain the batches: each hands its last offset to the next, so an empty one ends them."""
     first_bounds = [
         {"job_name": name, "batch_id": 1, "from_id_exclusive": watermark}
         for name, watermark in progress.watermarks.items()

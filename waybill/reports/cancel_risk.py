@@ -36,7 +36,7 @@ class LogLosses(NamedTuple):
 def score_shipments(headers: DataFrame, products: DataFrame, statuses: DataFrame) -> DataFrame:
     """Every shipment with its `label`, `split`, `risk` and `baseline_risk`.
 
-    Ended shipments whose key begins with 0 to 3 are held out as `test`; only `train` is learned from.
+    Ended shipments whose key begins with 0 to 3 are held out as `test`; the others are `train`.
     """
     examples = materialize(_with_baseline(materialize(_examples(headers, products, statuses))))
     [(n_train, n_cancelled)] = (
@@ -45,7 +45,10 @@ def score_shipments(headers: DataFrame, products: DataFrame, statuses: DataFrame
     if 0 < n_cancelled < n_train:
         vectors = examples.withColumn("features", array_to_vector(F.expr(_FEATURES)))
         regression = GeneralizedLinearRegression(
-            family="binomial", offsetCol="baseline_log_odds", regParam=_PRIOR_WEIGHT / n_train, tol=1e-3
+            family="binomial",
+            offsetCol="baseline_log_odds",
+            regParam=_PRIOR_WEIGHT / n_train,
+            tol=1e-3,
         )
         scored = regression.fit(vectors.where("split = 'train'")).transform(vectors)
     else:
@@ -71,7 +74,9 @@ def _examples(headers: DataFrame, products: DataFrame, statuses: DataFrame) -> D
         max_qty="max(greatest(product_qty, 0))",
     )
     return project(
-        headers.join(aggregate(statuses, [_KEY], label=label), _KEY, "left").join(contents, _KEY, "left"),
+        headers.join(
+            aggregate(statuses, [_KEY], label=label), _KEY, "left"
+        ).join(contents, _KEY, "left"),
         _KEY,
         "label",
         # Null is a type of its own, and must match itself in a join.

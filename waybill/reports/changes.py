@@ -21,14 +21,17 @@ def allocation_feed(raw_products: DataFrame) -> DataFrame:
 
     Lines with an unreadable quantity don't count; of a repeated product the last line does.
     """
-    line = f"named_struct('product_id', line.product_id, 'qty', {whole_int('line.product_quantity')})"
+    quantity = whole_int("line.product_quantity")
+    line = f"named_struct('product_id', line.product_id, 'qty', {quantity})"
     events = project(
         project(raw_products, "offset_id", data=event_data("payload", _SHIPMENT, "products")),
         "offset_id",
         f"data.{_SHIPMENT}",
         new_lines=f"filter(transform(data.products, line -> {line}), line -> line.qty IS NOT NULL)",
     )
-    paired = scan_in_order(materialize(events), [_SHIPMENT], ["offset_id"], old_lines=previous("new_lines"))
+    paired = scan_in_order(
+        materialize(events), [_SHIPMENT], ["offset_id"], old_lines=previous("new_lines")
+    )
     lines = project(
         paired,
         "offset_id",

@@ -45,7 +45,7 @@ def redeliveries(raw: DataFrame) -> DataFrame:
 
 
 def key_collisions(raw_products: DataFrame) -> DataFrame:
-    """Product keys under which an upsert loses lines: repeated in an event, or shared by two pairs."""
+    """Product keys on which an upsert loses lines: repeated in an event, or shared by id pairs."""
     pairs = aggregate(
         raw_lines(raw_products),
         ["shipment_business_id", "product_id"],
@@ -110,7 +110,8 @@ def rebuild_drift(raw: DataFrame) -> DataFrame:
         sides, ["side", "shipment_business_id", "status"], products="max_by(products, offset_id)"
     )
     details = (
-        "if(status IS NULL, transform(products, id -> named_struct('entity', 'product', 'detail', id)),"
+        "if(status IS NULL,"
+        " transform(products, id -> named_struct('entity', 'product', 'detail', id)),"
         " array(named_struct('entity', 'status', 'detail', status)))"
     )
     facts = project(
@@ -131,7 +132,9 @@ def linked_shipments(raw: DataFrame) -> DataFrame:
     each linked to the least of them, so links grow with the rows and not with their pairs.
     """
     uses = materialize(project(raw, *_EVENT, node=BUSINESS_ID).distinct())
-    shared = aggregate(uses, _EVENT, least_node="min(node)", n_nodes="count(*)").where("n_nodes > 1")
+    shared = aggregate(
+        uses, _EVENT, least_node="min(node)", n_nodes="count(*)"
+    ).where("n_nodes > 1")
     parents = least_connected(uses.join(shared, _EVENT).select("node", "least_node"))
     members = project(
         uses.select("node").distinct().join(parents, "node", "left"),

@@ -1,4 +1,4 @@
-"""Cheap monitoring of the raw logs by mergeable sketches: one scan, and only sketches are shuffled."""
+"""Cheap monitoring of the raw logs by mergeable sketches: one scan, and no rows are shuffled."""
 
 from __future__ import annotations
 
@@ -38,15 +38,18 @@ def distinct_ids_per_day(raw: DataFrame) -> DataFrame:
 
 def lag_quantiles(raw: DataFrame, percentages: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
     """Estimated quantiles of the seconds from event to load, per stream and event name."""
+    lag = whole_seconds(LAG_MICROS)
     shares = ", ".join(f"{percentage} / 100" for percentage in percentages)
     groups = aggregate(
         raw,
         ["event_type", "event_name"],
         n_events="count(*)",
         pct=f"array({', '.join(map(str, percentages))})",
-        lag_seconds=f"percentile_approx({whole_seconds(LAG_MICROS)}, array({shares}), {_QUANTILE_ACCURACY})",
+        lag_seconds=f"percentile_approx({lag}, array({shares}), {_QUANTILE_ACCURACY})",
+    )
+    quantiles = project(
+        groups, "event_type", "event_name", "n_events", "inline(arrays_zip(pct, lag_seconds))"
     )
-    quantiles = project(groups, "event_type", "event_name", "n_events", "inline(arrays_zip(pct, lag_seconds))")
     return quantiles.select("event_type", "event_name", "pct", "n_events", "lag_seconds")
 
 

@@ -72,7 +72,7 @@ def lists_by_shipment(curated: Mapping[Table, DataFrame]) -> DataFrame:
 
 
 def files_by_shipment(headers: DataFrame, lineage_rows: DataFrame) -> DataFrame:
-    """One row per shipment and file that fed it, whether its header lists the file or a row does."""
+    """One row per shipment and file that fed it, from header lists and lineage rows alike."""
     listed = project(headers, "shipment_uuid", file_path=f"explode({list_items(PATH_LIST)})")
     return listed.union(lineage_rows.select(ROOT_KEY, SOURCE_PATH)).distinct()
 
@@ -85,7 +85,9 @@ def lost_in_cleansing(job: Job, passed: DataFrame, cleansed: DataFrame) -> DataF
 
 def lost_in_curating(job: Job, passed: DataFrame, headers: DataFrame) -> DataFrame:
     """The cleansed rows, of those that a job has `passed`, whose file their header doesn't list."""
-    sources = project(passed, "*", target=event_text("payload_cln", "shipment_uuid"), trace=SOURCE_PATH)
+    sources = project(
+        passed, "*", target=event_text("payload_cln", "shipment_uuid"), trace=SOURCE_PATH
+    )
     return _lost(job, sources, project(headers, target="shipment_uuid", lineage=PATH_LIST))
 
 
@@ -96,7 +98,9 @@ def _lost(job: Job, sources: DataFrame, targets: DataFrame) -> DataFrame:
         project(traces, "*", is_traced="true"), ["target", "trace"], "left"
     )
     return project(
-        lost.where("is_traced IS NULL").join(project(targets, "target", exists="true"), "target", "left"),
+        lost.where("is_traced IS NULL").join(
+            project(targets, "target", exists="true"), "target", "left"
+        ),
         f"{literal(job.name)} AS job_name",
         f"{job.offset} AS offset_id",
         "event_id",

@@ -17,7 +17,9 @@ def load_counts(files: DataFrame, loaded_paths: DataFrame) -> DataFrame:
 
     A file is ignored (no known stream), skipped (loaded before), raw or quarantined.
     """
-    judged = project(with_faults(files), "event_type", "dt", "file_path", n_faults="array_size(faults)")
+    judged = project(
+        with_faults(files), "event_type", "dt", "file_path", n_faults="array_size(faults)"
+    )
     loaded = project(loaded_paths.distinct(), "*", is_loaded="true")
     return aggregate(
         judged.join(loaded, ["event_type", "file_path"], "left"),
@@ -62,6 +64,8 @@ def unresolved_rejections(quarantine: DataFrame, raw: DataFrame) -> DataFrame:
         last_rejected_at="max(meta_insert_tmst)",
         last_file_path=f"max_by({SOURCE_PATH}, struct(meta_insert_tmst, quarantine_id))",
     )
-    accepted = aggregate(raw, event, loaded_at="max(meta_insert_tmst)", older_offset_id="max(offset_id)")
+    accepted = aggregate(
+        raw, event, loaded_at="max(meta_insert_tmst)", older_offset_id="max(offset_id)"
+    )
     joined = rejected.join(accepted, event, "left")
     return joined.where("loaded_at IS NULL OR loaded_at < last_rejected_at").drop("loaded_at")

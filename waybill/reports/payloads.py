@@ -1,4 +1,4 @@
-"""Payloads as columns: typed views of the raw logs, undeclared members, and mapping by the model."""
+"""Payloads as columns: typed views of the raw logs, undeclared members, mapped attributes."""
 
 from __future__ import annotations
 

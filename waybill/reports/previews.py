@@ -24,7 +24,9 @@ def products_to_delete(cleansed_products: DataFrame, products: DataFrame) -> Dat
     )
     latest = materialize(latest_per_key(events, [ROOT_KEY], ["latest_offset_id"]))
     listed = project(latest, ROOT_KEY, shipment_product_uuid="explode(listed)")
-    reasons = project(latest, "* EXCEPT (listed)", reason="if(size(listed) = 0, 'emptied', 'dropped')")
+    reasons = project(
+        latest, "* EXCEPT (listed)", reason="if(size(listed) = 0, 'emptied', 'dropped')"
+    )
     unlisted = products.join(listed, [ROOT_KEY, PRODUCT_KEY], "left_anti")
     return unlisted.join(reasons, ROOT_KEY).select(
         PRODUCT_KEY, ROOT_KEY, "product_id", "product_qty", "latest_offset_id", "reason"
@@ -32,11 +34,13 @@ def products_to_delete(cleansed_products: DataFrame, products: DataFrame) -> Dat
 
 
 def header_disagreements(cleansed_status: DataFrame, cleansed_products: DataFrame) -> DataFrame:
-    """The shipments that get another technical id or type by the batch rule than by the model rule."""
+    """The shipments whose technical id or type differs between the batch and the model rule."""
     compared = [EVENT_TYPE_LIST, "raw_offset_id", "event_tmst", *HEADER_ATTRIBUTES]
     candidates = union_all(
         latest_per_key(
-            typed_events(rows, stream).select(*stream.staged.key, *compared), stream.staged.key, BY_OFFSET
+            typed_events(rows, stream).select(*stream.staged.key, *compared),
+            stream.staged.key,
+            BY_OFFSET,
         )
         for stream, rows in ((STATUS, cleansed_status), (PRODUCTS, cleansed_products))
     )

@@ -39,7 +39,7 @@ _PARENT_KEY = "shipment_uuid"
 
 
 def mandatory_columns(table: Table) -> list[str]:
-    """All columns of a curated table but the header's offsets, as a stream may never have spoken."""
+    """All columns of a curated table but the header's offsets: one stream is enough."""
     optional = {stream.header_offset for stream in STREAMS}
     return [name for name in table.columns if name not in optional]
 
@@ -49,20 +49,29 @@ def missing_values(tables: Tables) -> DataFrame:
     checks = [TableChecks(t.name, tables[t], not_null=mandatory_columns(t)) for t in CURATED]
     results = run_checks(checks)
     return project(
-        results, "table_name", "column_name", "n_rows", n_nulls="n_failures", passed="n_failures = 0"
+        results,
+        "table_name",
+        "column_name",
+        "n_rows",
+        n_nulls="n_failures",
+        passed="n_failures = 0",
     )
 
 
 def repeated_values(tables: Tables) -> DataFrame:
     """The values that more than one row holds in a curated column that must be unique."""
-    counts = union_all(value_counts(t.name, tables[t], names) for t, names in UNIQUE_COLUMNS.items())
+    counts = union_all(
+        value_counts(t.name, tables[t], names) for t, names in UNIQUE_COLUMNS.items()
+    )
     return counts.where("n_rows > 1").withColumnRenamed("value", "key_value")
 
 
 def children_without_header(tables: Tables) -> DataFrame:
     """The product and status rows that name a shipment which has no header."""
     children = union_all(
-        project(tables[t], f"{literal(t.name)} AS table_name", f"{t.key[0]} AS row_uuid", _PARENT_KEY)
+        project(
+            tables[t], f"{literal(t.name)} AS table_name", f"{t.key[0]} AS row_uuid", _PARENT_KEY
+        )
         for t in CHILD_TABLES
     )
     counted = aggregate(children, children.columns, n_rows="count(*)")
@@ -73,7 +82,9 @@ def children_without_header(tables: Tables) -> DataFrame:
 def closed_list_values(tables: Tables) -> DataFrame:
     """Every value found in a column that has a closed list, and whether the list has it."""
     return union_all(
-        project(value_counts(table.name, tables[table], [column]), "*", accepted=is_in("value", listed))
+        project(
+            value_counts(table.name, tables[table], [column]), "*", accepted=is_in("value", listed)
+        )
         for table, (column, listed) in CLOSED_LISTS.items()
     ).withColumnRenamed("value", "found_value")
 
@@ -84,7 +95,9 @@ def model_tests(tables: Tables) -> DataFrame:
     checks = [TableChecks(s.staged.name, tables[s.staged], offset, offset) for s in STREAMS]
     for table in CURATED:
         parents = [_PARENT_KEY] if table in CHILD_TABLES else []
-        checks.append(TableChecks(table.name, tables[table], mandatory_columns(table), table.key, parents))
+        checks.append(
+            TableChecks(table.name, tables[table], mandatory_columns(table), table.key, parents)
+        )
     results = run_checks(checks, tables[CUR_SHIPMENT].select(_PARENT_KEY))
     return results.withColumnRenamed("table_name", "model")
 
@@ -129,7 +142,9 @@ def table_overview(tables: Tables) -> DataFrame:
     """The size and time range of each table, empty ones included."""
     profiles = []
     for table, rows in tables.items():
-        key, time = (*table.key, "meta_source_tmst") if table in CURATED else ("event_id", "event_tmst")
+        key, time = (
+            *table.key, "meta_source_tmst"
+        ) if table in CURATED else ("event_id", "event_tmst")
         profiles.append(
             project(
                 rows,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from waybill.functions.times import micros_between
+from waybill.functions.times import seconds_between
 from waybill.operators.frames import aggregate, project
 from waybill.operators.ordering import collapse_series
 
@@ -39,7 +39,7 @@ def run_totals(history: DataFrame) -> DataFrame:
         rows_read=f"nvl(sum(rows_read) {_OF_SUCCESSES}, 0)",
         rows_written=f"nvl(sum(rows_written) {_OF_SUCCESSES}, 0)",
     )
-    seconds = f"({micros_between('started_at', 'finished_at')} / 1000000)"
+    seconds = seconds_between("started_at", "finished_at")
     return project(runs, "*", rows_per_second=f"if({seconds} > 0, rows_read / {seconds}, NULL)")
 
 
@@ -57,5 +57,5 @@ def failure_streaks(history: DataFrame) -> DataFrame:
         failed_at="first_row.finished_at",
         last_error="last_row.error_message",
         recovered_at="next_row.finished_at",
-        recovery_seconds=f"{micros_between('first_row.finished_at', 'next_row.finished_at')} / 1000000",
+        recovery_seconds=seconds_between("first_row.finished_at", "next_row.finished_at"),
     )

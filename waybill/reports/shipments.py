@@ -29,7 +29,7 @@ def milestones(statuses: DataFrame) -> DataFrame:
 
 
 def current_state(headers: DataFrame, products: DataFrame, statuses: DataFrame) -> DataFrame:
-    """One wide row per shipment. Of equal times, cancel beats complete, and complete beats start."""
+    """One wide row per shipment. Of equal times, cancel beats complete beats start."""
     totals = aggregate(products, [_KEY], n_products="count(*)", total_qty="sum(product_qty)")
     return project(
         headers.join(milestones(statuses), _KEY, "left").join(totals, _KEY, "left"),
@@ -51,7 +51,9 @@ def statuses_per_day(headers: DataFrame, statuses: DataFrame) -> DataFrame:
     """Starts, completions and cancellations per UTC day and shipment type."""
     counted = {"n_started": "start", "n_completed": "complete", "n_cancelled": "cancel"}
     per_shipment = aggregate(
-        statuses.where(f"shipment_status_tmst IS NOT NULL AND {is_in('shipment_status', SHIPMENT_STATUSES)}"),
+        statuses.where(
+            f"shipment_status_tmst IS NOT NULL AND {is_in('shipment_status', SHIPMENT_STATUSES)}"
+        ),
         [_KEY, f"{utc_day('shipment_status_tmst')} AS status_date"],
         **{name: f"count_if(shipment_status = '{status}')" for name, status in counted.items()},
     )
@@ -99,10 +101,12 @@ def open_per_day(statuses: DataFrame) -> DataFrame:
     """How many shipments opened, closed and were under way, for every day including quiet ones."""
     ended_at = "least(completed_at, cancelled_at)"
     closed_at = f"if({ended_at} < started_at, started_at, {ended_at})"
-    moves = milestones(statuses).where("started_at IS NOT NULL").selectExpr(
-        f"stack(2, {utc_day('started_at')}, 1, 0, {utc_day(closed_at)}, 0, 1) AS (day, opened, closed)"
+    opening, closing = f"{utc_day('started_at')}, 1, 0", f"{utc_day(closed_at)}, 0, 1"
+    started = milestones(statuses).where("started_at IS NOT NULL")
+    moves = started.selectExpr(f"stack(2, {opening}, {closing}) AS (day, opened, closed)")
+    busy_days = aggregate(
+        moves.where("day IS NOT NULL"), ["day"], opened="sum(opened)", closed="sum(closed)"
     )
-    busy_days = aggregate(moves.where("day IS NOT NULL"), ["day"], opened="sum(opened)", closed="sum(closed)")
     # These windows see one row per calendar day, however many shipments there are.
     spans = project(
         busy_days,
@@ -119,7 +123,9 @@ def open_per_day(statuses: DataFrame) -> DataFrame:
     )
 
 
-def most_allocated(headers: DataFrame, products: DataFrame, statuses: DataFrame, top: int) -> DataFrame:
+def most_allocated(
+    headers: DataFrame, products: DataFrame, statuses: DataFrame, top: int
+) -> DataFrame:
     """The `top` products of each shipment type by quantity, without cancelled shipments.
 
     Spark applies the bound on the rank in every task before the shuffle, so a type's last task
@@ -138,7 +144,9 @@ def most_allocated(headers: DataFrame, products: DataFrame, statuses: DataFrame,
     rank = "row_number() OVER (PARTITION BY shipment_type ORDER BY total_qty DESC, product_id)"
     leaders = project(totals, "*", product_rank=rank).where(f"product_rank <= {top}")
     return project(
-        leaders.join(aggregate(totals, ["shipment_type"], type_qty="sum(total_qty)"), "shipment_type"),
+        leaders.join(
+            aggregate(totals, ["shipment_type"], type_qty="sum(total_qty)"), "shipment_type"
+        ),
         "shipment_type",
         "product_id",
         "product_rank",

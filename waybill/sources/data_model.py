@@ -13,7 +13,9 @@ from waybill.functions.sql import is_in
 MAX_ATTRIBUTES = 10_000
 
 # The Spark type that stores each type of the model.
-SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "BIGINT": "bigint", "TIMESTAMPTZ": "timestamp"}
+SPARK_TYPES = {
+    "VARCHAR": "string", "INTEGER": "int", "BIGINT": "bigint", "TIMESTAMPTZ": "timestamp"
+}
 
 
 class Attribute(NamedTuple):

@@ -110,7 +110,9 @@ def _open_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
         for batch in batches:
             yield batch.filter([not is_folder for is_folder in batch["is_folder"].to_pylist()])
             for folder in batch.filter(batch["is_folder"])["file_path"].to_pylist():
-                selector = FileSelector(f"{base}/{folder}", allow_not_found=True, recursive=recursive)
+                selector = FileSelector(
+                    f"{base}/{folder}", allow_not_found=True, recursive=recursive
+                )
                 found = file_system.get_file_info(selector)
                 columns = [
                     [entry.path[len(base) + 1 :] for entry in found],

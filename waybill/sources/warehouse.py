@@ -284,7 +284,9 @@ class Transaction(Snapshot):
         own = (file for file in self.files.get(table.name, []) if not file.is_export)
         by_size = sorted(own, key=lambda file: file.size)
         totals = accumulate(file.size for file in by_size)
-        return [file for file, total in zip(by_size, totals) if total <= self._warehouse.small_bytes]
+        return [
+            file for file, total in zip(by_size, totals) if total <= self._warehouse.small_bytes
+        ]
 
     def _files_holding(
         self, table: Table, files: Sequence[DataFile], touched: Sequence[DataFrame]
@@ -295,7 +297,9 @@ class Transaction(Snapshot):
         return [file for file in files if file.path.rpartition("/")[2] in names]
 
 
-def _combine_changes(before: dict[str, T], ours: dict[str, T], theirs: dict[str, T]) -> dict[str, T]:
+def _combine_changes(
+    before: dict[str, T], ours: dict[str, T], theirs: dict[str, T]
+) -> dict[str, T]:
     """The entries after two sets of changes to `before`, which must not overlap."""
     combined = {}
     for name in before | ours | theirs:

@@ -24,11 +24,15 @@ from waybill.tables import CUR_SHIPMENT, CUR_STATUS, ROOT_KEY
 
 def _memory(name: str, stream: Stream) -> LatestEvents:
     """A job's own copy of a stream's staging table, without the payloads."""
-    columns = {column: kind for column, kind in stream.staged.columns.items() if column != "payload_cln"}
+    columns = {
+        column: kind for column, kind in stream.staged.columns.items() if column != "payload_cln"
+    }
     return LatestEvents(replace(stream.staged, name=name, columns=columns))
 
 
-_HEADER_CANDIDATES = {stream: _memory(f"header_candidates_{stream.name}", stream) for stream in STREAMS}
+_HEADER_CANDIDATES = {
+    stream: _memory(f"header_candidates_{stream.name}", stream) for stream in STREAMS
+}
 _ALLOCATIONS = _memory("latest_allocations", PRODUCTS)
 
 

@@ -17,7 +17,7 @@ INSTALMENTS = 3
 
 
 def read_feed(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The rows of the Parquet files that appear below `folder`, with the table's declared schema."""
+    """The rows of the Parquet files that appear below `folder`, with the table's schema."""
     return spark.readStream.schema(table.schema).parquet(folder, recursiveFileLookup=True)
 
 
@@ -36,7 +36,9 @@ class Replay:
         self._storage.make_folder(self._feed)
         self._published = 0
         instalment = _by_time(rows, arrival) if arrival else _by_hash(table.key)
-        project(rows, "*", instalment=instalment).write.partitionBy("instalment").parquet(self._waiting)
+        project(
+            rows, "*", instalment=instalment
+        ).write.partitionBy("instalment").parquet(self._waiting)
         self.source = read_feed(spark, self._feed, table)
 
     def publish(self, count: int = 1) -> None:
@@ -48,7 +50,9 @@ class Replay:
         self._published += count
 
 
-def replay_with_restart(job: StreamingJob, warehouse: Warehouse, replays: Sequence[Replay]) -> Warehouse:
+def replay_with_restart(
+    job: StreamingJob, warehouse: Warehouse, replays: Sequence[Replay]
+) -> Warehouse:
     """Feed whole tables to a job, stop it on the way, and restart it from its saved progress.
 
     The first table runs ahead; any other catches up after the restart. Returns the final tables.

@@ -62,4 +62,6 @@ def _ingest(batch: Batch, files: DataFrame, run_time: datetime) -> None:
 def _store_rates(batch: Batch, changed_hours: DataFrame, run_time: datetime) -> None:
     hours = materialize(changed_hours)
     key = REJECT_RATES.key
-    batch.transaction.rewrite(REJECT_RATES, lambda stored: upsert(stored, hours, key), hours.select(*key))
+    batch.transaction.rewrite(
+        REJECT_RATES, lambda stored: upsert(stored, hours, key), hours.select(*key)
+    )

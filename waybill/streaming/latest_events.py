@@ -34,7 +34,9 @@ class LatestEvents:
         key = self.table.key
         staged = stage(events, key, self.order)
         transaction.rewrite(
-            self.table, lambda stored: merge_staged(stored, staged, key, self.order), events.select(*key)
+            self.table,
+            lambda stored: merge_staged(stored, staged, key, self.order),
+            events.select(*key),
         )
 
     def of(self, transaction: Transaction, keys: DataFrame) -> DataFrame:

@@ -39,7 +39,9 @@ _BY_ARRIVAL = ("arrived_at", LATEST_PATH)
 
 
 def _by_arrival(name: str, columns: dict[str, str], key: tuple[str, ...]) -> LatestEvents:
-    return LatestEvents(Table(name, columns | {"arrived_at": "timestamp"}, key, "arrived_at"), _BY_ARRIVAL)
+    return LatestEvents(
+        Table(name, columns | {"arrived_at": "timestamp"}, key, "arrived_at"), _BY_ARRIVAL
+    )
 
 
 _ARRIVALS = {
@@ -105,7 +107,9 @@ def _take_through_layers(
         _ARRIVALS[job.stream].add(transaction, typed)
 
     transaction.together(
-        [partial(cleanse, job) for job in cleanse_jobs] + [partial(remember, job) for job in curate_jobs]
+        [
+            partial(cleanse, job) for job in cleanse_jobs
+        ] + [partial(remember, job) for job in curate_jobs]
     )
     transaction.together(
         [
@@ -119,7 +123,9 @@ def _take_through_layers(
 def _refresh_headers(transaction: Transaction, events: DataFrame, run_time: datetime) -> None:
     shipments = key_set(events.select(ROOT_KEY))
     latest = [arrivals.of(transaction, shipments) for arrivals in _ARRIVALS.values()]
-    upsert_adding_lineage(transaction, CUR_SHIPMENT, curated.header_rows(latest, run_time, _BY_ARRIVAL))
+    upsert_adding_lineage(
+        transaction, CUR_SHIPMENT, curated.header_rows(latest, run_time, _BY_ARRIVAL)
+    )
 
 
 def _refresh_statuses(transaction: Transaction, events: DataFrame, run_time: datetime) -> None:
