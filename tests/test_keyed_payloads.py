@@ -27,6 +27,10 @@ TRICKY_PAYLOADS = [
     '{"event_data": {%s}}' % DATA.replace("4.0", '4, "shipment_product_uuid": "forged"'),
     '{"event_data": {"shipment_business_id": "first", %s}}' % DATA,
     '{"event_data": {"products": [%s]}, "event_data": {%s}}' % (LINE, DATA),
+    '{"event_data": [1, {"status": 2}], "event_data": {"products": {"a": [1]}, %s}}' % DATA,
+    '{"event_data": {"products": [7, [8]], "status": {"status": 1}, %s}}' % DATA,
+    '{"event_data": {%s}}' % DATA.replace('{"p', '{"product_quantity": {"product_id": "x"}, "p'),
+    '{"event_data": {%s}}' % DATA.replace('{"p', '{"product_quantity": "many", "p'),
     '{"event_data": {%s, "deep": [{"a.b": null, "": [1.5, 12345678901234567890123]}]}}' % DATA,
 ]
 

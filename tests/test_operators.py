@@ -9,7 +9,7 @@ from itertools import groupby
 import pytest
 
 from tests.messages import rows_of
-from waybill.operators import folding, ordering, sizing
+from waybill.operators import folding, ordering, sizing, skew
 from waybill.operators.components import least_connected
 from waybill.operators.frames import local_frame
 from waybill.operators.lookups import key_set, matching, not_yet_in
@@ -109,7 +109,7 @@ def test_series_are_collapsed_across_slices(rows, groups):
 @pytest.mark.parametrize("hot_key_elements", [0, 100, 10**6])
 def test_folding_is_the_same_whichever_keys_are_hot(rows, groups, monkeypatch, hot_key_elements):
     monkeypatch.setattr(sizing, "SMALL_BYTES", 0)
-    monkeypatch.setattr(folding, "HOT_KEY_ELEMENTS", hot_key_elements)
+    monkeypatch.setattr(skew, "HOT_KEY_WEIGHT", hot_key_elements)
     folded = folding.fold_per_key(
         rows, ["key"], ["-place"], sets=["items"], ascending=False, totals={"value": "sum"}
     )
@@ -124,6 +124,19 @@ def test_folding_is_the_same_whichever_keys_are_hot(rows, groups, monkeypatch, h
     ]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one_and_spreads_hot_keys(harsh_spark, monkeypatch, how):
+    monkeypatch.setattr(sizing, "SMALL_BYTES", 0)
+    monkeypatch.setattr(skew, "HOT_KEY_WEIGHT", 100)
+    keys = "CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN -1 WHEN 2 THEN id END AS key"
+    facts = harsh_spark.range(1200).selectExpr("id", keys)
+    table = harsh_spark.range(600).selectExpr("id AS key", "-id AS label")
+    joined = skew.salted_join(facts, table, ["key"], how)
+    assert rows_of(joined) == rows_of(facts.join(table, "key", how))
+    placed = set(rows_of(joined, "key", "spark_partition_id()"))
+    assert set(Counter(key for key, _ in placed if key in (0, -1, None)).values()) == {3}
+
+
 def test_upsert_inserts_merges_keeps_and_deletes(spark):
     schema = "id int, owner string, version int, seen int"
     stored = frame(spark, schema, (1, "a", 5, 1), (2, "a", 5, 1), (3, "a", 5, 1), (4, None, 5, 1))

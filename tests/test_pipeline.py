@@ -9,6 +9,7 @@ from tests.messages import as_frame, at, products_file, rows_of, status_file
 from waybill.jobs.backlog import RunOptions
 from waybill.jobs.cleanse import cleanse
 from waybill.jobs.drills import PlannedStop, StoppingRunLog
+from waybill.jobs.lineage_rows import keep_lineage_as_rows
 from waybill.jobs.models import MODELS, build_models, check_models
 from waybill.jobs.pipeline import run_pipeline
 from waybill.jobs.run_log import read_progress
@@ -19,7 +20,6 @@ from waybill.streams import STATUS
 from waybill.tables import (
     CLEANSED_PRODUCTS,
     CLEANSED_STATUS,
-    CUR_LINEAGE,
     CUR_PRODUCT,
     CUR_SHIPMENT,
     CUR_STATUS,
@@ -171,13 +171,20 @@ def test_a_failed_batch_is_logged_and_taken_again_by_a_new_run(spark, warehouse)
     ]
 
 
-def test_chosen_shipments_keep_their_files_as_rows(spark, warehouse):
-    options = RunOptions(at(20), lineage_rows_for=("s2",))
-    run_pipeline(warehouse, as_frame(spark, FIRST_LOAD), options=options)
+@pytest.mark.parametrize("by_models", [False, True])
+def test_named_shipments_keep_their_files_as_rows(spark, warehouse, by_models):
+    keep_lineage_as_rows(warehouse, spark.sql("SELECT 's2' AS shipment_business_id"))
+    run_pipeline(warehouse, as_frame(spark, FIRST_LOAD), stages=["ingest", "cleanse"])
+    if by_models:
+        build_models(warehouse, at(20))
+    else:
+        run_pipeline(warehouse, stages=["curate"])
     listed = f"regexp_count({PATH_LIST}, 'json')"
     headers = rows_of(warehouse.read(CUR_SHIPMENT), "shipment_business_id", listed)
     assert headers == [("s1", 3), ("s2", 0), ("s3", 1)]
-    assert rows_of(warehouse.read(CUR_LINEAGE), "meta_root_business_key") == [(key("s2"),)] * 3
+    assert rows_of(warehouse.read(STATUS.lineage)) == [
+        (key("s2"), 3, file["file_path"]) for file in FIRST_LOAD[-2:]
+    ]
 
 
 def test_rebuilding_the_models_without_news_changes_nothing(copy_of_awkward):

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_tables import export
 from tests.comparing import assert_same_rows, run_sql
-from waybill.operators import folding, sizing
+from waybill.operators import sizing, skew
 from waybill.queries.catalog import all_queries, sql_definitions
 from waybill.sources.warehouse import Warehouse
 
@@ -48,7 +48,8 @@ def results(request, spark, harsh_spark, data_folder, awkward_folder, tmp_path_f
         # Nothing counts as small and many keys as hot, so jobs work as they do on large tables.
         patch.setattr(Warehouse, "small_bytes", 0)
         patch.setattr(sizing, "SMALL_BYTES", 0)
-        patch.setattr(folding, "HOT_KEY_ELEMENTS", 8)
+        patch.setattr(skew, "HOT_KEY_WEIGHT", 4)
+        patch.setattr(skew, "SHARDS_PER_HOT_KEY", 5)
         return run_all(harsh_spark, awkward_folder)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.jobs.backlog import RunOptions
 from waybill.jobs.ingest import archive_files, reprocess_days
+from waybill.jobs.lineage_rows import keep_lineage_as_rows
 from waybill.jobs.models import MODELS, STAGING_MODELS, build_models, check_models
 from waybill.jobs.pipeline import STAGES, run_pipeline
 from waybill.jobs.repairs import cleanse_lost_rows, release_dead_letters, roll_back_files
@@ -31,13 +32,13 @@ from waybill.streaming.feeds import read_feed
 from waybill.streaming.ingest import REJECT_RATES, ingest_job, reject_rates_job
 from waybill.streaming.pipeline import all_layers_job
 from waybill.streams import STREAMS, Stream, in_processing_order
-from waybill.tables import CLEANSED_STATUS, CUR_LINEAGE, LANDING_FILES, RAW_STATUS, SYSTEM_TABLES
+from waybill.tables import CLEANSED_STATUS, LANDING_FILES, RAW_STATUS, SYSTEM_TABLES
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
 _STREAM_NAMES = [stream.name for stream in STREAMS]
 _MODELS = {model.name: model for model in MODELS}
-_READABLE_TABLES = (*SYSTEM_TABLES, *STAGING_MODELS, CUR_LINEAGE, REJECT_RATES)
+_READABLE_TABLES = (*SYSTEM_TABLES, *STAGING_MODELS, REJECT_RATES)
 
 # Each streaming job by environment, and a table whose columns its feed has.
 _STREAMING_JOBS = {
@@ -64,11 +65,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     streams = _streams(args.streams, args.formats)
     files = landing.list_landing_files(spark, args.landing) if args.landing else None
     read_content = partial(landing.with_content, root=args.landing)
-    options = RunOptions(
-        batch_size=args.batch_size,
-        environment=args.environment,
-        lineage_rows_for=tuple(args.lineage_rows_for),
-    )
+    options = RunOptions(batch_size=args.batch_size, environment=args.environment)
     run_pipeline(
         Warehouse(spark, args.warehouse),
         files,
@@ -136,6 +133,13 @@ def _recleanse(spark: SparkSession, args: Namespace) -> None:
         cleanse_lost_rows(warehouse, job, datetime.now(UTC))
 
 
+def _lineage_as_rows(spark: SparkSession, args: Namespace) -> None:
+    """Keep the files of very hot shipments as rows from now on, and no longer in lists."""
+    named = [{"shipment_business_id": business_id} for business_id in args.business_ids]
+    shipments = local_frame(spark, named, "shipment_business_id string")
+    keep_lineage_as_rows(Warehouse(spark, args.warehouse), shipments)
+
+
 def _unused_files(spark: SparkSession, args: Namespace) -> None:
     """List the warehouse's files that no table uses any more."""
     for path in Warehouse(spark, args.warehouse).unused_files():
@@ -211,13 +215,6 @@ def _parser() -> ArgumentParser:
     run.add_argument("--streams", nargs="+", choices=_STREAM_NAMES, default=_STREAM_NAMES)
     run.add_argument("--batch-size", type=int, help="rows per commit; by default all")
     run.add_argument("--from-empty", action="store_true", help="begin with empty tables")
-    run.add_argument(
-        "--lineage-rows-for",
-        nargs="+",
-        default=[],
-        metavar="BUSINESS_ID",
-        help="keep the files of these shipments as rows, not in lists",
-    )
 
     models = command(_models, warehouse)
     models.add_argument("--select", nargs="+", choices=_MODELS, default=list(_MODELS))
@@ -242,6 +239,7 @@ def _parser() -> ArgumentParser:
     command(_release, warehouse, formats)
     command(_roll_back, warehouse).add_argument("--paths", nargs="+", required=True)
     command(_recleanse, warehouse, environment)
+    command(_lineage_as_rows, warehouse).add_argument("--business-ids", nargs="+", required=True)
     command(_unused_files, warehouse)
 
     validate = command(_validate, output)

@@ -22,15 +22,11 @@ class RunOptions:
         batch_size: source rows per commit. By default the whole backlog is one batch, which is
             fastest; a size bounds the work that a failure can waste.
         environment: the last part of the job's name. Each environment has its own watermarks.
-        lineage_rows_for: business ids, such as a placeholder, whose files the curate jobs append
-            to `cur_shipment_file` instead of adding them to lists. A list must fit into one cell
-            and is rewritten whenever it grows; rows have no such limits.
     """
 
     run_time: datetime = field(default_factory=lambda: datetime.now(UTC))
     batch_size: int | None = None
     environment: str = DEFAULT_ENVIRONMENT
-    lineage_rows_for: tuple[str, ...] = ()
 
 
 def work_off(

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from waybill.functions.sql import is_in
 from waybill.jobs.backlog import RunOptions, collect_counts, work_off
+from waybill.jobs.lineage_rows import divert_lineage
 from waybill.jobs.run_log import BatchCounts, RunLog
-from waybill.operators.frames import assign
 from waybill.operators.sizing import reusable
 from waybill.plans import curated
 from waybill.plans.batches import Job, curate_counts
@@ -20,20 +18,12 @@ from waybill.plans.events import stage, typed_events
 from waybill.session import materialize
 from waybill.sources.warehouse import Transaction
 from waybill.streams import STATUS, Stream
-from waybill.tables import (
-    CUR_LINEAGE,
-    CUR_PRODUCT,
-    CUR_SHIPMENT,
-    CUR_STATUS,
-    PATH_LIST,
-    ROOT_KEY,
-    Table,
-)
+from waybill.tables import CUR_PRODUCT, CUR_SHIPMENT, CUR_STATUS, ROOT_KEY, Table
 
 
 def curate(log: RunLog, job: Job, options: RunOptions) -> BatchCounts:
     """Merge a stream's cleansed backlog into the header and into the stream's detail table."""
-    apply_batch = partial(_curate_batch, stream=job.stream, options=options)
+    apply_batch = partial(_curate_batch, stream=job.stream, run_time=options.run_time)
     source = log.warehouse.read_spread(job.source)
     return work_off(log, job, source, apply_batch, options.batch_size)
 
@@ -48,11 +38,9 @@ def upsert_adding_lineage(transaction: Transaction, table: Table, rows: DataFram
 
 
 def _curate_batch(
-    transaction: Transaction, cleansed: DataFrame, stream: Stream, options: RunOptions
+    transaction: Transaction, cleansed: DataFrame, stream: Stream, run_time: datetime
 ) -> BatchCounts:
-    events, run_time = typed_events(cleansed, stream), options.run_time
-    if options.lineage_rows_for:
-        events = _move_lineage_to_rows(transaction, reusable(events), options.lineage_rows_for)
+    events = divert_lineage(transaction, typed_events(cleansed, stream), stream)
     if stream.name == STATUS.name:
         events, update_detail = materialize(events), _upsert_statuses
     else:
@@ -69,15 +57,6 @@ def _curate_batch(
     return counts
 
 
-def _move_lineage_to_rows(
-    transaction: Transaction, events: DataFrame, business_ids: Sequence[str]
-) -> DataFrame:
-    """Store the files of these shipments' events as rows, and return the events without them."""
-    is_chosen = is_in("shipment_business_id", business_ids)
-    transaction.append(CUR_LINEAGE, curated.lineage_rows(events.where(is_chosen)))
-    return assign(events, **{PATH_LIST: f"if({is_chosen}, '', {PATH_LIST})"})
-
-
 def _upsert_headers(transaction: Transaction, events: DataFrame, run_time: datetime) -> None:
     upsert_adding_lineage(transaction, CUR_SHIPMENT, curated.header_rows([events], run_time))
 

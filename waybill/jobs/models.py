@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from waybill.jobs.lineage_rows import divert_lineage
 from waybill.operators.folding import latest_per_key
 from waybill.operators.frames import local_frame
 from waybill.operators.sizing import reusable
@@ -63,7 +64,8 @@ class _Build:
         bound = "true" if self.up_to_offset is None else f"raw_offset_id <= {self.up_to_offset}"
         cleansed = self.transaction.read_spread(stream.cleansed)
         new = cleansed.where(f"raw_offset_id > {mark} AND {bound}")
-        return stage(reusable(typed_events(new, stream, *kept)), stream.staged.key)
+        events = divert_lineage(self.transaction, typed_events(new, stream, *kept), stream)
+        return stage(reusable(events), stream.staged.key)
 
     def staged_news(self, stream: Stream) -> DataFrame:
         """The rows of the stream's staging table that its detail table has not seen."""
@@ -163,7 +165,7 @@ def _build_products(build: _Build) -> None:
     if not build.is_incremental(CUR_PRODUCT):
         build.transaction.replace(CUR_PRODUCT, rows)
         return
-    read = build.transaction.read
+    read = build.transaction.read_distinct
     orphans = curated.orphan_keys(read(CUR_PRODUCT), read(STAGED_PRODUCTS))
     merge = partial(curated.merge_replacing, CUR_PRODUCT, delete_unmatched=orphans)
     build.store(CUR_PRODUCT, rows, merge, orphans)

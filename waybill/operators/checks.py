@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from waybill.functions.sql import identifier, literal
 from waybill.operators.frames import aggregate, project, union_all
+from waybill.operators.skew import salted_join
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,8 @@ def value_counts(table_name: str, rows: DataFrame, columns: Sequence[str]) -> Da
 
 def without_parent(rows: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
     """The rows whose `column` is neither null nor in the single column of `parent_keys`."""
-    return rows.where(f"{column} IS NOT NULL").join(parent_keys.toDF(column), column, "left_anti")
+    parents = parent_keys.toDF(column).distinct()
+    return salted_join(rows.where(f"{column} IS NOT NULL"), parents, [column], "left_anti")
 
 
 def run_checks(tables: Sequence[TableChecks], parent_keys: DataFrame | None = None) -> DataFrame:

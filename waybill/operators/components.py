@@ -2,8 +2,8 @@
 
 The method is the alternation of large and small stars from Kiveris et al., "Connected Components
 in MapReduce and Beyond" (2014). Its number of passes grows with the logarithm of a chain's length,
-and each step is an aggregate and a join, so a node with millions of neighbours needs no task of
-its own. Between passes every partition also contracts the edges that it happens to hold.
+and each step is an aggregate and a salted join, so the neighbours of a hub never meet in one
+task. Between passes every partition also contracts the edges that it happens to hold.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyarrow import compute
 from pyspark.sql import DataFrame
 
 from waybill.operators.frames import aggregate, project
+from waybill.operators.skew import salted_join
 from waybill.session import materialize
 
 
@@ -44,13 +45,13 @@ def _least_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node to its parent's least parent, if there is one."""
     grandparents = _least_parents(links).withColumnRenamed("node", "parent")
-    moved = links.join(grandparents, "parent", "left")
+    moved = salted_join(links, grandparents, ["parent"], "left")
     return project(moved, "node", parent="coalesce(least_parent, parent)")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its other parents to its least parent."""
-    moved = links.join(_least_parents(links), "node")
+    moved = salted_join(links, _least_parents(links), ["node"])
     return project(moved, node="if(parent = least_parent, node, parent)", parent="least_parent")
 
 

@@ -7,12 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from waybill.operators.frames import aggregate, project, union_all
-from waybill.operators.lookups import key_set, matching
-from waybill.operators.sizing import is_small
-
-# A key with more elements than this is hot, and is folded in this many shards first.
-HOT_KEY_ELEMENTS = 20_000
-SHARDS_PER_HOT_KEY = 256
+from waybill.operators.lookups import matching
+from waybill.operators.skew import hot_keys, shard_of
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -55,10 +51,11 @@ def fold_per_key(
         latest=_struct_of_others(rows, [*keys, *sets, *totals]),
         rank=f"struct({', '.join(order)})",
     )
-    hot_keys = None if is_small(rows) else _hot_keys(rows, keys, sets)
-    if hot_keys is not None:
-        shards = _fold_shards(matching(candidates, hot_keys), keys, sets, totals)
-        candidates = union_all([candidates.join(hot_keys, list(keys), "left_anti"), shards])
+    n_elements = " + ".join(f"size({name})" for name in sets)
+    hot = hot_keys(rows, keys, weight=f"greatest({n_elements}, 1)")
+    if hot is not None:
+        shards = _fold_shards(matching(candidates, hot), keys, sets, totals)
+        candidates = union_all([candidates.join(hot, list(keys), "left_anti"), shards])
     folded = aggregate(
         candidates,
         keys,
@@ -69,13 +66,6 @@ def fold_per_key(
     return folded.selectExpr("* EXCEPT (latest)", "latest.*")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], sets: Sequence[str]) -> DataFrame | None:
-    n_elements = " + ".join(f"size({name})" for name in sets)
-    counted = aggregate(rows, keys, n_elements=f"sum(greatest({n_elements}, 1))")
-    hot_keys = key_set(counted.where(f"n_elements > {HOT_KEY_ELEMENTS}").select(*keys))
-    return None if hot_keys.isEmpty() else hot_keys
-
-
 def _fold_shards(
     candidates: DataFrame, keys: Sequence[str], sets: Sequence[str], totals: Mapping[str, str]
 ) -> DataFrame:
@@ -88,7 +78,7 @@ def _fold_shards(
     once = {name: f"if(element_no > 0, NULL, {name})" for name in ("latest", "rank", *totals)}
     return aggregate(
         project(project(candidates, "*", exploded), *keys, "element", **once),
-        [*keys, f"pmod(xxhash64(element), {SHARDS_PER_HOT_KEY}) AS shard"],
+        [*keys, f"{shard_of('element')} AS shard"],
         latest="max_by(latest, rank)",
         rank="max(rank)",
         **{name: f"sort_array(collect_set(element.{name}))" for name in sets},

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from waybill.operators.frames import project
+from waybill.operators.skew import salted_join
 
 
 def upsert(
@@ -33,7 +34,7 @@ def upsert(
     old = project(stored, "*", is_stored="true")
     if delete_unmatched is not None:
         in_scope = project(delete_unmatched, "*", needs_update="true")
-        old = old.join(in_scope, delete_unmatched.columns, "left")
+        old = salted_join(old, in_scope, delete_unmatched.columns, "left")
     new = project(updates, "*", is_update="true")
     pairs = old.alias("old").join(new.alias("new"), list(keys), "full_outer")
     if delete_unmatched is not None:

@@ -13,10 +13,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from waybill.functions.lists import list_items, merge_lists
+from waybill.functions.lists import merge_lists
 from waybill.functions.sql import literal
 from waybill.operators.folding import latest_per_key
 from waybill.operators.frames import project, union_all
+from waybill.operators.skew import salted_join
 from waybill.operators.upsert import upsert
 from waybill.plans.events import BY_OFFSET, stage
 from waybill.streams import STATUS, STREAMS
@@ -105,17 +106,6 @@ def product_rows(
     return _as_rows_of(CUR_PRODUCT, winners, run_time)
 
 
-def lineage_rows(events: DataFrame) -> DataFrame:
-    """One row for each file that an event lists."""
-    return project(
-        events,
-        ROOT_KEY,
-        "raw_offset_id",
-        event_type=EVENT_TYPE_LIST,
-        meta_source_file_path=f"explode(array_distinct({list_items(PATH_LIST)}))",
-    )
-
-
 def merge_adding_lineage(
     table: Table, stored: DataFrame, rows: DataFrame, **rules: Any
 ) -> DataFrame:
@@ -146,7 +136,8 @@ def merge_model_headers(stored: DataFrame, headers: DataFrame) -> DataFrame:
 
 def orphan_keys(stored: DataFrame, latest: DataFrame) -> DataFrame:
     """The keys of stored products of the `latest` events' shipments that none of them lists."""
-    of_shipments = stored.select(PRODUCT_KEY, ROOT_KEY).join(latest, ROOT_KEY, "left_semi")
+    keys, shipments = stored.select(PRODUCT_KEY, ROOT_KEY), latest.select(ROOT_KEY)
+    of_shipments = salted_join(keys, shipments, [ROOT_KEY], "left_semi")
     return of_shipments.join(product_lines(latest), PRODUCT_KEY, "left_anti").select(PRODUCT_KEY)
 
 

@@ -109,7 +109,7 @@ def stage(
 def merge_staged(
     stored: DataFrame, staged: DataFrame, keys: Sequence[str], order: Sequence[str] = BY_OFFSET
 ) -> DataFrame:
-    """The staging of two sets of events, given that of each. Repeats and their order don't matter."""
+    """The staging of two sets of events, given that of each; repeats and order don't matter."""
     old, new = (", ".join(f"{side}.{name}" for name in order) for side in ("old", "new"))
     paths = merge_lists(f"old.{PATH_LIST}", f"new.{PATH_LIST}", ascending=False)
     is_later = f"struct({new}) > struct({old})"

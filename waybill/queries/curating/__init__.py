@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waybill.functions.sql import literal
 from waybill.jobs.backlog import RunOptions
 from waybill.jobs.drills import PlannedStop, StoppingWarehouse
+from waybill.jobs.lineage_rows import keep_lineage_as_rows
 from waybill.jobs.pipeline import run_pipeline
 from waybill.jobs.run_log import read_progress
 from waybill.operators.frames import aggregate, local_frame, project, union_all
@@ -20,7 +21,6 @@ from waybill.reports import estimates, lineage
 from waybill.sources.warehouse import Snapshot, Warehouse
 from waybill.streams import PRODUCTS, STATUS, STREAMS, Stream
 from waybill.tables import (
-    CUR_LINEAGE,
     CUR_PRODUCT,
     CUR_SHIPMENT,
     EVENT_TYPE_LIST,
@@ -55,12 +55,12 @@ def curate_with_lineage_rows(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns the whole lineage afterwards, one row per shipment and file.
     """
-    hot = estimates.hot_shipments(inputs.raw_logs(spark, folder, for_parsing=True), share=0.01)
-    business_ids = tuple(row.shipment_business_id for row in hot.collect())
-    warehouse = inputs.working_copy(spark, folder, [*SYSTEM_TABLES, CUR_LINEAGE])
-    options = RunOptions(RUN_TIME, lineage_rows_for=business_ids)
-    run_pipeline(warehouse, stages=["curate"], options=options)
-    return lineage.files_by_shipment(warehouse.read(CUR_SHIPMENT), warehouse.read(CUR_LINEAGE))
+    warehouse = inputs.working_copy(spark, folder, SYSTEM_TABLES)
+    hot = estimates.hot_shipments(inputs.raw_logs(spark, folder, for_parsing=True))
+    keep_lineage_as_rows(warehouse, hot)
+    _curate(warehouse, STREAMS)
+    rows = union_all(warehouse.read(stream.lineage) for stream in STREAMS)
+    return lineage.files_by_shipment(warehouse.read(CUR_SHIPMENT), rows)
 
 
 def curate_atomic_restart(spark: SparkSession, folder: str) -> DataFrame:

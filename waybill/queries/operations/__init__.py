@@ -68,7 +68,8 @@ def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
         if job.stage == "cleanse":
             lost.append(lineage.lost_in_cleansing(job, passed, tables.read(job.stream.cleansed)))
         else:
-            lost.append(lineage.lost_in_curating(job, passed, tables.read_distinct(CUR_SHIPMENT)))
+            headers, lineage_rows = tables.read(CUR_SHIPMENT), tables.read(job.stream.lineage)
+            lost.append(lineage.lost_in_curating(job, passed, headers, lineage_rows))
     return union_all(lost)
 
 

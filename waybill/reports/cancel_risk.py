@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.frames import aggregate, project
+from waybill.operators.skew import salted_join
 from waybill.session import materialize
 
 _KEY = "shipment_uuid"
@@ -93,7 +94,7 @@ def _with_baseline(examples: DataFrame) -> DataFrame:
     train = examples.where("split = 'train'")
     rates = aggregate(train, ["type_key"], rate="(sum(label) + 1) / (count(*) + 2)")
     return project(
-        examples.join(rates, "type_key", "left"),
+        salted_join(examples, rates, ["type_key"], "left"),
         "* EXCEPT (type_key, rate)",
         baseline_risk="nvl(rate, 0.5D)",
         baseline_log_odds="nvl(ln(rate / (1 - rate)), 0D)",

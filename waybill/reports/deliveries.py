@@ -11,8 +11,8 @@ from waybill.functions.times import micros_between, utc_day, whole_seconds
 from waybill.operators.components import least_connected
 from waybill.operators.folding import latest_per_key
 from waybill.operators.frames import aggregate, project, union_all
-from waybill.operators.lookups import matching
 from waybill.operators.ordering import max_before, scan_in_order
+from waybill.operators.skew import salted_join
 from waybill.reports.payloads import raw_lines
 from waybill.session import materialize
 from waybill.streams import PRODUCTS, STATUS
@@ -28,7 +28,10 @@ def redeliveries(raw: DataFrame) -> DataFrame:
     """
     repeated = aggregate(raw, _EVENT, n_rows="count(*)").where("n_rows > 1").select(*_EVENT)
     deliveries = project(
-        matching(raw, repeated), "*", business_id=BUSINESS_ID, digest="unhex(sha2(payload, 256))"
+        salted_join(raw, repeated, _EVENT, "left_semi"),
+        "*",
+        business_id=BUSINESS_ID,
+        digest="unhex(sha2(payload, 256))",
     )
     return aggregate(
         deliveries,
@@ -132,16 +135,16 @@ def linked_shipments(raw: DataFrame) -> DataFrame:
     each linked to the least of them, so links grow with the rows and not with their pairs.
     """
     uses = materialize(project(raw, *_EVENT, node=BUSINESS_ID).distinct())
-    shared = aggregate(
-        uses, _EVENT, least_node="min(node)", n_nodes="count(*)"
-    ).where("n_nodes > 1")
-    parents = least_connected(uses.join(shared, _EVENT).select("node", "least_node"))
-    members = project(
-        uses.select("node").distinct().join(parents, "node", "left"),
-        shipment_business_id="node",
-        group_id="coalesce(parent, node)",
+    events = aggregate(uses, _EVENT, least_node="min(node)", n_nodes="count(*)")
+    links = salted_join(uses, events.where("n_nodes > 1"), _EVENT).select("node", "least_node")
+    parents = least_connected(links)
+    groups = aggregate(parents, ["parent"], size="count(*) + 1")
+    linked = union_all(
+        [salted_join(parents, groups, ["parent"]), project(groups, "*", node="parent")]
     )
-    sizes = aggregate(parents, ["parent AS group_id"], n_others="count(*)")
     return project(
-        members.join(sizes, "group_id", "left"), *members.columns, group_size="nvl(n_others, 0) + 1"
+        uses.select("node").distinct().join(linked, "node", "left"),
+        shipment_business_id="node",
+        group_id="nvl(parent, node)",
+        group_size="nvl(size, 1)",
     )

@@ -11,6 +11,8 @@ from waybill.functions.payloads import event_text
 from waybill.functions.sql import literal
 from waybill.operators.folding import fold_per_key
 from waybill.operators.frames import aggregate, project, union_all
+from waybill.operators.sizing import reusable
+from waybill.operators.skew import salted_join
 from waybill.plans.batches import Job
 from waybill.tables import (
     CUR_PRODUCT,
@@ -24,6 +26,8 @@ from waybill.tables import (
     Table,
 )
 
+_NAMING = ("event_id", SOURCE_PATH)
+
 
 def rows_fed_by_file(curated: Mapping[Table, DataFrame]) -> DataFrame:
     """For each source file, how many curated rows name it, and for how many it is the latest."""
@@ -79,31 +83,33 @@ def files_by_shipment(headers: DataFrame, lineage_rows: DataFrame) -> DataFrame:
 
 def lost_in_cleansing(job: Job, passed: DataFrame, cleansed: DataFrame) -> DataFrame:
     """The raw rows, of those that a job has `passed`, whose offset no cleansed row lists."""
-    sources = project(passed, "*", target="event_id", trace="string(offset_id)")
-    return _lost(job, sources, project(cleansed, target="event_id", lineage="raw_offset_id_lst"))
+    sources = project(passed, "offset_id", *_NAMING, target="event_id", trace="string(offset_id)")
+    traces = project(cleansed, "event_id", f"explode({list_items('raw_offset_id_lst')})")
+    return _lost(job, sources, cleansed.select("event_id"), traces)
 
 
-def lost_in_curating(job: Job, passed: DataFrame, headers: DataFrame) -> DataFrame:
-    """The cleansed rows, of those that a job has `passed`, whose file their header doesn't list."""
-    sources = project(
-        passed, "*", target=event_text("payload_cln", "shipment_uuid"), trace=SOURCE_PATH
-    )
-    return _lost(job, sources, project(headers, target="shipment_uuid", lineage=PATH_LIST))
+def lost_in_curating(
+    job: Job, passed: DataFrame, headers: DataFrame, lineage_rows: DataFrame
+) -> DataFrame:
+    """The cleansed rows, of those that a job has `passed`, whose file their shipment lacks."""
+    shipment = event_text("payload_cln", "shipment_uuid")
+    sources = project(passed, "raw_offset_id", *_NAMING, target=shipment, trace=SOURCE_PATH)
+    traces = files_by_shipment(headers, lineage_rows)
+    return _lost(job, reusable(sources), headers.select("shipment_uuid").distinct(), traces)
 
 
-def _lost(job: Job, sources: DataFrame, targets: DataFrame) -> DataFrame:
-    """Lists are joined item by item, so a hot shipment's long list is never copied or searched."""
-    traces = project(targets, "target", trace=f"explode({list_items('lineage')})")
-    lost = sources.select(job.offset, "event_id", SOURCE_PATH, "target", "trace").join(
-        project(traces, "*", is_traced="true"), ["target", "trace"], "left"
-    )
+def _lost(job: Job, sources: DataFrame, targets: DataFrame, traces: DataFrame) -> DataFrame:
+    """Lists are joined item by item, so a hot shipment's long list is never copied or searched.
+
+    An anti join would be pushed below the parsing of the target, which would then run twice.
+    """
+    found = project(traces.toDF("target", "trace"), "*", is_traced="true")
+    lost = sources.join(found, ["target", "trace"], "left").where("is_traced IS NULL")
+    known = project(targets.toDF("target"), "*", has_target="true")
     return project(
-        lost.where("is_traced IS NULL").join(
-            project(targets, "target", exists="true"), "target", "left"
-        ),
+        salted_join(lost, known, ["target"], "left"),
         f"{literal(job.name)} AS job_name",
         f"{job.offset} AS offset_id",
-        "event_id",
-        SOURCE_PATH,
-        reason="if(exists, 'not_in_lineage', 'no_target')",
+        *_NAMING,
+        reason="if(has_target, 'not_in_lineage', 'no_target')",
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from waybill.functions.sql import literal
 from waybill.operators.folding import latest_per_key
 from waybill.operators.frames import aggregate, project, union_all
+from waybill.operators.skew import salted_join
 from waybill.plans.curated import BY_EVENT_TIME, PRODUCT_KEY
 from waybill.plans.events import BY_OFFSET, typed_events
 from waybill.session import materialize
@@ -27,8 +28,9 @@ def products_to_delete(cleansed_products: DataFrame, products: DataFrame) -> Dat
     reasons = project(
         latest, "* EXCEPT (listed)", reason="if(size(listed) = 0, 'emptied', 'dropped')"
     )
-    unlisted = products.join(listed, [ROOT_KEY, PRODUCT_KEY], "left_anti")
-    return unlisted.join(reasons, ROOT_KEY).select(
+    stored = products.select(PRODUCT_KEY, ROOT_KEY, "product_id", "product_qty")
+    unlisted = stored.join(listed, [ROOT_KEY, PRODUCT_KEY], "left_anti")
+    return salted_join(unlisted, reasons, [ROOT_KEY]).select(
         PRODUCT_KEY, ROOT_KEY, "product_id", "product_qty", "latest_offset_id", "reason"
     )
 

@@ -8,6 +8,7 @@ from waybill.functions.sql import is_in
 from waybill.functions.times import micros_between, utc_day
 from waybill.operators.frames import aggregate, project
 from waybill.operators.ordering import group_size, scan_in_order, total_before
+from waybill.operators.skew import salted_join
 from waybill.session import materialize
 from waybill.streams import SHIPMENT_STATUSES
 
@@ -133,9 +134,10 @@ def most_allocated(
     """
     cancelled = statuses.where("shipment_status = 'cancel'").select(_KEY).distinct()
     live = headers.where("shipment_type IS NOT NULL").join(cancelled, _KEY, "left_anti")
-    allocated = products.where("product_id IS NOT NULL AND product_qty > 0").join(live, _KEY)
+    lines = products.select(_KEY, "product_id", "product_qty")
+    allocated = lines.where("product_id IS NOT NULL AND product_qty > 0")
     totals = aggregate(
-        allocated,
+        salted_join(allocated, live.select(_KEY, "shipment_type"), [_KEY]),
         ["shipment_type", "product_id"],
         total_qty="sum(product_qty)",
         n_shipments=f"count(DISTINCT {_KEY})",

@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Batches repeat the same plans, which together have more classes than the default holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Let Spark remove the checkpoints that it made once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from waybill.jobs.lineage_rows import divert_lineage
 from waybill.jobs.run_log import Batch
 from waybill.operators.frames import union_all
 from waybill.operators.lookups import key_set
@@ -51,11 +52,16 @@ def status_job() -> StreamingJob:
     return StreamingJob("curate_status", _update_statuses)
 
 
+def _events(batch: Batch, cleansed: DataFrame, stream: Stream) -> DataFrame:
+    events = typed_events(of_streams(cleansed, [stream]), stream)
+    return divert_lineage(batch.transaction, events, stream)
+
+
 def _update_headers(batch: Batch, cleansed: DataFrame, run_time: datetime) -> None:
     transaction = batch.transaction
 
     def remember(stream: Stream) -> DataFrame:
-        events = materialize(typed_events(of_streams(cleansed, [stream]), stream))
+        events = materialize(_events(batch, cleansed, stream))
         _HEADER_CANDIDATES[stream].add(transaction, events)
         return events.select(ROOT_KEY)
 
@@ -70,13 +76,13 @@ def _update_headers(batch: Batch, cleansed: DataFrame, run_time: datetime) -> No
 
 
 def _update_products(batch: Batch, cleansed: DataFrame, run_time: datetime) -> None:
-    events = materialize(typed_events(of_streams(cleansed, [PRODUCTS]), PRODUCTS))
+    events = materialize(_events(batch, cleansed, PRODUCTS))
     _ALLOCATIONS.add(batch.transaction, events)
     refresh_products(batch.transaction, _ALLOCATIONS, events, run_time)
 
 
 def _update_statuses(batch: Batch, cleansed: DataFrame, run_time: datetime) -> None:
-    events = reusable(typed_events(of_streams(cleansed, [STATUS]), STATUS))
+    events = reusable(_events(batch, cleansed, STATUS))
     rows = curated.status_rows(stage(events, CUR_STATUS.key), run_time)
     is_later = "new.meta_raw_offset_id > nvl(old.meta_raw_offset_id, 0)"
     batch.transaction.rewrite(

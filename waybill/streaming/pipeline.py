@@ -13,6 +13,7 @@ from waybill.jobs.backlog import RunOptions, collect_counts
 from waybill.jobs.cleanse import cleanse_batch
 from waybill.jobs.curate import upsert_adding_lineage
 from waybill.jobs.ingest import load_files, unloaded_files
+from waybill.jobs.lineage_rows import divert_lineage
 from waybill.jobs.pipeline import run_pipeline
 from waybill.jobs.run_log import Batch, read_progress
 from waybill.operators.frames import project, union_all
@@ -101,7 +102,8 @@ def _take_through_layers(
         batch.counts[job.name] = cleanse_batch(transaction, raw, job.stream, run_time)
 
     def remember(job: Job) -> None:
-        typed = materialize(typed_deliveries(raw_rows(job), job.stream, "arrived_at"))
+        deliveries = typed_deliveries(raw_rows(job), job.stream, "arrived_at")
+        typed = materialize(divert_lineage(transaction, deliveries, job.stream))
         events[job.stream] = typed
         batch.counts[job.name] = collect_counts(curate_counts(typed, job.stream))
         _ARRIVALS[job.stream].add(transaction, typed)

@@ -42,6 +42,7 @@ class Stream:
         event_format: the JSON Schema that a file must satisfy to be accepted.
         raw, cleansed, staged: its own table in each layer.
         detail: the curated table that it feeds besides the shipment header.
+        lineage: the table for files that are kept as rows and not in lists.
         header_offset: the header column with the greatest offset taken from it.
     """
 
@@ -51,6 +52,7 @@ class Stream:
     cleansed: Table
     staged: Table
     detail: Table
+    lineage: Table
     header_offset: str
 
     def tightened(self, schema: Mapping[str, Any]) -> Stream:
@@ -68,6 +70,7 @@ STATUS = Stream(
     cleansed=tables.CLEANSED_STATUS,
     staged=tables.STAGED_STATUS,
     detail=tables.CUR_STATUS,
+    lineage=tables.LINEAGE_STATUS,
     header_offset="meta_latest_ss_offset_id",
 )
 PRODUCTS = Stream(
@@ -79,6 +82,7 @@ PRODUCTS = Stream(
     cleansed=tables.CLEANSED_PRODUCTS,
     staged=tables.STAGED_PRODUCTS,
     detail=tables.CUR_PRODUCT,
+    lineage=tables.LINEAGE_PRODUCTS,
     header_offset="meta_latest_sp_offset_id",
 )
 

@@ -179,12 +179,13 @@ CUR_STATUS = _curated(
 )
 CURATED = (CUR_SHIPMENT, CUR_PRODUCT, CUR_STATUS)
 
-# The files of those shipments that have too many of them for a list in a single cell.
-CUR_LINEAGE = Table(
-    "cur_shipment_file",
-    {ROOT_KEY: "string", SOURCE_PATH: "string", "event_type": "string", "raw_offset_id": "bigint"},
-    key=(ROOT_KEY, SOURCE_PATH, "event_type", "raw_offset_id"),
+# The shipments that have too many files for a list in a single cell, and those files as rows.
+UNLISTED_SHIPMENTS = Table(
+    "unlisted_shipments", {"shipment_business_id": "string"}, ("shipment_business_id",)
 )
+_LINEAGE = {ROOT_KEY: "string", "raw_offset_id": "bigint", SOURCE_PATH: "string"}
+LINEAGE_STATUS = Table("lineage_shipment_status", _LINEAGE, ("raw_offset_id", SOURCE_PATH))
+LINEAGE_PRODUCTS = Table("lineage_shipment_products", _LINEAGE, ("raw_offset_id", SOURCE_PATH))
 
 RUN_STATUSES = ("success", "failed")
 RUN_HISTORY = Table(
@@ -227,5 +228,5 @@ MODEL_ATTRIBUTES = Table(
 
 LOAD_TABLES = (RAW_STATUS, RAW_PRODUCTS, QUARANTINE)
 LAYER_TABLES = (*LOAD_TABLES, CLEANSED_STATUS, CLEANSED_PRODUCTS, *CURATED)
-SYSTEM_TABLES = (*LAYER_TABLES, RUN_HISTORY)
-EXPORTED_TABLES = (LANDING_FILES, *SYSTEM_TABLES, MODEL_ATTRIBUTES)
+SYSTEM_TABLES = (*LAYER_TABLES, RUN_HISTORY, UNLISTED_SHIPMENTS, LINEAGE_STATUS, LINEAGE_PRODUCTS)
+EXPORTED_TABLES = (LANDING_FILES, *LAYER_TABLES, RUN_HISTORY, MODEL_ATTRIBUTES)
