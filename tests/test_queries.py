@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
-from typing import NamedTuple
 
 import pyarrow
 import pytest
@@ -16,26 +15,23 @@ from waybill.operators import sizing, skew
 from waybill.queries.catalog import all_queries, sql_definitions
 from waybill.sources.warehouse import Warehouse
 
+Results = dict[str, Future[tuple[pyarrow.Table, pyarrow.Table]]]
+
 QUERIES = all_queries()
 DEFINITIONS = sql_definitions()
 # Columns that depend on how micro-batches happen to be cut.
 OPEN_COLUMNS = {"stream_ingest": ["offset_id"]}
 
 
-class Results(NamedTuple):
-    folder: Path
-    by_query: dict[str, Future[pyarrow.Table]]
-
-
 def run_all(spark: SparkSession, folder: Path) -> Results:
     """Run the queries side by side, slow ones first; each alone would leave most cores idle."""
 
-    def run(name: str) -> pyarrow.Table:
-        return QUERIES[name](spark, str(folder)).toArrow()
+    def run(name: str) -> tuple[pyarrow.Table, pyarrow.Table]:
+        return QUERIES[name](spark, str(folder)).toArrow(), run_sql(DEFINITIONS[name], folder)
 
     names = sorted(DEFINITIONS, key=lambda name: not name.startswith("stream"))
     with ThreadPoolExecutor(max_workers=6) as pool:
-        return Results(folder, {name: pool.submit(run, name) for name in names})
+        return {name: pool.submit(run, name) for name in names}
 
 
 @pytest.fixture(scope="module", params=["exported", "awkward", "empty"])
@@ -55,5 +51,5 @@ def results(request, spark, harsh_spark, data_folder, awkward_folder, tmp_path_f
 
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_query_matches_its_sql_definition(results, name):
-    actual = results.by_query[name].result().drop_columns(OPEN_COLUMNS.get(name, []))
-    assert_same_rows(actual, run_sql(DEFINITIONS[name], results.folder))
+    actual, expected = results[name].result()
+    assert_same_rows(actual.drop_columns(OPEN_COLUMNS.get(name, [])), expected)
