@@ -6,15 +6,16 @@ import json
 
 import pytest
 
-from tests.messages import DAY, as_frame, landing_file, products_file, rows_of, status_file
+from tests.messages import DAY, landing_file, products_file, rows_of, status_file
 from waybill.cli import main
+from waybill.queries.results import file_outcomes
 from waybill.sources.warehouse import Warehouse
 from waybill.streams import STATUS
 from waybill.tables import CUR_PRODUCT, CUR_STATUS, QUARANTINE, RAW_STATUS
 
 FILES = [
     status_file("a", "e1", "s1"),
-    status_file("b", "x2", "s1", "complete"),
+    status_file("b, +%20 é[1]", "x2", "s1", "complete"),
     products_file("a", "e1", "s1", {"p1": 2}),
     landing_file(STATUS.name, "broken", "{"),
 ]
@@ -73,11 +74,12 @@ def test_validating_a_folder_against_a_schema(spark, landing, schema_file, tmp_p
     assert rows_of(spark.read.parquet(str(output)), "rules") == [("",), ("parse",), ("pattern",)]
 
 
-def test_streaming_until_caught_up(spark, tmp_path):
-    as_frame(spark, FILES).write.parquet(str(tmp_path / "feed"))
-    options = ["--job", "ingest", "--feed", tmp_path / "feed", "--until-caught-up"]
-    waybill("stream", tmp_path / "tables", *options)
-    assert Warehouse(spark, str(tmp_path / "tables")).read(RAW_STATUS).count() == 2
+def test_streaming_a_landing_folder_takes_the_paths_that_a_batch_would(spark, landing, tmp_path):
+    root = tmp_path / "tables"
+    waybill("stream", root, "--job", "ingest", "--landing", landing, "--until-caught-up")
+    outcomes = file_outcomes(Warehouse(spark, str(root)))
+    expected = sorted((file["file_path"], file["content"]) for file in FILES)
+    assert sorted(rows_of(outcomes, "file_path", "payload")) == expected
 
 
 def test_adopting_exports_and_healing_them(spark, awkward_folder, tmp_path):

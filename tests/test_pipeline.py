@@ -11,7 +11,7 @@ from waybill.jobs.cleanse import cleanse
 from waybill.jobs.drills import PlannedStop, StoppingRunLog
 from waybill.jobs.lineage_rows import keep_lineage_as_rows
 from waybill.jobs.models import MODELS, build_models, check_models
-from waybill.jobs.pipeline import run_pipeline
+from waybill.jobs.pipeline import STAGES, run_pipeline
 from waybill.jobs.run_log import read_progress
 from waybill.plans.batches import Job, jobs_of
 from waybill.reports import backlogs
@@ -174,7 +174,7 @@ def test_a_failed_batch_is_logged_and_taken_again_by_a_new_run(spark, warehouse)
 @pytest.mark.parametrize("by_models", [False, True])
 def test_named_shipments_keep_their_files_as_rows(spark, warehouse, by_models):
     keep_lineage_as_rows(warehouse, spark.sql("SELECT 's2' AS shipment_business_id"))
-    run_pipeline(warehouse, as_frame(spark, FIRST_LOAD), stages=["ingest", "cleanse"])
+    run_pipeline(warehouse, as_frame(spark, FIRST_LOAD), stages=STAGES[:2], from_empty=True)
     if by_models:
         build_models(warehouse, at(20))
     else:

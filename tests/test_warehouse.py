@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from tests.messages import rows_of
@@ -45,13 +47,28 @@ def test_a_failed_transaction_leaves_only_unused_files(spark, warehouse):
     assert len(list(warehouse.unused_files())) == 1
 
 
-def test_the_newest_of_any_number_of_versions_is_found(warehouse):
+def test_the_newest_of_any_number_of_versions_is_found(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "tables [new]"))
     for version in range(1, 11):
         with warehouse.transaction() as transaction:
             transaction.marks["count"] = version
         assert reopened(warehouse).marks == {"count": version}
 
 
+def test_the_tables_need_none_of_the_unused_files(spark, warehouse, tmp_path):
+    append(warehouse, 0, 2)
+    with warehouse.transaction() as transaction:
+        transaction.replace(FIRST, spark.range(7, 8, numPartitions=1))
+    foreign = tmp_path / "warehouse" / "notes" / "2026" / "not ours.txt"
+    foreign.parent.mkdir(parents=True)
+    foreign.touch()
+    unused = [Path(path.removeprefix("file:")) for path in warehouse.unused_files()]
+    assert sorted(path.suffix for path in unused) == [".json", ".parquet"]
+    for path in unused:
+        path.unlink()
+    assert ids(reopened(warehouse)) == [7]
+
+
 def test_a_second_writer_is_refused(warehouse):
     rival = reopened(warehouse)
     append(warehouse, 0, 1)

@@ -91,10 +91,15 @@ def _models(spark: SparkSession, args: Namespace) -> int:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Run a streaming job on a folder that receives Parquet files."""
-    make_job, feed_table = _STREAMING_JOBS[args.job]
-    warehouse, source = Warehouse(spark, args.warehouse), read_feed(spark, args.feed, feed_table)
-    job = make_job(args.environment)
+    """Run a streaming job on a landing folder, or on a folder that receives Parquet files."""
+    make_job, source_table = _STREAMING_JOBS[args.job]
+    if args.feed:
+        source = read_feed(spark, args.feed, source_table)
+    elif source_table is LANDING_FILES:
+        source = landing.follow_landing_folder(spark, args.landing)
+    else:
+        raise ValueError(f"the job {args.job} reads no landing files; give it a --feed")
+    job, warehouse = make_job(args.environment), Warehouse(spark, args.warehouse)
     job.start(warehouse, source, until_caught_up=args.until_caught_up).awaitTermination()
 
 
@@ -222,7 +227,9 @@ def _parser() -> ArgumentParser:
 
     stream = command(_stream, warehouse, environment)
     stream.add_argument("--job", choices=_STREAMING_JOBS, default="all_layers")
-    stream.add_argument("--feed", required=True)
+    source = stream.add_mutually_exclusive_group(required=True)
+    source.add_argument("--landing", help="the folder that holds pending/<stream>/dt=<day>/")
+    source.add_argument("--feed", help="a folder of Parquet files with the rows that the job reads")
     stream.add_argument("--until-caught-up", action="store_true")
 
     command(_adopt, warehouse).add_argument("--exports", required=True)

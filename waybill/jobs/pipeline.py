@@ -17,6 +17,7 @@ from waybill.plans.batches import Job
 from waybill.session import concurrently
 from waybill.sources.warehouse import Warehouse
 from waybill.streams import STREAMS, Stream, in_processing_order
+from waybill.tables import UNLISTED_SHIPMENTS
 
 STAGES = ("ingest", "cleanse", "curate")
 
@@ -57,7 +58,7 @@ def run_pipeline(
     options = options or RunOptions()
 
     if from_empty:
-        warehouse.reset()
+        warehouse.reset(keep=[UNLISTED_SHIPMENTS])
     load = None
     if "ingest" in stages:
         load = ingest(warehouse, files, options.run_time, chosen, read_content)

@@ -88,7 +88,8 @@ def cleanse_lost_rows(warehouse: Warehouse, job: Job, run_time: datetime) -> Dat
     """Cleanse the raw rows that a cleanse job's watermark has passed without leaving a trace.
 
     Such a row wins only if no later delivery of its event is cleansed. No watermark moves, and a
-    second call finds nothing. Returns the `offset_id` and `event_id` of the rows.
+    second call finds nothing. If curating has passed the offset too, it takes a full refresh of
+    the models to show the row there. Returns the `offset_id` and `event_id` of the rows.
     """
     watermark = read_progress(warehouse, [job.name]).watermarks[job.name]
     passed = warehouse.read(job.source).where(f"{job.offset} <= {watermark}")

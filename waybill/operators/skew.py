@@ -13,6 +13,8 @@ from waybill.operators.sizing import is_small
 # A key that weighs more than this is hot, and is salted into this many shards.
 HOT_KEY_WEIGHT = 20_000
 SHARDS_PER_HOT_KEY = 1024
+# So few rows are not worth taking apart, however heavy each is.
+_FEW_ROWS = 16
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFrame | None:
@@ -22,8 +24,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFra
     """
     if is_small(rows):
         return None
-    weighed = aggregate(rows, keys, weight=f"sum({weight})")
-    hot = key_set(weighed.where(f"weight > {HOT_KEY_WEIGHT}").select(*keys))
+    weighed = aggregate(rows, keys, weight=f"sum({weight})", n_rows="count(*)")
+    is_hot = f"weight > {HOT_KEY_WEIGHT} AND n_rows > {_FEW_ROWS}"
+    hot = key_set(weighed.where(is_hot).select(*keys))
     return None if hot.isEmpty() else hot
 
 

@@ -33,10 +33,10 @@ def allocation_feed(raw_products: DataFrame) -> DataFrame:
         materialize(events), [_SHIPMENT], ["offset_id"], old_lines=previous("new_lines")
     )
     lines = project(
-        paired,
+        project(paired, "*", n_new="size(new_lines)"),
         "offset_id",
         _SHIPMENT,
-        "size(new_lines) AS n_new",
+        "n_new",
         "posexplode(concat(new_lines, nvl(old_lines, array()))) AS (index, line)",
     )
     products = aggregate(

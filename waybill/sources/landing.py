@@ -26,6 +26,11 @@ Batches = Iterator[pyarrow.RecordBatch]
 _SPREAD_LEVELS = 3
 _ENTRY_SCHEMA = "file_path string, is_folder boolean, n_bytes bigint, modified_micros bigint"
 _FILES_PER_READ = 256
+_DAY_FOLDER = "^[^/]*/[^/]*/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/"
+_FOLDER_NAMES = {
+    "event_type": "split_part(file_path, '/', 2)",
+    "dt": f"try_cast(regexp_extract(file_path, '{_DAY_FOLDER}') AS date)",
+}
 
 
 def list_landing_files(spark: SparkSession, root: str) -> DataFrame:
@@ -39,16 +44,11 @@ def list_landing_files(spark: SparkSession, root: str) -> DataFrame:
     for level in range(1, _SPREAD_LEVELS + 1):
         entries = _open_folders(entries, root, recursive=level == _SPREAD_LEVELS)
         entries = entries.repartition(spark.sparkContext.defaultParallelism, "file_path")
-    day = "regexp_extract(file_path, '^[^/]*/[^/]*/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/')"
-    files = project(
-        entries.where("n_bytes > 0"),
-        "file_path",
-        "n_bytes",
-        event_type="split_part(file_path, '/', 2)",
-        dt=f"try_cast({day} AS date)",
-        arrived_at="timestamp_micros(modified_micros)",
+    files = entries.where("n_bytes > 0")
+    arrived_at = "timestamp_micros(modified_micros)"
+    return materialize(
+        project(files, "file_path", "n_bytes", arrived_at=arrived_at, **_FOLDER_NAMES)
     )
-    return materialize(files)
 
 
 def with_content(files: DataFrame, root: str) -> DataFrame:
@@ -75,6 +75,28 @@ def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     return with_content(list_landing_files(spark, root), root)
 
 
+def follow_landing_folder(spark: SparkSession, root: str) -> DataFrame:
+    """The files that appear below `<root>/pending`, as a stream of landing rows.
+
+    This is Spark's own file source, so names that begin with an underscore or a dot are passed
+    over. They stay pending, and the next batch load takes them.
+    """
+    base = Storage(spark, root).qualified(root)
+    files = spark.readStream.load(
+        f"{base}/pending",
+        format="binaryFile",
+        schema="path string, modificationTime timestamp, length bigint, content binary",
+        recursiveFileLookup=True,
+    )
+    named = project(
+        files,
+        file_path=f"substr(path, {len(base) + 2})",
+        arrived_at="modificationTime",
+        content="string(content)",
+    )
+    return project(named, "*", **_FOLDER_NAMES)
+
+
 def write_landing_folder(files: DataFrame, root: str) -> None:
     """Write each row's `content` as a real file at `<root>/<file_path>`, as a producer would.
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+
 
 class Storage:
     """The file system that holds `folder`. Nothing here deletes or overwrites."""
@@ -30,6 +33,12 @@ class Storage:
         named = ((entry.getPath().getName(), entry) for entry in entries)
         return {f"{folder}/{name}": entry.getLen() for name, entry in named if name[0] not in "._"}
 
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The greatest name in a folder that matches a glob pattern, if there is any."""
+        plain_folder = _GLOB_CHARACTER.sub(r"\\\g<0>", folder)
+        in_order = self._files.globStatus(self._path(f"{plain_folder}/{pattern}"))
+        return in_order[-1].getPath().getName() if in_order else None
+
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
         try:

@@ -12,9 +12,9 @@ stopped before publishing are never seen. No file is ever changed or deleted.
 from __future__ import annotations
 
 import json
+import re
 import threading
 import uuid
-from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import accumulate
@@ -33,6 +33,7 @@ from waybill.tables import EXPORTED_TABLES, Table
 T = TypeVar("T")
 
 MANIFEST_FOLDER = "_manifests"
+_OWN_FOLDER = re.compile(f"/({MANIFEST_FOLDER}|[0-9a-f]{{32}})$")
 _RESET_MARK = "reset_at_version"
 
 
@@ -66,12 +67,15 @@ class Snapshot:
         self.files = files
         self.marks = marks
 
+    def files_of(self, table: Table) -> list[DataFile]:
+        return self.files.get(table.name, [])
+
     def has_files(self, table: Table) -> bool:
-        return bool(self.files.get(table.name))
+        return bool(self.files_of(table))
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows with its declared columns."""
-        return self._scan(table, self.files.get(table.name, []))
+        return self._scan(table, self.files_of(table))
 
     def read_spread(self, table: Table) -> DataFrame:
         """Like `read`, but on all cores even if the table is a few files; for parsing its JSON."""
@@ -83,13 +87,13 @@ class Snapshot:
 
     def read_distinct(self, table: Table) -> DataFrame:
         """Like `read`, but a row that an export repeats comes once."""
-        return self._scan_distinct(table, self.files.get(table.name, []))
+        return self._scan_distinct(table, self.files_of(table))
 
     def read_as_stored(self, table: Table) -> DataFrame:
         """The table with the columns and types that its files really have."""
         if not self.has_files(table):
             return self.read(table)
-        return self.spark.read.parquet(*(file.path for file in self.files[table.name]))
+        return self.spark.read.parquet(*(file.path for file in self.files_of(table)))
 
     def register_views(self, tables: Iterable[Table]) -> None:
         """Make the tables available to `spark.sql` under their names."""
@@ -97,7 +101,7 @@ class Snapshot:
             self.read(table).createOrReplaceTempView(table.name)
 
     def greatest(self, table: Table, *columns: str) -> tuple[int, ...]:
-        """The greatest value of each of these integer columns, 0 where there is none."""
+        """The greatest value of each of these integer expressions, 0 where there is none."""
         if not self.has_files(table):
             return (0,) * len(columns)
         [maxima] = self.read(table).selectExpr(*(f"nvl(max({c}), 0)" for c in columns)).collect()
@@ -135,8 +139,9 @@ class Warehouse(Snapshot):
         self._lock = threading.Lock()
         self._storage = Storage(spark, root)
         self.root = self._storage.qualified(root)
-        self.version = self._newest_version()
-        if self.version:
+        newest = self._storage.last_name(f"{self.root}/{MANIFEST_FOLDER}", "*.json")
+        self.version = int(newest.removesuffix(".json")) if newest else 0
+        if newest:
             manifest = json.loads(self._storage.read_text(self._manifest_path(self.version)))
             self.marks = manifest["marks"]
             for name, files in manifest["files"].items():
@@ -172,15 +177,15 @@ class Warehouse(Snapshot):
         """Take these tables over from `source`, whose files stay where and as they are."""
         with self.transaction() as transaction:
             for table in tables:
-                transaction.files[table.name] = source.files.get(table.name, [])
+                transaction.files[table.name] = source.files_of(table)
                 transaction.marks.pop(table.name, None)
                 if table.name in source.marks:
                     transaction.marks[table.name] = source.marks[table.name]
 
-    def reset(self) -> None:
-        """Start again with empty tables. Earlier files stay on storage."""
+    def reset(self, keep: Iterable[Table] = ()) -> None:
+        """Start again with all other tables empty. Their earlier files stay on storage."""
         with self.transaction() as transaction:
-            transaction.files.clear()
+            transaction.files = {table.name: self.files_of(table) for table in keep}
             transaction.marks = {_RESET_MARK: self.version}
 
     def stream_checkpoint(self, name: str) -> str:
@@ -188,14 +193,17 @@ class Warehouse(Snapshot):
         return f"{self.root}/_streams/{self.marks.get(_RESET_MARK, 0)}/{name}"
 
     def unused_files(self) -> Iterator[str]:
-        """The files that were replaced or never committed.
+        """The data files and manifests that were replaced or never committed.
 
         Whoever looks after the storage may delete them while no job runs and no copy needs them.
         """
         used = {file.path for files in self.files.values() for file in files}
-        for table_folder in self._storage.sizes(self.root):
-            for write_folder in self._storage.sizes(table_folder):
-                yield from (path for path in self._storage.sizes(write_folder) if path not in used)
+        used.add(self._manifest_path(self.version))
+        entries = self._storage.sizes
+        write_folders = [folder for table in entries(self.root) for folder in entries(table)]
+        for folder in (f"{self.root}/{MANIFEST_FOLDER}", *write_folders):
+            if _OWN_FOLDER.search(folder):
+                yield from (path for path in entries(folder) if path not in used)
 
     def write_files(self, table: Table, rows: DataFrame) -> list[DataFile]:
         """Write rows into a new folder of the table. No reader sees them yet."""
@@ -207,17 +215,6 @@ class Warehouse(Snapshot):
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/{MANIFEST_FOLDER}/{version:012d}.json"
 
-    def _newest_version(self) -> int:
-        """Versions have no gaps, so a search finds the last one without listing them all."""
-
-        def is_missing(version: int) -> bool:
-            return not self._storage.exists(self._manifest_path(version))
-
-        missing = 1
-        while not is_missing(missing):
-            missing *= 2
-        return bisect_left(range(1, missing), True, key=is_missing)
-
 
 class Transaction(Snapshot):
     """Pending changes of a warehouse. Reading from it shows them."""
@@ -243,7 +240,7 @@ class Transaction(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._swap(table, self.files.get(table.name, []), rows)
+        self._swap(table, self.files_of(table), rows)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, and combine the small files that earlier appends have piled up."""
@@ -260,7 +257,7 @@ class Transaction(Snapshot):
         The part holds at least every row that equals a row of one of the `touched` frames in all
         of that frame's columns. `change` must pass on the rows that it has no business with.
         """
-        files = self.files.get(table.name, [])
+        files = self.files_of(table)
         taken = {file for file in files if file.is_export}.union(self._smallest_files(table))
         large = [file for file in files if file not in taken]
         if large:
@@ -277,11 +274,11 @@ class Transaction(Snapshot):
 
     def _swap(self, table: Table, replaced: Iterable[DataFile], rows: DataFrame) -> None:
         written = self._warehouse.write_files(table, rows)
-        kept = set(self.files.get(table.name, [])).difference(replaced)
+        kept = set(self.files_of(table)).difference(replaced)
         self.files[table.name] = sorted(kept.union(written))
 
     def _smallest_files(self, table: Table) -> list[DataFile]:
-        own = (file for file in self.files.get(table.name, []) if not file.is_export)
+        own = (file for file in self.files_of(table) if not file.is_export)
         by_size = sorted(own, key=lambda file: file.size)
         totals = accumulate(file.size for file in by_size)
         return [
@@ -293,7 +290,7 @@ class Transaction(Snapshot):
     ) -> list[DataFile]:
         stored = project(self._scan(table, files), "*", file_name="_metadata.file_name")
         hits = (matching(stored, key_set(keys)).select("file_name") for keys in touched)
-        names = {name for name, in union_all(hits).distinct().collect()}
+        names = {row.file_name for row in union_all(hits).distinct().collect()}
         return [file for file in files if file.path.rpartition("/")[2] in names]
 
 

@@ -40,9 +40,8 @@ _BY_ARRIVAL = ("arrived_at", LATEST_PATH)
 
 
 def _by_arrival(name: str, columns: dict[str, str], key: tuple[str, ...]) -> LatestEvents:
-    return LatestEvents(
-        Table(name, columns | {"arrived_at": "timestamp"}, key, "arrived_at"), _BY_ARRIVAL
-    )
+    table = Table(name, columns | {"arrived_at": "timestamp"}, key, aged_by="arrived_at")
+    return LatestEvents(table, _BY_ARRIVAL)
 
 
 _ARRIVALS = {
@@ -108,11 +107,8 @@ def _take_through_layers(
         batch.counts[job.name] = collect_counts(curate_counts(typed, job.stream))
         _ARRIVALS[job.stream].add(transaction, typed)
 
-    transaction.together(
-        [
-            partial(cleanse, job) for job in cleanse_jobs
-        ] + [partial(remember, job) for job in curate_jobs]
-    )
+    cleanses = [partial(cleanse, job) for job in cleanse_jobs]
+    transaction.together(cleanses + [partial(remember, job) for job in curate_jobs])
     transaction.together(
         [
             partial(_refresh_headers, transaction, union_all(events.values()), run_time),
@@ -125,9 +121,8 @@ def _take_through_layers(
 def _refresh_headers(transaction: Transaction, events: DataFrame, run_time: datetime) -> None:
     shipments = key_set(events.select(ROOT_KEY))
     latest = [arrivals.of(transaction, shipments) for arrivals in _ARRIVALS.values()]
-    upsert_adding_lineage(
-        transaction, CUR_SHIPMENT, curated.header_rows(latest, run_time, _BY_ARRIVAL)
-    )
+    rows = curated.header_rows(latest, run_time, _BY_ARRIVAL)
+    upsert_adding_lineage(transaction, CUR_SHIPMENT, rows)
 
 
 def _refresh_statuses(transaction: Transaction, events: DataFrame, run_time: datetime) -> None:
