@@ -1,7 +1,10 @@
 -- The last cleansed row per shipment and, for statuses, event name, with the files of all of them.
 -- with: cleansed_rows
-SELECT *, array_to_string(list_reverse_sort(list_distinct(flatten(list(paths) OVER same))), ',')
-    AS staged_paths
 FROM cleansed_rows
-WINDOW same AS (PARTITION BY shipment_uuid, is_status, if(is_status, event_name, ''))
-QUALIFY offset_id = max(offset_id) OVER same
+JOIN (
+    SELECT
+        is_status, max(offset_id) AS offset_id,
+        flatten(list(paths)).list_distinct().list_reverse_sort().array_to_string(',') AS staged_paths
+    FROM cleansed_rows
+    GROUP BY shipment_uuid, is_status, if(is_status, event_name, '')
+) USING (is_status, offset_id)
