@@ -52,7 +52,9 @@ def hourly_reject_rates(files: DataFrame) -> DataFrame:
 
 def reject_rates_job() -> StreamingJob:
     """Keep the table `reject_rates` current from a stream of landing files."""
-    return StreamingJob("reject_rates", _store_rates, transform=hourly_reject_rates)
+    return StreamingJob(
+        "reject_rates", _store_rates, transform=hourly_reject_rates, state_partitions=2
+    )
 
 
 def _ingest(batch: Batch, files: DataFrame, run_time: datetime) -> None:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from waybill.functions.json_values import allow_repeated_members
@@ -24,6 +25,7 @@ class StreamingJob:
         apply: makes a micro-batch's changes, given the batch, its rows and the time to stamp.
         logged_jobs: the names under which each micro-batch is logged in the run history.
         transform: streaming operators between the source and the micro-batches.
+        state_partitions: how many state stores `transform` gets; by default the session decides.
         prepare: runs before every start.
     """
 
@@ -31,6 +33,7 @@ class StreamingJob:
     apply: Callable[[Batch, DataFrame, datetime], None]
     logged_jobs: Sequence[str] = ()
     transform: Callable[[DataFrame], DataFrame] | None = None
+    state_partitions: int | None = None
     prepare: Callable[[Warehouse], None] | None = None
 
     def start(
@@ -50,7 +53,8 @@ class StreamingJob:
             .option("checkpointLocation", warehouse.stream_checkpoint(self.name))
             .foreachBatch(partial(self._commit_once, log))
         )
-        return (writer.trigger(availableNow=True) if until_caught_up else writer).start()
+        with _shuffle_partitions(rows.sparkSession, self.state_partitions):
+            return (writer.trigger(availableNow=True) if until_caught_up else writer).start()
 
     def _commit_once(self, log: RunLog, rows: DataFrame, batch_id: int) -> None:
         """Spark offers a micro-batch again if it stopped before noting that it was done.
@@ -66,3 +70,17 @@ class StreamingJob:
         with log.batch(*self.logged_jobs) as batch:
             self.apply(batch, rows, datetime.now(UTC))
             batch.transaction.marks[mark] = batch_id
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """A streaming query copies the session's settings as it starts, and keeps this one for good."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    if count:
+        spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        if count:
+            spark.conf.set(setting, before)
