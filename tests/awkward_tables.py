@@ -24,11 +24,13 @@ from waybill.tables import Table
 Row = dict[str, Any]
 
 # ("a", "bc") and ("ab", "c") share a key. The last two ids sort differently in UTF-8 and UTF-16.
-BUSINESS_IDS = ["a", "ab", "abc", "A", "a ", "", "é", "é", 'q"\\', "￮", "\U0001f4e6"]
+BUSINESS_IDS = [
+    "a", "ab", "abc", "A", "a ", "", "\u00e9", "e\u0301", 'q"\\', "\uffee", "\U0001f4e6"
+]
 PRODUCT_IDS = ["bc", "c", "", "bcd", "cd", "d", "p,1", "P"]
 EVENT_NAMES = ["moved", "Moved", "moved ", ""]
 FILE_NAMES = [
-    "f", "F", "x,y", "z,,a", "_under", ".dot", "a b+%20", "c:d", "[g]*", "ü", "\U0001f4e6"
+    "f", "F", "x,y", "z,,a", "_under", ".dot", "a b+%20", "c:d", "[g]*", "\u00fc", "\U0001f4e6"
 ]
 WRONG_VALUES = [None, 5, True, [], {}, "", "Start", "2026-02-30T00:00:00Z", "2026-10-01 00:00:00Z"]
 WRONG_LINES = [
@@ -43,7 +45,7 @@ WRONG_LINES = [
 ]
 EXTRA_MEMBERS = {
     "trace.id": "t",
-    "carrier_code": "cé",
+    "carrier_code": "c\u00e9",
     "producer": {"app": "x", "n": [1, None]},
     "Status": None,
     "weight": 1.5,

@@ -15,7 +15,7 @@ from waybill.tables import CUR_PRODUCT, CUR_STATUS, QUARANTINE, RAW_STATUS
 
 FILES = [
     status_file("a", "e1", "s1"),
-    status_file("b, +%20 é[1]", "x2", "s1", "complete"),
+    status_file("b, +%20 \u00e9[1]", "x2", "s1", "complete"),
     products_file("a", "e1", "s1", {"p1": 2}),
     landing_file(STATUS.name, "broken", "{"),
 ]

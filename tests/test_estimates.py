@@ -151,6 +151,6 @@ def test_the_model_learns_from_products_and_from_training_rows_only(spark, tmp_p
 @pytest.mark.parametrize("rate", [0, 0.002, 0.3, 1])
 def test_the_model_copes_without_products_and_with_one_outcome(spark, tmp_path, rate):
     scored = score_made_up(spark, tmp_path, lambda shipment, n, luck: luck < rate, max_products=0)
-    risks = [risk for risk, in rows_of(scored, "risk")]
+    risks = [risk for (risk,) in rows_of(scored, "risk")]
     assert all(0 < risk < 1 for risk in risks)
     assert mean(risks) == pytest.approx(rate, abs=0.05)

@@ -81,7 +81,7 @@ def test_unreadable_times(evaluate):
         "2026-04-04T10:00:00Z\n",
         " 2026-04-04T10:00:00Z",
         "0000-01-01T00:00:00Z",
-        "٢026-04-04T10:00:00Z",
+        "\u0662026-04-04T10:00:00Z",
     ]
     assert evaluate(*(read_time(literal(text)) for text in texts)) == [None] * len(texts)
 

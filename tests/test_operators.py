@@ -63,6 +63,14 @@ def test_rows_are_numbered_without_gaps(rows, groups):
     assert numbered.sizes == Counter(key for key, _, _ in expected)
 
 
+def test_numbers_stay_when_all_shuffle_output_is_lost(spark, rows):
+    numbered = ordering.number_rows(rows.where("key = 'hot'"), ["place"], "key").rows
+    before = rows_of(numbered, "place", "position")
+    runtime = spark._jvm.org.apache.spark.SparkEnv.get()
+    runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+    assert rows_of(numbered, "place", "position") == before
+
+
 def test_ordered_measures_cross_slices(rows, groups):
     measures = {
         "before": ordering.previous("place"),
@@ -153,8 +161,8 @@ def test_upsert_inserts_merges_keeps_and_deletes(spark):
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10_000, True), (100, False)])
-def test_a_key_set_is_broadcast_only_below_the_limit(harsh_spark, limit, is_broadcast):
-    found = matching(harsh_spark.range(1000), key_set(harsh_spark.range(990, 1010), limit))
+def test_a_key_set_is_broadcast_only_below_the_limit(spark, limit, is_broadcast):
+    found = matching(spark.range(1000), key_set(spark.range(990, 1010), limit))
     assert found.count() == 10
     assert ("BroadcastHashJoin" in found._jdf.queryExecution().toString()) == is_broadcast
 
@@ -166,7 +174,7 @@ def test_known_rows_are_left_out(spark, monkeypatch, small_bytes):
 
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(harsh_spark):
-    names = [f"n{number}" for number in range(1200)] + ["", "￮", "\U0001f4e6"]
+    names = [f"n{number}" for number in range(1200)] + ["", "\uffee", "\U0001f4e6"]
     random.Random(3).shuffle(names)
     chain, hub, ring = names[:700], names[700:1190], names[1190:]
     edges = [*zip(chain, chain[1:]), *((hub[5], spoke) for spoke in hub)]

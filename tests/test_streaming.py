@@ -87,9 +87,8 @@ def test_a_late_delivery_adds_lineage_and_is_logged(spark, warehouse, tmp_path):
     feeder = Feeder(spark, tmp_path, cleanse_job(), RAW_STATUS)
     feeder.feed(raw.where("offset_id = 2"))
     target = feeder.feed(raw)
-    assert rows_of(
-        cleansed_rows(target), "shipment_uuid", "raw_offset_id_lst"
-    ) == [(key("b"), "2,1")]
+    merged = rows_of(cleansed_rows(target), "shipment_uuid", "raw_offset_id_lst")
+    assert merged == [(key("b"), "2,1")]
     logged = target.read(RUN_HISTORY).where("job_name = 'stream_cleanse_shipment_status_dev'")
     assert rows_of(logged, "rows_read") == [(1,), (2,)]
 
@@ -120,7 +119,8 @@ def test_a_shared_product_key_goes_back_and_old_lines_do_not(spark, cleansed, tm
     feeder = Feeder(spark, tmp_path, products_job(), CLEANSED_STATUS)
     for offsets, products in (("2, 3", ["c", "d"]), ("4", ["bc"]), ("1, 3", ["bc"])):
         target = feeder.feed(rows.where(f"raw_offset_id IN ({offsets})"))
-        assert [product for product, in rows_of(target.read(CUR_PRODUCT), "product_id")] == products
+        kept = rows_of(target.read(CUR_PRODUCT), "product_id")
+        assert kept == [(product,) for product in products]
 
 
 def test_streaming_and_batch_runs_take_over_from_each_other(spark, tmp_path):

@@ -22,7 +22,7 @@ CASES = {
         {
             **dict.fromkeys(["null", " 1\r\n", '"a"', '{"a":1,"a":2}', "[[1],[2]]"], ""),
             **dict.fromkeys(["", " ", "{} {}", "{}x", "{}]", "{},", "1,2", "[1", '"a'], "parse"),
-            **dict.fromkeys(["NaN", "{'a':1}", '{"a":1,}', "01", '"\t"', "﻿{}"], "parse"),
+            **dict.fromkeys(["NaN", "{'a':1}", '{"a":1,}', "01", '"\t"', "\ufeff{}"], "parse"),
         },
     ),
     "integer": (

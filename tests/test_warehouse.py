@@ -16,7 +16,7 @@ SECOND = Table("second", {"id": "bigint"}, ("id",))
 
 
 def ids(tables, table=FIRST):
-    return sorted(number for number, in rows_of(tables.read(table)))
+    return sorted(number for (number,) in rows_of(tables.read(table)))
 
 
 def append(warehouse, start, stop, table=FIRST):

@@ -151,7 +151,10 @@ def load_files(
         )
 
     offered = validation.of_streams(files, streams)
-    judged = number_rows(offered, order, "table_name", judge, partitions_to_fill_cores(offered))
+    # The size of a listing says nothing about the work of opening its files.
+    cores = transaction.spark.sparkContext.defaultParallelism
+    slices = cores if read_content else partitions_to_fill_cores(offered)
+    judged = number_rows(offered, order, "table_name", judge, slices)
     rows = project(
         judged.rows,
         "*",

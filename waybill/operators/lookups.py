@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.sizing import is_small
@@ -15,14 +15,16 @@ _OVERHEAD_BYTES_PER_KEY = 32
 def key_set(keys: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """The distinct rows of `keys`, computed once, for use in semi and anti joins.
 
-    Their size is measured as they are computed. A small set is broadcast, so the large table is
-    filtered where it lies; any other set is joined through a shuffle.
+    A set that measures small enough is broadcast, so the large table is filtered where it lies.
+    Any other set is joined through a shuffle, however small the optimizer believes it to be.
     """
+    distinct = materialize(keys.distinct())
     key_bytes = f"octet_length(concat_ws('', {', '.join(keys.columns)}))"
-    size = F.expr(f"nvl(sum({key_bytes} + {_OVERHEAD_BYTES_PER_KEY}), 0) AS size")
-    measured = Observation()
-    distinct = materialize(keys.distinct().observe(measured, size))
-    return F.broadcast(distinct) if measured.get["size"] <= max_broadcast_bytes else distinct
+    [[size]] = distinct.selectExpr(f"sum({key_bytes} + {_OVERHEAD_BYTES_PER_KEY})").collect()
+    if size is None:
+        # Known to be empty, it lets the optimizer drop the join and often the scan.
+        return distinct.where("false")
+    return F.broadcast(distinct) if size <= max_broadcast_bytes else distinct.hint("merge")
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.queries import inputs, results
+from waybill.session import concurrently
 from waybill.sources.warehouse import Warehouse
 from waybill.streaming.cleanse import cleanse_job
 from waybill.streaming.curate import header_job, products_job, status_job
@@ -84,12 +87,9 @@ def stream_reject_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _replay(spark: SparkSession, folder: str, job: StreamingJob, *tables: Table) -> Warehouse:
-    replays = [
-        Replay(
-            inputs.read_for_parsing(spark, folder, table),
-            table,
-            arrival="arrived_at" if table is LANDING_FILES else None,
-        )
-        for table in tables
-    ]
+    def prepare(table: Table) -> Replay:
+        arrival = "arrived_at" if table is LANDING_FILES else None
+        return Replay(inputs.read_for_parsing(spark, folder, table), table, arrival)
+
+    replays = concurrently(spark, (partial(prepare, table) for table in tables))
     return replay_with_restart(job, inputs.empty_warehouse(spark), replays)

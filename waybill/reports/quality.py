@@ -142,9 +142,8 @@ def table_overview(tables: Tables) -> DataFrame:
     """The size and time range of each table, empty ones included."""
     profiles = []
     for table, rows in tables.items():
-        key, time = (
-            *table.key, "meta_source_tmst"
-        ) if table in CURATED else ("event_id", "event_tmst")
+        key = table.key[0] if table in CURATED else "event_id"
+        time = "meta_source_tmst" if table in CURATED else "event_tmst"
         profiles.append(
             project(
                 rows,

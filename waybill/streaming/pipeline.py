@@ -12,7 +12,7 @@ from waybill.functions.sql import literal
 from waybill.jobs.backlog import RunOptions, collect_counts
 from waybill.jobs.cleanse import cleanse_batch
 from waybill.jobs.curate import upsert_adding_lineage
-from waybill.jobs.ingest import load_files, unloaded_files
+from waybill.jobs.ingest import Load, load_files, unloaded_files
 from waybill.jobs.lineage_rows import divert_lineage
 from waybill.jobs.pipeline import run_pipeline
 from waybill.jobs.run_log import Batch, read_progress
@@ -25,7 +25,7 @@ from waybill.session import materialize
 from waybill.sources.warehouse import Transaction, Warehouse
 from waybill.streaming.latest_events import LatestEvents, refresh_products
 from waybill.streaming.runner import StreamingJob
-from waybill.streams import PRODUCTS, STATUS
+from waybill.streams import PRODUCTS, STATUS, Stream
 from waybill.tables import (
     CUR_SHIPMENT,
     CUR_STATUS,
@@ -90,30 +90,41 @@ def _take_through_layers(
     transaction = batch.transaction
     new = unloaded_files(transaction, files)
     load = load_files(transaction, new, run_time, order=["arrived_at", "file_path"])
-    events = {}
-
-    def raw_rows(job: Job) -> DataFrame:
-        accepted = load.rows.where(f"table_name = {literal(job.stream.raw.name)}")
-        return project(accepted, "*", offset_id="row_id")
 
     def cleanse(job: Job) -> None:
-        raw = raw_rows(job).select(*job.source.columns)
+        raw = _raw_rows(load, job).select(*job.source.columns)
         batch.counts[job.name] = cleanse_batch(transaction, raw, job.stream, run_time)
 
-    def remember(job: Job) -> None:
-        deliveries = typed_deliveries(raw_rows(job), job.stream, "arrived_at")
+    cleanses = [partial(cleanse, job) for job in cleanse_jobs]
+    transaction.together([*cleanses, partial(_curate, batch, curate_jobs, load, run_time)])
+
+
+def _raw_rows(load: Load, job: Job) -> DataFrame:
+    accepted = load.rows.where(f"table_name = {literal(job.stream.raw.name)}")
+    return project(accepted, "*", offset_id="row_id")
+
+
+def _curate(batch: Batch, jobs: Sequence[Job], load: Load, run_time: datetime) -> None:
+    """Curate the deliveries themselves; the cleansed tables keep only one per event id."""
+    transaction = batch.transaction
+
+    def remember(job: Job) -> tuple[Stream, DataFrame]:
+        deliveries = typed_deliveries(_raw_rows(load, job), job.stream, "arrived_at")
         typed = materialize(divert_lineage(transaction, deliveries, job.stream))
-        events[job.stream] = typed
-        batch.counts[job.name] = collect_counts(curate_counts(typed, job.stream))
         _ARRIVALS[job.stream].add(transaction, typed)
+        return job.stream, typed
+
+    events = dict(transaction.together(partial(remember, job) for job in jobs))
+
+    def count(job: Job) -> None:
+        batch.counts[job.name] = collect_counts(curate_counts(events[job.stream], job.stream))
 
-    cleanses = [partial(cleanse, job) for job in cleanse_jobs]
-    transaction.together(cleanses + [partial(remember, job) for job in curate_jobs])
     transaction.together(
         [
             partial(_refresh_headers, transaction, union_all(events.values()), run_time),
             partial(_refresh_statuses, transaction, events[STATUS], run_time),
             partial(refresh_products, transaction, _ARRIVALS[PRODUCTS], events[PRODUCTS], run_time),
+            *(partial(count, job) for job in jobs),
         ]
     )
 
