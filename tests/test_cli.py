@@ -11,7 +11,7 @@ from waybill.cli import main
 from waybill.queries.results import file_outcomes
 from waybill.sources.warehouse import Warehouse
 from waybill.streams import STATUS
-from waybill.tables import CUR_PRODUCT, CUR_STATUS, QUARANTINE, RAW_STATUS
+from waybill.tables import CUR_PRODUCT, CUR_STATUS, QUARANTINE, RAW_STATUS, UNLISTED_SHIPMENTS
 
 FILES = [
     status_file("a", "e1", "s1"),
@@ -85,6 +85,8 @@ def test_streaming_a_landing_folder_takes_the_paths_that_a_batch_would(spark, la
 def test_adopting_exports_and_healing_them(spark, awkward_folder, tmp_path):
     root = tmp_path / "tables"
     waybill("adopt", root, "--exports", awkward_folder)
+    waybill("lineage-as-rows", root, "--above", 100)
+    assert rows_of(Warehouse(spark, str(root)).read(UNLISTED_SHIPMENTS)) == [("hot",)]
     waybill("recleanse", root)
     waybill("query", "reconcile_layers", root, "--output", tmp_path / "lost")
     lost_by = set(rows_of(spark.read.parquet(str(tmp_path / "lost")), "left(job_name, 6)"))

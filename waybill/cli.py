@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.jobs.backlog import RunOptions
 from waybill.jobs.ingest import archive_files, reprocess_days
-from waybill.jobs.lineage_rows import keep_lineage_as_rows
+from waybill.jobs.lineage_rows import keep_lineage_as_rows, shipments_above
 from waybill.jobs.models import MODELS, STAGING_MODELS, build_models, check_models
 from waybill.jobs.pipeline import STAGES, run_pipeline
 from waybill.jobs.repairs import cleanse_lost_rows, release_dead_letters, roll_back_files
@@ -140,9 +140,8 @@ def _recleanse(spark: SparkSession, args: Namespace) -> None:
 
 def _lineage_as_rows(spark: SparkSession, args: Namespace) -> None:
     """Keep the files of very hot shipments as rows from now on, and no longer in lists."""
-    named = [{"shipment_business_id": business_id} for business_id in args.business_ids]
-    shipments = local_frame(spark, named, "shipment_business_id string")
-    keep_lineage_as_rows(Warehouse(spark, args.warehouse), shipments)
+    warehouse = Warehouse(spark, args.warehouse)
+    keep_lineage_as_rows(warehouse, shipments_above(warehouse, args.above))
 
 
 def _unused_files(spark: SparkSession, args: Namespace) -> None:
@@ -246,7 +245,8 @@ def _parser() -> ArgumentParser:
     command(_release, warehouse, formats)
     command(_roll_back, warehouse).add_argument("--paths", nargs="+", required=True)
     command(_recleanse, warehouse, environment)
-    command(_lineage_as_rows, warehouse).add_argument("--business-ids", nargs="+", required=True)
+    as_rows = command(_lineage_as_rows, warehouse)
+    as_rows.add_argument("--above", type=int, default=1_000_000, help="files in the raw logs")
     command(_unused_files, warehouse)
 
     validate = command(_validate, output)

@@ -11,14 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from waybill.functions.lists import list_items
-from waybill.operators.frames import assign, project
+from waybill.functions.payloads import BUSINESS_ID
+from waybill.operators.frames import aggregate, assign, project, union_all
 from waybill.operators.lookups import key_set
 from waybill.session import materialize
-from waybill.sources.warehouse import Transaction, Warehouse
-from waybill.streams import Stream
+from waybill.sources.warehouse import Snapshot, Transaction, Warehouse
+from waybill.streams import STREAMS, Stream
 from waybill.tables import PATH_LIST, UNLISTED_SHIPMENTS
 
 
+def shipments_above(tables: Snapshot, n_files: int) -> DataFrame:
+    """The business ids for which the raw logs hold more than this many files."""
+    raw = union_all(tables.read_spread(stream.raw) for stream in STREAMS)
+    counts = aggregate(raw, [f"{BUSINESS_ID} AS shipment_business_id"], n_files="count(*)")
+    return counts.where(f"n_files > {n_files}")
+
+
 def keep_lineage_as_rows(warehouse: Warehouse, shipments: DataFrame) -> None:
     """From now on, record the files of these values of `shipment_business_id` as rows."""
     with warehouse.transaction() as transaction:

@@ -29,7 +29,7 @@ class Storage:
 
     def sizes(self, folder: str) -> dict[str, int]:
         """The size in bytes of a folder's entries by path, but for markers and checksums."""
-        entries = self._files.listStatus(self._path(folder))
+        entries = self._files.listStatus(self._path(folder)) if self.exists(folder) else []
         named = ((entry.getPath().getName(), entry) for entry in entries)
         return {f"{folder}/{name}": entry.getLen() for name, entry in named if name[0] not in "._"}
 
