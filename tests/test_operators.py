@@ -173,7 +173,9 @@ def test_known_rows_are_left_out(spark, monkeypatch, small_bytes):
     assert rows_of(not_yet_in(spark.range(998, 1002), spark.range(1000))) == [(1000,), (1001,)]
 
 
-def test_components_of_a_long_chain_a_hub_and_a_ring(harsh_spark):
+def test_components_of_a_long_chain_a_hot_hub_and_a_ring(harsh_spark, monkeypatch):
+    monkeypatch.setattr(sizing, "SMALL_BYTES", 0)
+    monkeypatch.setattr(skew, "HOT_KEY_WEIGHT", 100)
     names = [f"n{number}" for number in range(1200)] + ["", "\uffee", "\U0001f4e6"]
     random.Random(3).shuffle(names)
     chain, hub, ring = names[:700], names[700:1190], names[1190:]

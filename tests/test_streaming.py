@@ -124,14 +124,21 @@ def test_a_shared_product_key_goes_back_and_old_lines_do_not(spark, cleansed, tm
 
 
 def test_streaming_and_batch_runs_take_over_from_each_other(spark, tmp_path):
-    backlog = as_frame(spark, [status_file("0", "e0", "s0")])
+    backlog = as_frame(
+        spark, [status_file("0", "e0", "s0"), products_file("0", "e0", "s0", {"p": 1})]
+    )
     ingest(Warehouse(spark, str(tmp_path / "target")), backlog, at(0))
     feeder = Feeder(spark, tmp_path, all_layers_job(), LANDING_FILES)
     feeder.feed(as_frame(spark, [status_file("1", "e1", "s1", "cancel", kind="return", arrival=9)]))
-    target = feeder.feed(as_frame(spark, [status_file("2", "e1", "s1", "start", arrival=1)]))
+    arrived_earlier = status_file("2", "e1", "s1", "start", arrival=1)
+    target = feeder.feed(
+        as_frame(spark, [arrived_earlier, products_file("3", "e3", "s0", {"p": 2})])
+    )
 
     headers = rows_of(target.read(CUR_SHIPMENT), "shipment_business_id", "shipment_type")
-    assert headers == [("s0", "wholesale"), ("s1", "return")]
+    assert headers == [("s0", "ecommerce"), ("s1", "return")]
     assert target.read(CUR_STATUS).count() == 3
+    n_files = "regexp_count(meta_source_file_path_lst, 'json')"
+    assert rows_of(target.read(CUR_PRODUCT), "product_qty", n_files) == [(2, 2)]
     report = run_pipeline(target, stages=["cleanse", "curate"])
     assert [totals.rows_read for totals in report.jobs.values()] == [0, 0, 0, 0]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from waybill.operators.frames import aggregate, project
 from waybill.operators.skew import salted_join
-from waybill.session import materialize
+from waybill.session import as_scratch_table, materialize
 
 
 def least_connected(edges: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def least_connected(edges: DataFrame) -> DataFrame:
         parent=f"least({first}, {second})",
     )
     while True:
-        links = materialize(_contract_partitions(links.distinct()))
+        links = as_scratch_table(_contract_partitions(links.distinct()))
         if _are_stars(links):
             return links
         links = _small_star(materialize(_large_star(links).distinct()))

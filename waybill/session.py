@@ -64,6 +64,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint(eager=True)
 
 
+def as_scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but through Parquet files, from which the optimizer learns the true size.
+
+    For loops. A checkpoint inherits its plan's estimated size, and each join multiplies that, so
+    that after a few passes planning stalls on numbers with thousands of digits.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]], width: int = 8) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -1,4 +1,8 @@
-"""Curated tables kept current from streams of cleansed rows, whatever the order of reading."""
+"""Curated tables kept current from streams of cleansed rows, whatever the order of reading.
+
+The header and products jobs decide by the events that they have seen themselves, so their feed
+must hold all cleansed rows from the beginning.
+"""
 
 from __future__ import annotations
 

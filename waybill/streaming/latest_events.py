@@ -7,7 +7,7 @@ to an event that it had already replaced.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -45,7 +45,11 @@ class LatestEvents:
 
 
 def refresh_products(
-    transaction: Transaction, latest: LatestEvents, events: DataFrame, run_time: datetime
+    transaction: Transaction,
+    latest: LatestEvents,
+    events: DataFrame,
+    run_time: datetime,
+    merge: Callable[..., DataFrame] = curated.merge_replacing,
 ) -> None:
     """Decide anew every product key that some events list or that their shipments hold.
 
@@ -56,5 +60,5 @@ def refresh_products(
     open_keys = key_set(held.select(PRODUCT_KEY).union(product_lines(events).select(PRODUCT_KEY)))
     lines = matching(product_lines(transaction.read(latest.table)), open_keys)
     rows = curated.product_rows(lines, run_time, latest.order)
-    merge = partial(curated.merge_replacing, CUR_PRODUCT, rows=rows, delete_unmatched=open_keys)
-    transaction.rewrite(CUR_PRODUCT, merge, open_keys)
+    refresh = partial(merge, CUR_PRODUCT, rows=rows, delete_unmatched=open_keys)
+    transaction.rewrite(CUR_PRODUCT, refresh, open_keys)

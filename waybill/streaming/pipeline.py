@@ -123,7 +123,7 @@ def _curate(batch: Batch, jobs: Sequence[Job], load: Load, run_time: datetime) -
         [
             partial(_refresh_headers, transaction, union_all(events.values()), run_time),
             partial(_refresh_statuses, transaction, events[STATUS], run_time),
-            partial(refresh_products, transaction, _ARRIVALS[PRODUCTS], events[PRODUCTS], run_time),
+            partial(_refresh_products, transaction, events[PRODUCTS], run_time),
             *(partial(count, job) for job in jobs),
         ]
     )
@@ -139,3 +139,8 @@ def _refresh_headers(transaction: Transaction, events: DataFrame, run_time: date
 def _refresh_statuses(transaction: Transaction, events: DataFrame, run_time: datetime) -> None:
     latest = _ARRIVALS[STATUS].of(transaction, key_set(events.select(*CUR_STATUS.key)))
     upsert_adding_lineage(transaction, CUR_STATUS, curated.status_rows(latest, run_time))
+
+
+def _refresh_products(transaction: Transaction, events: DataFrame, run_time: datetime) -> None:
+    latest = _ARRIVALS[PRODUCTS]
+    refresh_products(transaction, latest, events, run_time, curated.merge_adding_lineage)
