@@ -1,9 +1,10 @@
-"""Connected components of a graph with string nodes.
+"""Connected components of a graph whose nodes are strings or numbers.
 
 The method is the alternation of large and small stars from Kiveris et al., "Connected Components
 in MapReduce and Beyond" (2014). Its number of passes grows with the logarithm of a chain's length,
 and each step is an aggregate and a salted join, so the neighbours of a hub never meet in one
-task. Between passes every partition also contracts the edges that it happens to hold.
+task. Between passes every task also contracts the edges that it happens to hold, a bounded number
+at a time.
 """
 
 from __future__ import annotations
@@ -16,14 +17,17 @@ from pyarrow import compute
 from pyspark.sql import DataFrame
 
 from waybill.operators.frames import aggregate, project
+from waybill.operators.sizing import SMALL_BYTES, estimated_bytes
 from waybill.operators.skew import salted_join
 from waybill.session import as_scratch_table, materialize
 
+_CONTRACTED_BYTES = 32 * 2**20
+
 
 def least_connected(edges: DataFrame) -> DataFrame:
     """For every `node` that is not the least of its component, that least node as `parent`.
 
-    `edges` has two string columns without nulls. Their direction and repeats don't matter.
+    `edges` has two columns of one type, without nulls. Their direction and repeats don't matter.
     """
     first, second = edges.columns
     links = project(
@@ -32,10 +36,10 @@ def least_connected(edges: DataFrame) -> DataFrame:
         parent=f"least({first}, {second})",
     )
     while True:
-        links = as_scratch_table(_contract_partitions(links.distinct()))
+        links = as_scratch_table(_contract_partitions(links))
         if _are_stars(links):
             return links
-        links = _small_star(materialize(_large_star(links).distinct()))
+        links = _small_star(materialize(_large_star(links).distinct())).distinct()
 
 
 def _least_parents(links: DataFrame) -> DataFrame:
@@ -65,11 +69,8 @@ def _are_stars(links: DataFrame) -> bool:
 def _contract_partitions(links: DataFrame) -> DataFrame:
     """Replace the links of each partition by stars that connect the same nodes."""
 
-    def contract(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
-        columns = [batch.columns for batch in batches]
-        if not columns:
-            return
-        ends = [pyarrow.concat_arrays(chunks) for chunks in zip(*columns)]
+    def stars_of(batches: list[pyarrow.RecordBatch]) -> pyarrow.RecordBatch:
+        ends = pyarrow.concat_batches(batches).columns
         names = pyarrow.concat_arrays(ends).unique().sort()
         left, right = (compute.index_in(end, names).to_numpy() for end in ends)
         root = numpy.arange(len(names))
@@ -79,8 +80,22 @@ def _contract_partitions(links: DataFrame) -> DataFrame:
             while (root[root] != root).any():
                 root = root[root]
         children = numpy.flatnonzero(root != numpy.arange(len(names)))
-        yield pyarrow.record_batch(
+        return pyarrow.record_batch(
             {"node": names.take(children), "parent": names.take(root[children])}
         )
 
-    return links.mapInArrow(contract, "node string, parent string")
+    def contract(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+        held, held_bytes = [], 0
+        for batch in batches:
+            held.append(batch)
+            held_bytes += batch.nbytes
+            if held_bytes >= _CONTRACTED_BYTES:
+                yield stars_of(held)
+                held, held_bytes = [], 0
+        if held:
+            yield stars_of(held)
+
+    # The more links a task sees at once, the fewer passes it takes.
+    n_tasks = min(estimated_bytes(links) // SMALL_BYTES + 1, 2**31 - 1)
+    node_type = links.schema["node"].dataType.simpleString()
+    return links.coalesce(n_tasks).mapInArrow(contract, f"node {node_type}, parent {node_type}")

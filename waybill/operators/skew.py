@@ -26,8 +26,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFra
         return None
     weighed = aggregate(rows, keys, weight=f"sum({weight})", n_rows="count(*)")
     is_hot = f"weight > {HOT_KEY_WEIGHT} AND n_rows > {_FEW_ROWS}"
-    hot = key_set(weighed.where(is_hot).select(*keys))
-    return None if hot.isEmpty() else hot
+    return _if_any(weighed.where(is_hot).select(*keys))
+
+
+def _if_any(keys: DataFrame) -> DataFrame | None:
+    found = key_set(keys)
+    return None if found.isEmpty() else found
 
 
 def shard_of(*columns: str) -> str:
@@ -36,16 +40,25 @@ def shard_of(*columns: str) -> str:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sizes: str | None = None,
 ) -> DataFrame:
     """Join `rows` to a `table` that holds each key once; `how` is inner, or left of any kind.
 
     The rows of a hot or null key are spread over shards, and the table's row for a hot key is
     repeated in each. Adaptive execution cannot do this where the table is an aggregate by the
     same key, since that leaves it no shuffle to split.
+
+    `sizes` may name a column of the table that counts each key's rows, which saves counting them.
     """
     keys = list(keys)
-    hot = None if is_small(table) else hot_keys(rows, keys)
+    if sizes and not is_small(rows):
+        hot = _if_any(table.where(f"{sizes} > {HOT_KEY_WEIGHT}").select(*keys))
+    else:
+        hot = None if is_small(table) else hot_keys(rows, keys)
     if hot is None:
         return rows.join(table, keys, how)
     flags = project(hot, "*", is_hot="true")
