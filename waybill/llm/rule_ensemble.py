@@ -60,9 +60,12 @@ def fit_rule_ensemble(
     labels: np.ndarray,
     n_trees: int = 40,
     depth: int = 3,
-    penalty: float = 0.001,
+    sparsity: float = 0.1,
 ) -> RuleEnsemble:
-    """Fit labels of 0 and 1. Without both there are no rules, only the smoothed share of ones."""
+    """Fit labels of 0 and 1. Without both there are no rules, only the smoothed share of ones.
+
+    The lasso penalty is `sparsity` over the root of the number of rows, as noise shrinks that way.
+    """
     prior = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     if labels.all() or not labels.any():
         return RuleEnsemble(prior, {})
@@ -74,6 +77,7 @@ def fit_rule_ensemble(
         distinct.setdefault(np.packbits(holds ^ holds[0]).tobytes(), rule)
     rules = list(distinct.values())
     design = np.array([np.ones(len(labels), bool), *(_holds(rule, features) for rule in rules)])
+    penalty = sparsity / np.sqrt(len(labels))
     intercept, *weights = lasso_logistic(design, labels, penalty).tolist()
     return RuleEnsemble(intercept, {rule: w for rule, w in zip(rules, weights) if w})
 
