@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from waybill.functions.json_values import allow_repeated_members
 from waybill.jobs.run_log import Batch, RunLog
+from waybill.session import session_settings
 from waybill.sources.warehouse import Warehouse
 
 
@@ -53,7 +53,9 @@ class StreamingJob:
             .option("checkpointLocation", warehouse.stream_checkpoint(self.name))
             .foreachBatch(partial(self._commit_once, log))
         )
-        with _shuffle_partitions(rows.sparkSession, self.state_partitions):
+        # A query copies the session's settings as it starts, and keeps this one for good.
+        n_stores = {"spark.sql.shuffle.partitions": self.state_partitions}
+        with session_settings(rows.sparkSession, n_stores if self.state_partitions else {}):
             return (writer.trigger(availableNow=True) if until_caught_up else writer).start()
 
     def _commit_once(self, log: RunLog, rows: DataFrame, batch_id: int) -> None:
@@ -70,17 +72,3 @@ class StreamingJob:
         with log.batch(*self.logged_jobs) as batch:
             self.apply(batch, rows, datetime.now(UTC))
             batch.transaction.marks[mark] = batch_id
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
-    """A streaming query copies the session's settings as it starts, and keeps this one for good."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    if count:
-        spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        if count:
-            spark.conf.set(setting, before)
