@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from decimal import Decimal
 
 import pytest
 
@@ -16,6 +17,9 @@ from waybill.streams import STATUS, STREAMS
 LINE = '{"product_id": "p1", "product_quantity": 4.0}'
 DATA = f'"shipment_business_id": "s\\"1", "status": "start", "products": [{LINE}, {LINE}]'
 
+EXTREMES = f'"trace_uuid": "-1", "big": {"1234567" * 6}8, "far": [1e400, -1E-400], "half": "\\ud800"'
+OVERSIZED = f'"digits": {"7" * 1001}, "{"n" * 60_000}": "{"v" * 60_000}"'
+
 TRICKY_PAYLOADS = [
     '{"event_data": {%s}}' % DATA,
     '{"event_data":{"products":[],"status":"cancel","shipment_business_id"\n:""}}',
@@ -32,11 +36,20 @@ TRICKY_PAYLOADS = [
     '{"event_data": {%s}}' % DATA.replace('{"p', '{"product_quantity": {"product_id": "x"}, "p'),
     '{"event_data": {%s}}' % DATA.replace('{"p', '{"product_quantity": "many", "p'),
     '{"event_data": {%s, "deep": [{"a.b": null, "": [1.5, 12345678901234567890123]}]}}' % DATA,
+    *(
+        '{%s, "event_data": {%s%s, %s}}' % (unknown, sent_key, DATA, unknown)
+        for unknown in (EXTREMES, OVERSIZED)
+        for sent_key in ("", '"shipment_uuid": "forged", ')
+    ),
 ]
 
 
+def exact(payload: str) -> dict:
+    return json.loads(payload, parse_float=Decimal)
+
+
 def keyed_in_python(payload: str, stream) -> dict:
-    event = json.loads(payload)
+    event = exact(payload)
     data = event["event_data"]
     data["shipment_uuid"] = key(data["shipment_business_id"])
     if stream is STATUS:
@@ -49,7 +62,7 @@ def keyed_in_python(payload: str, stream) -> dict:
 
 def assert_keyed(rows, stream):
     for payload, keyed in rows_of(with_keyed_payload(rows, stream), "payload", "payload_cln"):
-        assert json.loads(keyed) == keyed_in_python(payload, stream)
+        assert exact(keyed) == keyed_in_python(payload, stream)
 
 
 @pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.name)

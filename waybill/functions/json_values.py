@@ -10,6 +10,21 @@ from waybill.functions.sql import literal
 
 JSON_TYPES = ("string", "number", "boolean", "null", "array", "object")
 
+# Options of `from_json` for standard JSON whose strings and numbers may have any length.
+ANY_LENGTH = (
+    f"map('maxStringLen', '{2**31 - 1}', 'maxNumLen', '{2**31 - 1}',"
+    " 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+)
+
+# Spark's parser refuses longer numbers unless it is told otherwise, and longer names in any case.
+_MAX_NUMBER_BYTES, _MAX_NAME_BYTES = 1000, 50_000
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+# A string, in groups that leave out just the end of an overlong member name.
+_STRING = (
+    rf'("{_CHARACTER}{{0,{_MAX_NAME_BYTES // 4}}}+)'
+    rf'(?:{_CHARACTER}++(?="\s*:))?({_CHARACTER}*+"?)'
+)
+
 
 def allow_repeated_members(spark: SparkSession) -> None:
     """Let the last of a repeated member count; by default Spark rejects the whole document."""
@@ -21,8 +36,22 @@ def parse_sealed(text: str) -> str:
 
     Spark's parser stops after the first value and ignores what follows. But it finds the hash in
     the second place only if one value, and nothing else, came before it; see `is_one_value`.
+    A text that the quick parser refuses, perhaps only for its size, is parsed without its limits.
+    """
+    sealed = f"concat('[', try_validate_utf8({text}), ',', xxhash64({text}), ']')"
+    wrapped = with_readable_names(f"""concat('{{"sealed":', {sealed}, '}}')""")
+    patiently = f"from_json({wrapped}, 'sealed variant', {ANY_LENGTH}).sealed"
+    may_be_too_large = f"octet_length({text}) > {_MAX_NUMBER_BYTES}"
+    return f"coalesce(try_parse_json({sealed}), if({may_be_too_large}, {patiently}, NULL))"
+
+
+def with_readable_names(text: str) -> str:
+    """The text for the parser to read: names beyond its limit are cut to 12,500 characters.
+
+    That makes no text valid or invalid, and what is stored is always the text as it came.
     """
-    return f"try_parse_json(concat('[', try_validate_utf8({text}), ',', xxhash64({text}), ']'))"
+    shortened = f"regexp_replace({text}, {literal(_STRING)}, {literal('$1$2')})"
+    return f"if(octet_length({text}) > {_MAX_NAME_BYTES}, {shortened}, {text})"
 
 
 def is_one_value(text: str, sealed: str) -> str:

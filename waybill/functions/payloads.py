@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from waybill.functions.json_values import ANY_LENGTH, with_readable_names
+
 # Quantities are read as doubles: they hold every 32-bit integer exactly, and accept 4.0.
 _LINES = "array<struct<product_id:string,product_quantity:double,shipment_product_uuid:string>>"
 
@@ -9,7 +11,8 @@ _LINES = "array<struct<product_id:string,product_quantity:double,shipment_produc
 def event_data(payload: str, *members: str) -> str:
     """A struct of these members of the payload's `event_data`; all but `products` are strings."""
     fields = ",".join(f"{name}:{_LINES if name == 'products' else 'string'}" for name in members)
-    return f"from_json({payload}, 'event_data struct<{fields}>').event_data"
+    schema = f"'event_data struct<{fields}>'"
+    return f"from_json({with_readable_names(payload)}, {schema}, {ANY_LENGTH}).event_data"
 
 
 def required_text(member: str) -> str:

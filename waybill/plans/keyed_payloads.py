@@ -3,6 +3,9 @@
 Rebuilding a document from its parsed members is always right, but costs several times as much as
 parsing it. So wherever the text leaves no doubt about the places, the keys are written into it:
 the shipment's before the business id, and each line's before its product id.
+
+Parsing would round extreme numbers, spoil half surrogate pairs and refuse very long strings. While
+a document is rebuilt, placeholders therefore stand in for them.
 """
 
 from __future__ import annotations
@@ -19,7 +22,16 @@ from waybill.streams import STATUS, Stream
 _BUSINESS_ID = literal('"shipment_business_id"')
 _PRODUCT_ID = literal('"product_id"')
 # A key that a producer has sent itself, and the escapes that could spell a member's name.
-_DOUBTS = ('_uuid"', r"\u005", r"\u006", r"\u007")
+_KEY_NAMES = ('"shipment_uuid"', '"shipment_status_uuid"', '"shipment_product_uuid"')
+_DOUBTS = (*_KEY_NAMES, r"\u005", r"\u006", r"\u007")
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_NEXT_NUMBER = literal(rf'\G((?:[^"0-9-]++|{_STRING})*+)([0-9.eE+-]++)')
+_SURROGATE = literal(r"\ud")
+_FRAGILE_STRINGS = (
+    f"filter(regexp_extract_all(payload, {literal(_STRING)}, 0),"
+    f" text -> octet_length(text) > 10000 OR contains(lower(text), {_SURROGATE}))"
+)
 
 
 def with_keyed_payload(rows: DataFrame, stream: Stream) -> DataFrame:
@@ -37,12 +49,27 @@ def with_keyed_payload(rows: DataFrame, stream: Stream) -> DataFrame:
 
     data = event_data("payload", "shipment_business_id", "products" if has_lines else "status")
     keyed = project(project(rows, "*", data=data), "*", **data_keys, **line_parts)
-    doubtful = project(
-        keyed, "*", document=f"if({_is_plain(has_lines)}, NULL, parse_json(payload))"
-    )
+    document = f"if({_is_plain(has_lines)}, NULL, parse_json({_with_placeholders()}))"
     names = list(data_keys)
-    payload = f"if(document IS NULL, {_written_in(names, has_lines)}, {_rebuilt(names, has_lines)})"
-    return project(doubtful, *rows.columns, payload_cln=payload)
+    rebuilt = _without_placeholders(_rebuilt(names, has_lines))
+    payload = f"if(document IS NULL, {_written_in(names, has_lines)}, {rebuilt})"
+    return project(project(keyed, "*", document=document), *rows.columns, payload_cln=payload)
+
+
+def _with_placeholders() -> str:
+    """Fragile strings become their hashes; numbers become strings after the payload's hash."""
+    hidden = """(json, text) -> replace(json, text, concat('"', sha1(text), '"'))"""
+    robust = f"aggregate({_FRAGILE_STRINGS}, payload, {hidden})"
+    opening, closing = literal('$1"'), literal('$2"')
+    quoted = f"concat({opening}, sha1(payload), {closing})"
+    return f"regexp_replace({robust}, {_UP_TO_NEXT_NUMBER}, {quoted})"
+
+
+def _without_placeholders(json: str) -> str:
+    quoted = """concat('"', sha1(payload), '([^"]*)"')"""
+    with_numbers = f"regexp_replace({json}, {quoted}, {literal('$1')})"
+    shown = """(json, text) -> replace(json, concat('"', sha1(text), '"'), text)"""
+    return f"aggregate(reverse({_FRAGILE_STRINGS}), {with_numbers}, {shown})"
 
 
 def _is_plain(has_lines: bool) -> str:
