@@ -67,6 +67,19 @@ CASES = {
         {"minItems": 1, "maxItems": 2, "uniqueItems": True, "contains": {"const": 1}},
         {'[1,"1"]': "", "{}": "", "[]": "contains,minItems", "[1,2,1.0]": "maxItems,uniqueItems"},
     ),
+    "counted matches": (
+        {"contains": {"const": 1}, "minContains": 2, "maxContains": 3},
+        {"[1,0,1]": "", "{}": "", "[1,0]": "minContains", "[1,1,1,1]": "maxContains"},
+    ),
+    "no match needed": ({"contains": {"const": 1}, "minContains": 0}, {"[]": ""}),
+    "names": (
+        {"propertyNames": {"maxLength": 2}},
+        {'{"ab":{"abc":1}}': "", '["abc"]': "", '{"a":1,"abc":1}': "propertyNames"},
+    ),
+    "dependent schemas": (
+        {"dependentSchemas": {"a": {"required": ["b"]}}},
+        {'{"a":1,"b":1}': "", '{"c":1}': "", '["a"]': "", '{"a":null}': "required"},
+    ),
     "elements": (
         {"prefixItems": [{"type": "string"}], "items": {"items": {"type": "number"}}},
         {"[]": "", '["a",[1],2]': "", "[1]": "type", '["a",[1,null]]': "type"},

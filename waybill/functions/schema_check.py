@@ -42,10 +42,23 @@ def _is_pattern(value: Any) -> bool:
     return True
 
 
-_ONE_SCHEMA = ("items", "contains", "additionalProperties", "not", "if", "then", "else")
+_ONE_SCHEMA = (
+    "items",
+    "contains",
+    "additionalProperties",
+    "propertyNames",
+    "not",
+    "if",
+    "then",
+    "else",
+)
 _SCHEMA_LISTS = ("prefixItems", "allOf", "anyOf", "oneOf")
-_SCHEMA_MAPS = ("properties", "patternProperties", "$defs", "definitions")
-_COUNTS = ("minLength", "maxLength", "minItems", "maxItems", "minProperties", "maxProperties")
+_SCHEMA_MAPS = ("properties", "patternProperties", "dependentSchemas", "$defs", "definitions")
+_COUNTS = [
+    bound + counted
+    for counted in ("Length", "Items", "Contains", "Properties")
+    for bound in ("min", "max")
+]
 _BOUNDS = ("minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum")
 
 _WELL_FORMED: dict[str, Callable[[Any], bool]] = {
@@ -74,10 +87,6 @@ _UNSUPPORTED = (
     "$recursiveRef",
     "additionalItems",
     "dependencies",
-    "dependentSchemas",
-    "maxContains",
-    "minContains",
-    "propertyNames",
     "unevaluatedItems",
     "unevaluatedProperties",
 )

@@ -158,10 +158,21 @@ def _member_faults(place: _Place, schema: Mapping[str, Any]) -> Iterator[str]:
         for member in map(place.member, dependents):
             missing = f"{place.value.member(name).is_present} AND NOT {member.value.is_present}"
             yield member.fault_if(missing, "dependentRequired")
+    for name, subschema in schema.get("dependentSchemas", {}).items():
+        yield _only_if(place.value.member(name).is_present, _faults(place, subschema))
+    if "propertyNames" in schema:
+        yield _name_faults(place, schema["propertyNames"])
     if "patternProperties" in schema or "additionalProperties" in schema:
         yield _undeclared_member_faults(place, schema)
 
 
+def _name_faults(place: _Place, schema: Schema) -> str:
+    name = f"name{place.depth}"
+    as_value = place.any_member(name, JsonValue(f"cast({name} AS variant)"))
+    fault = as_value.fault_if(f"NOT {_passes(as_value, schema)}", "propertyNames")
+    return _for_each(f"map_keys({place.value.members})", name, fault)
+
+
 def _undeclared_member_faults(place: _Place, schema: Mapping[str, Any]) -> str:
     entry = f"entry{place.depth}"
     member = place.any_member(f"{entry}.key", JsonValue(f"{entry}.value"))
@@ -186,8 +197,11 @@ def _element_faults(place: _Place, schema: Mapping[str, Any]) -> Iterator[str]:
         yield _for_each(place.value.elements, f"({item}, {index})", faults)
     if "contains" in schema:
         matches = _passes(element, schema["contains"])
-        matching = f"filter({place.value.elements}, ({item}, {index}) -> {matches})"
-        yield place.fault_if(f"array_size({matching}) = 0", "contains")
+        count = f"array_size(filter({place.value.elements}, ({item}, {index}) -> {matches}))"
+        too_few = "minContains" if "minContains" in schema else "contains"
+        yield place.fault_if(f"{count} < {schema.get('minContains', 1)}", too_few)
+        if "maxContains" in schema:
+            yield place.fault_if(f"{count} > {schema['maxContains']}", "maxContains")
 
 
 def _for_each(array: str, variables: str, faults: str) -> str:

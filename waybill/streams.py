@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from typing import Any
 
 from waybill import tables
+from waybill.functions.schema_check import check_schema
 from waybill.tables import Table
 
 # The closed lists of the event format.
@@ -33,6 +34,12 @@ def _event_format(**details: Mapping[str, Any]) -> dict[str, Any]:
     return _record(event_name=_TEXT, event_timestamp=_TIME, event_id=_TEXT, event_data=event_data)
 
 
+def _essentials(**details: Mapping[str, Any]) -> dict[str, Any]:
+    """What no format can do without: the header, and the members that keys are made of."""
+    event_data = _record(shipment_business_id=_TEXT, **details)
+    return _record(event_name=_TEXT, event_timestamp=_TIME, event_id=_TEXT, event_data=event_data)
+
+
 @dataclass(frozen=True, eq=False)
 class Stream:
     """One kind of message and its way through the layers.
@@ -40,6 +47,7 @@ class Stream:
     Attributes:
         name: the `event_type` of its rows and the name of its landing folder.
         event_format: the JSON Schema that a file must satisfy to be accepted.
+        essentials: the part of that schema which the later layers depend on.
         raw, cleansed, staged: its own table in each layer.
         detail: the curated table that it feeds besides the shipment header.
         lineage: the table for files that are kept as rows and not in lists.
@@ -48,6 +56,7 @@ class Stream:
 
     name: str
     event_format: Mapping[str, Any]
+    essentials: Mapping[str, Any]
     raw: Table
     cleansed: Table
     staged: Table
@@ -57,8 +66,21 @@ class Stream:
 
     def tightened(self, schema: Mapping[str, Any]) -> Stream:
         """The same stream, accepting only files that also satisfy the JSON Schema `schema`."""
-        conjuncts = [self.event_format, *schema.get("allOf", [])]
-        return replace(self, event_format={**schema, "allOf": conjuncts})
+        return replace(self, event_format=_both(self.event_format, schema))
+
+    def reformatted(self, schema: Mapping[str, Any]) -> Stream:
+        """The same stream with `schema` in place of its format; only the essentials remain.
+
+        Raises:
+            SchemaError: if the schema is unsound, or cannot be enforced in full.
+        """
+        check_schema(schema)
+        return replace(self, event_format=_both(self.essentials, schema))
+
+
+def _both(plain: Mapping[str, Any], schema: Mapping[str, Any]) -> dict[str, Any]:
+    """`schema` stays the root of the document, so that its references still lead somewhere."""
+    return {**schema, "allOf": [plain, *schema.get("allOf", [])]}
 
 
 STATUS = Stream(
@@ -66,6 +88,7 @@ STATUS = Stream(
     event_format=_event_format(
         status={**_TEXT, "enum": list(SHIPMENT_STATUSES)}, status_timestamp=_TIME
     ),
+    essentials=_essentials(status=_TEXT),
     raw=tables.RAW_STATUS,
     cleansed=tables.CLEANSED_STATUS,
     staged=tables.STAGED_STATUS,
@@ -78,6 +101,7 @@ PRODUCTS = Stream(
     event_format=_event_format(
         products={"type": "array", "items": _record(product_id=_TEXT, product_quantity=_QUANTITY)}
     ),
+    essentials=_essentials(products={"type": "array", "items": _record(product_id=_TEXT)}),
     raw=tables.RAW_PRODUCTS,
     cleansed=tables.CLEANSED_PRODUCTS,
     staged=tables.STAGED_PRODUCTS,
