@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,13 @@ def as_frame(spark: SparkSession, files: list[File]) -> DataFrame:
     return local_frame(spark, files, LANDING_FILES.schema)
 
 
+def deliver(root: Path, files: list[File]) -> None:
+    for file in files:
+        path = root / file["file_path"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(file["content"])
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or these columns of them, as tuples in a fixed order."""
     table = (frame.selectExpr(*columns) if columns else frame).toArrow()

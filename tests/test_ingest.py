@@ -122,13 +122,12 @@ def test_a_real_folder_is_read_whole_and_at_any_depth(spark, warehouse, tmp_path
     assert sorted(rows_of(found, "file_path", "event_type", "dt", "binary(content)")) == sorted(
         (str((day / name).relative_to(root)), STATUS.name, DAY, content)
         for name, content in contents.items()
-        if content
     )
     listing = landing.list_landing_files(spark, str(root))
     load = ingest(
         warehouse, listing, at(1), read_content=partial(landing.with_content, root=str(root))
     )
-    assert (load.n_accepted, load.n_quarantined) == (2, 1)
+    assert (load.n_accepted, load.n_quarantined) == (2, 2)
 
 
 def test_a_missing_landing_folder_has_no_files(spark, tmp_path):

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 
 from waybill.functions.schema_check import check_schema
 from waybill.functions.sql import literal, lookup
-from waybill.operators.frames import project, union_all
+from waybill.operators.frames import aggregate, project, union_all
 from waybill.operators.lookups import not_yet_in
 from waybill.operators.ordering import Numbered, number_rows
-from waybill.operators.sizing import partitions_to_fill_cores
+from waybill.operators.sizing import is_small, partitions_to_fill_cores
 from waybill.plans import validation
 from waybill.sources.archive import Archive
+from waybill.sources.landing import DAY_FOLDER, tasks_to_open
 from waybill.sources.warehouse import Snapshot, Transaction, Warehouse
 from waybill.streams import STREAMS, Stream, in_processing_order
 from waybill.tables import LANDING_FILES, QUARANTINE, SOURCE_PATH, Table
@@ -26,6 +27,8 @@ logger = logging.getLogger(__name__)
 
 ContentReader = Callable[[DataFrame], DataFrame]
 
+_MAX_PATH_RANGES = 32
+
 
 @dataclass(frozen=True)
 class Load:
@@ -109,22 +112,49 @@ def archive_files(
     archive.append(project(checked, *LANDING_FILES.columns, destination=destination))
 
 
-def loaded_paths(tables: Snapshot, streams: Sequence[Stream] = STREAMS) -> DataFrame:
-    """Each `event_type` with every `file_path` that is in its raw table or in the quarantine."""
+def loaded_paths(
+    tables: Snapshot, streams: Sequence[Stream] = STREAMS, *, with_destination: bool = False
+) -> DataFrame:
+    """Each `event_type` with every `file_path` that is in its raw table or in the quarantine.
+
+    The optional `destination` tells the two apart as `archive` and `quarantine`.
+    """
     names = ", ".join(literal(stream.name) for stream in streams)
     stream_of = {QUARANTINE: f"explode(array({names}))"}
     stream_of |= {stream.raw: literal(stream.name) for stream in streams}
-    return union_all(
-        project(tables.read(table), event_type=event_type, file_path=SOURCE_PATH)
+    paths = union_all(
+        project(
+            tables.read(table),
+            event_type=event_type,
+            file_path=SOURCE_PATH,
+            destination=literal("quarantine" if table is QUARANTINE else "archive"),
+        )
         for table, event_type in stream_of.items()
     )
+    return paths if with_destination else paths.drop("destination")
 
 
 def unloaded_files(
     tables: Snapshot, files: DataFrame, streams: Sequence[Stream] = STREAMS
 ) -> DataFrame:
     """The files that no load has taken yet."""
-    return not_yet_in(files, loaded_paths(tables, streams))
+    return not_yet_in(files, paths_near(files, loaded_paths(tables, streams)))
+
+
+def paths_near(files: DataFrame, known: DataFrame) -> DataFrame:
+    """The `known` paths within the ranges that the files span in their day folders, at least.
+
+    Logs are written in path order, so the scan of a long history skips nearly all of it.
+    """
+    if is_small(known):
+        return known
+    by_day = aggregate(files, [DAY_FOLDER], first="min(file_path)", last="max(file_path)")
+    days = sorted(by_day.select("first", "last").collect())
+    step = len(days) // _MAX_PATH_RANGES + 1
+    runs = (days[start : start + step] for start in range(0, len(days), step))
+    bounds = ((run[0].first, max(day.last for day in run)) for run in runs)
+    ranges = [f"file_path BETWEEN {literal(first)} AND {literal(last)}" for first, last in bounds]
+    return known.where(" OR ".join(ranges) or "false")
 
 
 def load_files(
@@ -151,9 +181,7 @@ def load_files(
         )
 
     offered = validation.of_streams(files, streams)
-    # The size of a listing says nothing about the work of opening its files.
-    cores = transaction.spark.sparkContext.defaultParallelism
-    slices = cores if read_content else partitions_to_fill_cores(offered)
+    slices = tasks_to_open(offered) if read_content else partitions_to_fill_cores(offered)
     judged = number_rows(offered, order, "table_name", judge, slices)
     rows = project(
         judged.rows,

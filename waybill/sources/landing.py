@@ -5,66 +5,85 @@ the whole listing in the coordinating process, and would pass over every name th
 underscore or a dot; here producers choose the names, and no file may be lost.
 
 The functions that run in tasks are nested and need only Arrow, so executors don't need this
-package installed.
+package installed. On a cluster, a `file:` root must be mounted on every executor.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pyarrow
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.operators.frames import local_frame, project
-from waybill.session import materialize
+from waybill.session import materialize, scratch_folder
 from waybill.sources.storage import Storage
 
 Batches = Iterator[pyarrow.RecordBatch]
 
-# `pending`, the stream folders and the day folders are each listed by tasks of their own.
+PENDING = "pending"
+
+# The top folders, the stream folders and the day folders are each listed by tasks of their own.
 _SPREAD_LEVELS = 3
 _ENTRY_SCHEMA = "file_path string, is_folder boolean, n_bytes bigint, modified_micros bigint"
-_FILES_PER_READ = 256
+_ENTRIES_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 16 * 2**20
+_BYTES_PER_TASK = 128 * 2**20
+# Opening a file takes about as long as reading this much.
+_OPENING_BYTES = 4096
 _DAY_FOLDER = "^[^/]*/[^/]*/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 _FOLDER_NAMES = {
     "event_type": "split_part(file_path, '/', 2)",
     "dt": f"try_cast(regexp_extract(file_path, '{_DAY_FOLDER}') AS date)",
 }
+# The day folder of a `file_path`; empty for a file that lies in none.
+DAY_FOLDER = f"regexp_extract(file_path, '{_DAY_FOLDER}', 0)"
 
 
-def list_landing_files(spark: SparkSession, root: str) -> DataFrame:
-    """One row per non-empty file below `<root>/pending`, at any depth, without its content.
+def list_landing_files(
+    spark: SparkSession, root: str, top_folders: Sequence[str] = (PENDING,)
+) -> DataFrame:
+    """One row per file below `<root>/pending`, of any name, age, size and depth, without content.
 
     Columns: `file_path` (relative to the root, spelled as on disk), `event_type` and `dt` (from
     the folder names), `arrived_at` and `n_bytes`. The listing is taken once, so files that land
     during a load wait for the next.
     """
-    entries = local_frame(spark, [{"file_path": "pending", "is_folder": True}], _ENTRY_SCHEMA)
+    tops = [{"file_path": name, "is_folder": True} for name in top_folders]
+    entries = local_frame(spark, tops, _ENTRY_SCHEMA)
     for level in range(1, _SPREAD_LEVELS + 1):
         entries = _open_folders(entries, root, recursive=level == _SPREAD_LEVELS)
         entries = entries.repartition(spark.sparkContext.defaultParallelism, "file_path")
-    files = entries.where("n_bytes > 0")
     arrived_at = "timestamp_micros(modified_micros)"
     return materialize(
-        project(files, "file_path", "n_bytes", arrived_at=arrived_at, **_FOLDER_NAMES)
+        project(entries, "file_path", "n_bytes", arrived_at=arrived_at, **_FOLDER_NAMES)
     )
 
 
+def tasks_to_open(files: DataFrame) -> int:
+    """How many tasks should read these listed files: one per core, or more for a large volume."""
+    [[n_bytes]] = files.selectExpr(f"nvl(sum(n_bytes + {_OPENING_BYTES}), 0)").collect()
+    return max(files.sparkSession.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_TASK + 1)
+
+
 def with_content(files: DataFrame, root: str) -> DataFrame:
     """Add each listed file's whole text as `content`, byte for byte."""
     file_system, base = _arrow_location(files.sparkSession, root)
-    files_per_read = _FILES_PER_READ
 
     def read(batches: Batches) -> Batches:
         for batch in batches:
-            for start in range(0, len(batch), files_per_read):
-                listed = batch.slice(start, files_per_read)
-                contents = []
-                for path in listed["file_path"].to_pylist():
-                    with file_system.open_input_file(f"{base}/{path}") as file:
-                        contents.append(file.read())
-                yield listed.append_column("bytes", pyarrow.array(contents, pyarrow.binary()))
+            contents, n_bytes = [], 0
+            for stop, path in enumerate(batch["file_path"].to_pylist(), 1):
+                with file_system.open_input_file(f"{base}/{path}") as file:
+                    contents.append(file.read())
+                n_bytes += len(contents[-1])
+                if n_bytes >= _BYTES_PER_BATCH or stop == len(batch):
+                    listed = batch[stop - len(contents) : stop]
+                    yield listed.append_column("bytes", pyarrow.array(contents, pyarrow.binary()))
+                    contents, n_bytes = [], 0
 
     read_files = files.mapInArrow(read, f"{files.schema.toDDL()}, bytes binary")
     return project(read_files, *files.columns, content="string(bytes)")
@@ -75,28 +94,6 @@ def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     return with_content(list_landing_files(spark, root), root)
 
 
-def follow_landing_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The files that appear below `<root>/pending`, as a stream of landing rows.
-
-    This is Spark's own file source, so names that begin with an underscore or a dot are passed
-    over. They stay pending, and the next batch load takes them.
-    """
-    base = Storage(spark, root).qualified(root)
-    files = spark.readStream.load(
-        f"{base}/pending",
-        format="binaryFile",
-        schema="path string, modificationTime timestamp, length bigint, content binary",
-        recursiveFileLookup=True,
-    )
-    named = project(
-        files,
-        file_path=f"substr(path, {len(base) + 2})",
-        arrived_at="modificationTime",
-        content="string(content)",
-    )
-    return project(named, "*", **_FOLDER_NAMES)
-
-
 def write_landing_folder(files: DataFrame, root: str) -> None:
     """Write each row's `content` as a real file at `<root>/<file_path>`, as a producer would.
 
@@ -124,25 +121,85 @@ def write_landing_folder(files: DataFrame, root: str) -> None:
     spread.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
 
 
+def move_files(moves: DataFrame, root: str) -> int:
+    """Give each `file_path` below the root its `new_path`, in tasks; return how many have it now.
+
+    Nothing is overwritten: a file whose new path is taken stays where it is. A task that runs again
+    finds some files moved already, and goes on.
+    """
+    file_system, base = _arrow_location(moves.sparkSession, root)
+
+    def move(batches: Batches) -> Batches:
+        made = set()
+        for batch in batches:
+            moved = []
+            for paths in zip(*(column.to_pylist() for column in batch.columns)):
+                old, new = file_system.get_file_info([f"{base}/{path}" for path in paths])
+                is_free = new.type == FileType.NotFound
+                if is_free:
+                    folder = new.path.rpartition("/")[0]
+                    if folder not in made:
+                        file_system.create_dir(folder)
+                        made.add(folder)
+                    file_system.move(old.path, new.path)
+                moved.append(is_free or old.type == FileType.NotFound)
+            yield batch.filter(pyarrow.array(moved, pyarrow.bool_()))
+
+    cores = moves.sparkSession.sparkContext.defaultParallelism
+    spread = moves.select("file_path", "new_path").repartition(cores, "file_path")
+    return spread.mapInArrow(move, spread.schema).count()
+
+
+class ScratchLanding:
+    """A new landing folder in the shared scratch folder, for trying jobs out on real files."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self.root = scratch_folder(spark, "landing")
+
+    def deliver(self, files: DataFrame) -> None:
+        write_landing_folder(files, self.root)
+
+    def remove_emptied_days(self) -> None:
+        """Remove the day folders, all of them made by `deliver`, that hold nothing any more."""
+        pending = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{PENDING}")
+        files = pending.getFileSystem(self._spark._jsc.hadoopConfiguration())
+        for stream in files.listStatus(pending) if files.exists(pending) else []:
+            for day in files.listStatus(stream.getPath()):
+                if day.isDirectory() and not files.listStatusIterator(day.getPath()).hasNext():
+                    files.delete(day.getPath(), False)
+
+
 def _open_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
     """Replace each folder among the entries by what it holds."""
     file_system, base = _arrow_location(entries.sparkSession, root)
 
+    def on_disk(folder: str) -> Iterator[tuple]:
+        """The operating system hands out entries one by one, however many a folder has."""
+        if os.path.isdir(f"{base}/{folder}"):
+            for entry in os.scandir(f"{base}/{folder}"):
+                path, facts = f"{folder}/{entry.name}", entry.stat()
+                if recursive and entry.is_dir():
+                    yield from on_disk(path)
+                else:
+                    yield path, entry.is_dir(), facts.st_size, facts.st_mtime_ns // 1000
+
+    def in_store(folder: str) -> Iterator[tuple]:
+        selector = FileSelector(f"{base}/{folder}", allow_not_found=True, recursive=recursive)
+        for entry in file_system.get_file_info(selector):
+            if entry.is_file or not recursive:
+                path = entry.path[len(base) + 1 :]
+                yield path, not entry.is_file, entry.size, (entry.mtime_ns or 0) // 1000
+
+    entries_of = on_disk if isinstance(file_system, LocalFileSystem) else in_store
+
     def open_folders(batches: Batches) -> Batches:
         for batch in batches:
             yield batch.filter([not is_folder for is_folder in batch["is_folder"].to_pylist()])
             for folder in batch.filter(batch["is_folder"])["file_path"].to_pylist():
-                selector = FileSelector(
-                    f"{base}/{folder}", allow_not_found=True, recursive=recursive
-                )
-                found = file_system.get_file_info(selector)
-                columns = [
-                    [entry.path[len(base) + 1 :] for entry in found],
-                    [entry.type == FileType.Directory for entry in found],
-                    [entry.size for entry in found],
-                    [(entry.mtime_ns or 0) // 1000 for entry in found],
-                ]
-                yield from pyarrow.table(columns, batch.schema).to_batches(max_chunksize=10_000)
+                found = entries_of(folder)
+                while some := list(islice(found, _ENTRIES_PER_BATCH)):
+                    yield pyarrow.record_batch(list(map(list, zip(*some))), schema=batch.schema)
 
     return entries.mapInArrow(open_folders, _ENTRY_SCHEMA)
 

@@ -14,11 +14,21 @@ from waybill.streaming.runner import StreamingJob
 from waybill.tables import Table
 
 INSTALMENTS = 3
+# Spark passes over files that are much older than the newest one that it has seen.
+_ANY_AGE = "1000000d"
 
 
-def read_feed(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The rows of the Parquet files that appear below `folder`, with the table's schema."""
-    return spark.readStream.schema(table.schema).parquet(folder, recursiveFileLookup=True)
+def read_feed(
+    spark: SparkSession, folder: str, table: Table, max_bytes_per_batch: int | None = None
+) -> DataFrame:
+    """The rows of the Parquet files that appear below `folder`, however old, as a stream.
+
+    With `max_bytes_per_batch`, the files that don't fit into a micro-batch wait for the next.
+    """
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", _ANY_AGE)
+    if max_bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 class Replay:
