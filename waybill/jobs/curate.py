@@ -68,9 +68,10 @@ def _upsert_statuses(transaction: Transaction, events: DataFrame, run_time: date
 
 def _replace_products(transaction: Transaction, latest: DataFrame, run_time: datetime) -> None:
     """A shipment's latest event lists all its products, so those that it leaves out are deleted."""
-    rows = curated.product_rows(curated.product_lines(latest), run_time)
+    rows = curated.product_rows(latest, run_time)
     shipments = latest.select(ROOT_KEY)
     merge = partial(
         curated.merge_adding_lineage, CUR_PRODUCT, rows=rows, delete_unmatched=shipments
     )
-    transaction.rewrite(CUR_PRODUCT, merge, rows.select(PRODUCT_KEY), shipments)
+    claimed = curated.product_claims(latest).select(PRODUCT_KEY)
+    transaction.rewrite(CUR_PRODUCT, merge, claimed, shipments)

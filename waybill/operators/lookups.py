@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waybill.functions.sql import is_in
 from waybill.operators.sizing import is_small
 from waybill.session import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 _OVERHEAD_BYTES_PER_KEY = 32
+# More keys than this would hit nearly every row group, if only by false positives.
+_MAX_PUSHED_KEYS = 1000
 
 
 def key_set(keys: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -32,6 +35,17 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, keys.columns, "left_semi")
 
 
+def looked_up(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Like `matching`, for a scan and a `key_set`. A few keys are also handed to the scan itself.
+
+    It can then skip row groups by their statistics and Bloom filters.
+    """
+    column = keys.columns[0]
+    values = [value for [value] in keys.select(column).take(_MAX_PUSHED_KEYS + 1)]
+    is_few = len(values) <= _MAX_PUSHED_KEYS
+    return matching(stored.where(is_in(column, values)) if is_few else stored, keys)
+
+
 def not_yet_in(batch: DataFrame, known: DataFrame) -> DataFrame:
     """The rows of a batch that equal no row of `known` in its columns.
 

@@ -17,6 +17,7 @@ from waybill.functions.lists import merge_lists
 from waybill.functions.sql import literal
 from waybill.operators.folding import latest_per_key
 from waybill.operators.frames import project, union_all
+from waybill.operators.lookups import matching
 from waybill.operators.skew import salted_join
 from waybill.operators.upsert import upsert
 from waybill.plans.events import BY_OFFSET, stage
@@ -27,6 +28,7 @@ from waybill.tables import (
     CUR_STATUS,
     EVENT_COLUMNS,
     EVENT_TYPE_LIST,
+    LATEST_PATH,
     PATH_LIST,
     ROOT_KEY,
     Table,
@@ -34,10 +36,15 @@ from waybill.tables import (
 
 PRODUCT_KEY = "shipment_product_uuid"
 
+# The batch rule over both streams at once: products are processed after statuses.
+BY_PROCESSING = (f"{EVENT_TYPE_LIST} != {literal(STATUS.name)}", "raw_offset_id")
 # The model rule: the latest time wins; on ties status beats products, then the lowest offset.
 BY_EVENT_TIME = ("event_tmst", f"{EVENT_TYPE_LIST} = {literal(STATUS.name)}", "-raw_offset_id")
 
 _HEADER_OFFSETS = [stream.header_offset for stream in STREAMS]
+# So much of one shipment's product rows is put together in one task.
+BYTES_PER_SHARD = 32 * 2**20
+_LINE_SOURCES = (ROOT_KEY, LATEST_PATH, EVENT_TYPE_LIST, "event_tmst", *BY_OFFSET, "lines", "n_shards")
 _WRITE_TIMES = {
     "meta_insert_tmst": "old.meta_insert_tmst",
     "meta_update_tmst": "new.meta_update_tmst",
@@ -98,12 +105,32 @@ def product_lines(events: DataFrame) -> DataFrame:
     return project(lines.where("line_no IS NOT NULL"), "* EXCEPT (line)", "line.*")
 
 
+def product_claims(events: DataFrame) -> DataFrame:
+    """The shipment and the product key of every line; nothing else of the events is read."""
+    claims = events.selectExpr(ROOT_KEY, f"explode_outer(lines.{PRODUCT_KEY}) AS {PRODUCT_KEY}")
+    return claims.where(f"{PRODUCT_KEY} IS NOT NULL")
+
+
 def product_rows(
-    lines: DataFrame, run_time: datetime, order: Sequence[str] = BY_OFFSET
+    latest: DataFrame,
+    run_time: datetime,
+    order: Sequence[str] = BY_OFFSET,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
-    """The product rows of current lines. On a shared key the last event's last line wins."""
-    winners = latest_per_key(lines, [PRODUCT_KEY], [*order, "line_no"])
-    return _as_rows_of(CUR_PRODUCT, winners, run_time)
+    """The product rows of each shipment's one `latest` event, or those with one of the `keys`.
+
+    On a shared key the last event's last line wins. Every row repeats its shipment's whole list of
+    files, so winners are chosen without the lists. These are joined on last, in as many shards as
+    their copies will fill.
+    """
+    copied_bytes = f"bigint(size(lines)) * octet_length({PATH_LIST})"
+    sharded = project(latest, "*", n_shards=f"int(nvl({copied_bytes}, 0) DIV {BYTES_PER_SHARD} + 1)")
+    lines = product_lines(sharded.select(*dict.fromkeys([*_LINE_SOURCES, *order])))
+    contenders = lines if keys is None else matching(lines, keys)
+    winners = latest_per_key(contenders, [PRODUCT_KEY], [*order, "line_no"])
+    lists = project(sharded, ROOT_KEY, PATH_LIST, shard="explode(sequence(0, n_shards - 1))")
+    placed = project(winners, "*", shard="line_no % n_shards")
+    return _as_rows_of(CUR_PRODUCT, placed.join(lists.hint("merge"), [ROOT_KEY, "shard"]), run_time)
 
 
 def merge_adding_lineage(
@@ -138,7 +165,7 @@ def orphan_keys(stored: DataFrame, latest: DataFrame) -> DataFrame:
     """The keys of stored products of the `latest` events' shipments that none of them lists."""
     keys, shipments = stored.select(PRODUCT_KEY, ROOT_KEY), latest.select(ROOT_KEY)
     of_shipments = salted_join(keys, shipments, [ROOT_KEY], "left_semi")
-    return of_shipments.join(product_lines(latest), PRODUCT_KEY, "left_anti").select(PRODUCT_KEY)
+    return of_shipments.join(product_claims(latest), PRODUCT_KEY, "left_anti").select(PRODUCT_KEY)
 
 
 def _added_lineage(table: Table, ascending: bool) -> dict[str, str]:

@@ -24,9 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.functions.times import utc_day
 from waybill.operators.frames import local_frame, project, union_all
-from waybill.operators.lookups import key_set, matching
-from waybill.operators.sizing import partitions_to_fill_cores
+from waybill.operators.lookups import key_set, looked_up, matching
+from waybill.operators.sizing import is_small, partitions_to_fill_cores
 from waybill.session import concurrently
+from waybill.sources.file_layout import parquet_options
 from waybill.sources.storage import Storage
 from waybill.tables import EXPORTED_TABLES, Table
 
@@ -89,6 +90,11 @@ class Snapshot:
         """Like `read`, but a row that an export repeats comes once."""
         return self._scan_distinct(table, self.files_of(table))
 
+    def read_matching(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows that match a `key_set`, without reading much else if the keys are few."""
+        rows = self.read(table)
+        return matching(rows, keys) if is_small(rows) else looked_up(rows, keys)
+
     def read_as_stored(self, table: Table) -> DataFrame:
         """The table with the columns and types that its files really have."""
         if not self.has_files(table):
@@ -209,7 +215,7 @@ class Warehouse(Snapshot):
         """Write rows into a new folder of the table. No reader sees them yet."""
         folder = f"{self.root}/{table.name}/{uuid.uuid4().hex}"
         declared = (f"cast({name} AS {kind}) AS {name}" for name, kind in table.columns.items())
-        rows.selectExpr(*declared).write.parquet(folder)
+        rows.selectExpr(*declared).write.options(**parquet_options(table)).parquet(folder)
         return [DataFile(path, size) for path, size in self._storage.sizes(folder).items()]
 
     def _manifest_path(self, version: int) -> str:
@@ -242,6 +248,10 @@ class Transaction(Snapshot):
         """Make `rows` the whole table."""
         self._swap(table, self.files_of(table), rows)
 
+    def clear(self, table: Table) -> None:
+        """Make the table empty. Its files stay on storage."""
+        self.files.pop(table.name, None)
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, and combine the small files that earlier appends have piled up."""
         small = self._smallest_files(table)
@@ -267,10 +277,14 @@ class Transaction(Snapshot):
             rows = project(rows, "*", age=utc_day(table.aged_by)).hint("rebalance", "age")
         self._swap(table, taken, rows)
 
+    def delete(self, table: Table, keys: DataFrame) -> None:
+        """Delete the rows that equal a row of `keys` in its columns."""
+        self.rewrite(table, lambda rows: rows.join(keys, keys.columns, "left_anti"), keys)
+
     def delete_from_log(self, table: Table, keys: DataFrame) -> None:
-        """Delete the rows that equal a row of `keys` in its columns, keeping their ids reserved."""
+        """Like `delete`, but the ids of the deleted rows stay reserved."""
         self.reserve_ids(table, 0)
-        self.rewrite(table, lambda rows: rows.join(keys, keys.columns, "left_anti"), keys)
+        self.delete(table, keys)
 
     def _swap(self, table: Table, replaced: Iterable[DataFile], rows: DataFrame) -> None:
         written = self._warehouse.write_files(table, rows)
@@ -289,7 +303,7 @@ class Transaction(Snapshot):
         self, table: Table, files: Sequence[DataFile], touched: Sequence[DataFrame]
     ) -> list[DataFile]:
         stored = project(self._scan(table, files), "*", file_name="_metadata.file_name")
-        hits = (matching(stored, key_set(keys)).select("file_name") for keys in touched)
+        hits = (looked_up(stored, key_set(keys)).select("file_name") for keys in touched)
         names = {row.file_name for row in union_all(hits).distinct().collect()}
         return [file for file in files if file.path.rpartition("/")[2] in names]
 

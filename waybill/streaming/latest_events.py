@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from waybill.operators.lookups import key_set, matching
 from waybill.plans import curated
-from waybill.plans.curated import PRODUCT_KEY, product_lines
+from waybill.plans.curated import PRODUCT_KEY, product_claims
 from waybill.plans.events import BY_OFFSET, merge_staged, stage
 from waybill.sources.warehouse import Transaction
 from waybill.tables import CUR_PRODUCT, ROOT_KEY, Table
@@ -41,7 +41,7 @@ class LatestEvents:
 
     def of(self, transaction: Transaction, keys: DataFrame) -> DataFrame:
         """The kept events that match a `key_set`."""
-        return matching(transaction.read(self.table), keys)
+        return transaction.read_matching(self.table, keys)
 
 
 def refresh_products(
@@ -54,11 +54,12 @@ def refresh_products(
     """Decide anew every product key that some events list or that their shipments hold.
 
     Each such key goes to the latest current line that has it, in any shipment, or is deleted.
-    `latest` must have taken in the events already.
+    `latest` must have taken in the events already. Of other shipments only the keys are read.
     """
-    held = matching(transaction.read(CUR_PRODUCT), key_set(events.select(ROOT_KEY)))
-    open_keys = key_set(held.select(PRODUCT_KEY).union(product_lines(events).select(PRODUCT_KEY)))
-    lines = matching(product_lines(transaction.read(latest.table)), open_keys)
-    rows = curated.product_rows(lines, run_time, latest.order)
+    held = transaction.read_matching(CUR_PRODUCT, key_set(events.select(ROOT_KEY)))
+    open_keys = key_set(held.select(PRODUCT_KEY).union(product_claims(events).select(PRODUCT_KEY)))
+    claims = matching(product_claims(transaction.read(latest.table)), open_keys)
+    claimants = latest.of(transaction, key_set(claims.select(ROOT_KEY)))
+    rows = curated.product_rows(claimants, run_time, latest.order, open_keys)
     refresh = partial(merge, CUR_PRODUCT, rows=rows, delete_unmatched=open_keys)
     transaction.rewrite(CUR_PRODUCT, refresh, open_keys)

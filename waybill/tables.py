@@ -17,6 +17,7 @@ class Table:
         aged_by: a time column. Large rewrites keep rows of one day together, so that old files
             stop being touched by merges.
         exported_with_copies: whether exports of the table may hold a row more than once.
+        repeats_lists: whether many of its rows may each hold a copy of one very long list.
     """
 
     name: str
@@ -24,6 +25,7 @@ class Table:
     key: tuple[str, ...]
     aged_by: str | None = None
     exported_with_copies: bool = False
+    repeats_lists: bool = False
 
     @property
     def schema(self) -> str:
@@ -146,10 +148,18 @@ _CURATED_META = {
 }
 
 
-def _curated(name: str, attributes: dict[str, str], offsets: list[str]) -> Table:
+def _curated(
+    name: str, attributes: dict[str, str], offsets: list[str], repeats_lists: bool = False
+) -> Table:
     columns = attributes | _CURATED_META | dict.fromkeys(offsets, "bigint")
-    key = next(iter(attributes))
-    return Table(name, columns, (key,), "meta_insert_tmst", exported_with_copies=True)
+    return Table(
+        name,
+        columns,
+        key=(next(iter(attributes)),),
+        aged_by="meta_insert_tmst",
+        exported_with_copies=True,
+        repeats_lists=repeats_lists,
+    )
 
 
 CUR_SHIPMENT = _curated(
@@ -166,6 +176,7 @@ CUR_PRODUCT = _curated(
         "product_qty": "int",
     },
     offsets=["meta_raw_offset_id"],
+    repeats_lists=True,
 )
 CUR_STATUS = _curated(
     "cur_shipment_status",
@@ -183,7 +194,7 @@ CURATED = (CUR_SHIPMENT, CUR_PRODUCT, CUR_STATUS)
 UNLISTED_SHIPMENTS = Table(
     "unlisted_shipments", {"shipment_business_id": "string"}, ("shipment_business_id",)
 )
-_LINEAGE = {ROOT_KEY: "string", "raw_offset_id": "bigint", SOURCE_PATH: "string"}
+_LINEAGE = {ROOT_KEY: "string", "raw_offset_id": "bigint", SOURCE_PATH: "string", "series": "string"}
 LINEAGE_STATUS = Table("lineage_shipment_status", _LINEAGE, ("raw_offset_id", SOURCE_PATH))
 LINEAGE_PRODUCTS = Table("lineage_shipment_products", _LINEAGE, ("raw_offset_id", SOURCE_PATH))
 
