@@ -182,7 +182,7 @@ def test_named_shipments_keep_their_files_as_rows(spark, warehouse, by_models):
     listed = f"regexp_count({PATH_LIST}, 'json')"
     headers = rows_of(warehouse.read(CUR_SHIPMENT), "shipment_business_id", listed)
     assert headers == [("s1", 3), ("s2", 0), ("s3", 1)]
-    assert rows_of(warehouse.read(STATUS.lineage)) == [
+    assert rows_of(warehouse.read(STATUS.lineage).drop("series")) == [
         (key("s2"), 3, file["file_path"]) for file in FIRST_LOAD[-2:]
     ]
 

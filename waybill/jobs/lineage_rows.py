@@ -2,8 +2,8 @@
 
 A list is one cell: it cannot pass 2 GB, and it is rewritten whenever it grows. That is fine for a
 real shipment, but not for a placeholder id that a share of all events carries. A warehouse can
-name such shipments. Every job that curates then appends their files to the stream's lineage table
-instead of adding them to lists, so nothing is lost and nothing piles up in one task.
+name such shipments. Every job that curates then appends their files to the stream's lineage table,
+and adds only a reference to these rows to the lists; see `waybill.plans.lineage_references`.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from waybill.functions.lists import list_items
 from waybill.functions.payloads import BUSINESS_ID
 from waybill.operators.frames import aggregate, assign, project, union_all
-from waybill.operators.lookups import key_set
+from waybill.operators.lookups import key_set, not_yet_in
+from waybill.plans.lineage_references import references, series_of
 from waybill.session import materialize
 from waybill.sources.warehouse import Snapshot, Transaction, Warehouse
 from waybill.streams import STREAMS, Stream
@@ -37,13 +38,27 @@ def keep_lineage_as_rows(warehouse: Warehouse, shipments: DataFrame) -> None:
 
 
 def divert_lineage(transaction: Transaction, events: DataFrame, stream: Stream) -> DataFrame:
-    """Store the files of the named shipments' events as rows; return the events without them."""
+    """Store the files of the named shipments' events as rows, unless they are stored already.
+
+    Returns the events, of which those list a reference in place of their files.
+    """
     if not transaction.has_files(UNLISTED_SHIPMENTS):
         return events
     named = project(key_set(transaction.read(UNLISTED_SHIPMENTS)), "*", as_rows="true")
-    flagged = materialize(events.join(named, list(UNLISTED_SHIPMENTS.key), "left"))
-    files = f"explode(array_distinct({list_items(PATH_LIST)}))"
-    transaction.append(
-        stream.lineage, project(flagged.where("as_rows"), "*", meta_source_file_path=files)
+    joined = events.join(named, list(UNLISTED_SHIPMENTS.key), "left")
+    flagged = materialize(
+        project(joined, *events.columns, series=f"if(as_rows, {series_of(stream)}, NULL)")
     )
-    return assign(flagged, **{PATH_LIST: f"if(as_rows, '', {PATH_LIST})"}).drop("as_rows")
+    diverted = flagged.where("series IS NOT NULL")
+    files = f"explode(array_distinct({list_items(PATH_LIST)}))"
+    stored_keys = transaction.read(stream.lineage).select(*stream.lineage.key)
+    new_rows = not_yet_in(project(diverted, "*", meta_source_file_path=files), stored_keys)
+    transaction.append(stream.lineage, new_rows)
+    referring = flagged.join(key_set(references(diverted)), "series", "left")
+    return assign(referring, **{PATH_LIST: f"nvl(reference, {PATH_LIST})"}).select(*events.columns)
+
+
+def stored_lineage(tables: Snapshot) -> DataFrame | None:
+    """The lineage rows of both streams, or None if the tables keep none."""
+    kept = [stream.lineage for stream in STREAMS if tables.has_files(stream.lineage)]
+    return union_all(map(tables.read, kept)) if kept else None

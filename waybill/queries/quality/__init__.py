@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waybill.jobs.lineage_rows import stored_lineage
 from waybill.reports import lineage, previews, quality
 from waybill.sources.data_model import read_attributes
 from waybill.sources.warehouse import open_tables
@@ -57,13 +58,15 @@ def check_table_contract(spark: SparkSession, folder: str) -> DataFrame:
 def lineage_by_source_file(spark: SparkSession, folder: str) -> DataFrame:
     """Count the curated rows that each source file fed, to judge the impact of a bad file."""
     tables = open_tables(spark, folder)
-    return lineage.rows_fed_by_file({table: tables.read_distinct(table) for table in CURATED})
+    curated = {table: tables.read_distinct(table) for table in CURATED}
+    return lineage.rows_fed_by_file(curated, stored_lineage(tables))
 
 
 def merge_lineage_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Combine the lineage of a shipment's header, products and statuses into one pair of lists."""
     tables = open_tables(spark, folder)
-    return lineage.lists_by_shipment({table: tables.read_distinct(table) for table in CURATED})
+    curated = {table: tables.read_distinct(table) for table in CURATED}
+    return lineage.lists_by_shipment(curated, stored_lineage(tables))
 
 
 def orphan_products(spark: SparkSession, folder: str) -> DataFrame:

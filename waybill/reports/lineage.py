@@ -1,4 +1,8 @@
-"""Questions to the lineage lists: what a file fed, what fed a shipment, and what got lost."""
+"""Questions to the lineage lists: what a file fed, what fed a shipment, and what got lost.
+
+Each takes the `lineage_rows` of a warehouse that keeps any, and gives the same answer as if their
+files stood in the lists.
+"""
 
 from __future__ import annotations
 
@@ -14,6 +18,7 @@ from waybill.operators.frames import aggregate, project, union_all
 from waybill.operators.sizing import reusable
 from waybill.operators.skew import salted_join
 from waybill.plans.batches import Job
+from waybill.plans.lineage_references import listed_files, referenced_files
 from waybill.tables import (
     CUR_PRODUCT,
     CUR_SHIPMENT,
@@ -29,13 +34,18 @@ from waybill.tables import (
 _NAMING = ("event_id", SOURCE_PATH)
 
 
-def rows_fed_by_file(curated: Mapping[Table, DataFrame]) -> DataFrame:
+def rows_fed_by_file(
+    curated: Mapping[Table, DataFrame], lineage_rows: DataFrame | None = None
+) -> DataFrame:
     """For each source file, how many curated rows name it, and for how many it is the latest."""
-    named = f"array_union({list_items(PATH_LIST)}, array({LATEST_PATH}))"
-    mentions = union_all(
-        project(rows, LATEST_PATH, table_name=literal(table.name), file_path=f"explode({named})")
+    rows = union_all(
+        project(rows, LATEST_PATH, PATH_LIST, table_name=literal(table.name), row_uuid=table.key[0])
         for table, rows in curated.items()
     )
+    named = f"explode(array_union({_own_files(lineage_rows)}, array({LATEST_PATH})))"
+    mentions = project(rows, f"* EXCEPT ({PATH_LIST})", file_path=named)
+    if lineage_rows is not None:
+        mentions = mentions.unionByName(referenced_files(rows, lineage_rows)).distinct()
     return aggregate(
         mentions.where("file_path != ''"),
         ["file_path"],
@@ -46,16 +56,23 @@ def rows_fed_by_file(curated: Mapping[Table, DataFrame]) -> DataFrame:
     )
 
 
-def lists_by_shipment(curated: Mapping[Table, DataFrame]) -> DataFrame:
+def lists_by_shipment(
+    curated: Mapping[Table, DataFrame], lineage_rows: DataFrame | None = None
+) -> DataFrame:
     """One clean pair of lists per shipment, over its header, product and status rows."""
+    owned = union_all(curated.values()).where(f"{ROOT_KEY} IS NOT NULL")
     rows = project(
-        union_all(curated.values()).where(f"{ROOT_KEY} IS NOT NULL"),
+        owned,
         ROOT_KEY,
         "meta_source_tmst",
         n_rows="1L",
         event_types=list_items(EVENT_TYPE_LIST),
-        paths=list_items(PATH_LIST),
+        paths=_own_files(lineage_rows),
     )
+    if lineage_rows is not None:
+        referenced = referenced_files(owned.select(ROOT_KEY, PATH_LIST), lineage_rows)
+        more = project(referenced, ROOT_KEY, event_types="array()", paths="array(file_path)")
+        rows = union_all([rows, more])
     folded = fold_per_key(
         rows,
         [ROOT_KEY],
@@ -77,7 +94,7 @@ def lists_by_shipment(curated: Mapping[Table, DataFrame]) -> DataFrame:
 
 def files_by_shipment(headers: DataFrame, lineage_rows: DataFrame) -> DataFrame:
     """One row per shipment and file that fed it, from header lists and lineage rows alike."""
-    listed = project(headers, "shipment_uuid", file_path=f"explode({list_items(PATH_LIST)})")
+    listed = project(headers, "shipment_uuid", file_path=f"explode({listed_files(PATH_LIST)})")
     return listed.union(lineage_rows.select(ROOT_KEY, SOURCE_PATH)).distinct()
 
 
@@ -98,6 +115,10 @@ def lost_in_curating(
     return _lost(job, reusable(sources), headers.select("shipment_uuid").distinct(), traces)
 
 
+def _own_files(lineage_rows: DataFrame | None) -> str:
+    return list_items(PATH_LIST) if lineage_rows is None else listed_files(PATH_LIST)
+
+
 def _lost(job: Job, sources: DataFrame, targets: DataFrame, traces: DataFrame) -> DataFrame:
     """Lists are joined item by item, so a hot shipment's long list is never copied or searched.
 
