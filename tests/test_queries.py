@@ -1,4 +1,4 @@
-"""Every query against its independent SQL definition: on exported, awkward and empty tables."""
+"""Every query against its own SQL definition: on exported, odd, awkward and empty tables."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from tests.awkward_tables import export
 from tests.comparing import assert_same_rows, run_sql
 from waybill.operators import sizing, skew
+from waybill.plans import curated
 from waybill.queries.catalog import all_queries, sql_definitions
 from waybill.sources.warehouse import Warehouse
 
@@ -34,10 +35,14 @@ def run_all(spark: SparkSession, folder: Path) -> Results:
         return {name: pool.submit(run, name) for name in names}
 
 
-@pytest.fixture(scope="module", params=["exported", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["exported", "odd", "awkward", "empty"])
 def results(request, spark, harsh_spark, data_folder, awkward_folder, tmp_path_factory) -> Results:
     if request.param == "exported":
         return run_all(spark, data_folder / "sf0.01")
+    if request.param == "odd":
+        if not (data_folder / "odd").exists():
+            pytest.skip("there are no exports with nulls and repeated rows")
+        return run_all(spark, data_folder / "odd")
     if request.param == "empty":
         return run_all(spark, export(tmp_path_factory.mktemp("empty"), {}))
     with pytest.MonkeyPatch.context() as patch:
@@ -46,6 +51,7 @@ def results(request, spark, harsh_spark, data_folder, awkward_folder, tmp_path_f
         patch.setattr(sizing, "SMALL_BYTES", 0)
         patch.setattr(skew, "HOT_KEY_WEIGHT", 4)
         patch.setattr(skew, "SHARDS_PER_HOT_KEY", 5)
+        patch.setattr(curated, "BYTES_PER_SHARD", 500)
         return run_all(harsh_spark, awkward_folder)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from waybill.jobs.lineage_rows import divert_lineage
 from waybill.operators.folding import latest_per_key
-from waybill.operators.frames import local_frame
+from waybill.operators.frames import aggregate, local_frame, project
 from waybill.operators.sizing import reusable
 from waybill.plans import curated
 from waybill.plans.events import BY_OFFSET, merge_staged, stage, typed_events
@@ -29,6 +29,7 @@ from waybill.tables import (
     CUR_SHIPMENT,
     CUR_STATUS,
     CURATED,
+    ROOT_KEY,
     STAGED_PRODUCTS,
     STAGED_STATUS,
     Table,
@@ -108,6 +109,9 @@ def build_models(
     if unknown := chosen.difference(MODELS):
         raise ValueError(f"no models: {sorted(table.name for table in unknown)}")
     with warehouse.transaction() as transaction:
+        if full_refresh and chosen == set(MODELS):
+            for stream in STREAMS:
+                transaction.clear(stream.lineage)
         build = _Build(transaction, run_time, full_refresh, up_to_offset)
         for layer in (STAGING_MODELS, CURATED):
             transaction.together(partial(_BUILDERS[t], build) for t in layer if t in chosen)
@@ -122,6 +126,27 @@ def high_water_marks(tables: Snapshot, model: Table) -> dict[Stream, int]:
     return dict(zip(columns, tables.greatest(model, *columns.values())))
 
 
+def waiting_rows(tables: Snapshot, model: Table, stream: Stream, mark: int) -> DataFrame:
+    """`n_rows` and `last_offset` of groups of cleansed rows that the next build would take.
+
+    An event that empties its shipment leaves no product row to carry its offset. So the rows of a
+    shipment without lines, in its latest event and in the table alike, wait for nothing.
+    """
+    above = tables.read(stream.cleansed).where(f"raw_offset_id > {mark}")
+    if model is not CUR_PRODUCT:
+        return project(above, n_rows="1L", last_offset="raw_offset_id")
+    shipments = aggregate(
+        typed_events(above, stream),
+        [ROOT_KEY],
+        n_rows="count(*)",
+        last_offset="max(raw_offset_id)",
+        has_lines="max_by(size(lines) > 0, raw_offset_id)",
+    )
+    stocked = project(tables.read(model).select(ROOT_KEY).distinct(), "*", has_rows="true")
+    judged = shipments.join(stocked, ROOT_KEY, "left")
+    return judged.where("has_lines OR has_rows").select("n_rows", "last_offset")
+
+
 def check_models(tables: Snapshot) -> ModelCheck:
     """Run the data tests of all five models. A failing test doesn't stop the others."""
     tests = model_tests({table: tables.read(table) for table in MODELS})
@@ -161,7 +186,7 @@ def _build_statuses(build: _Build) -> None:
 
 def _build_products(build: _Build) -> None:
     """Orphans are deleted for every staged shipment, which also heals what earlier runs left."""
-    rows = curated.product_rows(curated.product_lines(build.staged_news(PRODUCTS)), build.run_time)
+    rows = curated.product_rows(build.staged_news(PRODUCTS), build.run_time)
     if not build.is_incremental(CUR_PRODUCT):
         build.transaction.replace(CUR_PRODUCT, rows)
         return

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.functions.sql import literal
-from waybill.jobs.models import build_models, check_models, high_water_marks
+from waybill.jobs.models import build_models, check_models, high_water_marks, waiting_rows
 from waybill.operators.frames import project, union_all
 from waybill.queries import inputs
 from waybill.queries.inputs import RUN_TIME
@@ -90,12 +90,12 @@ def model_backlogs(spark: SparkSession, folder: str) -> DataFrame:
     marks = concurrently(spark, (partial(high_water_marks, tables, table) for table in CURATED))
     return union_all(
         project(
-            tables.read(stream.cleansed).where(f"raw_offset_id > {mark}"),
+            waiting_rows(tables, table, stream, mark),
             model=literal(table.name),
             event_type=literal(stream.name),
             high_water_mark=f"bigint({mark})",
-            n_remaining="count(*)",
-            last_offset_id="max(raw_offset_id)",
+            n_remaining="nvl(sum(n_rows), 0)",
+            last_offset_id="max(last_offset)",
         )
         for table, by_stream in zip(CURATED, marks)
         for stream, mark in by_stream.items()
