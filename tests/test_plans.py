@@ -14,7 +14,7 @@ from waybill.plans.events import stage, typed_events
 from waybill.queries.catalog import all_queries
 from waybill.sources.warehouse import open_tables
 from waybill.streams import PRODUCTS, STATUS
-from waybill.tables import CUR_STATUS
+from waybill.tables import CUR_STATUS, PATH_LIST
 
 QUERIES = all_queries()
 
@@ -39,7 +39,8 @@ def plan_of(rows) -> str:
 
 
 def n_parses(plan: str) -> int:
-    return len(re.findall(r"from_json\(Struct|\.parseJson\(", plan))
+    """Leaves out the second try that only a text gets which the first has refused."""
+    return len(re.findall(r"from_json\(StructField\((?!sealed)|\.parseJson\(", plan))
 
 
 @pytest.mark.parametrize(
@@ -91,3 +92,14 @@ def test_bookkeeping_reports_read_no_payloads(session, folder, name):
 
 def test_the_product_ranking_is_cut_before_the_shuffle(session, folder):
     assert re.search("WindowGroupLimit.*Partial", plan_of(QUERIES["top_products"](session, folder)))
+
+
+def test_product_winners_are_chosen_without_their_lists(session, folder):
+    events = typed_events(open_tables(session, folder).read(PRODUCTS.cleansed), PRODUCTS)
+    steps = plan_of(curated.product_rows(events, at(0))).splitlines()
+    per_line = [step for step in steps if "max_by" in step or "posexplode" in step]
+    assert per_line and not any(PATH_LIST in step for step in per_line)
+
+
+def test_allocations_are_compared_within_their_rows(session, folder):
+    assert not re.search("Exchange.*product_id", plan_of(QUERIES["allocation_changes"](session, folder)))

@@ -22,28 +22,21 @@ def allocation_feed(raw_products: DataFrame) -> DataFrame:
     Lines with an unreadable quantity don't count; of a repeated product the last line does.
     """
     quantity = whole_int("line.product_quantity")
-    line = f"named_struct('product_id', line.product_id, 'qty', {quantity})"
-    events = project(
+    line = f"(line, at) -> named_struct('product_id', line.product_id, 'at', at, 'qty', {quantity})"
+    readable = project(
         project(raw_products, "offset_id", data=event_data("payload", _SHIPMENT, "products")),
         "offset_id",
         f"data.{_SHIPMENT}",
-        new_lines=f"filter(transform(data.products, line -> {line}), line -> line.qty IS NOT NULL)",
+        lines=f"sort_array(filter(transform(data.products, {line}), line -> line.qty IS NOT NULL))",
     )
-    paired = scan_in_order(
-        materialize(events), [_SHIPMENT], ["offset_id"], old_lines=previous("new_lines")
-    )
-    lines = project(
-        project(paired, "*", n_new="size(new_lines)"),
-        "offset_id",
-        _SHIPMENT,
-        "n_new",
-        "posexplode(concat(new_lines, nvl(old_lines, array()))) AS (index, line)",
-    )
-    products = aggregate(
-        lines,
-        ["offset_id", "line.product_id", _SHIPMENT],
-        old_qty="max_by(line.qty, index) FILTER (WHERE index >= n_new)",
-        new_qty="max_by(line.qty, index) FILTER (WHERE index < n_new)",
+    is_last = "(line, index) -> NOT (line.product_id <=> get(lines, index + 1).product_id)"
+    entries = f"transform(filter(lines, {is_last}), line -> struct(line.product_id, line.qty))"
+    events = project(readable, "offset_id", _SHIPMENT, new=f"map_from_entries({entries})")
+    paired = scan_in_order(materialize(events), [_SHIPMENT], ["offset_id"], old=previous("new"))
+    both = "(product, old_qty, new_qty) -> named_struct('old_qty', old_qty, 'new_qty', new_qty)"
+    compared = f"explode(map_zip_with(nvl(old, map()), new, {both})) AS (product_id, quantities)"
+    products = project(paired, "offset_id", _SHIPMENT, compared).select(
+        "offset_id", "product_id", _SHIPMENT, "quantities.*"
     )
     return project(
         products.where("NOT (old_qty <=> new_qty)"),
