@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from tests.messages import DAY, landing_file, products_file, rows_of, status_file
+from tests.messages import DAY, deliver, landing_file, products_file, rows_of, status_file
 from waybill.cli import main
 from waybill.queries.results import file_outcomes
 from waybill.sources.warehouse import Warehouse
@@ -27,10 +27,7 @@ def waybill(*arguments) -> int:
 
 @pytest.fixture
 def landing(tmp_path):
-    for file in FILES:
-        path = tmp_path / "landing" / file["file_path"]
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_text(file["content"])
+    deliver(tmp_path / "landing", FILES)
     return tmp_path / "landing"
 
 
@@ -91,3 +88,20 @@ def test_adopting_exports_and_healing_them(spark, awkward_folder, tmp_path):
     waybill("query", "reconcile_layers", root, "--output", tmp_path / "lost")
     lost_by = set(rows_of(spark.read.parquet(str(tmp_path / "lost")), "left(job_name, 6)"))
     assert lost_by == {("curate",)}
+
+
+def test_a_looser_format_recovers_rejects_and_the_output_is_checked(spark, tmp_path, capsys):
+    root, looser = tmp_path / "tables", tmp_path / "looser.json"
+    express = status_file("a", "e1", "s1", kind="express")
+    untyped = status_file("b", "e2", "s2", kind=None)
+    deliver(tmp_path, [express, untyped, landing_file(STATUS.name, "keyless", "{}")])
+    assert waybill("run", root, "--landing", tmp_path, "--retire", "--check") == 0
+    assert not list(tmp_path.glob("pending/**/*.json"))
+
+    looser.write_text("{}")
+    waybill("release", root, "--replace-format", STATUS.name, looser)
+    assert rows_of(Warehouse(spark, str(root)).read(QUARANTINE), "payload") == [("{}",)]
+    assert waybill("run", root, "--stages", "cleanse", "curate", "--check") == 1
+    assert "shipment_type" in capsys.readouterr().out
+    waybill("retract", root, "--paths", untyped["file_path"])
+    assert waybill("run", root, "--stages", "curate", "--check") == 0

@@ -18,6 +18,8 @@ from waybill.jobs.lineage_rows import keep_lineage_as_rows, shipments_above
 from waybill.jobs.models import MODELS, STAGING_MODELS, build_models, check_models
 from waybill.jobs.pipeline import STAGES, run_pipeline
 from waybill.jobs.repairs import cleanse_lost_rows, release_dead_letters, roll_back_files
+from waybill.jobs.retire import retire_files
+from waybill.jobs.retract import retract_files
 from waybill.operators.frames import local_frame
 from waybill.plans import validation
 from waybill.plans.batches import DEFAULT_ENVIRONMENT, jobs_of
@@ -30,6 +32,7 @@ from waybill.streaming.cleanse import cleanse_job
 from waybill.streaming.curate import header_job, products_job, status_job
 from waybill.streaming.feeds import read_feed
 from waybill.streaming.ingest import REJECT_RATES, ingest_job, reject_rates_job
+from waybill.streaming.landing_feed import LandingFeed
 from waybill.streaming.pipeline import all_layers_job
 from waybill.streams import STREAMS, Stream, in_processing_order
 from waybill.tables import CLEANSED_STATUS, LANDING_FILES, RAW_STATUS, SYSTEM_TABLES
@@ -60,23 +63,31 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return args.command(get_session(), args) or 0
 
 
-def _run(spark: SparkSession, args: Namespace) -> None:
+def _run(spark: SparkSession, args: Namespace) -> int:
     """Take new landing files and all backlogs through the layers."""
-    streams = _streams(args.streams, args.formats)
+    streams = _streams(args.streams, args)
     files = landing.list_landing_files(spark, args.landing) if args.landing else None
     read_content = partial(landing.with_content, root=args.landing)
     options = RunOptions(batch_size=args.batch_size, environment=args.environment)
-    run_pipeline(
-        Warehouse(spark, args.warehouse),
+    warehouse = Warehouse(spark, args.warehouse)
+    report = run_pipeline(
+        warehouse,
         files,
         stages=args.stages,
         streams=streams,
         options=options,
         from_empty=args.from_empty,
         read_content=read_content,
+        check=args.check,
     )
     if args.archive and files is not None:
         archive_files(Archive(spark, args.archive), files, streams, read_content)
+    if args.retire and files is not None:
+        retire_files(warehouse, files, args.landing, options.run_time, streams)
+    if report.check and not report.check.passed:
+        report.check.breaches.show(100, truncate=False)
+        return 1
+    return 0
 
 
 def _models(spark: SparkSession, args: Namespace) -> int:
@@ -93,14 +104,16 @@ def _models(spark: SparkSession, args: Namespace) -> int:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on a landing folder, or on a folder that receives Parquet files."""
     make_job, source_table = _STREAMING_JOBS[args.job]
+    job, warehouse = make_job(args.environment), Warehouse(spark, args.warehouse)
     if args.feed:
-        source = read_feed(spark, args.feed, source_table)
+        source = read_feed(spark, args.feed, source_table, args.max_bytes_per_batch)
+        job.start(warehouse, source, until_caught_up=args.until_caught_up).awaitTermination()
     elif source_table is LANDING_FILES:
-        source = landing.follow_landing_folder(spark, args.landing)
+        LandingFeed(warehouse, job, args.landing).follow(
+            until_caught_up=args.until_caught_up, max_bytes_per_batch=args.max_bytes_per_batch
+        )
     else:
         raise ValueError(f"the job {args.job} reads no landing files; give it a --feed")
-    job, warehouse = make_job(args.environment), Warehouse(spark, args.warehouse)
-    job.start(warehouse, source, until_caught_up=args.until_caught_up).awaitTermination()
 
 
 def _adopt(spark: SparkSession, args: Namespace) -> None:
@@ -121,14 +134,19 @@ def _restore(spark: SparkSession, args: Namespace) -> None:
 
 def _release(spark: SparkSession, args: Namespace) -> None:
     """Move quarantined files that are valid by now into the raw logs."""
-    streams = _streams(_STREAM_NAMES, args.formats)
+    streams = _streams(_STREAM_NAMES, args)
     release_dead_letters(Warehouse(spark, args.warehouse), datetime.now(UTC), streams)
 
 
 def _roll_back(spark: SparkSession, args: Namespace) -> None:
     """Delete the raw and quarantine rows of some files, so that they can be loaded again."""
-    files = local_frame(spark, [{"file_path": path} for path in args.paths], "file_path string")
-    roll_back_files(Warehouse(spark, args.warehouse), files)
+    roll_back_files(Warehouse(spark, args.warehouse), _named_files(spark, args))
+
+
+def _retract(spark: SparkSession, args: Namespace) -> None:
+    """Withdraw some files from every layer, as if they had never arrived."""
+    warehouse, files = Warehouse(spark, args.warehouse), _named_files(spark, args)
+    retract_files(warehouse, files, datetime.now(UTC), args.environment)
 
 
 def _recleanse(spark: SparkSession, args: Namespace) -> None:
@@ -168,12 +186,19 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(spark.sql(args.statement), args)
 
 
-def _streams(names: Sequence[str], formats: Sequence[tuple[str, str]]) -> tuple[Stream, ...]:
-    tightened = {}
-    for name, schema_file in formats:
-        [stream] = in_processing_order([name])
-        tightened[name] = stream.tightened(_read_json(schema_file))
-    return in_processing_order(tightened.get(name, name) for name in names)
+def _streams(names: Sequence[str], args: Namespace) -> tuple[Stream, ...]:
+    changed: dict[str, Stream] = {}
+    for formats, change in ((args.new_formats, Stream.reformatted), (args.formats, Stream.tightened)):
+        for name, schema_file in formats:
+            [stream] = in_processing_order([changed.get(name, name)])
+            changed[name] = change(stream, _read_json(schema_file))
+    return in_processing_order(changed.get(name, name) for name in names)
+
+
+def _named_files(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.path_list:
+        return spark.read.text(args.path_list).toDF("file_path")
+    return local_frame(spark, [{"file_path": path} for path in args.paths], "file_path string")
 
 
 def _read_json(path: str) -> dict:
@@ -191,18 +216,27 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="waybill", description="Shipment messages to layered tables.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    warehouse, environment, formats, output = (ArgumentParser(add_help=False) for _ in range(4))
+    warehouse, environment, formats, paths, output = (
+        ArgumentParser(add_help=False) for _ in range(5)
+    )
     warehouse.add_argument("warehouse", help="the folder of the tables")
     environment.add_argument("--environment", default=DEFAULT_ENVIRONMENT, help="ends job names")
-    formats.add_argument(
-        "--format",
-        dest="formats",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("STREAM", "SCHEMA_FILE"),
-        help="a JSON Schema that the stream's files must satisfy as well",
-    )
+    for flag, destination, purpose in (
+        ("--format", "formats", "a JSON Schema that the stream's files must satisfy as well"),
+        ("--replace-format", "new_formats", "a JSON Schema in place of the stream's own"),
+    ):
+        formats.add_argument(
+            flag,
+            dest=destination,
+            nargs=2,
+            action="append",
+            default=[],
+            metavar=("STREAM", "SCHEMA_FILE"),
+            help=purpose,
+        )
+    named = paths.add_mutually_exclusive_group(required=True)
+    named.add_argument("--paths", nargs="+", help="files, as pending/<stream>/dt=<day>/<name>")
+    named.add_argument("--path-list", help="a text file with one such path per line")
     output.add_argument("--output", help="write the whole result to this new Parquet folder")
     output.add_argument("--show", type=int, default=20, help="otherwise print this many rows")
 
@@ -215,6 +249,8 @@ def _parser() -> ArgumentParser:
     run = command(_run, warehouse, environment, formats)
     run.add_argument("--landing", help="the folder that holds pending/<stream>/dt=<day>/")
     run.add_argument("--archive", help="also keep the files in this archive")
+    run.add_argument("--retire", action="store_true", help="move loaded files out of pending")
+    run.add_argument("--check", action="store_true", help="test the curated tables at the end")
     run.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
     run.add_argument("--streams", nargs="+", choices=_STREAM_NAMES, default=_STREAM_NAMES)
     run.add_argument("--batch-size", type=int, help="rows per commit; by default all")
@@ -230,6 +266,7 @@ def _parser() -> ArgumentParser:
     source.add_argument("--landing", help="the folder that holds pending/<stream>/dt=<day>/")
     source.add_argument("--feed", help="a folder of Parquet files with the rows that the job reads")
     stream.add_argument("--until-caught-up", action="store_true")
+    stream.add_argument("--max-bytes-per-batch", type=int, help="the rest waits for later batches")
 
     command(_adopt, warehouse).add_argument("--exports", required=True)
 
@@ -243,7 +280,8 @@ def _parser() -> ArgumentParser:
     restore.add_argument("--landing", required=True)
 
     command(_release, warehouse, formats)
-    command(_roll_back, warehouse).add_argument("--paths", nargs="+", required=True)
+    command(_roll_back, warehouse, paths)
+    command(_retract, warehouse, paths, environment)
     command(_recleanse, warehouse, environment)
     as_rows = command(_lineage_as_rows, warehouse)
     as_rows.add_argument("--above", type=int, default=1_000_000, help="files in the raw logs")

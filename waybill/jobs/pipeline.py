@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -14,20 +17,31 @@ from waybill.jobs.curate import curate
 from waybill.jobs.ingest import ContentReader, Load, ingest
 from waybill.jobs.run_log import BatchCounts, RunLog
 from waybill.plans.batches import Job
-from waybill.session import concurrently
+from waybill.reports.quality import breaches
+from waybill.session import concurrently, materialize
 from waybill.sources.warehouse import Warehouse
 from waybill.streams import STREAMS, Stream, in_processing_order
-from waybill.tables import UNLISTED_SHIPMENTS
+from waybill.tables import CURATED, UNLISTED_SHIPMENTS
+
+logger = logging.getLogger(__name__)
 
 STAGES = ("ingest", "cleanse", "curate")
 
 
 @dataclass(frozen=True)
 class PipelineReport:
-    """What a pipeline run did: its load, if it had one, and the totals of each job by name."""
+    """What a run did: its load and its check, if it had them, and each job's totals by name."""
 
     load: Load | None
     jobs: dict[str, BatchCounts]
+    check: OutputCheck | None = None
+
+
+class OutputCheck(NamedTuple):
+    """Whether the curated tables are sound, and one row for each breach."""
+
+    passed: bool
+    breaches: DataFrame
 
 
 def run_pipeline(
@@ -39,6 +53,7 @@ def run_pipeline(
     options: RunOptions | None = None,
     from_empty: bool = False,
     read_content: ContentReader | None = None,
+    check: bool = False,
 ) -> PipelineReport:
     """Run the chosen stages for the chosen streams: layer by layer, status before products.
 
@@ -49,6 +64,7 @@ def run_pipeline(
         files: the landing files, for the stage `ingest`.
         from_empty: begin with empty tables and history.
         read_content: adds `content` if `files` is only a listing.
+        check: test the curated tables at the end. A breach removes no row and stops no job.
     """
     if unknown := set(stages).difference(STAGES):
         raise ValueError(f"unknown stages {sorted(unknown)}; choose from {list(STAGES)}")
@@ -73,4 +89,16 @@ def run_pipeline(
     cleanses = (partial(cleanse, log, job, options) for job in cleanse_jobs)
     totals = concurrently(warehouse.spark, cleanses, warehouse.parallel_writes)
     totals += [curate(log, job, options) for job in curate_jobs]
-    return PipelineReport(load, dict(zip(names, totals)))
+    verdict = check_output(warehouse, options.run_time) if check else None
+    return PipelineReport(load, dict(zip(names, totals)), verdict)
+
+
+def check_output(warehouse: Warehouse, run_time: datetime) -> OutputCheck:
+    """Test the curated tables for mandatory values and parent keys after the run of this time."""
+    found = materialize(breaches({table: warehouse.read(table) for table in CURATED}, run_time))
+    [[n_breaches, n_touched]] = found.selectExpr("count(*)", "count_if(touched)").collect()
+    if n_breaches:
+        logger.warning("the output has %d breaches, %d in rows of this run", n_breaches, n_touched)
+    else:
+        logger.info("the output passed its checks")
+    return OutputCheck(n_breaches == 0, found)

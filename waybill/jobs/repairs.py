@@ -22,7 +22,7 @@ from waybill.plans.batches import Job
 from waybill.plans.cleansed import merge_in_any_order
 from waybill.reports.lineage import lost_in_cleansing
 from waybill.session import materialize
-from waybill.sources.warehouse import Warehouse
+from waybill.sources.warehouse import Transaction, Warehouse
 from waybill.streams import STREAMS, Stream
 from waybill.tables import LOAD_TABLES, QUARANTINE, SOURCE_PATH, Table
 
@@ -35,26 +35,38 @@ def roll_back_files(warehouse: Warehouse, files: DataFrame) -> dict[str, int]:
     Returns the number of deleted rows per table. Their ids are not used again.
     """
     paths = key_set(project(files, meta_source_file_path="file_path"))
-    deleted: dict[str, int] = {}
     with warehouse.transaction() as transaction:
-
-        def delete_from(table: Table) -> None:
-            deleted[table.name] = matching(warehouse.read(table), paths).count()
-            if deleted[table.name]:
-                transaction.delete_from_log(table, paths)
-
-        transaction.together(partial(delete_from, table) for table in LOAD_TABLES)
+        deleted = delete_loaded_rows(transaction, paths)
     logger.info("rolled back %d rows: %s", sum(deleted.values()), deleted)
     return deleted
 
 
+def delete_loaded_rows(transaction: Transaction, paths: DataFrame) -> dict[str, int]:
+    """Delete the raw and quarantine rows of a `key_set` of source paths; count them per table."""
+
+    def delete_from(table: Table) -> tuple[str, int]:
+        n_rows = transaction.read_matching(table, paths).count()
+        if n_rows:
+            transaction.delete_from_log(table, paths)
+        return table.name, n_rows
+
+    return dict(transaction.together(partial(delete_from, table) for table in LOAD_TABLES))
+
+
 def release_dead_letters(
     warehouse: Warehouse, run_time: datetime, streams: Sequence[Stream] = STREAMS
 ) -> DataFrame:
-    """Move quarantined files that the current formats accept into the raw logs.
+    """Like `retry_dead_letters`, but returns only the rows that were released."""
+    return retry_dead_letters(warehouse, run_time, streams).where("offset_id IS NOT NULL")
+
+
+def retry_dead_letters(
+    warehouse: Warehouse, run_time: datetime, streams: Sequence[Stream] = STREAMS
+) -> DataFrame:
+    """Move quarantined files that the streams' formats accept into the raw logs.
 
     Only a file's last rejection is looked at, and only if the file is not in raw by now. Returns
-    the released quarantine rows, each with its new `offset_id`.
+    these quarantine rows, each with its new `offset_id`, or null if it still fails.
     """
     file_key = ["event_type", SOURCE_PATH]
     rejections = validation.of_streams(warehouse.read(QUARANTINE), streams)
@@ -81,7 +93,8 @@ def release_dead_letters(
         if load.n_accepted:
             transaction.delete_from_log(QUARANTINE, released.select(*QUARANTINE.key))
     logger.info("released %d files; %d still fail", load.n_accepted, judged.sizes[QUARANTINE.name])
-    return released
+    failing = judged.rows.where(f"table_name = {literal(QUARANTINE.name)}")
+    return union_all([released, failing.select(*waiting.columns)])
 
 
 def cleanse_lost_rows(warehouse: Warehouse, job: Job, run_time: datetime) -> DataFrame:

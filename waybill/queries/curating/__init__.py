@@ -50,6 +50,12 @@ def curate_products(spark: SparkSession, folder: str) -> DataFrame:
     return _curate_detail(spark, folder, PRODUCTS)
 
 
+def curate_and_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Curate both backlogs, and name each curated row that lacks a mandatory value or a header."""
+    warehouse = inputs.working_copy(spark, folder, SYSTEM_TABLES)
+    return run_pipeline(warehouse, stages=["curate"], check=True).check.breaches
+
+
 def curate_with_lineage_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Curate both backlogs, keeping the files of the hottest shipments as rows and not in lists.
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from waybill.functions.sql import literal
 from waybill.jobs.backlog import RunOptions
 from waybill.jobs.pipeline import run_pipeline
+from waybill.jobs.retract import retract_files
 from waybill.queries import inputs, results
 from waybill.tables import PATH_LIST, SOURCE_PATH, SYSTEM_TABLES
 
@@ -42,3 +46,15 @@ def increment_all_layers(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = inputs.working_copy(spark, folder, SYSTEM_TABLES)
     run_pipeline(warehouse, inputs.landing_files(spark, folder), options=_OPTIONS)
     return results.curated_entities(warehouse)
+
+
+def retract_source_files(
+    spark: SparkSession, folder: str, day: date = date(2026, 10, 7)
+) -> DataFrame:
+    """Build every layer, withdraw one day's files again, and tell what became of each row."""
+    warehouse = inputs.empty_warehouse(spark)
+    files = inputs.landing_files(spark, folder)
+    run_pipeline(warehouse, files, options=_OPTIONS)
+    before = results.curated_entities(warehouse)
+    retract_files(warehouse, files.where(f"dt = {literal(day)}"), inputs.RUN_TIME)
+    return results.entity_changes(before, results.curated_entities(warehouse))

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+import json
 from contextlib import suppress
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.functions.sql import literal
+from waybill.jobs import retire
 from waybill.jobs.drills import PlannedStop, StoppingWarehouse
-from waybill.jobs.ingest import archive_files, ingest, loaded_paths, reprocess_days
-from waybill.jobs.repairs import release_dead_letters, roll_back_files
+from waybill.jobs.ingest import archive_files, ingest, loaded_paths, reprocess_days, unloaded_files
+from waybill.jobs.repairs import release_dead_letters, retry_dead_letters, roll_back_files
 from waybill.operators.frames import aggregate, project, union_all
+from waybill.plans import validation
 from waybill.queries import inputs, results
 from waybill.queries.inputs import RUN_TIME
 from waybill.reports import loads
 from waybill.session import scratch_folder
 from waybill.sources.archive import Archive
-from waybill.sources.landing import read_landing_folder, write_landing_folder
+from waybill.sources.landing import PENDING, ScratchLanding, read_landing_folder
 from waybill.sources.warehouse import Warehouse, open_tables
 from waybill.streams import PRODUCTS, STATUS, STREAMS, Stream
 from waybill.tables import LANDING_FILES, LOAD_TABLES, QUARANTINE, SOURCE_PATH
@@ -118,13 +122,78 @@ def reprocess_archived_days(
 
 
 def scan_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Restore the landing table as a tree of real files, and read that tree, one row per file."""
-    root = scratch_folder(spark, "landing")
-    write_landing_folder(inputs.landing_files(spark, folder), root)
-    files = read_landing_folder(spark, root)
+    """Restore the landing table as a tree of real files, and read those that are not empty."""
+    tree = ScratchLanding(spark)
+    tree.deliver(inputs.landing_files(spark, folder))
+    files = read_landing_folder(spark, tree.root).where("n_bytes > 0")
     return files.select("file_path", "event_type", "dt", "n_bytes", "content")
 
 
+def drain_landing_folder(
+    spark: SparkSession, folder: str, first_run_at: datetime = datetime(2026, 10, 1, tzinfo=UTC)
+) -> DataFrame:
+    """Deliver the landing files as real files in two lots, and load and retire them after each.
+
+    The first lot is what had arrived before `first_run_at`. Returns what the folders finally
+    hold: where each file is, which run moved it there, and how many rows the tables have for it.
+    """
+    warehouse = inputs.working_copy(spark, folder, LOAD_TABLES)
+    tree = ScratchLanding(spark)
+    is_early = f"arrived_at < {literal(first_run_at)}"
+    for lot, delay in ((is_early, timedelta()), (f"NOT {is_early}", timedelta(days=1))):
+        tree.deliver(inputs.landing_files(spark, folder).where(lot))
+        retire.drain_landing_folder(warehouse, tree.root, first_run_at + delay)
+        tree.remove_emptied_days()
+
+    file_key = ["event_type", "file_path"]
+    n_rows = aggregate(loaded_paths(warehouse), file_key, n_rows="count(*)")
+    has_left = f"location != {literal(PENDING)}"
+    return project(
+        retire.read_all_locations(spark, tree.root).join(n_rows, file_key, "left"),
+        "file_path",
+        "location",
+        "event_type",
+        "dt",
+        "content",
+        round_no=f"1 + int(retired_at > {literal(first_run_at)})",
+        n_loads=f"if({has_left}, nvl(n_rows, 0), NULL)",
+    )
+
+
+def replace_stream_formats(
+    spark: SparkSession, folder: str, formats: Path = Path(__file__).parent
+) -> DataFrame:
+    """Put new formats in place of both streams' own; retry the dead letters, then load the rest.
+
+    `formats` holds a `<stream>.schema.json` for each. Those beside this module allow express
+    shipments and the status delivered, and are stricter about names, carriers and lines. Returns
+    where each judged file went, and whether the old format would have taken it.
+    """
+    streams = [
+        stream.reformatted(json.loads((formats / f"{stream.name}.schema.json").read_bytes()))
+        for stream in STREAMS
+    ]
+    warehouse = inputs.working_copy(spark, folder, LOAD_TABLES)
+    pending = unloaded_files(warehouse, inputs.landing_files(spark, folder))
+    retried = retry_dead_letters(warehouse, RUN_TIME, streams)
+    loaded = ingest(warehouse, pending, RUN_TIME, streams).rows
+
+    columns = ["event_type", SOURCE_PATH, "payload"]
+    raw_offset = f"if(table_name = {literal(QUARANTINE.name)}, NULL, row_id)"
+    judged = project(retried, *columns, "offset_id", origin="'quarantine'").union(
+        project(loaded, *columns, offset_id=raw_offset, origin="'pending'")
+    )
+    return project(
+        validation.with_faults(judged, text="payload"),
+        "event_type",
+        SOURCE_PATH,
+        "origin",
+        destination="if(offset_id IS NULL, 'quarantine', 'raw')",
+        was_valid=validation.IS_VALID,
+        offset_id="offset_id",
+    )
+
+
 def replay_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Move the dead letters that are valid by now into the raw logs, and return them."""
     released = release_dead_letters(inputs.working_copy(spark, folder, LOAD_TABLES), RUN_TIME)

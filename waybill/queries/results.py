@@ -58,3 +58,16 @@ def curated_entities(tables: Snapshot) -> DataFrame:
         )
         for table, (entity, label, quantity) in entities.items()
     )
+
+
+def entity_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two states of `curated_entities` as one: each row's last values, and its `change_type`."""
+    key = ["entity", "row_uuid"]
+    values = f"struct({', '.join(name for name in before.columns if name not in key)})"
+    pairs = project(before, *key, old=values).join(project(after, *key, new=values), key, "full")
+    change_type = (
+        "CASE WHEN new IS NULL THEN 'removed' WHEN old IS NULL THEN 'restored'"
+        " WHEN old = new THEN 'kept' ELSE 'changed' END"
+    )
+    judged = project(pairs, *key, change_type=change_type, last="coalesce(new, old)")
+    return judged.select(*key, "change_type", "last.*")

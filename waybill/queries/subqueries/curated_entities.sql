@@ -1,4 +1,4 @@
--- The curated rows that three kinds of run write; in each, a greater `turn` is processed later.
+-- The curated rows that four kinds of run write; in each, a greater `turn` is processed later.
 -- with: keyed_messages, message_lines, job_rows, jobs
 WITH increment AS (
     FROM (
@@ -19,6 +19,10 @@ taken AS (
     FROM keyed_messages WHERE layer = 'landing'
     QUALIFY offset_id = max(offset_id) OVER (PARTITION BY event_type, event_id)
     UNION ALL BY NAME
+    SELECT 'without_day' AS run, *, row_number() OVER (ORDER BY NOT is_status, offset_id) AS turn
+    FROM keyed_messages WHERE layer = 'landing' AND split_part(path, '/', 3) != 'dt=2026-10-07'
+    QUALIFY offset_id = max(offset_id) OVER (PARTITION BY event_type, event_id)
+    UNION ALL BY NAME
     SELECT
         'increment' AS run, increment.* EXCLUDE (turn),
         row_number() OVER (ORDER BY NOT is_status, offset_id) AS turn

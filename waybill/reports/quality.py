@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,7 @@ from waybill.tables import (
     CUR_SHIPMENT,
     CUR_STATUS,
     CURATED,
+    LATEST_PATH,
     RUN_HISTORY,
     RUN_STATUSES,
     Table,
@@ -79,6 +81,36 @@ def children_without_header(tables: Tables) -> DataFrame:
     return orphans.select(*counted.columns)
 
 
+def breaches(tables: Tables, run_time: datetime) -> DataFrame:
+    """One row per curated row and column that lacks a mandatory value or names no header.
+
+    `touched` tells whether the run with this time wrote the row. Offsets are not mandatory here.
+    """
+
+    def found(table: Table, rows: DataFrame, column_name: str, rule: str) -> DataFrame:
+        return project(
+            rows,
+            table_name=literal(table.name),
+            row_uuid=table.key[0],
+            column_name=column_name,
+            rule=literal(rule),
+            touched=f"meta_update_tmst <=> {literal(run_time)}",
+            meta_source_latest_file_path=LATEST_PATH,
+        )
+
+    def nulls(table: Table) -> DataFrame:
+        names = (name for name in table.columns if not name.endswith("_offset_id"))
+        missing = ", ".join(f"if({name} IS NULL, {literal(name)}, NULL)" for name in names)
+        return found(table, tables[table], f"explode(array_compact(array({missing})))", "not_null")
+
+    def orphans(table: Table) -> DataFrame:
+        rows = tables[table].select(*table.key, _PARENT_KEY, "meta_update_tmst", LATEST_PATH)
+        parentless = without_parent(rows, _PARENT_KEY, tables[CUR_SHIPMENT].select(_PARENT_KEY))
+        return found(table, parentless, literal(_PARENT_KEY), "relationships")
+
+    return union_all([*map(nulls, CURATED), *map(orphans, CHILD_TABLES)]).distinct()
+
+
 def closed_list_values(tables: Tables) -> DataFrame:
     """Every value found in a column that has a closed list, and whether the list has it."""
     return union_all(
