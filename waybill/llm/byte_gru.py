@@ -16,7 +16,7 @@ WINDOW = 64
 # No UTF-8 text has this byte. It fills up last windows, and its update gate is always shut.
 PADDING = 0xFF
 
-_WINDOWS_AT_ONCE = 384
+_WINDOWS_AT_ONCE = 768
 
 
 class Network(NamedTuple):

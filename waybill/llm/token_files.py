@@ -24,7 +24,12 @@ from waybill.llm.corpus import in_slices, map_slices, stored, texts_of
 from waybill.llm.huffman import HuffmanCode, code_lengths
 from waybill.llm.id_ranges import first_ids, long_array, range_number
 from waybill.llm.ragged import Ragged
-from waybill.llm.tokenizing import ENCODER_SLICE_BYTES, TextEncoder, load_tokenizer
+from waybill.llm.tokenizing import (
+    ENCODER_SLICE_BYTES,
+    TextEncoder,
+    load_tokenizer,
+    narrowest_id_type,
+)
 from waybill.operators.frames import aggregate, local_frame, project
 
 
@@ -44,7 +49,7 @@ def write_token_files(
     Rows without an id and other columns are ignored, and an empty table gives a valid, empty folder.
     """
     n_ids = max(end_id, *load_tokenizer(tokenizer).get_vocab().values()) + 1
-    id_type = "<u2" if n_ids <= 2**16 else "<u4"
+    id_type = narrowest_id_type(n_ids - 1)
     tokens = stored(_tokenize(texts_of(documents), tokenizer, end_id, id_type))
     counts = _count_ids(tokens, n_ids, id_type)
     lengths = code_lengths(counts, max_code_bits)

@@ -22,6 +22,12 @@ ENCODER_SLICE_BYTES = 4 * 2**20
 
 _WORDS_PER_CALL = 512
 _REMEMBERED_BYTES = 32 * 2**20
+# A word that the byte-level split leaves in one piece.
+_LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+# Byte-level vocabularies spell the bytes that Latin-1 cannot show with characters from U+0100 on.
+_INVISIBLE_BYTES = [*range(0x00, 0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = np.arange(256, dtype="<u2")
+_SPELLING[_INVISIBLE_BYTES] = 0x100 + np.arange(len(_INVISIBLE_BYTES))
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -37,6 +43,11 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def narrowest_id_type(greatest_id: int) -> str:
+    """The NumPy type in which ids are kept between steps."""
+    return "<u2" if greatest_id < 2**16 else "<u4"
+
+
 def encode_each(tokenizer: Tokenizer, words: Sequence[str]) -> Ragged:
     """The ids of each word, encoded as if it were a text of its own."""
     ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
@@ -87,14 +98,28 @@ class TextEncoder:
             self._forget()
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().astype(np.int64)
         unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._words) + np.arange(len(unknown))
-        new_words = words.take(unknown)
-        new_ids = encode_each(self._tokenizer, new_words.cast(pa.string()).to_pylist())
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = Ragged(*map(np.concatenate, zip(self._ids, new_ids)))
+        new_words = words.take(unknown).cast(pa.string())
+        is_latin = pc.match_substring_regex(new_words, _LATIN_WORD).to_numpy(zero_copy_only=False)
+        is_one_piece = is_latin & self._may_cut
+        for chosen, encode in ((is_one_piece, _merge_each), (~is_one_piece, encode_each)):
+            some = new_words.filter(pa.array(chosen))
+            places[unknown[chosen]] = len(self._words) + np.arange(len(some))
+            new_ids = encode(self._tokenizer, some.to_pylist())
+            self._words = pa.concat_arrays([self._words, some.cast(pa.binary())])
+            self._ids = Ragged(*map(np.concatenate, zip(self._ids, new_ids)))
         return places
 
 
+def _merge_each(tokenizer: Tokenizer, words: Sequence[str]) -> Ragged:
+    """Like `encode_each`, for words that need no splitting and can go straight to the model."""
+    spelled = _SPELLING[np.frombuffer("|".join([*words, ""]).encode(), np.uint8)]
+    ids, counts = [], []
+    for tokens in map(tokenizer.model.tokenize, str(spelled, "utf-16-le").split("|")[:-1]):
+        ids += [token.id for token in tokens]
+        counts.append(len(tokens))
+    return Ragged(np.array(ids, np.uint32), np.array(counts, np.int64))
+
+
 def _word_breaks(data: np.ndarray) -> np.ndarray:
     """For each two neighbouring bytes, whether the byte-level split is sure to separate them.
 
@@ -113,7 +138,7 @@ def _word_breaks(data: np.ndarray) -> np.ndarray:
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
-    """Whether it is a plain byte-level tokenizer, none of whose added tokens spans a break."""
+    """Whether it is a plain byte-level tokenizer, whose added tokens are no words and span none."""
     if tokenizer.normalizer is not None or tokenizer.pre_tokenizer is None:
         return False
     split = json.loads(tokenizer.pre_tokenizer.__getstate__())
@@ -123,6 +148,7 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
         added.lstrip
         or added.rstrip
         or added.single_word
+        or added.content.isalpha()
         or any(character.isspace() or character in STOPS for character in added.content)
         for added in tokenizer.get_added_tokens_decoder().values()
     )

@@ -17,7 +17,7 @@ from waybill.llm.hashing import gram_hashes, window_minima
 from waybill.llm.ragged import Ragged
 
 GRAM, WINDOW = 20, 31
-_SLICE_BYTES = 2**15
+_SLICE_BYTES = 2**17
 
 
 def fingerprint_documents(
