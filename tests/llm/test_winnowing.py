@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import IDENTIFIED_ODD_ROWS, ODD_ROWS, documents_of, prose
 from waybill.llm.hashing import gram_hashes, window_minima
 from waybill.llm.ragged import Ragged
-from waybill.llm.winnowing import GRAM, WINDOW, fingerprint, fingerprint_documents, likeness
+from waybill.llm.winnowing import GRAM, WINDOW, fingerprint, fingerprint_documents, likeness, winnow
 
 COUNTS = np.array([0, 1, 3, 4, 0, 5, 40, 2000, 2, 0])
 
@@ -35,6 +36,12 @@ def test_rolling_hashes_are_equal_just_for_equal_grams():
     assert len(pairs) == len({gram for gram, _ in pairs}) == len({value for _, value in pairs}) > 81
 
 
+@pytest.mark.parametrize("segment_chars", [1, 7, 100])
+def test_cutting_long_texts_into_segments_changes_nothing(segment_chars):
+    texts = pa.array([prose(n, n) for n in range(30)] + ["", "a" * 300])
+    assert winnow(texts, 5, 9, segment_chars) == winnow(texts, 5, 9)
+
+
 def test_every_window_of_every_text_has_a_fingerprint(spark):
     found = fingerprint_documents(documents_of(spark, ODD_ROWS)).orderBy("doc_id").collect()
     for row, (doc_id, text) in zip(found, sorted(IDENTIFIED_ODD_ROWS), strict=True):

@@ -7,6 +7,9 @@ in a row therefore share a fingerprint, and its positions tell where.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,10 +17,11 @@ from pyspark.sql import functions as F
 
 from waybill.llm.corpus import text_function, texts_of
 from waybill.llm.hashing import gram_hashes, window_minima
-from waybill.llm.ragged import Ragged
+from waybill.llm.ragged import Ragged, portions
 
 GRAM, WINDOW = 20, 31
-_SLICE_BYTES = 2**17
+# Longer texts are winnowed in overlapping segments, which bounds the memory that a task needs.
+SEGMENT_CHARS = 2**17
 
 
 def fingerprint_documents(
@@ -34,15 +38,8 @@ def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
     Both arrays are empty for a null or empty text. A text that is shorter than one k-gram or one
     window has a single fingerprint.
     """
-
-    def winnow(texts: pa.Array) -> dict:
-        hashes, positions = window_minima(gram_hashes(_code_points(texts), gram), window)
-        return {
-            "hashes": Ragged(hashes.values.view(np.int64), hashes.counts).to_lists(),
-            "positions": Ragged(positions.astype(np.int32), hashes.counts).to_lists(),
-        }
-
-    function = text_function(winnow, "hashes array<long>, positions array<int>", _SLICE_BYTES)
+    compute = partial(winnow, gram=gram, window=window)
+    function = text_function(compute, "hashes array<long>, positions array<int>", budget=2**21)
     return function(F.make_valid_utf8(text))
 
 
@@ -53,8 +50,30 @@ def likeness(one: Column, other: Column) -> Column:
     return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
 
 
-def _code_points(texts: pa.Array) -> Ragged:
+def winnow(texts: pa.Array, gram: int, window: int, segment_chars: int = SEGMENT_CHARS) -> dict:
+    """The lists of `hashes` and `positions` of one or more texts."""
+    overlap = gram + window - 2
+    cuts = [
+        (row, start, text[start : start + segment_chars + overlap])
+        for row, text in enumerate(texts.to_pylist())
+        for start in range(0, max(len(text) - overlap, 1), segment_chars)
+    ]
+    found = []
+    for some in portions(np.array([len(segment) for *_, segment in cuts]), segment_chars):
+        rows, starts, segments = zip(*cuts[some])
+        (hashes, counts), places = window_minima(gram_hashes(_code_points(segments), gram), window)
+        found.append((np.repeat(rows, counts), np.repeat(starts, counts) + places, hashes))
+
+    rows, positions, hashes = map(np.concatenate, zip(*found))
+    is_new = (np.diff(rows, prepend=-1) != 0) | (np.diff(positions, prepend=-1) != 0)
+    counts = np.bincount(rows[is_new], minlength=len(texts))
+    return {
+        "hashes": Ragged(hashes[is_new].view(np.int64), counts).to_lists(),
+        "positions": Ragged(positions[is_new].astype(np.int32), counts).to_lists(),
+    }
+
+
+def _code_points(texts: Sequence[str]) -> Ragged:
     """Counted from 1, since the rolling hash cannot tell a 0 from the end of a short text."""
-    strings = texts.to_pylist()
-    points = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4")
-    return Ragged(points + np.uint64(1), np.array([len(text) for text in strings], np.int64))
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
+    return Ragged(points + np.uint64(1), np.array([len(text) for text in texts], np.int64))
