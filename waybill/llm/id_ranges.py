@@ -17,8 +17,8 @@ def first_ids(rows: DataFrame, n_ranges: int) -> list[int]:
     n_rows, least = ids.selectExpr("count(*)", "min(doc_id)").first()
     if not n_rows:
         return []
-    drawn = ids.sample(min(1.0, _SAMPLE_PER_RANGE * n_ranges / n_rows), seed=0).collect()
-    known = sorted({least, *(row.doc_id for row in drawn)})
+    drawn = ids.sample(min(1.0, _SAMPLE_PER_RANGE * n_ranges / n_rows), seed=0).toArrow()
+    known = sorted({least, *drawn["doc_id"].to_pylist()})
     return sorted({known[number * len(known) // n_ranges] for number in range(n_ranges)})
 
 

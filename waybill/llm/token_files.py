@@ -32,6 +32,9 @@ from waybill.llm.tokenizing import (
 )
 from waybill.operators.frames import aggregate, local_frame, project
 
+# Files are made as small as this where larger ones would leave cores idle.
+_IDS_WORTH_A_FILE = 2**24
+
 
 def write_token_files(
     documents: DataFrame,
@@ -40,7 +43,7 @@ def write_token_files(
     end_id: int,
     max_code_bits: int = 18,
     block_ids: int = 256,
-    ids_per_file: int = 2**24,
+    ids_per_file: int = 2**29,
 ) -> None:
     """Encode all texts, append `end_id` to each, and write them to a folder that must be new.
 
@@ -66,7 +69,8 @@ def write_token_files(
 
     schema = "doc_id long, n_tokens long, checkpoints array<long>, bits binary"
     coded = map_slices(tokens, encode, schema, column="ids")
-    n_files = int(counts.sum()) // ids_per_file + 1
+    n_tokens, n_cores = int(counts.sum()), documents.sparkSession.sparkContext.defaultParallelism
+    n_files = 1 + max(n_tokens // ids_per_file, min(n_tokens // _IDS_WORTH_A_FILE, 4 * n_cores))
     _in_file_order(coded, tokens, n_files).write.parquet(f"{folder}/data", compression="none")
     header = {"lengths": lengths.tobytes(), "block_ids": block_ids}
     header_row = local_frame(documents.sparkSession, [header], "lengths binary, block_ids int")
