@@ -52,7 +52,8 @@ def test_reports_are_the_same_with_lineage_rows_on_or_off(spark, tmp_path, by_mo
         return found, sum(warehouse.read(stream.lineage).count() for stream in STREAMS)
 
     as_lists, as_rows = concurrently(spark, [lambda: reports("lists"), lambda: reports("rows")])
-    assert as_rows == (as_lists[0], 6)
+    n_hot_files = sum("hot" in file["content"] for files in LOADS for file in files)
+    assert as_rows == (as_lists[0], n_hot_files)
 
 
 def test_copies_of_a_long_list_never_fill_a_readers_batch(spark, warehouse):

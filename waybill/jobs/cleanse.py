@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 
 from waybill.jobs.backlog import RunOptions, collect_counts, work_off
 from waybill.jobs.run_log import BatchCounts, RunLog
-from waybill.plans.batches import Job, cleanse_counts
+from waybill.operators.sizing import is_small, unsplit_if_small
+from waybill.plans.batches import Job, cleanse_counts, deliveries_per_event
 from waybill.plans.cleansed import cleanse_deliveries, merge_newer
+from waybill.session import as_scratch_table
 from waybill.sources.warehouse import Transaction
 from waybill.streams import Stream
 
@@ -33,14 +35,16 @@ def cleanse_batch(
     run_time: datetime,
     merge: Callable[[DataFrame, DataFrame], DataFrame] = merge_newer,
 ) -> BatchCounts:
-    """Merge some raw rows of a stream into its cleansed table."""
-    if raw.isEmpty():
-        return BatchCounts()
-
-    def write() -> None:
-        cleansed = cleanse_deliveries(raw, stream, run_time)
-        touched = raw.select("event_id")
+    """Merge some raw rows of a stream into its cleansed table.
+
+    One narrow pass gives the counts, the touched keys and the hot ones; payloads are read once.
+    """
+    events = deliveries_per_event(unsplit_if_small(raw))
+    if not is_small(raw):
+        events = as_scratch_table(events)
+    counts = collect_counts(cleanse_counts(events))
+    if counts.rows_read:
+        cleansed = cleanse_deliveries(raw, stream, run_time, key_sizes=events)
+        touched = events.select("event_id")
         transaction.rewrite(stream.cleansed, lambda stored: merge(stored, cleansed), touched)
-
-    counts, _ = transaction.together([lambda: collect_counts(cleanse_counts(raw)), write])
     return counts

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from waybill.jobs.backlog import RunOptions, collect_counts, work_off
 from waybill.jobs.lineage_rows import divert_lineage
 from waybill.jobs.run_log import BatchCounts, RunLog
-from waybill.operators.sizing import reusable
+from waybill.operators.sizing import reusable, unsplit_if_small
 from waybill.plans import curated
 from waybill.plans.batches import Job, curate_counts
 from waybill.plans.curated import PRODUCT_KEY
@@ -49,7 +49,7 @@ def _curate_batch(
         return BatchCounts()
     counts, *_ = transaction.together(
         [
-            lambda: collect_counts(curate_counts(events, stream)),
+            lambda: collect_counts(curate_counts(unsplit_if_small(events), stream)),
             partial(_upsert_headers, transaction, events, run_time),
             partial(update_detail, transaction, events, run_time),
         ]

@@ -28,6 +28,7 @@ def fold_per_key(
     sets: Sequence[str],
     ascending: bool,
     totals: Mapping[str, str] | None = None,
+    key_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """One row per key, with the same columns as `rows`. Keys must not be null.
 
@@ -36,11 +37,12 @@ def fold_per_key(
         sets: array columns. Each becomes the sorted, distinct elements over all the key's rows.
         ascending: the direction in which the sets are sorted.
         totals: columns to combine over all the key's rows, each with `max`, `min` or `sum`.
+        key_sizes: each key's `n_rows`, if they are known already.
 
     Ordinary keys take one shuffle. Hot keys are counted out first, and their elements are salted
     by hash into shards that drop repeats and sort in parallel. A hot key's last task then gets
-    one candidate row per shard, and no elements but those of the result. For this a large input
-    is read up to three times.
+    one candidate row per shard, and only has to merge their disjoint, sorted runs. For this a
+    large input is read up to three times.
     """
     totals = totals or {}
     candidates = project(
@@ -52,15 +54,17 @@ def fold_per_key(
         rank=f"struct({', '.join(order)})",
     )
     n_elements = " + ".join(f"size({name})" for name in sets)
-    hot = hot_keys(rows, keys, weight=f"greatest({n_elements}, 1)")
+    hot = hot_keys(rows, keys, weight=f"greatest({n_elements}, 1)", sizes=key_sizes)
+    elements = "array_distinct(flatten(collect_list({0})))"
     if hot is not None:
         shards = _fold_shards(matching(candidates, hot), keys, sets, totals)
         candidates = union_all([candidates.join(hot, list(keys), "left_anti"), shards])
+        elements = f"if(count(shard) > 0, flatten(collect_list({{0}})), {elements})"
     folded = aggregate(
         candidates,
         keys,
         latest="max_by(latest, rank)",
-        **{n: f"sort_array(array_distinct(flatten(collect_list({n}))), {ascending})" for n in sets},
+        **{name: f"sort_array({elements.format(name)}, {ascending})" for name in sets},
         **{name: f"{function}({name})" for name, function in totals.items()},
     )
     return folded.selectExpr("* EXCEPT (latest)", "latest.*")
@@ -83,7 +87,7 @@ def _fold_shards(
         rank="max(rank)",
         **{name: f"sort_array(collect_set(element.{name}))" for name in sets},
         **{name: f"{function}({name})" for name, function in totals.items()},
-    ).drop("shard")
+    )
 
 
 def _struct_of_others(rows: DataFrame, excluded: Sequence[str]) -> str:

@@ -27,6 +27,11 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def unsplit_if_small(rows: DataFrame) -> DataFrame:
+    """A few rows in one partition, where aggregating them takes no shuffle; more as they are."""
+    return rows.coalesce(1) if is_small(rows) else rows
+
+
 def partitions_to_fill_cores(rows: DataFrame) -> int | None:
     """The number of cores, if Spark would leave some of them idle on these rows; else None.
 
@@ -34,6 +39,5 @@ def partitions_to_fill_cores(rows: DataFrame) -> int | None:
     so well that a few megabytes of it are then many seconds of parsing on a single core.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return cores if _WORTH_A_SHUFFLE_BYTES < estimated_bytes(
-        rows
-    ) < cores * _BYTES_PER_CORE else None
+    is_lumpy = _WORTH_A_SHUFFLE_BYTES < estimated_bytes(rows) < cores * _BYTES_PER_CORE
+    return cores if is_lumpy else None

@@ -13,25 +13,23 @@ from waybill.operators.sizing import is_small
 # A key that weighs more than this is hot, and is salted into this many shards.
 HOT_KEY_WEIGHT = 20_000
 SHARDS_PER_HOT_KEY = 1024
-# So few rows are not worth taking apart, however heavy each is.
-_FEW_ROWS = 16
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFrame | None:
-    """The keys whose rows weigh too much for one task, or None if there are none.
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], weight: str = "1", sizes: DataFrame | None = None
+) -> DataFrame | None:
+    """The keys whose several rows weigh too much for one task, or None if there are none.
 
-    This takes one pass over the keys, which a small input is spared.
+    This takes one pass over the keys, unless the input is small or `sizes` has their `n_rows`.
     """
     if is_small(rows):
         return None
-    weighed = aggregate(rows, keys, weight=f"sum({weight})", n_rows="count(*)")
-    is_hot = f"weight > {HOT_KEY_WEIGHT} AND n_rows > {_FEW_ROWS}"
-    return _if_any(weighed.where(is_hot).select(*keys))
-
-
-def _if_any(keys: DataFrame) -> DataFrame | None:
-    found = key_set(keys)
-    return None if found.isEmpty() else found
+    if sizes is None:
+        weighed = aggregate(rows, keys, weight=f"sum({weight})", n_rows="count(*)")
+    else:
+        weighed = project(sizes, *keys, "n_rows", weight="n_rows")
+    hot = key_set(weighed.where(f"weight > {HOT_KEY_WEIGHT} AND n_rows > 1").select(*keys))
+    return None if hot.isEmpty() else hot
 
 
 def shard_of(*columns: str) -> str:
@@ -55,8 +53,8 @@ def salted_join(
     `sizes` may name a column of the table that counts each key's rows, which saves counting them.
     """
     keys = list(keys)
-    if sizes and not is_small(rows):
-        hot = _if_any(table.where(f"{sizes} > {HOT_KEY_WEIGHT}").select(*keys))
+    if sizes:
+        hot = hot_keys(rows, keys, sizes=project(table, *keys, n_rows=sizes))
     else:
         hot = None if is_small(table) else hot_keys(rows, keys)
     if hot is None:

@@ -82,9 +82,13 @@ def number_backlogs(backlogs: Mapping[Job, DataFrame], batch_size: int) -> Numbe
     return Numbered(batched, numbered.sizes)
 
 
-def cleanse_counts(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """What a cleanse batch logs: it reads deliveries and writes one row per event id."""
-    events = aggregate(raw, [*by, "event_id"], last_offset="max(offset_id)", n_rows="count(*)")
+def deliveries_per_event(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each event id's `n_rows` and `last_offset`."""
+    return aggregate(raw, [*by, "event_id"], last_offset="max(offset_id)", n_rows="count(*)")
+
+
+def cleanse_counts(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """What a cleanse batch logs, from `deliveries_per_event`: it writes one row per event id."""
     return aggregate(
         events,
         by,

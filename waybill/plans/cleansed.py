@@ -16,11 +16,20 @@ from waybill.streams import Stream
 from waybill.tables import PATH_LIST, SOURCE_PATH
 
 
-def cleanse_deliveries(raw: DataFrame, stream: Stream, run_time: datetime) -> DataFrame:
-    """The cleansed rows of some raw rows: per event id the last delivery, listing all of them."""
-    deliveries = project(raw, "*", paths=f"array({SOURCE_PATH})", offsets="array(offset_id)")
+def cleanse_deliveries(
+    raw: DataFrame, stream: Stream, run_time: datetime, key_sizes: DataFrame | None = None
+) -> DataFrame:
+    """The cleansed rows of some raw rows: per event id the last delivery, listing all of them.
+
+    `key_sizes` may give each event id's `n_rows`, if they are known already.
+    """
     events = fold_per_key(
-        deliveries, ["event_id"], ["offset_id"], sets=["paths", "offsets"], ascending=False
+        project(raw, "*", paths=f"array({SOURCE_PATH})", offsets="array(offset_id)"),
+        ["event_id"],
+        ["offset_id"],
+        sets=["paths", "offsets"],
+        ascending=False,
+        key_sizes=key_sizes,
     )
     return project(
         with_keyed_payload(events, stream),

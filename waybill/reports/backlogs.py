@@ -11,7 +11,14 @@ from waybill.functions.times import utc_day
 from waybill.operators.folding import latest_per_key
 from waybill.operators.frames import aggregate, local_frame, project, union_all
 from waybill.operators.ordering import scan_in_order, total_before
-from waybill.plans.batches import Job, Progress, cleanse_counts, curate_counts, number_backlogs
+from waybill.plans.batches import (
+    Job,
+    Progress,
+    cleanse_counts,
+    curate_counts,
+    deliveries_per_event,
+    number_backlogs,
+)
 from waybill.plans.events import BY_OFFSET, typed_events
 from waybill.streams import PRODUCTS
 from waybill.tables import ROOT_KEY, SOURCE_PATH
@@ -60,7 +67,8 @@ def planned_cleanse_batches(sources: Sources, progress: Progress, batch_size: in
         job: rows.select(job.offset, "event_id")
         for job, rows in _backlogs(sources, progress).items()
     }
-    return _as_history(cleanse_counts(number_backlogs(backlogs, batch_size).rows, _BATCH), progress)
+    events = deliveries_per_event(number_backlogs(backlogs, batch_size).rows, _BATCH)
+    return _as_history(cleanse_counts(events, _BATCH), progress)
 
 
 def planned_curate_batches(sources: Sources, progress: Progress, batch_size: int) -> DataFrame:

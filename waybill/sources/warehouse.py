@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waybill.functions.times import utc_day
 from waybill.operators.frames import local_frame, project, union_all
 from waybill.operators.lookups import key_set, looked_up, matching
-from waybill.operators.sizing import is_small, partitions_to_fill_cores
+from waybill.operators.sizing import is_small, partitions_to_fill_cores, unsplit_if_small
 from waybill.session import concurrently
 from waybill.sources.file_layout import parquet_options
 from waybill.sources.storage import Storage
@@ -110,7 +110,8 @@ class Snapshot:
         """The greatest value of each of these integer expressions, 0 where there is none."""
         if not self.has_files(table):
             return (0,) * len(columns)
-        [maxima] = self.read(table).selectExpr(*(f"nvl(max({c}), 0)" for c in columns)).collect()
+        rows = unsplit_if_small(self.read(table))
+        [maxima] = rows.selectExpr(*(f"nvl(max({column}), 0)" for column in columns)).collect()
         return tuple(maxima)
 
     def _scan(self, table: Table, files: Sequence[DataFile]) -> DataFrame:
