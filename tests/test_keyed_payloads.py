@@ -17,7 +17,9 @@ from waybill.streams import STATUS, STREAMS
 LINE = '{"product_id": "p1", "product_quantity": 4.0}'
 DATA = f'"shipment_business_id": "s\\"1", "status": "start", "products": [{LINE}, {LINE}]'
 
-EXTREMES = f'"trace_uuid": "-1", "big": {"1234567" * 6}8, "far": [1e400, -1E-400], "half": "\\ud800"'
+EXTREMES = (
+    f'"trace_uuid": "-1", "big": {"1234567" * 6}8, "far": [1e400, -1E-400], "half": "\\ud800"'
+)
 OVERSIZED = f'"digits": {"7" * 1001}, "{"n" * 60_000}": "{"v" * 60_000}"'
 
 TRICKY_PAYLOADS = [

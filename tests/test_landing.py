@@ -79,7 +79,8 @@ def test_draining_moves_loaded_files_and_still_finds_late_ones(spark, warehouse,
     deliver(tmp_path, [FIRST | {"content": "sent again"}])
     assert retire_files(warehouse, landing.list_landing_files(spark, root), root, at(1)) == 0
     assert drain_landing_folder(warehouse, root, at(2)).n_processed == 1
-    found = rows_of(read_all_locations(spark, root), "file_path", "content", "location", "retired_at")
+    everywhere = read_all_locations(spark, root)
+    found = rows_of(everywhere, "file_path", "content", "location", "retired_at")
     assert set(found) == {
         (FIRST["file_path"], FIRST["content"], "archive", at(1)),
         (FIRST["file_path"], "sent again", "archive", at(2)),
@@ -103,7 +104,8 @@ def test_tasks_follow_the_listed_bytes(spark):
 
 def test_valid_files_beyond_the_parsers_limits_reach_the_curated_layer(spark, warehouse):
     name = "n" * 60_000
-    valid = {"note": f'"note": "{"x" * 21_000_000}"', "number": f'"n": {"9" * 1001}', "name": f'"{name}": 1'}
+    note, number = "x" * 21_000_000, "9" * 1001
+    valid = {"note": f'"note": "{note}"', "number": f'"n": {number}', "name": f'"{name}": 1'}
     broken = {"tab": f'"{name}\t": 1', "quotes": f"\"{name}\": 'x'", "nan": f'"{name}": NaN'}
     files = [products_file(kind, kind, kind, {kind: 1}) for kind in valid | broken]
     for file, member in zip(files, (valid | broken).values()):

@@ -46,7 +46,8 @@ def test_reports_are_the_same_with_lineage_rows_on_or_off(spark, tmp_path, by_mo
             run_pipeline(warehouse, as_frame(spark, files), stages=STAGES[: 3 - by_models])
             if by_models:
                 build_models(warehouse, at(20))
-        found = [rows_of(query(spark, warehouse.root)) for query in (lineage_by_source_file, merge_lineage_lists)]
+        queries = (lineage_by_source_file, merge_lineage_lists)
+        found = [rows_of(query(spark, warehouse.root)) for query in queries]
         if by_models:
             build_models(warehouse, at(21), [STATUS.staged], full_refresh=True)
         return found, sum(warehouse.read(stream.lineage).count() for stream in STREAMS)

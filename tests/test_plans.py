@@ -102,4 +102,5 @@ def test_product_winners_are_chosen_without_their_lists(session, folder):
 
 
 def test_allocations_are_compared_within_their_rows(session, folder):
-    assert not re.search("Exchange.*product_id", plan_of(QUERIES["allocation_changes"](session, folder)))
+    plan = plan_of(QUERIES["allocation_changes"](session, folder))
+    assert not re.search("Exchange.*product_id", plan)

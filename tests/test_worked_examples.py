@@ -12,6 +12,7 @@ from waybill.jobs.models import build_models
 from waybill.jobs.pipeline import STAGES, run_pipeline
 from waybill.operators.frames import local_frame
 from waybill.queries import analytics, modelling, operations
+from waybill.streams import STATUS
 from waybill.tables import CUR_PRODUCT, CUR_SHIPMENT, CUR_STATUS, RAW_STATUS, RUN_HISTORY
 
 
@@ -23,7 +24,7 @@ def fill(warehouse, table, columns, rows):
 
 def fill_statuses(warehouse, rows, written_at=0):
     columns = "shipment_uuid shipment_status shipment_status_tmst meta_update_tmst"
-    timed = [(s, status, None if hour is None else at(hour), at(written_at)) for s, status, hour in rows]
+    timed = [(*row, None if hour is None else at(hour), at(written_at)) for *row, hour in rows]
     fill(warehouse, CUR_STATUS, columns, timed)
 
 
@@ -34,19 +35,26 @@ def cleanse(warehouse, files):
 def test_ties_between_a_stored_header_and_new_events(spark, warehouse):
     # The status offsets are 1 to 5. The stored mark is 1, so the first event is not new.
     statuses = ["taken", "low offset", "no offset", "timeless", "two names"]
+    allocated = ["taken", "full tie", "two names"]
     cleanse(
         warehouse,
         [
             *(status_file(str(n), f"e{n}", name, hour=5) for n, name in enumerate(statuses)),
             status_file("5", "e5", "two names", "cancel", hour=5, kind="return"),
-            *(products_file(name, name, name, {}, hour=5) for name in ("taken", "full tie", "two names")),
+            *(products_file(name, name, name, {}, hour=5) for name in allocated),
         ],
     )
-    stored = [("taken", 5, 1), ("low offset", 5, 1), ("no offset", 5, None), ("timeless", None, 1), ("full tie", 5, None)]
+    stored = [
+        ("taken", 5, 1),
+        ("low offset", 5, 1),
+        ("no offset", 5, None),
+        ("timeless", None, 1),
+        ("full tie", 5, None),
+    ]
     fill(
         warehouse,
         CUR_SHIPMENT,
-        "shipment_uuid shipment_business_id shipment_type meta_source_tmst meta_latest_ss_offset_id",
+        f"shipment_uuid shipment_business_id shipment_type meta_source_tmst {STATUS.header_offset}",
         [(key(name), name, "stored", hour and at(hour), offset) for name, hour, offset in stored],
     )
     merged = modelling.merge_header_model(spark, warehouse.root)
@@ -92,7 +100,8 @@ def test_streaks_of_failures(spark, warehouse):
         (5, "a", "failed", 4, "open"),
     ]
     columns = "history_id job_name status started_at finished_at error_message"
-    fill(warehouse, RUN_HISTORY, columns, [(*b[:3], at(b[3]), at(b[3] + 0.5), b[4]) for b in batches])
+    timed = [(*batch, at(hour), at(hour + 0.5), error) for *batch, hour, error in batches]
+    fill(warehouse, RUN_HISTORY, columns, timed)
     assert rows_of(operations.failure_recovery(spark, warehouse.root)) == [
         (5, "a", 1, at(4.5), "open", None, None),
         (7, "a", 2, at(1.5), None, at(3.5), 7200.0),
@@ -103,7 +112,8 @@ def test_coverage_of_source_rows_by_batches(spark, warehouse):
     job = "cleanse_shipment_status_dev"
     fill(warehouse, RAW_STATUS, "offset_id meta_insert_tmst", [(n, at(1)) for n in range(1, 11)])
     ranges = [(0, 3), (2, 4), (6, 8), (6, 5), (4, None)]
-    batches = [*((job, "success", *r) for r in ranges), (job, "failed", 4, 10), ("other", "success", 0, 10)]
+    batches = [(job, "success", *bounds) for bounds in ranges]
+    batches += [(job, "failed", 4, 10), ("other", "success", 0, 10)]
     fill(warehouse, RUN_HISTORY, "job_name status from_id_exclusive to_id_inclusive", batches)
     assert rows_of(operations.batch_coverage_audit(spark, warehouse.root)) == [
         (job, DAY, "missed", 2, 5, 6),
@@ -139,8 +149,10 @@ def test_anomalies_of_a_life_cycle(spark, warehouse):
     }
     fill(warehouse, CUR_SHIPMENT, "shipment_uuid", [(name,) for name in lives])
     fill(warehouse, CUR_PRODUCT, "shipment_uuid", [(name,) for name in list(lives)[:-1]])
-    fill_statuses(warehouse, [(name, *step) for name in lives for step in lives[name]], written_at=400)
-    assert rows_of(analytics.lifecycle_anomalies(spark, warehouse.root), "shipment_uuid", "anomaly") == [
+    steps = [(name, *step) for name in lives for step in lives[name]]
+    fill_statuses(warehouse, steps, written_at=400)
+    anomalies = analytics.lifecycle_anomalies(spark, warehouse.root)
+    assert rows_of(anomalies, "shipment_uuid", "anomaly") == [
         ("late and bare", "overdue"),
         ("late and bare", "started_without_products"),
         ("reversed", "complete_before_start"),

@@ -188,7 +188,8 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 def _streams(names: Sequence[str], args: Namespace) -> tuple[Stream, ...]:
     changed: dict[str, Stream] = {}
-    for formats, change in ((args.new_formats, Stream.reformatted), (args.formats, Stream.tightened)):
+    changes = {Stream.reformatted: args.new_formats, Stream.tightened: args.formats}
+    for change, formats in changes.items():
         for name, schema_file in formats:
             [stream] = in_processing_order([changed.get(name, name)])
             changed[name] = change(stream, _read_json(schema_file))

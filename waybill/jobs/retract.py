@@ -77,7 +77,8 @@ def _curate_again(
     run_time: datetime,
 ) -> None:
     def events_of(stream: Stream, chosen: DataFrame) -> DataFrame:
-        return materialize(divert_lineage(transaction, matching(all_events[stream], chosen), stream))
+        theirs = matching(all_events[stream], chosen)
+        return materialize(divert_lineage(transaction, theirs, stream))
 
     def start_over(stream: Stream) -> DataFrame:
         if transaction.has_files(stream.lineage):

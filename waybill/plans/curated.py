@@ -44,7 +44,7 @@ BY_EVENT_TIME = ("event_tmst", f"{EVENT_TYPE_LIST} = {literal(STATUS.name)}", "-
 _HEADER_OFFSETS = [stream.header_offset for stream in STREAMS]
 # So much of one shipment's product rows is put together in one task.
 BYTES_PER_SHARD = 32 * 2**20
-_LINE_SOURCES = (ROOT_KEY, LATEST_PATH, EVENT_TYPE_LIST, "event_tmst", *BY_OFFSET, "lines", "n_shards")
+_LINE_SOURCES = (ROOT_KEY, LATEST_PATH, EVENT_TYPE_LIST, "event_tmst", *BY_OFFSET, "lines")
 _WRITE_TIMES = {
     "meta_insert_tmst": "old.meta_insert_tmst",
     "meta_update_tmst": "new.meta_update_tmst",
@@ -124,8 +124,9 @@ def product_rows(
     their copies will fill.
     """
     copied_bytes = f"bigint(size(lines)) * octet_length({PATH_LIST})"
-    sharded = project(latest, "*", n_shards=f"int(nvl({copied_bytes}, 0) DIV {BYTES_PER_SHARD} + 1)")
-    lines = product_lines(sharded.select(*dict.fromkeys([*_LINE_SOURCES, *order])))
+    n_shards = f"int(nvl({copied_bytes}, 0) DIV {BYTES_PER_SHARD} + 1)"
+    sharded = project(latest, "*", n_shards=n_shards)
+    lines = product_lines(sharded.select(*dict.fromkeys([*_LINE_SOURCES, *order, "n_shards"])))
     contenders = lines if keys is None else matching(lines, keys)
     winners = latest_per_key(contenders, [PRODUCT_KEY], [*order, "line_no"])
     lists = project(sharded, ROOT_KEY, PATH_LIST, shard="explode(sequence(0, n_shards - 1))")

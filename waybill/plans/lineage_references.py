@@ -58,4 +58,5 @@ def referenced_files(rows: DataFrame, lineage_rows: DataFrame) -> DataFrame:
         stretch=f"raw_offset_id DIV {_STRETCH}",
     )
     met = project(ranges, "*", stretch=stretches).join(files, ["series", "stretch"])
-    return met.where("raw_offset_id BETWEEN first_offset AND last_offset").select(*kept, "file_path")
+    within = met.where("raw_offset_id BETWEEN first_offset AND last_offset")
+    return within.select(*kept, "file_path")

@@ -194,7 +194,12 @@ CURATED = (CUR_SHIPMENT, CUR_PRODUCT, CUR_STATUS)
 UNLISTED_SHIPMENTS = Table(
     "unlisted_shipments", {"shipment_business_id": "string"}, ("shipment_business_id",)
 )
-_LINEAGE = {ROOT_KEY: "string", "raw_offset_id": "bigint", SOURCE_PATH: "string", "series": "string"}
+_LINEAGE = {
+    ROOT_KEY: "string",
+    "raw_offset_id": "bigint",
+    SOURCE_PATH: "string",
+    "series": "string",
+}
 LINEAGE_STATUS = Table("lineage_shipment_status", _LINEAGE, ("raw_offset_id", SOURCE_PATH))
 LINEAGE_PRODUCTS = Table("lineage_shipment_products", _LINEAGE, ("raw_offset_id", SOURCE_PATH))
 
