@@ -34,7 +34,7 @@ SURVIVORS = {
 
 
 @pytest.mark.parametrize(("rows", "expected"), [(ROWS, SURVIVORS), ([], {})], ids=["odd", "empty"])
-def test_the_sequences_hold_just_the_cleaned_survivors(spark, byte_tokenizer, tmp_path, rows, expected):
+def test_sequences_hold_just_the_cleaned_survivors(spark, byte_tokenizer, tmp_path, rows, expected):
     documents = documents_of(spark, [(*row, "xx") for row in rows])
     documents.write.parquet(str(tmp_path / "documents.parquet"))
     ids = defaultdict(list)

@@ -25,7 +25,8 @@ def model(spark):
 def test_backpropagation_agrees_with_finite_differences():
     random = np.random.default_rng(0)
     network = byte_gru.Network(*(part.astype(float) for part in byte_gru.new_network(3, 4, random)))
-    windows, labels = byte_gru.windows_of(Ragged(random.integers(3, size=110), np.array([9, 70, 31])))
+    texts = Ragged(random.integers(3, size=110), np.array([9, 70, 31]))
+    windows, labels = byte_gru.windows_of(texts)
     is_text = windows != byte_gru.PADDING
 
     def loss():
@@ -58,9 +59,11 @@ def test_the_whole_text_counts(spark, model):
 
 
 def test_mixed_and_letterless_texts_are_rejected(spark, model):
-    mixed = " ".join(prose(1, 400, letters).encode()[:1000].decode(errors="ignore") for letters in ALPHABETS.values())
-    documents = documents_of(spark, [(1, prose(1, 50)), (2, mixed), (3, "42"), (4, None), (None, "a")])
-    assert sorted_rows(keep_identified(documents, model)) == sorted_rows(documents.where("doc_id = 1"))
+    thirds = (prose(1, 400, letters).encode()[:1000] for letters in ALPHABETS.values())
+    mixed = b" ".join(thirds).decode(errors="ignore")
+    rows = [(1, prose(1, 50)), (2, mixed), (3, "42"), (4, None), (None, "a")]
+    documents = documents_of(spark, rows)
+    assert keep_identified(documents, model).collect() == documents.where("doc_id = 1").collect()
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "some words"), (2, None)]], ids=["empty", "unlabelled"])

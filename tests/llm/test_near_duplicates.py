@@ -59,7 +59,8 @@ def test_a_pair_right_at_the_threshold_is_linked_and_whole_rows_stay(spark):
     words = prose(4, 104).split()
     rows = [(1, " ".join(words)), (2, " ".join(words[:84])), (3, " ".join(words[21:])), (4, None)]
     documents = documents_of(spark, rows)
-    assert sorted_rows(drop_near_duplicates(documents)) == sorted_rows(documents.where("doc_id != 2"))
+    kept = drop_near_duplicates(documents)
+    assert sorted_rows(kept) == sorted_rows(documents.where("doc_id != 2"))
 
 
 def test_an_empty_table_has_no_components(spark):

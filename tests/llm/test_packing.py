@@ -73,8 +73,9 @@ def test_every_id_lies_in_exactly_one_piece(spark, byte_tokenizer):
 
 def test_partitioning_does_not_change_the_sequences(spark, byte_tokenizer):
     rows = [(doc_id, prose(doc_id, 5 + doc_id)) for doc_id in range(60)]
+    options = {"end_id": 1, "capacity": 128, "documents_per_stream": 25}
     one, other = (
-        pack_documents(documents_of(spark, rows, n), byte_tokenizer, 1, 128, documents_per_stream=25)
+        pack_documents(documents_of(spark, rows, n), byte_tokenizer, **options)
         for n in (1, 5)
     )
     assert sorted_rows(one) == sorted_rows(other)

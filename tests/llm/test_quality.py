@@ -71,7 +71,8 @@ def test_odd_rows_and_odd_labels_give_scores(spark):
     labels = [(n, int(n < 200)) for n, _ in good + junk] + [(1, None), (None, 1), (2, 7), (999, 0)]
     documents = documents_of(spark, ODD_ROWS + good + junk)
     found = score_quality(documents, spark.createDataFrame(labels, LABELS)).collect()
-    assert sorted(row.doc_id for row in found) == sorted(n for n, _ in IDENTIFIED_ODD_ROWS + good + junk)
+    expected_ids = sorted(doc_id for doc_id, _ in IDENTIFIED_ODD_ROWS + good + junk)
+    assert sorted(row.doc_id for row in found) == expected_ids
     scores = {row.doc_id: row.score for row in found}
     assert scores[1] == scores[2] and all(0 <= score <= 1 for score in scores.values())
     assert all(row.predicted == (row.doc_id < 200) for row in found if 100 <= row.doc_id < 230)
@@ -83,7 +84,8 @@ def test_odd_rows_and_odd_labels_give_scores(spark):
     ids=["empty", "no labels", "one class"],
 )
 def test_without_two_classes_the_score_is_the_smoothed_share(spark, rows, labels, expected):
-    found = score_quality(documents_of(spark, rows), spark.createDataFrame(labels, LABELS)).collect()
+    labelled = spark.createDataFrame(labels, LABELS)
+    found = score_quality(documents_of(spark, rows), labelled).collect()
     assert [row.score for row in found] == pytest.approx(expected)
     assert all(row.predicted == 1 for row in found)
 
@@ -92,5 +94,6 @@ def test_the_query_is_right_on_held_out_documents(spark, corpus, corpus_folder):
     truth = dict(corpus.sql("SELECT doc_id, quality FROM labels").fetchall())
     found = queries.quality_scores(spark, corpus_folder).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in found)
-    judged = [row.predicted == truth[row.doc_id] for row in found if row.held_out and row.doc_id in truth]
+    unseen = [row for row in found if row.held_out and row.doc_id in truth]
+    judged = [row.predicted == truth[row.doc_id] for row in unseen]
     assert np.mean(judged) > 0.95

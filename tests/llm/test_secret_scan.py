@@ -109,8 +109,9 @@ def test_a_query_never_rules_out_a_match():
 def test_the_query_is_native_and_lists_every_span(spark, corpus_folder, corpus_rows):
     result = queries.secret_spans(spark, corpus_folder)
     found = {row.doc_id: row for row in result.collect()}
-    assert not re.search("Python|Arrow|Pandas", result._jdf.queryExecution().executedPlan().toString())
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Arrow|Pandas", plan)
     for doc_id, text in corpus_rows:
         spans = plain_spans(text)
-        assert found[doc_id].spans == ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        assert found[doc_id].spans == ",".join(":".join(map(str, span)) for span in spans)
         assert found[doc_id].n_assign == sum(kind == "assign" for kind, _, _ in spans)

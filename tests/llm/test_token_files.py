@@ -45,7 +45,7 @@ def test_remembering_words_changes_no_id(request, name):
     check()
 
 
-@pytest.mark.parametrize("counts", [[1, 1, 2, 3, 5, 8], [4, 4, 4, 4, 4], [1, 900], [1, 3, 9, 27, 81]])
+@pytest.mark.parametrize("counts", [[1, 1, 2, 3, 5, 8], [4] * 5, [1, 900], [1, 3, 9, 27, 81]])
 @pytest.mark.parametrize("max_bits", [3, 5])
 def test_code_lengths_are_the_best_within_the_limit(counts, max_bits):
     lengths = code_lengths(np.array([0, *counts]), max_bits).tolist()
@@ -76,9 +76,10 @@ def test_each_block_decodes_alone_from_its_checkpoint():
         assert block.values.tolist() == ids[100 * number :][:100].tolist()
 
 
-@pytest.mark.parametrize("rows", [ODD_ROWS, [(1, None), (2, "")], []], ids=["odd", "one id", "empty"])
+@pytest.mark.parametrize("rows", [ODD_ROWS, [(1, None), (2, "")], []], ids=["odd", "ends", "empty"])
 def test_files_hold_all_ids_in_order(spark, byte_tokenizer, tmp_path, rows):
-    write_token_files(documents_of(spark, rows), byte_tokenizer, str(tmp_path), 0, ids_per_file=40_000)
+    documents = documents_of(spark, rows)
+    write_token_files(documents, byte_tokenizer, str(tmp_path), end_id=0, ids_per_file=40_000)
     identified = [(doc_id, text or "") for doc_id, text in rows if doc_id is not None]
     expected = list(expected_rows(identified, byte_tokenizer))
     assert sorted(map(tuple, read_token_files(spark, str(tmp_path)).collect())) == expected
@@ -89,5 +90,6 @@ def test_files_hold_all_ids_in_order(spark, byte_tokenizer, tmp_path, rows):
 
 
 def test_the_query_gives_places_and_checksums(spark, byte_tokenizer, corpus_folder, corpus_rows):
-    expected = [(*row[:3], zlib.crc32(row[3])) for row in expected_rows(corpus_rows, byte_tokenizer)]
+    encoded = expected_rows(corpus_rows, byte_tokenizer)
+    expected = [(*place, zlib.crc32(ids)) for *place, ids in encoded]
     assert sorted(map(tuple, queries.token_file_index(spark, corpus_folder).collect())) == expected

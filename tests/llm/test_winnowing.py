@@ -20,7 +20,8 @@ def test_each_window_gives_its_rightmost_minimum(width):
     values = np.random.default_rng(width).integers(5, size=COUNTS.sum(), dtype=np.uint64) << 40
     hashes = Ragged(values, COUNTS)
     chosen, positions = window_minima(hashes, width)
-    for row, found, places in zip(hashes.rows(), chosen.rows(), Ragged(positions, chosen.counts).rows()):
+    positions = Ragged(positions, chosen.counts)
+    for row, found, places in zip(hashes.rows(), chosen.rows(), positions.rows()):
         windows = [range(len(row))[at : at + width] for at in range(max(len(row) - width + 1, 1))]
         expected = {min(window, key=lambda at: (row[at], -at)) for window in windows if window}
         assert places.tolist() == sorted(expected) and (found == row[places]).all()

@@ -1,6 +1,8 @@
 """What the two duplicate queries return, stated directly in DuckDB's SQL, to test them against."""
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 EXACT_DUPLICATES_SQL = f"""
 SELECT
@@ -20,7 +22,8 @@ worded AS (
 ),
 shingles AS (
     SELECT DISTINCT doc_id, unnest([
-        array_to_string(words[i:i + 2], ' ') FOR i IN generate_series(1, greatest(len(words) - 2, 1))
+        array_to_string(words[i:i + 2], ' ')
+        FOR i IN generate_series(1, greatest(len(words) - 2, 1))
     ]) AS shingle
     FROM worded WHERE len(words) > 0
 ),

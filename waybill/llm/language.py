@@ -88,7 +88,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return texts_of(documents).select("doc_id", guess).select("doc_id", "guess.*")
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5
+) -> DataFrame:
     """The rows, with all their columns, in which one language reaches a positive `min_score`.
 
     A model that learned nothing cannot judge, and rejects only the texts without a letter.

@@ -5,8 +5,8 @@ Pairs never become rows, so a family of a million near copies costs about a mill
 1. Documents with the same shingle set are represented by one of them.
 2. Each shared band bucket joins the *neighbourhood* of its most central member. The buckets of a
    family thus merge, and a set is shipped once or twice and not once per band.
-3. A neighbourhood is cut into tiles of bounded size, each with a copy of the centre. A task compares
-   the sets of a tile, skips those it has already connected, and returns only a spanning forest.
+3. A neighbourhood is cut into tiles of bounded size, each with a copy of the centre. A task
+   compares a tile's sets, skips those it has already connected, and returns a spanning forest.
 4. Where a neighbourhood has several tiles, each member outside its largest component is then
    compared with all the others, tile by tile, unless its own shingles rule out any link.
 """
@@ -71,10 +71,10 @@ def near_duplicate_groups(
         parents = least_connected(stored(_links(tiles, sets, min_percent).union(parents)))
 
     labels = stored(_labelled(representatives.select("doc_id", "set_digest", "n_copies"), parents))
-    columns = ["doc_id", "n_shingles"]
     linkable = salted_join(
-        worded.select(*columns, "set_digest"), labels.drop("doc_id"), ["set_digest"], sizes="n_copies"
+        worded.drop("buckets"), labels.drop("doc_id"), ["set_digest"], sizes="n_copies"
     )
+    columns = ["doc_id", "n_shingles"]
     wordless = project(signed.where("n_shingles = 0"), *columns, component_id="doc_id")
     everyone = linkable.select(*columns, "component_id").union(wordless)
     return project(everyone, "*", kept="doc_id = component_id")
@@ -103,7 +103,8 @@ def spanning_links(
     components, links = components.copy(), []
     for probe, own in zip(np.flatnonzero(is_probe), shared.rows()):
         needed = -(-min_percent * (sets.counts + sets.counts[probe]) // (100 + min_percent))
-        may_link = (components != components[probe]) & (np.minimum(shared.counts, len(own)) >= needed)
+        could_reach = np.minimum(shared.counts, len(own)) >= needed
+        may_link = could_reach & (components != components[probe])
         may_link[:probe] = False
         if may_link.any():
             others = np.flatnonzero(may_link)
@@ -143,11 +144,15 @@ def _sets(texts: DataFrame, shingle_words: int) -> DataFrame:
 def _neighbourhoods(representatives: DataFrame, tile_shingles: int) -> DataFrame:
     """Each `centre` with the `doc_id` and `weight` of every member, and its number of blocks."""
     placed = project(
-        representatives, "doc_id", weight=f"n_shingles + {_MEMBER_WEIGHT}", bucket="explode(buckets)"
+        representatives,
+        "doc_id",
+        weight=f"n_shingles + {_MEMBER_WEIGHT}",
+        bucket="explode(buckets)",
     )
     sizes = stored(aggregate(placed, ["bucket"], size="count(*)").where("size > 1"))
     sharing = salted_join(placed, sizes, ["bucket"], sizes="size")
-    ranked = stored(project(sharing, "* EXCEPT (size)", mates="sum(size) OVER (PARTITION BY doc_id)"))
+    mates = "sum(size) OVER (PARTITION BY doc_id)"
+    ranked = stored(project(sharing, "* EXCEPT (size)", mates=mates))
     centres = stored(
         aggregate(ranked, ["bucket"], centre="max(struct(mates, doc_id)).doc_id", size="count(*)")
     )
@@ -188,7 +193,8 @@ def _tiles_across(
         n_blocks=_n_blocks("total", tile_shingles),
         n_probe_blocks=f"int(ceil((sum(total) - max(total)) / {tile_shingles}))",
     )
-    planned = salted_join(labelled, stored(plans.where("n_probe_blocks > 0")), ["centre"], sizes="size")
+    with_strays = stored(plans.where("n_probe_blocks > 0"))
+    planned = salted_join(labelled, with_strays, ["centre"], sizes="size")
     columns = ["centre", "doc_id", "component_id"]
     probes = project(
         planned.where("component_id != main"),
@@ -221,7 +227,8 @@ def _loners(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
 
 def _links(tiles: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("is_probe", "descending"), ("follows", "ascending"), ("doc_id", "ascending")])
+        order = [("is_probe", "descending"), ("follows", "ascending"), ("doc_id", "ascending")]
+        tile = tile.sort_by(order)
         links = spanning_links(
             Ragged.of_lists(tile["shingles"]),
             tile["component_id"].to_numpy(),

@@ -68,7 +68,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write Huffman-coded token files, and give each document's place and checksum from them."""
     files = scratch_folder(spark, "tokens")
-    write_token_files(read_documents(spark, folder), read_tokenizer(BYTE_TOKENIZER), files, end_id=0)
+    tokenizer = read_tokenizer(BYTE_TOKENIZER)
+    write_token_files(read_documents(spark, folder), tokenizer, files, end_id=0)
     decoded = read_token_files(spark, files)
     return project(decoded, "doc_id", "start", "n_tokens", ids_crc32="crc32(ids)")
 
@@ -91,7 +92,13 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
     pieces = pack_documents(read_documents(spark, folder), read_tokenizer(BYTE_TOKENIZER), end_id=1)
     return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+        "doc_id",
+        "start",
+        "length",
+        "crc32(ids) AS ids_crc32",
+        "doc_tokens",
+        "sequence_id",
+        "offset",
     )
 
 

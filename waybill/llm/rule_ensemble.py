@@ -151,7 +151,8 @@ def _boosted_rules(
             ordered = {name: orders[name][inside[orders[name]]] for name in allowed}
             split = _best_split(features, ordered, errors, variances) if len(path) < depth else None
             if split is None:
-                odds[inside] += _LEARNING_RATE * errors[inside].sum() / (variances[inside].sum() + 1)
+                newton_step = errors[inside].sum() / (variances[inside].sum() + 1)
+                odds[inside] += _LEARNING_RATE * newton_step
                 continue
             for side in (split, split._replace(above=False)):
                 nodes.append(((*path, side), inside & side.holds(features)))

@@ -85,7 +85,9 @@ def redact_secrets(
     return replace_spans(_scan(documents, rules, None), marker)
 
 
-def _scan(documents: DataFrame, rules: Sequence[SecretRule], postings: DataFrame | None) -> DataFrame:
+def _scan(
+    documents: DataFrame, rules: Sequence[SecretRule], postings: DataFrame | None
+) -> DataFrame:
     """Each document's `doc_id`, `text`, `spans` and `original` row."""
     queries = [trigram_query(rule.pattern) for rule in rules]
     indexed = {number: query for number, query in enumerate(queries) if query != ANYTHING}
@@ -126,7 +128,8 @@ def _matches(rule: SecretRule, number: int) -> str:
     strides = f"zip_with({gaps}, matched, (gap, hit) -> length(gap) + length(hit))"
     span = f"named_struct('start', ends[i] - length(matched[i]), 'rule', {number}, 'end', ends[i])"
     measured = f"regexp_extract_all(text, {pattern}, {rule.group})" if rule.group else "matched"
-    judged = f"transform({measured}, (hit, i) -> if(length(hit) >= {rule.min_length}, {span}, NULL))"
+    if_long_enough = f"if(length(hit) >= {rule.min_length}, {span}, NULL)"
+    judged = f"transform({measured}, (hit, i) -> {if_long_enough})"
     located = let("ends", running("{} + {}", strides), f"array_compact({judged})")
     all_matches = f"regexp_extract_all(text, {pattern}, 0)"
     return let("matched", all_matches, f"if(size(matched) = 0, array(), {located})")

@@ -49,7 +49,7 @@ def write_token_files(
 
     `tokenizer` is a JSON definition. The code comes from the counts of the ids over all documents.
     A null or empty text gives just the end id. A repeated row is written as often as it occurs.
-    Rows without an id and other columns are ignored, and an empty table gives a valid, empty folder.
+    Rows without an id and other columns are ignored, and an empty table gives a readable folder.
     """
     n_ids = max(end_id, *load_tokenizer(tokenizer).get_vocab().values()) + 1
     id_type = narrowest_id_type(n_ids - 1)
@@ -129,9 +129,11 @@ def _in_file_order(coded: DataFrame, sizes: DataFrame, n_files: int) -> DataFram
     """One sorted partition per file, with `start` from a running total within each file."""
     firsts = first_ids(sizes, n_files)
     file_no = range_number(firsts)
-    per_file = aggregate(project(sizes, "n_tokens", file_no=file_no), ["file_no"], n="sum(n_tokens)")
+    numbered = project(sizes, "n_tokens", file_no=file_no)
+    per_file = aggregate(numbered, ["file_no"], n="sum(n_tokens)")
     before_file = long_array([0, *accumulate(n for _, n in sorted(per_file.collect()))])
-    so_far = "sum(n_tokens) OVER (PARTITION BY file_no ORDER BY doc_id, bits ROWS UNBOUNDED PRECEDING)"
+    in_order = "PARTITION BY file_no ORDER BY doc_id, bits"
+    so_far = f"sum(n_tokens) OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
     files = project(coded, "*", file_no=file_no).repartitionById(max(len(firsts), 1), "file_no")
     start = f"{before_file}[file_no] + {so_far} - n_tokens AS start"
     return files.selectExpr("doc_id", start, "n_tokens", "checkpoints", "bits")
