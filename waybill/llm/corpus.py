@@ -13,12 +13,15 @@ from pyspark.sql.types import StructType
 
 from waybill.llm.ragged import portions
 from waybill.operators.lookups import key_set
-from waybill.session import scratch_folder
+from waybill.session import scratch_folder, session_settings
 
 # So much text keeps the arrays that are derived from it in the processor's cache.
 SLICE_BYTES = 2**18
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 # Rows may be huge, so the writer weighs its buffers from the first one on.
 _PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -96,18 +99,14 @@ def stored(*parts: DataFrame) -> DataFrame:
     """
     spark = parts[0].sparkSession
     folder = scratch_folder(spark, "table")
-    setting = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with session_settings(spark, _WHILE_STORING):
         for part in parts:
             part.write.options(**_PARQUET_OPTIONS).mode("append").parquet(folder)
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, setting)
     return spark.read.schema(parts[0].schema).parquet(folder)
 
 
 def training_sample(examples: DataFrame, share: Column, max_rows: int) -> pa.Table:
-    """About a `share` of the distinct examples, and never more than `max_rows`, on the driver.
+    """Collect about a `share` of the distinct examples, and never more than `max_rows`.
 
     They are chosen and ordered by a hash of their values, so neither partitioning nor ids matter.
     """

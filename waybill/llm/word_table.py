@@ -10,6 +10,7 @@ occurrence, which also tames the most frequent ones.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from waybill.functions.sql import literal
 from waybill.llm.corpus import arrow_schema_of, stored, texts_of
 from waybill.llm.ragged import Ragged, offsets_of, portions
-from waybill.llm.tokenizing import STOPS, encode_each, load_tokenizer
+from waybill.llm.tokenizing import STOPS, encode_each, load_tokenizer, narrowest_id_type
 from waybill.operators.frames import aggregate, project
 from waybill.operators.skew import salted_join
 
@@ -37,10 +38,11 @@ _WORDS_AT_ONCE = 2**17
 
 
 class WordIndex(NamedTuple):
-    """The stored `blocks` of a corpus, and the `table` of each `word`'s `ids`."""
+    """The stored `blocks` of a corpus, and the `table` of each `word`'s `ids` in an `id_type`."""
 
     blocks: DataFrame
     table: DataFrame
+    id_type: str
 
     def encode(self, part: int = 0, n_parts: int = 1) -> DataFrame:
         """`doc_id` and `ids` of the documents in one of `n_parts` parts of the corpus.
@@ -52,7 +54,7 @@ class WordIndex(NamedTuple):
         filled = salted_join(slots, self.table, ["word"], sizes="n_blocks")
         by_block = aggregate(filled, ["block_id"], filled="collect_list(struct(slot, ids))")
         complete = blocks.drop("words").join(by_block.hint("merge"), "block_id", "left")
-        return complete.mapInArrow(_ids_by_position, _ENCODED)
+        return complete.mapInArrow(partial(_ids_by_position, self.id_type), _ENCODED)
 
 
 def index_words(documents: DataFrame, tokenizer: str, block_words: int = 2**22) -> WordIndex:
@@ -65,18 +67,19 @@ def index_words(documents: DataFrame, tokenizer: str, block_words: int = 2**22)
     expected = probe.encode(_PROBE_TEXT, add_special_tokens=False).ids
     if encode_each(probe, _PROBE_WORDS).values.tolist() != expected:
         raise ValueError("this tokenizer does not encode words independently of each other")
+    id_type = narrowest_id_type(max(probe.get_vocab().values()))
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loaded = None
         for batch in batches:
             loaded = loaded or load_tokenizer(tokenizer)
-            ids = encode_each(loaded, batch["word"].to_pylist())
-            yield batch.append_column("ids", ids.to_binary())
+            ids, counts = encode_each(loaded, batch["word"].to_pylist())
+            yield batch.append_column("ids", Ragged(ids.astype(id_type), counts).to_binary())
 
     blocks = stored(_blocks(texts_of(documents), block_words))
     words = aggregate(project(blocks, word="explode(words)"), ["word"], n_blocks="count(*)")
     table = stored(words.mapInArrow(encode_words, "word string, n_blocks long, ids binary"))
-    return WordIndex(blocks, table)
+    return WordIndex(blocks, table, id_type)
 
 
 def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
@@ -91,52 +94,60 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """`doc_id`, `ids` and the `text` that the tokenizer decodes them to, special tokens included.
 
-    Ids are joined to the vocabulary, which is broadcast. That keeps the pieces of a row together
-    and in order, so they are put together again without a shuffle. Null `ids` count as empty, and
-    an id outside the vocabulary adds nothing to the text.
+    The distinct ids of each row are joined to the vocabulary, which is broadcast. That keeps a
+    row's pieces together, so they are laid out by position without a shuffle. Null `ids` count as
+    empty, and an id that is null or outside the vocabulary adds nothing to the text.
     """
-    has_decoder = load_tokenizer(tokenizer).decoder is not None
+    decoder = load_tokenizer(tokenizer).decoder
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = load_tokenizer(tokenizer).decoder if has_decoder else None
-        for batch in _whole_documents(batches):
-            firsts = np.flatnonzero(batch["opens"].is_valid().to_numpy(zero_copy_only=False))
-            pieces = _lists_without_nulls(batch["piece"], firsts)
+        for joined in _whole_documents(batches):
+            rows = joined["document"].drop_null()
+            pieces = _pieces_by_position(rows.field("ids"), joined)
             texts = (
                 pa.array([decoder.decode(row) for row in pieces.to_pylist()], pa.string())
                 if decoder
                 else pc.binary_join(pieces, " ")
             )
-            ids = _lists_without_nulls(batch["id"], firsts)
-            yield pa.record_batch({"doc_id": batch["opens"].take(firsts), "ids": ids, "text": texts})
+            yield pa.RecordBatch.from_struct_array(rows).append_column("text", texts)
 
-    tokens = encoded.where("doc_id IS NOT NULL").selectExpr(
-        "doc_id", "posexplode_outer(cast(ids AS array<int>)) AS (position, id)"
+    typed = project(
+        encoded.where("doc_id IS NOT NULL"),
+        doc_id="bigint(doc_id)",
+        ids="coalesce(cast(ids AS array<int>), array())",
     )
-    joined = tokens.join(F.broadcast(_vocabulary(encoded.sparkSession, tokenizer)), "id", "left")
-    marked = project(joined, "id", "piece", opens="if(position > 0, NULL, bigint(doc_id))")
+    used = typed.selectExpr("*", "posexplode_outer(array_distinct(ids)) AS (serial, id)")
+    joined = used.join(F.broadcast(_vocabulary(encoded.sparkSession, tokenizer)), "id", "left")
+    marked = project(joined, "id", "piece", document="if(serial > 0, NULL, struct(doc_id, ids))")
     return marked.mapInArrow(assemble, f"{_ENCODED}, text string")
 
 
 def _blocks(texts: DataFrame, block_words: int) -> DataFrame:
     schema = arrow_schema_of(_BLOCKS)
 
+    def block_of(serial: int, rows: pa.RecordBatch) -> pa.RecordBatch:
+        words, slots = _distinct_words(rows["words"].flatten())
+        block = {
+            "serial": [serial],
+            "doc_ids": [rows["doc_id"].to_numpy()],
+            "n_words": [pc.list_value_length(rows["words"]).to_numpy()],
+            "slots": [_compress(slots)],
+            "words": pa.ListArray.from_arrays([0, len(words)], words),
+        }
+        return pa.record_batch(block, schema)
+
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        serial = 0
+        serial, held, weight = 0, [], 0
         for batch in batches:
-            n_words = pc.list_value_length(batch["words"]).to_numpy()
-            n_blocks = int(n_words.sum()) // block_words + 1
-            for rows in portions(n_words, int(n_words.sum()) // n_blocks + 1):
-                words = batch["words"][rows].flatten().dictionary_encode()
-                block = {
-                    "serial": [serial],
-                    "doc_ids": [batch["doc_id"][rows].to_numpy()],
-                    "n_words": [n_words[rows]],
-                    "slots": [_compress(words.indices.to_numpy())],
-                    "words": pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary),
-                }
-                yield pa.record_batch(block, schema)
-                serial += 1
+            weights = pc.list_value_length(batch["words"]).to_numpy() + 1
+            for rows in portions(weights, min(block_words, _WORDS_AT_ONCE)):
+                held.append(batch[rows])
+                weight += weights[rows].sum()
+                if weight >= block_words:
+                    yield block_of(serial, pa.concat_batches(held))
+                    serial, held, weight = serial + 1, [], 0
+        if held:
+            yield block_of(serial, pa.concat_batches(held))
 
     split = project(texts, "doc_id", words=f"regexp_extract_all(text, {literal(_WORD)}, 0)")
     return project(
@@ -147,7 +158,17 @@ def _blocks(texts: DataFrame, block_words: int) -> DataFrame:
     )
 
 
-def _ids_by_position(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _distinct_words(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words and each occurrence's slot, in an order in which both compress well."""
+    coded = words.dictionary_encode()
+    rarity = -np.log2(np.bincount(coded.indices.to_numpy())).astype(int)
+    ranking = pa.table({"rarity": rarity, "word": coded.dictionary})
+    order = pc.sort_indices(ranking, [("rarity", "ascending"), ("word", "ascending")])
+    slot_of_code = np.argsort(order.to_numpy()).astype(np.int32)
+    return coded.dictionary.take(order), slot_of_code[coded.indices.to_numpy()]
+
+
+def _ids_by_position(id_type: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
         filled = block["filled"].flatten()
         by_slot = filled.field("ids").take(pc.sort_indices(filled.field("slot")))
@@ -156,9 +177,9 @@ def _ids_by_position(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         slots = _decompress(block["slots"][0].as_buffer(), int(first_words[-1]))
         for rows in portions(n_words, _WORDS_AT_ONCE):
             words = by_slot.take(slots[first_words[rows.start] : first_words[rows.stop]])
-            ids, ids_per_word = Ragged.of_bytes(words, "<i4")
-            n_ids = Ragged(ids_per_word, n_words[rows]).sums()
-            yield pa.record_batch({"doc_id": doc_ids[rows], "ids": Ragged(ids, n_ids).to_lists()})
+            ids, ids_per_word = Ragged.of_bytes(words, id_type)
+            by_row = Ragged(ids.astype(np.int32), Ragged(ids_per_word, n_words[rows]).sums())
+            yield pa.record_batch({"doc_id": doc_ids[rows], "ids": by_row.to_lists()})
 
 
 def _compress(slots: np.ndarray) -> bytes:
@@ -179,10 +200,10 @@ def _vocabulary(spark: SparkSession, tokenizer: str) -> DataFrame:
 
 
 def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches that begin where a document `opens`."""
+    """The same rows, in batches that begin with a row that carries a `document`."""
     held = []
     for batch in batches:
-        firsts = pc.indices_nonzero(batch["opens"].is_valid())
+        firsts = pc.indices_nonzero(batch["document"].is_valid())
         if held and len(firsts):
             last = firsts[-1].as_py()
             yield pa.concat_batches([*held, batch[:last]])
@@ -192,6 +213,8 @@ def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.concat_batches(held)
 
 
-def _lists_without_nulls(values: pa.Array, firsts: np.ndarray) -> pa.Array:
-    counts = np.add.reduceat(values.is_valid().to_numpy(zero_copy_only=False), firsts, dtype=int)
-    return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), values.drop_null())
+def _pieces_by_position(ids: pa.Array, joined: pa.RecordBatch) -> pa.Array:
+    pieces = joined["piece"].take(pc.index_in(ids.flatten(), joined["id"]))
+    is_known = pieces.is_valid().to_numpy(zero_copy_only=False)
+    offsets = offsets_of(Ragged(is_known, pc.list_value_length(ids).to_numpy()).sums())
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pieces.drop_null())
