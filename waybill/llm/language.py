@@ -37,7 +37,7 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of the rows that have a language and a letter.
 
-    The driver fits the network to at most `max_examples` distinct excerpts of `excerpt_chars`
+    The network is fitted locally, to at most `max_examples` distinct excerpts of `excerpt_chars`
     code points, which are drawn from anywhere in their texts and evenly from all languages.
     """
     labelled = documents.where("lang IS NOT NULL").select(

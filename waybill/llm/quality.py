@@ -17,8 +17,8 @@ def train_quality_model(
 ) -> RuleEnsemble:
     """Learn `labels.quality` from the rows of `text_statistics` with the same `doc_id`.
 
-    The driver fits the rules to at most `max_examples` distinct rows of statistics. Labels other
-    than 0 and 1, null among them, are ignored.
+    The rules are fitted locally, to at most `max_examples` distinct rows of statistics. Labels
+    other than 0 and 1, null among them, are ignored.
     """
     known = labels.selectExpr("doc_id", "try_cast(quality AS double) AS label")
     known = known.where("label IN (0, 1)")

@@ -109,7 +109,7 @@ def _tokenize(texts: DataFrame, tokenizer: str, end_id: int, id_type: str) -> Da
 
 
 def _count_ids(tokens: DataFrame, n_ids: int, id_type: str) -> np.ndarray:
-    """How often each id occurs. The driver receives one row per id of the vocabulary at most."""
+    """How often each id occurs. At most one row per id of the vocabulary is collected."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(n_ids, np.int64)
