@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 
 from waybill.functions.sql import literal
 from waybill.operators.frames import aggregate, project
-from waybill.session import materialize
+from waybill.operators.sizing import is_small
+from waybill.session import as_scratch_table, materialize
 
 
 @dataclass(frozen=True)
@@ -48,11 +49,13 @@ def number_rows(
     """
     ranged = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
     in_order = derive(ranged).sortWithinPartitions(group, *order)
-    sliced = materialize(
-        project(
-            in_order, "*", slice_no="spark_partition_id()", serial="monotonically_increasing_id()"
-        )
+    marked = project(
+        in_order, "*", slice_no="spark_partition_id()", serial="monotonically_increasing_id()"
     )
+    # Large results are read narrowly for the counts, and then group by group.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_large = not is_small(rows) or (slices or 0) > cores
+    sliced = as_scratch_table(marked, [group]) if is_large else materialize(marked)
     summaries = aggregate(sliced, [group, "slice_no"], size="count(*)", first="min(serial)")
 
     # The serials of a group are consecutive within a slice, so one shift makes them positions.

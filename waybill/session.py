@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -78,15 +78,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint(eager=True)
 
 
-def as_scratch_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but through Parquet files, from which the optimizer learns the true size.
+def as_scratch_table(rows: DataFrame, partitioned_by: Sequence[str] = ()) -> DataFrame:
+    """Like `materialize`, but through Parquet files, of which a reader opens only what it needs.
 
-    For loops. A checkpoint inherits its plan's estimated size, and each join multiplies that, so
-    that after a few passes planning stalls on numbers with thousands of digits.
+    The optimizer also learns the true size, which matters in loops: a checkpoint inherits its
+    plan's estimate, and each join multiplies that until planning stalls on the huge numbers.
     """
     folder = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    rows.write.partitionBy(*partitioned_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]], width: int = 8) -> list[T]:
