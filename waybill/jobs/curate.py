@@ -43,24 +43,22 @@ def _curate_batch(
     events = divert_lineage(transaction, typed_events(cleansed, stream), stream)
     if stream.name == STATUS.name:
         events, update_detail = materialize(events), _upsert_statuses
+        headers = curated.header_rows([events], run_time)
     else:
         events, update_detail = materialize(stage(reusable(events), [ROOT_KEY])), _replace_products
+        headers = curated.staged_header_rows(events, run_time)
     if events.isEmpty():
         return BatchCounts()
     counts, *_ = transaction.together(
         [
             lambda: collect_counts(curate_counts(unsplit_if_small(events), stream)),
-            partial(_upsert_headers, transaction, events, run_time),
+            partial(upsert_adding_lineage, transaction, CUR_SHIPMENT, headers),
             partial(update_detail, transaction, events, run_time),
         ]
     )
     return counts
 
 
-def _upsert_headers(transaction: Transaction, events: DataFrame, run_time: datetime) -> None:
-    upsert_adding_lineage(transaction, CUR_SHIPMENT, curated.header_rows([events], run_time))
-
-
 def _upsert_statuses(transaction: Transaction, events: DataFrame, run_time: datetime) -> None:
     rows = curated.status_rows(stage(events, CUR_STATUS.key), run_time)
     upsert_adding_lineage(transaction, CUR_STATUS, rows)

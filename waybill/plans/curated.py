@@ -63,19 +63,27 @@ def header_rows(
     The lists, sorted in the given direction, and the offset of each stream cover all its events.
     The extra column `winning_status_offset` is null unless a status event won.
     """
+    candidates = _header_candidates(union_all(events), rank=f"struct({', '.join(order)})")
+    totals = dict.fromkeys(_HEADER_OFFSETS, "max")
+    winners = stage(candidates, [ROOT_KEY], ["rank"], ascending=ascending, totals=totals)
+    return _as_headers(winners, run_time, ascending)
+
+
+def staged_header_rows(latest: DataFrame, run_time: datetime) -> DataFrame:
+    """Like `header_rows`, for events that are staged by shipment already: nothing is folded."""
+    return _as_headers(_header_candidates(latest), run_time, ascending=False)
+
+
+def _header_candidates(events: DataFrame, **more: str) -> DataFrame:
     offsets = {
         stream.header_offset: f"if({EVENT_TYPE_LIST} = {literal(stream.name)}, raw_offset_id, NULL)"
         for stream in STREAMS
     }
-    candidates = project(
-        union_all(events),
-        *EVENT_COLUMNS,
-        rank=f"struct({', '.join(order)})",
-        winning_status_offset=offsets[STATUS.header_offset],
-        **offsets,
-    )
-    totals = dict.fromkeys(offsets, "max")
-    winners = stage(candidates, [ROOT_KEY], ["rank"], ascending=ascending, totals=totals)
+    status_offset = offsets[STATUS.header_offset]
+    return project(events, *EVENT_COLUMNS, winning_status_offset=status_offset, **offsets, **more)
+
+
+def _as_headers(winners: DataFrame, run_time: datetime, ascending: bool) -> DataFrame:
     streams_seen = ", ".join(
         f"nvl2({stream.header_offset}, {literal(stream.name)}, NULL)"
         for stream in sorted(STREAMS, key=lambda stream: stream.name, reverse=not ascending)
