@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,7 @@ from waybill.session import scratch_folder, session_settings
 # So much text keeps the arrays that are derived from it in the processor's cache.
 SLICE_BYTES = 2**18
 
+_TASKS_PER_CORE = 16
 _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
@@ -105,6 +106,12 @@ def stored(*parts: DataFrame) -> DataFrame:
     return spark.read.schema(parts[0].schema).parquet(folder)
 
 
+def task_count(spark: SparkSession, amount: int, least: int, most: int) -> int:
+    """So many tasks that each gets `most` of an amount, or down to `least` to keep cores busy."""
+    enough = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return max(1, -(-amount // most), min(-(-amount // least), enough))
+
+
 def training_sample(examples: DataFrame, share: Column, max_rows: int) -> pa.Table:
     """Collect about a `share` of the distinct examples, and never more than `max_rows`.
 

@@ -1,6 +1,6 @@
 """Packing documents into training sequences by the sum-of-squares rule (Csirik et al., 2006).
 
-Documents are dealt by a hash of their id into streams of a bounded number, which also mixes their
+Documents are dealt by a hash of their id into streams of bounded length, which also mixes their
 sources. One task tokenizes a stream and packs it as it goes, so the texts are shuffled once and
 the result does not depend on how the input was partitioned.
 """
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.corpus import arrow_schema_of, in_slices, texts_of
+from waybill.llm.corpus import arrow_schema_of, in_slices, task_count, texts_of
 from waybill.llm.tokenizing import ENCODER_SLICE_BYTES, TextEncoder
 from waybill.operators.frames import aggregate, project
 
@@ -28,6 +28,7 @@ _PIECES = (
 )
 _ID_BYTES = 4
 _PIECES_PER_BATCH = 1024
+_STREAMS_PER_TASK = 32
 
 
 class Piece(NamedTuple):
@@ -159,7 +160,8 @@ def pack_documents(
     texts = texts_of(documents)
     n_streams = texts.count() // documents_per_stream + 1
     dealt = project(texts, "*", stream=f"int(pmod(xxhash64(doc_id), {n_streams}))")
-    streams = dealt.repartitionById(n_streams, "stream")
+    n_tasks = task_count(documents.sparkSession, n_streams, 1, _STREAMS_PER_TASK)
+    streams = dealt.repartitionById(n_tasks, "stream")
     in_order = streams.sortWithinPartitions("stream", F.xxhash64("doc_id"), "doc_id", "text")
     return in_order.mapInArrow(pack, _PIECES)
 

@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.llm.corpus import in_slices, map_slices, stored, texts_of
+from waybill.llm.corpus import in_slices, map_slices, stored, task_count, texts_of
 from waybill.llm.huffman import HuffmanCode, code_lengths
 from waybill.llm.id_ranges import first_ids, long_array, range_number
 from waybill.llm.ragged import Ragged
@@ -51,6 +51,7 @@ def write_token_files(
     A null or empty text gives just the end id. A repeated row is written as often as it occurs.
     Rows without an id and other columns are ignored, and an empty table gives a readable folder.
     """
+    spark = documents.sparkSession
     n_ids = max(end_id, *load_tokenizer(tokenizer).get_vocab().values()) + 1
     id_type = narrowest_id_type(n_ids - 1)
     tokens = stored(_tokenize(texts_of(documents), tokenizer, end_id, id_type))
@@ -69,11 +70,10 @@ def write_token_files(
 
     schema = "doc_id long, n_tokens long, checkpoints array<long>, bits binary"
     coded = map_slices(tokens, encode, schema, column="ids")
-    n_tokens, n_cores = int(counts.sum()), documents.sparkSession.sparkContext.defaultParallelism
-    n_files = 1 + max(n_tokens // ids_per_file, min(n_tokens // _IDS_WORTH_A_FILE, 4 * n_cores))
+    n_files = task_count(spark, int(counts.sum()), _IDS_WORTH_A_FILE, ids_per_file)
     _in_file_order(coded, tokens, n_files).write.parquet(f"{folder}/data", compression="none")
     header = {"lengths": lengths.tobytes(), "block_ids": block_ids}
-    header_row = local_frame(documents.sparkSession, [header], "lengths binary, block_ids int")
+    header_row = local_frame(spark, [header], "lengths binary, block_ids int")
     header_row.coalesce(1).write.parquet(f"{folder}/code")
 
 
