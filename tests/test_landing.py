@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
@@ -53,6 +54,27 @@ def test_files_of_any_name_age_and_size_are_taken_once(spark, warehouse, tmp_pat
     assert sorted(outcomes) == sorted([*accepted, (EMPTY["file_path"], "quarantine")])
 
 
+def test_a_running_stream_takes_and_retires_files_as_they_land(spark, warehouse, tmp_path):
+    feed = LandingFeed(warehouse, ingest_job([STATUS.reformatted({})]), str(tmp_path))
+    with ThreadPoolExecutor(1) as pool:
+        following = pool.submit(feed.follow, retire=True, poll_seconds=1)
+
+        def wait_for(condition):
+            deadline = time.monotonic() + 180
+            while not (condition() or following.done() or time.monotonic() > deadline):
+                time.sleep(0.1)
+
+        wait_for(lambda: spark.streams.active)
+        deliver(tmp_path / "outbox", [status_file("_late", "e1", "s1", kind="express")])
+        (tmp_path / "outbox" / "pending").rename(tmp_path / "pending")
+        wait_for(lambda: not any(tmp_path.glob("pending/**/*.json")))
+        for query in spark.streams.active:
+            query.stop()
+        following.result()
+    assert rows_of(warehouse.read(RAW_STATUS), "event_id") == [("e1",)]
+    assert [path.name for path in tmp_path.glob("archive/**/*.json")] == ["_late.json"]
+
+
 def test_a_bounded_feed_defers_files_and_takes_old_ones(spark, warehouse, tmp_path):
     def feed(*files):
         for file in files:

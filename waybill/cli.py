@@ -43,15 +43,15 @@ _STREAM_NAMES = [stream.name for stream in STREAMS]
 _MODELS = {model.name: model for model in MODELS}
 _READABLE_TABLES = (*SYSTEM_TABLES, *STAGING_MODELS, REJECT_RATES)
 
-# Each streaming job by environment, and a table whose columns its feed has.
+# Each streaming job by environment and streams, and a table whose columns its feed has.
 _STREAMING_JOBS = {
     "all_layers": (all_layers_job, LANDING_FILES),
-    "ingest": (lambda environment: ingest_job(), LANDING_FILES),
-    "reject_rates": (lambda environment: reject_rates_job(), LANDING_FILES),
-    "cleanse": (cleanse_job, RAW_STATUS),
-    "curate_header": (lambda environment: header_job(), CLEANSED_STATUS),
-    "curate_products": (lambda environment: products_job(), CLEANSED_STATUS),
-    "curate_status": (lambda environment: status_job(), CLEANSED_STATUS),
+    "ingest": (lambda _, streams: ingest_job(streams), LANDING_FILES),
+    "reject_rates": (lambda _, streams: reject_rates_job(streams), LANDING_FILES),
+    "cleanse": (lambda environment, _: cleanse_job(environment), RAW_STATUS),
+    "curate_header": (lambda *_: header_job(), CLEANSED_STATUS),
+    "curate_products": (lambda *_: products_job(), CLEANSED_STATUS),
+    "curate_status": (lambda *_: status_job(), CLEANSED_STATUS),
 }
 
 
@@ -104,13 +104,16 @@ def _models(spark: SparkSession, args: Namespace) -> int:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on a landing folder, or on a folder that receives Parquet files."""
     make_job, source_table = _STREAMING_JOBS[args.job]
-    job, warehouse = make_job(args.environment), Warehouse(spark, args.warehouse)
+    job = make_job(args.environment, _streams(_STREAM_NAMES, args))
+    warehouse = Warehouse(spark, args.warehouse)
     if args.feed:
         source = read_feed(spark, args.feed, source_table, args.max_bytes_per_batch)
         job.start(warehouse, source, until_caught_up=args.until_caught_up).awaitTermination()
     elif source_table is LANDING_FILES:
         LandingFeed(warehouse, job, args.landing).follow(
-            until_caught_up=args.until_caught_up, max_bytes_per_batch=args.max_bytes_per_batch
+            until_caught_up=args.until_caught_up,
+            retire=args.retire,
+            max_bytes_per_batch=args.max_bytes_per_batch,
         )
     else:
         raise ValueError(f"the job {args.job} reads no landing files; give it a --feed")
@@ -124,7 +127,8 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
 def _reprocess(spark: SparkSession, args: Namespace) -> None:
     """Load a range of archived days again."""
     warehouse, files = Warehouse(spark, args.warehouse), Archive(spark, args.archive).read()
-    reprocess_days(warehouse, files, args.first_day, args.last_day, datetime.now(UTC))
+    streams = _streams(_STREAM_NAMES, args)
+    reprocess_days(warehouse, files, args.first_day, args.last_day, datetime.now(UTC), streams)
 
 
 def _restore(spark: SparkSession, args: Namespace) -> None:
@@ -250,7 +254,6 @@ def _parser() -> ArgumentParser:
     run = command(_run, warehouse, environment, formats)
     run.add_argument("--landing", help="the folder that holds pending/<stream>/dt=<day>/")
     run.add_argument("--archive", help="also keep the files in this archive")
-    run.add_argument("--retire", action="store_true", help="move loaded files out of pending")
     run.add_argument("--check", action="store_true", help="test the curated tables at the end")
     run.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
     run.add_argument("--streams", nargs="+", choices=_STREAM_NAMES, default=_STREAM_NAMES)
@@ -261,17 +264,19 @@ def _parser() -> ArgumentParser:
     models.add_argument("--select", nargs="+", choices=_MODELS, default=list(_MODELS))
     models.add_argument("--full-refresh", action="store_true")
 
-    stream = command(_stream, warehouse, environment)
+    stream = command(_stream, warehouse, environment, formats)
     stream.add_argument("--job", choices=_STREAMING_JOBS, default="all_layers")
     source = stream.add_mutually_exclusive_group(required=True)
     source.add_argument("--landing", help="the folder that holds pending/<stream>/dt=<day>/")
     source.add_argument("--feed", help="a folder of Parquet files with the rows that the job reads")
     stream.add_argument("--until-caught-up", action="store_true")
     stream.add_argument("--max-bytes-per-batch", type=int, help="the rest waits for later batches")
+    for load in (run, stream):
+        load.add_argument("--retire", action="store_true", help="move loaded files out of pending")
 
     command(_adopt, warehouse).add_argument("--exports", required=True)
 
-    reprocess = command(_reprocess, warehouse)
+    reprocess = command(_reprocess, warehouse, formats)
     reprocess.add_argument("--archive", required=True)
     reprocess.add_argument("--first-day", type=date.fromisoformat, required=True)
     reprocess.add_argument("--last-day", type=date.fromisoformat, required=True)

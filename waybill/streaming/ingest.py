@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +16,7 @@ from waybill.operators.upsert import upsert
 from waybill.plans import validation
 from waybill.session import materialize
 from waybill.streaming.runner import StreamingJob
+from waybill.streams import STREAMS, Stream
 from waybill.tables import Table
 
 REJECT_RATES = Table(
@@ -30,18 +33,18 @@ REJECT_RATES = Table(
 )
 
 
-def ingest_job() -> StreamingJob:
+def ingest_job(streams: Sequence[Stream] = STREAMS) -> StreamingJob:
     """Load a stream of landing files into raw and quarantine; a path is taken only once."""
-    return StreamingJob("ingest", _ingest)
+    return StreamingJob("ingest", partial(_ingest, streams))
 
 
-def hourly_reject_rates(files: DataFrame) -> DataFrame:
+def hourly_reject_rates(files: DataFrame, streams: Sequence[Stream] = STREAMS) -> DataFrame:
     """Count files and rejections per stream and UTC hour of arrival, in a stream or a batch.
 
     The state is one small row per stream and hour, so it is kept for good and late files count.
     """
     counts = aggregate(
-        validation.with_faults(validation.of_streams(files)),
+        validation.with_faults(validation.of_streams(files, streams), streams),
         ["event_type", f"{utc_hour('arrived_at')} AS hour_start"],
         n_files="count(*)",
         n_rejected=f"count_if(NOT {validation.IS_VALID})",
@@ -50,15 +53,14 @@ def hourly_reject_rates(files: DataFrame) -> DataFrame:
     return project(counts, "*", reject_rate="n_rejected / n_files")
 
 
-def reject_rates_job() -> StreamingJob:
+def reject_rates_job(streams: Sequence[Stream] = STREAMS) -> StreamingJob:
     """Keep the table `reject_rates` current from a stream of landing files."""
-    return StreamingJob(
-        "reject_rates", _store_rates, transform=hourly_reject_rates, state_partitions=2
-    )
+    count = partial(hourly_reject_rates, streams=streams)
+    return StreamingJob("reject_rates", _store_rates, transform=count, state_partitions=2)
 
 
-def _ingest(batch: Batch, files: DataFrame, run_time: datetime) -> None:
-    load_files(batch.transaction, unloaded_files(batch.transaction, files), run_time)
+def _ingest(streams: Sequence[Stream], batch: Batch, files: DataFrame, run_time: datetime) -> None:
+    load_files(batch.transaction, unloaded_files(batch.transaction, files), run_time, streams)
 
 
 def _store_rates(batch: Batch, changed_hours: DataFrame, run_time: datetime) -> None:

@@ -8,7 +8,12 @@ and pack the files that are new into a Parquet feed, which is what the streaming
 from __future__ import annotations
 
 import uuid
+from datetime import UTC, datetime
 
+from pyspark.sql import DataFrame
+
+from waybill.jobs.ingest import paths_near
+from waybill.jobs.retire import retire_files
 from waybill.operators.lookups import not_yet_in
 from waybill.session import materialize
 from waybill.sources import landing
@@ -29,33 +34,47 @@ class LandingFeed:
         self._storage = Storage(warehouse.spark, folder)
         self._storage.make_folder(self._feed)
 
-    def collect(self) -> None:
-        """Add the files that the feed lacks, all at once or not at all."""
-        spark = self._warehouse.spark
-        fed = spark.read.schema("file_path string").parquet(self._feed, recursiveFileLookup=True)
-        new = materialize(not_yet_in(landing.list_landing_files(spark, self._root), fed))
-        if new.isEmpty():
-            return
-        in_order = new.repartitionByRange(landing.tasks_to_open(new), "file_path")
-        files = landing.with_content(in_order, self._root).select(*LANDING_FILES.columns)
-        name = uuid.uuid4().hex
-        files.write.parquet(f"{self._drafts}/{name}")
-        self._storage.publish(f"{self._drafts}/{name}", f"{self._feed}/{name}")
-
     def follow(
         self,
         *,
         until_caught_up: bool = False,
+        retire: bool = False,
         poll_seconds: int = 10,
         max_bytes_per_batch: int | None = None,
     ) -> None:
-        """Run the job until it fails or is stopped, or until it has taken what is there now."""
-        self.collect()
-        source = read_feed(self._warehouse.spark, self._feed, LANDING_FILES, max_bytes_per_batch)
+        """Run the job until it fails or is stopped, or until it has taken what is there now.
+
+        With `retire`, files leave the pending folder once the job has committed their rows.
+        """
+        spark = self._warehouse.spark
+
+        def poll() -> None:
+            listed = landing.list_landing_files(spark, self._root)
+            self._add_new(listed)
+            if retire:
+                retire_files(self._warehouse, listed, self._root, datetime.now(UTC))
+
+        poll()
+        source = read_feed(spark, self._feed, LANDING_FILES, max_bytes_per_batch)
         query = self._job.start(self._warehouse, source, until_caught_up=until_caught_up)
         try:
             while not query.awaitTermination(poll_seconds):
                 if not until_caught_up:
-                    self.collect()
+                    poll()
         finally:
             query.stop()
+        if retire:
+            poll()
+
+    def _add_new(self, listed: DataFrame) -> None:
+        """Add the files that the feed lacks, all at once or not at all."""
+        spark = self._warehouse.spark
+        fed = spark.read.schema("file_path string").parquet(self._feed, recursiveFileLookup=True)
+        new = materialize(not_yet_in(listed, paths_near(listed, fed)))
+        if new.isEmpty():
+            return
+        in_order = new.repartitionByRange(landing.tasks_to_open(new), "file_path")
+        files = landing.with_content(in_order, self._root).select(*LANDING_FILES.columns)
+        name = uuid.uuid4().hex
+        files.write.parquet(f"{self._drafts}/{name}")
+        self._storage.publish(f"{self._drafts}/{name}", f"{self._feed}/{name}")

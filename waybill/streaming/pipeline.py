@@ -25,7 +25,7 @@ from waybill.session import materialize
 from waybill.sources.warehouse import Transaction, Warehouse
 from waybill.streaming.latest_events import LatestEvents, refresh_products
 from waybill.streaming.runner import StreamingJob
-from waybill.streams import PRODUCTS, STATUS, Stream
+from waybill.streams import PRODUCTS, STATUS, STREAMS, Stream
 from waybill.tables import (
     CUR_SHIPMENT,
     CUR_STATUS,
@@ -50,7 +50,9 @@ _ARRIVALS = {
 }
 
 
-def all_layers_job(environment: str = DEFAULT_ENVIRONMENT) -> StreamingJob:
+def all_layers_job(
+    environment: str = DEFAULT_ENVIRONMENT, streams: Sequence[Stream] = STREAMS
+) -> StreamingJob:
     """Update every layer from a stream of landing files, as if a run followed each single file.
 
     So the curated tables see every delivery, also one whose event id is sent again in the same
@@ -61,7 +63,7 @@ def all_layers_job(environment: str = DEFAULT_ENVIRONMENT) -> StreamingJob:
     curate_jobs = jobs_of("curate", environment=environment)
     return StreamingJob(
         "all_layers",
-        partial(_take_through_layers, cleanse_jobs, curate_jobs),
+        partial(_take_through_layers, streams, cleanse_jobs, curate_jobs),
         logged_jobs=[job.name for job in cleanse_jobs + curate_jobs],
         prepare=partial(_work_off_backlogs, environment),
     )
@@ -81,6 +83,7 @@ def _work_off_backlogs(environment: str, warehouse: Warehouse) -> None:
 
 
 def _take_through_layers(
+    streams: Sequence[Stream],
     cleanse_jobs: Sequence[Job],
     curate_jobs: Sequence[Job],
     batch: Batch,
@@ -89,7 +92,7 @@ def _take_through_layers(
 ) -> None:
     transaction = batch.transaction
     new = unloaded_files(transaction, files)
-    load = load_files(transaction, new, run_time, order=["arrived_at", "file_path"])
+    load = load_files(transaction, new, run_time, streams, order=["arrived_at", "file_path"])
 
     def cleanse(job: Job) -> None:
         raw = _raw_rows(load, job).select(*job.source.columns)
