@@ -24,7 +24,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def is_white(data: np.ndarray) -> np.ndarray:
-    """Which bytes separate words: the blank, and tab to carriage return."""
+    """Which unsigned bytes or code points separate words: 0x20, and 0x09 to 0x0D."""
     return (data == 0x20) | (data - 0x09 <= 0x0D - 0x09)
 
 
