@@ -41,3 +41,11 @@ def partitions_to_fill_cores(rows: DataFrame) -> int | None:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     is_lumpy = _WORTH_A_SHUFFLE_BYTES < estimated_bytes(rows) < cores * _BYTES_PER_CORE
     return cores if is_lumpy else None
+
+
+def spread_over_cores(scan: DataFrame, *keys: str) -> DataFrame:
+    """A small table of very few files, dealt to all cores by its keys; any other as it is."""
+    partitions = partitions_to_fill_cores(scan)
+    if partitions and 2 * len(scan.inputFiles()) <= partitions:
+        return scan.repartition(partitions, *keys)
+    return scan

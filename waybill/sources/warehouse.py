@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waybill.functions.times import utc_day
 from waybill.operators.frames import local_frame, project, union_all
 from waybill.operators.lookups import key_set, looked_up, matching
-from waybill.operators.sizing import is_small, partitions_to_fill_cores, unsplit_if_small
+from waybill.operators.sizing import is_small, spread_over_cores, unsplit_if_small
 from waybill.session import concurrently
 from waybill.sources.file_layout import parquet_options
 from waybill.sources.storage import Storage
@@ -80,11 +80,7 @@ class Snapshot:
 
     def read_spread(self, table: Table) -> DataFrame:
         """Like `read`, but on all cores even if the table is a few files; for parsing its JSON."""
-        rows = self.read(table)
-        partitions = partitions_to_fill_cores(rows)
-        if partitions and 2 * len(rows.inputFiles()) <= partitions:
-            return rows.repartition(partitions, *table.key)
-        return rows
+        return spread_over_cores(self.read(table), *table.key)
 
     def read_distinct(self, table: Table) -> DataFrame:
         """Like `read`, but a row that an export repeats comes once."""
