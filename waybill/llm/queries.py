@@ -17,15 +17,18 @@ from waybill.llm.token_files import read_token_files, write_token_files
 from waybill.llm.tokenizing import read_tokenizer
 from waybill.llm.word_table import decode_documents, index_words
 from waybill.operators.frames import project
+from waybill.operators.sizing import estimated_bytes, spread_over_cores
 from waybill.session import scratch_folder
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 # The quarter of the documents that no model learns from, so that it can be judged on them.
 HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
 
+_BYTES_WORTH_A_PART = 16 * 2**20
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/documents.parquet")
+    return spread_over_cores(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,13 +105,15 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def word_bpe_round_trip(spark: SparkSession, folder: str, n_parts: int = 4) -> DataFrame:
+def word_bpe_round_trip(spark: SparkSession, folder: str, max_parts: int = 4) -> DataFrame:
     """Digests of each document's ids and of the text that they decode to.
 
-    The corpus passes in `n_parts` parts, so that only one part's shuffle files exist at a time.
+    The corpus passes in up to `max_parts`, so that only one part's shuffle files exist at a time.
     """
     tokenizer = read_tokenizer(WORD_TOKENIZER)
-    index = index_words(read_documents(spark, folder), tokenizer)
+    documents = read_documents(spark, folder)
+    n_parts = min(max_parts, estimated_bytes(documents) // _BYTES_WORTH_A_PART + 1)
+    index = index_words(documents, tokenizer)
     digests = [
         project(
             decode_documents(index.encode(part, n_parts), tokenizer),
