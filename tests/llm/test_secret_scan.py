@@ -59,6 +59,14 @@ def test_only_candidates_are_searched_unless_a_rule_has_no_trigram(spark):
     assert scanned(found) == [(1, [("word", 0, 6), ("number", 7, 10)]), (2, [("number", 7, 10)])]
 
 
+def test_postings_are_intersected_id_by_id(spark):
+    ids = range(-70, 70)
+    indexed = documents_of(spark, [(n, ["needle", "need", "edle"][n % 3]) for n in ids])
+    documents = documents_of(spark, [(n, "needle") for n in ids])
+    found = scan_secrets(documents, [SecretRule("word", "needle")], trigram_postings(indexed))
+    assert sorted(n for n, spans in scanned(found) if spans) == [n for n in ids if n % 3 == 0]
+
+
 def test_redaction_replaces_each_covered_stretch_and_nothing_else(spark):
     def plainly_redacted(text):
         hidden = {at for _, start, end in plain_spans(text) for at in range(start, end)}

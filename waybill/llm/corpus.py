@@ -12,7 +12,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from waybill.llm.ragged import portions
-from waybill.operators.lookups import key_set
 from waybill.session import scratch_folder, session_settings
 
 # So much text keeps the arrays that are derived from it in the processor's cache.
@@ -42,13 +41,6 @@ def texts_of(documents: DataFrame) -> DataFrame:
     return identified.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
-def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents, with all their columns, that have an id which `dropped` lacks."""
-    ids = key_set(dropped.select("doc_id"))
-    identified = documents.where("doc_id IS NOT NULL")
-    return identified.join(ids, identified["doc_id"] == ids["doc_id"], "left_anti")
-
-
 def in_slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", budget: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

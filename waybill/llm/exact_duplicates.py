@@ -16,9 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.corpus import map_slices, stored, texts_of, without
+from waybill.llm.corpus import map_slices, stored, texts_of
+from waybill.llm.id_sets import IdSet
 from waybill.operators.frames import aggregate, project
-from waybill.operators.lookups import key_set, matching
 from waybill.operators.skew import salted_join
 
 _LOCAL_BATCH_BYTES = 16 * 2**20
@@ -45,10 +45,9 @@ def exact_duplicate_groups(
     texts = texts_of(documents)
     digests = stored(map_slices(texts, digest_texts, "doc_id long, digest binary", budget=2**22))
     shared = stored(aggregate(digests, ["digest"], n_rows="count(*)").where("n_rows > 1"))
-    suspects = salted_join(digests, shared, ["digest"], "left_semi", sizes="n_rows")
-    suspect_ids = key_set(suspects.select("doc_id"))
+    suspects = IdSet(salted_join(digests, shared, ["digest"], "left_semi", sizes="n_rows"))
 
-    local_groups = _combine_locally(matching(texts, suspect_ids), digest)
+    local_groups = _combine_locally(suspects.members(texts), digest)
     salted_groups = stored(_combine_within_salts(local_groups, n_salts))
     copies = project(
         salted_groups.join(_combine_salts(salted_groups), ["digest", "salt_winner"]),
@@ -57,7 +56,7 @@ def exact_duplicate_groups(
         "group_size",
         doc_id="explode(members)",
     )
-    alone = digests.join(suspect_ids, "doc_id", "left_anti")
+    alone = suspects.others(digests)
     grouped = copies.unionByName(project(alone, "*", keep_id="doc_id", group_size="1L"))
     return grouped.selectExpr(
         "doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "digest"
@@ -68,10 +67,10 @@ def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """The kept row of each group, with all its columns; once, even if that row was repeated."""
     groups = exact_duplicate_groups(documents).where("group_size > 1")
     verdicts = stored(aggregate(groups, ["doc_id"], n_kept="count_if(kept)").where("n_kept != 1"))
-    repeated = key_set(verdicts.where("n_kept > 1").select("doc_id"))
-    their_rows = matching(documents.select("doc_id", F.struct("*").alias("row")), repeated)
+    repeated = IdSet(verdicts.where("n_kept > 1"))
+    their_rows = repeated.members(documents.select("doc_id", F.struct("*").alias("row")))
     one_of_each = aggregate(their_rows, ["doc_id"], row="any_value(row)").select("row.*")
-    return without(documents, verdicts).union(one_of_each)
+    return IdSet(verdicts).others(documents).union(one_of_each)
 
 
 def _contents(batch: pa.RecordBatch) -> pa.Array:

@@ -19,12 +19,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from waybill.llm.corpus import map_slices, stored, texts_of, without
+from waybill.llm.corpus import map_slices, stored, texts_of
+from waybill.llm.id_sets import IdSet
 from waybill.llm.minmax import band_keys, bands_needed, shingle_sets
 from waybill.llm.ragged import Ragged
 from waybill.operators.components import least_connected
 from waybill.operators.frames import aggregate, project
-from waybill.operators.lookups import key_set, matching
 from waybill.operators.skew import salted_join
 
 # What a member weighs besides its shingles, so that a tile of tiny sets has a bounded count too.
@@ -62,7 +62,7 @@ def near_duplicate_groups(
         )
     )
     members = _neighbourhoods(representatives, tile_shingles)
-    sets = stored(_sets(matching(texts, key_set(members.select("doc_id"))), shingle_words))
+    sets = stored(_sets(IdSet(members).members(texts), shingle_words))
 
     parents = least_connected(stored(_links(_own_tiles(members), sets, min_percent)))
     crowded = members.where("n_blocks > 1")
@@ -85,7 +85,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows, with all their columns, of the documents that `near_duplicate_groups` keeps."""
     groups = near_duplicate_groups(documents, shingle_words, min_percent)
-    return without(documents, groups.where("NOT kept"))
+    return IdSet(groups.where("NOT kept")).others(documents)
 
 
 def spanning_links(
@@ -218,7 +218,7 @@ def _loners(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
 
     This is what spares documents that only share a template from being compared with each other.
     """
-    their_sets = matching(sets, key_set(members.select("doc_id")))
+    their_sets = IdSet(members).members(sets)
     held = project(their_sets, "doc_id", size="size(shingles)", shingle="explode(shingles)")
     holders = aggregate(held, ["shingle"], n="count(*)", doc_id="min(doc_id)", size="min(size)")
     own = aggregate(holders.where("n = 1"), ["doc_id"], n_own="count(*)", size="min(size)")

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from waybill.functions.sql import is_in, literal
+from waybill.llm.id_sets import ID_BIT, ID_BLOCK
 from waybill.llm.spans import editable, let, replace_spans, running
 from waybill.llm.trigram_index import ANYTHING, Query, trigram_postings, trigram_query
 from waybill.operators.frames import aggregate, project
@@ -94,10 +95,11 @@ def _scan(
     rows = editable(documents)
     if indexed:
         postings = trigram_postings(documents) if postings is None else postings
-        rows = rows.join(key_set(_candidates(postings, indexed)), "doc_id", "left")
+        candidates = key_set(_candidates(postings, indexed))
+        rows = project(rows, "*", id_block=ID_BLOCK).join(candidates, "id_block", "left")
 
     by_rule = [
-        f"if(array_contains(candidate_for, {number}), {_matches(rule, number)}, array())"
+        f"if((candidates_{number} & {ID_BIT}) != 0, {_matches(rule, number)}, array())"
         if number in indexed
         else _matches(rule, number)
         for number, rule in enumerate(rules)
@@ -109,13 +111,11 @@ def _scan(
 
 
 def _candidates(postings: DataFrame, queries: dict[int, Query]) -> DataFrame:
-    """The documents whose postings satisfy any query, with the numbers of those queries."""
+    """The blocks of ids that have a candidate, each with one bitmap of them per query."""
     wanted = sorted(set().union(*(query.trigrams() for query in queries.values())))
     relevant = postings.where(is_in("trigram", wanted))
-    by_document = aggregate(relevant, ["doc_id"], found="collect_set(trigram)")
-    verdicts = ", ".join(f"if({query.sql('found')}, {n}, NULL)" for n, query in queries.items())
-    judged = project(by_document, "doc_id", candidate_for=f"array_compact(array({verdicts}))")
-    return judged.where("size(candidate_for) > 0")
+    bitmaps = {f"candidates_{number}": query.sql() for number, query in queries.items()}
+    return aggregate(relevant, ["id_block"], **bitmaps).where(f"({' | '.join(bitmaps)}) != 0")
 
 
 def _matches(rule: SecretRule, number: int) -> str:

@@ -2,7 +2,8 @@
 
 The idea is from Cox, "Regular Expression Matching with a Trigram Index" (2012): a text can only
 match `pass(word|wd)` if it has `pas` and `ass`, and also `ssw`, and so on. The index is of
-lower-cased text, so one index serves patterns that mind case and patterns that don't.
+lower-cased text, so one index serves patterns that mind case and patterns that don't. Postings
+are bitmaps over blocks of ids, so they are intersected 64 documents at a time.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from waybill.functions.sql import literal
 from waybill.llm.corpus import texts_of
+from waybill.llm.id_sets import as_bitmaps
 from waybill.operators.frames import project
 
 # Parts of a pattern that can be spelled in more ways than this are not spelled out.
@@ -35,22 +37,22 @@ class Query:
         nested = (part.trigrams() if isinstance(part, Query) else {part} for part in self.parts)
         return set().union(*nested)
 
-    def sql(self, found: str) -> str:
-        """The condition on `found`, an array of the trigrams that a document has."""
-        conditions = sorted(
-            part.sql(found)
+    def sql(self) -> str:
+        """The aggregate of one block's postings that gives the bits of the ids which qualify."""
+        bitmaps = sorted(
+            part.sql()
             if isinstance(part, Query)
-            else f"array_contains({found}, {literal(part)})"
+            else f"bit_or(if(trigram = {literal(part)}, id_bits, 0L))"
             for part in self.parts
         )
-        return f"({f' {self.operator} '.join(conditions) or 'true'})"
+        return f"({(' & ' if self.operator == 'AND' else ' | ').join(bitmaps) or '~0L'})"
 
 
 ANYTHING = Query("AND", frozenset())
 
 
 def trigram_postings(documents: DataFrame) -> DataFrame:
-    """One row for each distinct `trigram`, of three bytes, in each `doc_id`'s lower-cased text.
+    """For each `trigram` of three bytes, and `id_block`, the `id_bits` of the texts that have it.
 
     A filter on `trigram` is applied before the shuffle, so the postings that a few queries need
     are cheap even if the whole index was never stored.
@@ -64,7 +66,7 @@ def trigram_postings(documents: DataFrame) -> DataFrame:
         chunked.where("length(chunk) > 2"), "*", at="explode(sequence(1, length(chunk) - 2))"
     )
     trigrams = project(places, "doc_id", trigram="string(substring(chunk, at, 3))")
-    return trigrams.distinct()
+    return as_bitmaps(trigrams, "trigram")
 
 
 def trigram_query(pattern: str) -> Query:
