@@ -46,6 +46,13 @@ def rows(spark, records):
     return local_frame(session, records, SCHEMA)
 
 
+@pytest.fixture(params=[0, 100, 1000], ids=["many_hot", "one_hot", "none_hot"])
+def hot_weight(request, monkeypatch):
+    """No input counts as small, and a key is hot if it has more rows than the parameter."""
+    monkeypatch.setattr(sizing, "SMALL_BYTES", 0)
+    monkeypatch.setattr(skew, "HOT_KEY_WEIGHT", request.param)
+
+
 def frame(spark, schema, *tuples):
     names = [column.split()[0] for column in schema.split(", ")]
     return local_frame(spark, [dict(zip(names, values)) for values in tuples], schema)
@@ -71,7 +78,7 @@ def test_numbers_stay_when_all_shuffle_output_is_lost(spark, rows):
     assert rows_of(numbered, "place", "position") == before
 
 
-def test_ordered_measures_cross_slices(rows, groups):
+def test_ordered_measures_cross_slices(rows, groups, hot_weight):
     measures = {
         "before": ordering.previous("place"),
         "after": ordering.following("place"),
@@ -95,13 +102,20 @@ def test_ordered_measures_cross_slices(rows, groups):
     assert set(rows_of(scanned, "place", *measures)) == expected
 
 
-def test_a_hot_group_is_scanned_by_several_tasks(rows):
+def test_ordinary_groups_are_scanned_after_one_shuffle(rows):
+    scanned = ordering.scan_in_order(rows, ["key"], ["place"], total=ordering.total_before("value"))
+    plan = scanned._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "ExistingRDD" not in plan
+
+
+@pytest.mark.parametrize("hot_weight", [100], indirect=True)
+def test_a_hot_group_is_scanned_by_several_tasks(rows, hot_weight):
     scanned = ordering.scan_in_order(rows, ["key"], ["place"], total=ordering.total_before("value"))
     placed = rows_of(scanned, "key", "total", "spark_partition_id()")
     assert len({task for key, _, task in placed if key == "hot"}) > 2
 
 
-def test_series_are_collapsed_across_slices(rows, groups):
+def test_series_are_collapsed_across_slices(rows, groups, hot_weight):
     series = ordering.collapse_series(rows, ["key"], ["place"], ["value"])
     expected = set()
     for key, group in groups.items():

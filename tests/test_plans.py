@@ -52,6 +52,7 @@ def n_parses(plan: str) -> int:
         ("ingest_load_counts", 1),
         ("typed_status_events", 1),
         ("event_product_lines", 1),
+        ("allocation_changes", 1),
         ("product_key_collisions", 1),
         ("map_payloads_by_model", 1),
         ("unknown_payload_fields", 2),

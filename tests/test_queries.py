@@ -24,27 +24,30 @@ DEFINITIONS = sql_definitions()
 OPEN_COLUMNS = {"stream_ingest": ["offset_id"]}
 
 
-def run_all(spark: SparkSession, folder: Path) -> Results:
+def run_all(spark: SparkSession, folder: Path, selected: set[str]) -> Results:
     """Run the queries side by side, slow ones first; each alone would leave most cores idle."""
 
     def run(name: str) -> tuple[pyarrow.Table, pyarrow.Table]:
         return QUERIES[name](spark, str(folder)).toArrow(), run_sql(DEFINITIONS[name], folder)
 
-    names = sorted(DEFINITIONS, key=lambda name: not name.startswith("stream"))
+    names = sorted(selected, key=lambda name: (not name.startswith("stream"), name))
     with ThreadPoolExecutor(max_workers=6) as pool:
         return {name: pool.submit(run, name) for name in names}
 
 
 @pytest.fixture(scope="module", params=["exported", "odd", "awkward", "empty"])
 def results(request, spark, harsh_spark, data_folder, awkward_folder, tmp_path_factory) -> Results:
+    """The results of the queries whose tests are selected, so that `-k` runs no others."""
+    tests = (test for test in request.session.items if test.module is request.module)
+    selected = {test.callspec.params["name"] for test in tests}
     if request.param == "exported":
-        return run_all(spark, data_folder / "sf0.01")
+        return run_all(spark, data_folder / "sf0.01", selected)
     if request.param == "odd":
         if not (data_folder / "odd").exists():
             pytest.skip("there are no exports with nulls and repeated rows")
-        return run_all(spark, data_folder / "odd")
+        return run_all(spark, data_folder / "odd", selected)
     if request.param == "empty":
-        return run_all(spark, export(tmp_path_factory.mktemp("empty"), {}))
+        return run_all(spark, export(tmp_path_factory.mktemp("empty"), {}), selected)
     with pytest.MonkeyPatch.context() as patch:
         # Nothing counts as small and many keys as hot, so jobs work as they do on large tables.
         patch.setattr(Warehouse, "small_bytes", 0)
@@ -52,7 +55,7 @@ def results(request, spark, harsh_spark, data_folder, awkward_folder, tmp_path_f
         patch.setattr(skew, "HOT_KEY_WEIGHT", 4)
         patch.setattr(skew, "SHARDS_PER_HOT_KEY", 5)
         patch.setattr(curated, "BYTES_PER_SHARD", 500)
-        return run_all(harsh_spark, awkward_folder)
+        return run_all(harsh_spark, awkward_folder, selected)
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)

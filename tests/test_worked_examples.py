@@ -123,6 +123,21 @@ def test_coverage_of_source_rows_by_batches(spark, warehouse):
     ]
 
 
+def test_coverage_by_ranges_that_begin_and_end_far_from_any_row(spark, warehouse):
+    job = "cleanse_shipment_status_dev"
+    offsets = [1023, 1024, 1025, 9000, 2**40, 2**61, 2**62]
+    fill(warehouse, RAW_STATUS, "offset_id meta_insert_tmst", [(n, at(1)) for n in offsets])
+    ranges = [(0, 1023), (1024, 2**50), (5000, 20_000), (2**60, 2**61)]
+    batches = [(job, "success", *bounds) for bounds in ranges]
+    fill(warehouse, RUN_HISTORY, "job_name status from_id_exclusive to_id_inclusive", batches)
+    assert rows_of(operations.batch_coverage_audit(spark, warehouse.root)) == [
+        (job, DAY, "missed", 1, 1024, 1024),
+        (job, DAY, "once", 4, 1023, 2**61),
+        (job, DAY, "repeated", 1, 9000, 9000),
+        (job, DAY, "waiting", 1, 2**62, 2**62),
+    ]
+
+
 def test_transit_times_of_a_week(spark, warehouse):
     fill(warehouse, CUR_SHIPMENT, "shipment_uuid", [(name,) for name in "abcde"])
     completions = {"a": 0, "b": 10, "c": 30, "d": -1, "e": None, "headless": 5}

@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame
 
 from waybill.functions.sql import literal
 from waybill.operators.frames import aggregate, project
-from waybill.operators.sizing import is_small
+from waybill.operators.lookups import matching
+from waybill.operators.sizing import is_small, reusable
+from waybill.operators.skew import hot_keys
 from waybill.session import as_scratch_table, materialize
 
 
@@ -126,7 +128,27 @@ def scan_in_order(
 
     Keys must not be null. Rows that tie in `order` may be taken in any sequence, so `previous`
     and `following` need an order without ties.
+
+    Ordinary groups take one shuffle. Only hot ones are cut into slices, which takes a second.
     """
+    rows = reusable(rows)
+    hot = hot_keys(rows, keys)
+    spec = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+    windows = {
+        name: measure.combine.format(
+            rows=measure.window.format(value=measure.value, spec=spec), slices="NULL"
+        )
+        for name, measure in measures.items()
+    }
+    if hot is None:
+        return project(rows, *rows.columns, **windows)
+    ordinary = project(rows.join(hot, list(keys), "left_anti"), *rows.columns, **windows)
+    return ordinary.unionByName(_scan_slices(matching(rows, hot), keys, order, measures))
+
+
+def _scan_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, OrderedMeasure]
+) -> DataFrame:
     ranged = rows.repartitionByRange(*keys, *order)
     sliced = materialize(project(ranged, "*", slice_no="spark_partition_id()"))
     key_list, order_list = ", ".join(keys), ", ".join(order)

@@ -26,6 +26,8 @@ from waybill.tables import ROOT_KEY, SOURCE_PATH
 Sources = Mapping[Job, DataFrame]
 
 _BATCH = ["job_name", "batch_id"]
+# A bucket has 1,024 offsets, and so at most that many rows and that many bounds of ranges.
+_BUCKET = "shiftright(offset_id, 10) AS bucket"
 
 
 def backlog_sizes(sources: Sources, progress: Progress) -> DataFrame:
@@ -97,7 +99,8 @@ def batch_coverage(sources: Sources, progress: Progress, history: DataFrame) ->
     """Count source rows by how many successful batches cover their offset, per job and load day.
 
     Rows are not joined to ranges. Each range adds 1 just after its lower bound and takes it back
-    just after its upper one, and a running total over the offsets gives every row's cover.
+    just after its upper one. A running total over buckets of offsets gives the cover with which
+    each begins, and a row adds the steps before it in its own bucket. Rows are never ranked.
     """
     ranges = history.where(
         f"{is_in('job_name', progress.watermarks)} AND status = 'success'"
@@ -108,22 +111,28 @@ def batch_coverage(sources: Sources, progress: Progress, history: DataFrame) ->
         "job_name",
         "stack(2, from_id_exclusive, 1, to_id_inclusive, -1) AS (offset_id, step)",
     )
-    bounds = aggregate(steps, ["job_name", "offset_id"], step="sum(step)", is_bound="true")
-    rows = (
+    bounds = aggregate(steps, ["job_name", "offset_id"], step="sum(step)").where("step != 0")
+    rows = union_all(
         project(
             source,
             job_name=literal(job.name),
             offset_id=job.offset,
-            is_bound="false",
             load_date=utc_day("meta_insert_tmst"),
         )
         for job, source in sources.items()
     )
-    swept = scan_in_order(
-        union_all([bounds, *rows]),
-        ["job_name"],
-        ["offset_id", "is_bound"],
-        cover=total_before("step"),
+    buckets = aggregate(
+        union_all([bounds, rows.drop("load_date")]),
+        ["job_name", _BUCKET],
+        change="sum(step)",
+        steps="collect_list(struct(offset_id, step)) FILTER (WHERE step IS NOT NULL)",
+    )
+    swept = scan_in_order(buckets, ["job_name"], ["bucket"], opening=total_before("change"))
+    passed = "filter(steps, bound -> bound.offset_id < offset_id)"
+    covered = project(
+        project(rows, "*", _BUCKET).join(swept, ["job_name", "bucket"]),
+        *rows.columns,
+        cover=f"aggregate({passed}, opening, (total, bound) -> total + bound.step)",
     )
     coverage = (
         "CASE WHEN cover = 1 THEN 'once' WHEN cover > 1 THEN 'repeated'"
@@ -131,7 +140,7 @@ def batch_coverage(sources: Sources, progress: Progress, history: DataFrame) ->
         " ELSE 'waiting' END AS coverage"
     )
     return aggregate(
-        swept.where("NOT is_bound"),
+        covered,
         ["job_name", "load_date", coverage],
         n_rows="count(*)",
         first_offset_id="min(offset_id)",

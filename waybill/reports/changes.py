@@ -10,7 +10,6 @@ from waybill.functions.sql import literal
 from waybill.operators.folding import latest_per_key
 from waybill.operators.frames import project
 from waybill.operators.ordering import collapse_series, previous, scan_in_order
-from waybill.session import materialize
 from waybill.streams import STATUS
 
 _SHIPMENT = "shipment_business_id"
@@ -32,7 +31,7 @@ def allocation_feed(raw_products: DataFrame) -> DataFrame:
     is_last = "(line, index) -> NOT (line.product_id <=> get(lines, index + 1).product_id)"
     entries = f"transform(filter(lines, {is_last}), line -> struct(line.product_id, line.qty))"
     events = project(readable, "offset_id", _SHIPMENT, new=f"map_from_entries({entries})")
-    paired = scan_in_order(materialize(events), [_SHIPMENT], ["offset_id"], old=previous("new"))
+    paired = scan_in_order(events, [_SHIPMENT], ["offset_id"], old=previous("new"))
     both = "(product, old_qty, new_qty) -> named_struct('old_qty', old_qty, 'new_qty', new_qty)"
     compared = f"explode(map_zip_with(nvl(old, map()), new, {both})) AS (product_id, quantities)"
     products = project(paired, "offset_id", _SHIPMENT, compared).select(
