@@ -26,6 +26,16 @@ def test_ids_and_decoded_texts_equal_the_tokenizers(harsh_spark, word_tokenizer)
     assert index.table.count() == index.table.select("word").distinct().count()
 
 
+def test_bundles_join_an_id_once_for_many_documents_and_decode_alike(spark, word_tokenizer):
+    alike = [(doc_id, "the same, few.words!again") for doc_id in range(100, 1100)]
+    index = index_words(documents_of(spark, ODD_ROWS + alike), word_tokenizer)
+    bundles = index.encode(bundled=True)
+    uses = bundles.selectExpr("explode(used_ids) AS id").groupBy("id").count()
+    assert uses.agg({"count": "max"}).first()[0] <= 3
+    expected = in_any_order(round_trips(IDENTIFIED_ODD_ROWS + alike, word_tokenizer))
+    assert sorted_rows(decode_documents(bundles, word_tokenizer)) == expected
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]], ids=["empty", "wordless"])
 def test_a_table_without_words_has_no_ids(spark, word_tokenizer, rows):
     encoded = encode_documents(documents_of(spark, rows), word_tokenizer)

@@ -1,16 +1,16 @@
 """BPE encoding through a table of the corpus's distinct words, and decoding through a join.
 
-Spark splits the texts into words, and tasks gather consecutive documents into *blocks*. A block
-lists its distinct words once and keeps, for each position in its texts, the slot of the word
-there. The tokenizer sees each distinct word of the corpus once. Its ids are joined back to the
-slots, and from there to the positions. A word thus enters a shuffle once per block and not once per
-occurrence, which also tames the most frequent ones.
+Tasks split the texts into words, and gather consecutive documents into *blocks*. A block lists its
+distinct words once and keeps, for each position in its texts, the slot of the word there. The
+tokenizer sees each distinct word of the corpus once. Its ids are joined back to the slots, and from
+there to the positions. A word thus enters a shuffle once per block and not once per occurrence,
+which also tames the most frequent ones. In the same way, an id is joined to its piece once per
+*bundle* of encoded documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,21 +19,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.functions.sql import literal
-from waybill.llm.corpus import arrow_schema_of, stored, texts_of
+from waybill.llm.corpus import SLICE_BYTES, arrow_schema_of, in_slices, stored, texts_of
+from waybill.llm.hashing import is_white
 from waybill.llm.ragged import Ragged, offsets_of, portions
 from waybill.llm.tokenizing import STOPS, encode_each, load_tokenizer, narrowest_id_type
 from waybill.operators.frames import aggregate, project
 from waybill.operators.skew import salted_join
 
-# A word ends at ASCII white space, or where one of the stops follows an ASCII letter.
-_WORD = rf"[^\s{STOPS}]++(?:(?<![a-zA-Z])\S*+)?|\S++"
 # A text, and its words, with which to see whether a tokenizer encodes words independently.
 _PROBE_TEXT = " One  two,\nthree's; 45.\tSix? (Seven!) eight: "
 _PROBE_WORDS = "One two , three's ; 45. Six ? (Seven !) eight :".split()
 
 _BLOCKS = "serial int, doc_ids array<long>, n_words array<int>, slots binary, words array<string>"
 _ENCODED = "doc_id long, ids array<int>"
+_BUNDLES = "bundle array<struct<doc_id: long, ids: array<int>>>, used_ids array<int>"
 _WORDS_AT_ONCE = 2**17
 
 
@@ -44,17 +43,26 @@ class WordIndex(NamedTuple):
     table: DataFrame
     id_type: str
 
-    def encode(self, part: int = 0, n_parts: int = 1) -> DataFrame:
+    def encode(self, part: int = 0, n_parts: int = 1, *, bundled: bool = False) -> DataFrame:
         """`doc_id` and `ids` of the documents in one of `n_parts` parts of the corpus.
 
-        Working through the parts one at a time needs that much less room for shuffle files.
+        Working through the parts one at a time needs that much less room for shuffle files. If
+        `bundled`, a row has a `bundle` of such documents and their distinct `used_ids`.
         """
+        id_type, schema = self.id_type, arrow_schema_of(_BUNDLES)
+
+        def lay_out(block: pa.Table, filled: pa.Table) -> pa.Table:
+            pa.default_memory_pool().release_unused()
+            bundles = _ids_by_position(block, filled, id_type)
+            return pa.Table.from_batches([pa.record_batch(row, schema) for row in bundles], schema)
+
         blocks = self.blocks.where(f"turn % {n_parts} = {part}")
-        slots = blocks.selectExpr("block_id", "posexplode(words) AS (slot, word)")
-        filled = salted_join(slots, self.table, ["word"], sizes="n_blocks")
-        by_block = aggregate(filled, ["block_id"], filled="collect_list(struct(slot, ids))")
-        complete = blocks.drop("words").join(by_block.hint("merge"), "block_id", "left")
-        return complete.mapInArrow(partial(_ids_by_position, self.id_type), _ENCODED)
+        slots = blocks.selectExpr("block_id AS owner", "posexplode(words) AS (slot, word)")
+        joined = salted_join(slots, self.table, ["word"], sizes="n_blocks")
+        by_owner = joined.select("owner", "slot", "ids").groupBy("owner")
+        complete = blocks.drop("words").groupBy("block_id").cogroup(by_owner)
+        encoded = complete.applyInArrow(lay_out, _BUNDLES)
+        return encoded if bundled else encoded.selectExpr("inline(bundle)")
 
 
 def index_words(documents: DataFrame, tokenizer: str, block_words: int = 2**22) -> WordIndex:
@@ -97,12 +105,14 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     The distinct ids of each row are joined to the vocabulary, which is broadcast. That keeps a
     row's pieces together, so they are laid out by position without a shuffle. Null `ids` count as
     empty, and an id that is null or outside the vocabulary adds nothing to the text.
+
+    The rows are single documents or, for a far smaller join, the bundles of `WordIndex.encode`.
     """
     decoder = load_tokenizer(tokenizer).decoder
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for joined in _whole_documents(batches):
-            rows = joined["document"].drop_null()
+        for joined in _whole_bundles(batches):
+            rows = joined["bundle"].flatten()
             pieces = _pieces_by_position(rows.field("ids"), joined)
             texts = (
                 pa.array([decoder.decode(row) for row in pieces.to_pylist()], pa.string())
@@ -111,80 +121,113 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
             )
             yield pa.RecordBatch.from_struct_array(rows).append_column("text", texts)
 
+    # One generator gives a row for the bundle and one for each id, so no step copies the bundle.
+    first = "array(named_struct('bundle', bundle, 'id', int(NULL)))"
+    others = "transform(used_ids, id -> named_struct('bundle', NULL, 'id', id))"
+    used = _as_bundles(encoded).selectExpr(f"inline_outer(concat({first}, {others}))")
+    joined = used.join(F.broadcast(_vocabulary(encoded.sparkSession, tokenizer)), "id", "left")
+    return joined.mapInArrow(assemble, f"{_ENCODED}, text string")
+
+
+def _as_bundles(encoded: DataFrame) -> DataFrame:
+    if encoded.columns == arrow_schema_of(_BUNDLES).names:
+        return encoded
     typed = project(
         encoded.where("doc_id IS NOT NULL"),
         doc_id="bigint(doc_id)",
         ids="coalesce(cast(ids AS array<int>), array())",
     )
-    used = typed.selectExpr("*", "posexplode_outer(array_distinct(ids)) AS (serial, id)")
-    joined = used.join(F.broadcast(_vocabulary(encoded.sparkSession, tokenizer)), "id", "left")
-    marked = project(joined, "id", "piece", document="if(serial > 0, NULL, struct(doc_id, ids))")
-    return marked.mapInArrow(assemble, f"{_ENCODED}, text string")
+    return project(typed, bundle="array(struct(doc_id, ids))", used_ids="array_distinct(ids)")
 
 
 def _blocks(texts: DataFrame, block_words: int) -> DataFrame:
     schema = arrow_schema_of(_BLOCKS)
 
-    def block_of(serial: int, rows: pa.RecordBatch) -> pa.RecordBatch:
-        words, slots = _distinct_words(rows["words"].flatten())
+    def block_of(serial: int, held: list[tuple]) -> pa.RecordBatch:
+        doc_ids, occurrences, n_words = zip(*held)
+        words, slots = _distinct_words(pa.chunked_array(occurrences))
         block = {
             "serial": [serial],
-            "doc_ids": [rows["doc_id"].to_numpy()],
-            "n_words": [pc.list_value_length(rows["words"]).to_numpy()],
+            "doc_ids": [np.concatenate(doc_ids)],
+            "n_words": [np.concatenate(n_words)],
             "slots": [_compress(slots)],
-            "words": pa.ListArray.from_arrays([0, len(words)], words),
+            "words": pa.ListArray.from_arrays([0, len(words)], words.cast(pa.string())),
         }
         return pa.record_batch(block, schema)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         serial, held, weight = 0, [], 0
-        for batch in batches:
-            weights = pc.list_value_length(batch["words"]).to_numpy() + 1
-            for rows in portions(weights, min(block_words, _WORDS_AT_ONCE)):
-                held.append(batch[rows])
-                weight += weights[rows].sum()
-                if weight >= block_words:
-                    yield block_of(serial, pa.concat_batches(held))
-                    serial, held, weight = serial + 1, [], 0
+        for batch in in_slices(batches, budget=min(block_words, SLICE_BYTES)):
+            words, n_words = _split(batch["text"])
+            held.append((batch["doc_id"].to_numpy().copy(), words, n_words))
+            weight += len(words) + len(batch)
+            if weight >= block_words:
+                yield block_of(serial, held)
+                serial, held, weight = serial + 1, [], 0
         if held:
-            yield block_of(serial, pa.concat_batches(held))
+            yield block_of(serial, held)
+        held.clear()
+        pa.default_memory_pool().release_unused()
 
-    split = project(texts, "doc_id", words=f"regexp_extract_all(text, {literal(_WORD)}, 0)")
     return project(
-        split.mapInArrow(gather, _BLOCKS),
+        texts.mapInArrow(gather, _BLOCKS),
         "* EXCEPT (serial)",
         block_id="monotonically_increasing_id()",
         turn="spark_partition_id() + serial",
     )
 
 
-def _distinct_words(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, and how many each text has.
+
+    A word ends at ASCII white space, or where one of the stops follows an ASCII letter.
+    """
+    data = Ragged.of_bytes(texts)
+    is_visible, is_letter = ~is_white(data.values), (data.values | 0x20) - ord("a") < 26
+    is_stop = np.logical_or.reduce([data.values == stop for stop in STOPS.encode()])
+    is_cut = np.ones(len(data.values) + 1, bool)
+    is_cut[1:-1] = ~is_visible[:-1] | (is_letter[:-1] & is_stop[1:])
+    is_cut[data.offsets] = True
+    is_start = is_cut[:-1] & is_visible
+    n_words = np.diff(np.searchsorted(np.flatnonzero(is_start), data.offsets))
+    visible = np.flatnonzero(is_visible)
+    sizes = np.diff(np.flatnonzero(is_start[visible]), append=len(visible))
+    return Ragged(data.values[visible], sizes).to_binary(), n_words.astype(np.int32)
+
+
+def _distinct_words(words: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     """The distinct words and each occurrence's slot, in an order in which both compress well."""
-    coded = words.dictionary_encode()
-    rarity = -np.log2(np.bincount(coded.indices.to_numpy())).astype(int)
-    ranking = pa.table({"rarity": rarity, "word": coded.dictionary})
+    coded = words.dictionary_encode().chunks or [words.chunk(0).dictionary_encode()]
+    distinct, codes = coded[0].dictionary, [chunk.indices.to_numpy() for chunk in coded]
+    counts = np.zeros(len(distinct), np.int64)
+    for some in codes:
+        np.add.at(counts, some, 1)
+    ranking = pa.table({"rarity": -np.log2(counts).astype(int), "word": distinct})
     order = pc.sort_indices(ranking, [("rarity", "ascending"), ("word", "ascending")])
     slot_of_code = np.argsort(order.to_numpy()).astype(np.int32)
-    return coded.dictionary.take(order), slot_of_code[coded.indices.to_numpy()]
-
-
-def _ids_by_position(id_type: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-        filled = block["filled"].flatten()
-        by_slot = filled.field("ids").take(pc.sort_indices(filled.field("slot")))
-        doc_ids, n_words = block["doc_ids"].flatten(), block["n_words"].flatten().to_numpy()
-        first_words = offsets_of(n_words)
-        slots = _decompress(block["slots"][0].as_buffer(), int(first_words[-1]))
-        for rows in portions(n_words, _WORDS_AT_ONCE):
-            words = by_slot.take(slots[first_words[rows.start] : first_words[rows.stop]])
-            ids, ids_per_word = Ragged.of_bytes(words, id_type)
-            by_row = Ragged(ids.astype(np.int32), Ragged(ids_per_word, n_words[rows]).sums())
-            yield pa.record_batch({"doc_id": doc_ids[rows], "ids": by_row.to_lists()})
+    return distinct.take(order), np.concatenate([slot_of_code[some] for some in codes])
+
+
+def _ids_by_position(block: pa.Table, filled: pa.Table, id_type: str) -> Iterator[dict]:
+    """The columns of each bundle of one block, given the `ids` of its every `slot`."""
+    by_slot = filled["ids"].take(pc.sort_indices(filled["slot"])).combine_chunks()
+    doc_ids, n_words = block["doc_ids"][0].values, block["n_words"][0].values.to_numpy()
+    first_words = offsets_of(n_words)
+    slots = _decompress(block["slots"][0].as_buffer(), int(first_words[-1]))
+    for rows in portions(n_words + 1, _WORDS_AT_ONCE):
+        words = by_slot.take(slots[first_words[rows.start] : first_words[rows.stop]])
+        ids, ids_per_word = Ragged.of_bytes(words, id_type)
+        by_row = Ragged(ids.astype(np.int32), Ragged(ids_per_word, n_words[rows]).sums())
+        bundle = pa.StructArray.from_arrays([doc_ids[rows], by_row.to_lists()], ["doc_id", "ids"])
+        yield {
+            "bundle": pa.ListArray.from_arrays([0, len(bundle)], bundle),
+            "used_ids": [np.flatnonzero(np.bincount(ids)).astype(np.int32)],
+        }
 
 
 def _compress(slots: np.ndarray) -> bytes:
     """Bytes of the same significance are stored together, where the upper ones are mostly zero."""
-    planes = slots.astype("<i4").view(np.uint8).reshape(-1, 4).T
+    planes = slots.astype("<i4", copy=False).view(np.uint8).reshape(-1, 4).T
     return pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
@@ -199,11 +242,11 @@ def _vocabulary(spark: SparkSession, tokenizer: str) -> DataFrame:
     return spark.createDataFrame(pa.table(columns))
 
 
-def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches that begin with a row that carries a `document`."""
+def _whole_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that begin with a row that carries a `bundle`."""
     held = []
     for batch in batches:
-        firsts = pc.indices_nonzero(batch["document"].is_valid())
+        firsts = pc.indices_nonzero(batch["bundle"].is_valid())
         if held and len(firsts):
             last = firsts[-1].as_py()
             yield pa.concat_batches([*held, batch[:last]])
