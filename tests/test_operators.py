@@ -12,7 +12,7 @@ from tests.messages import rows_of
 from waybill.operators import folding, ordering, sizing, skew
 from waybill.operators.components import least_connected
 from waybill.operators.frames import local_frame
-from waybill.operators.lookups import key_set, matching, not_yet_in
+from waybill.operators.lookups import KeyFilter, key_set, matching, not_yet_in, sifted
 from waybill.operators.upsert import upsert
 
 SCHEMA = "key string, place bigint, value bigint, items array<string>"
@@ -181,6 +181,15 @@ def test_a_key_set_is_broadcast_only_below_the_limit(spark, limit, is_broadcast)
     assert ("BroadcastHashJoin" in found._jdf.queryExecution().toString()) == is_broadcast
 
 
+def test_many_keys_are_not_broadcast_and_yet_few_rows_are_shuffled(harsh_spark, monkeypatch):
+    monkeypatch.setattr(sizing, "SMALL_BYTES", 0)
+    rows = harsh_spark.range(200_000).selectExpr("md5(string(id)) AS key", "id")
+    keys = key_set(rows.where("id < 40000").select("key"))
+    assert "Broadcast" not in matching(rows, keys)._jdf.queryExecution().executedPlan().toString()
+    assert KeyFilter(keys).candidates(rows).count() < 41_000
+    assert rows_of(sifted(rows, keys), "count(*)", "max(id)") == [(40_000, 39_999)]
+
+
 @pytest.mark.parametrize("small_bytes", [0, 2**30])
 def test_known_rows_are_left_out(spark, monkeypatch, small_bytes):
     monkeypatch.setattr(sizing, "SMALL_BYTES", small_bytes)

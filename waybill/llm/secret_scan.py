@@ -17,7 +17,7 @@ from waybill.llm.id_sets import ID_BIT, ID_BLOCK
 from waybill.llm.spans import editable, let, replace_spans, running
 from waybill.llm.trigram_index import ANYTHING, Query, trigram_postings, trigram_query
 from waybill.operators.frames import aggregate, project
-from waybill.operators.lookups import key_set
+from waybill.operators.lookups import MAX_BROADCAST_BYTES, key_set
 
 
 @dataclass(frozen=True)
@@ -95,7 +95,7 @@ def _scan(
     rows = editable(documents)
     if indexed:
         postings = trigram_postings(documents) if postings is None else postings
-        candidates = key_set(_candidates(postings, indexed))
+        candidates = key_set(_candidates(postings, indexed), MAX_BROADCAST_BYTES)
         rows = project(rows, "*", id_block=ID_BLOCK).join(candidates, "id_block", "left")
 
     by_rule = [
