@@ -120,6 +120,13 @@ def test_a_long_history_is_read_only_near_the_new_paths(spark, warehouse, monkey
     assert rows_of(near, "file_path") == [(FIRST["file_path"],)]
 
 
+def test_a_task_reads_neighbouring_files_in_order(spark, tmp_path):
+    deliver(tmp_path, [landing_file(f"stream{n % 6}", str(n), "{}") for n in range(120)])
+    files = landing.read_landing_folder(spark, str(tmp_path))
+    paths, tasks = zip(*files.selectExpr("file_path", "spark_partition_id()").collect())
+    assert list(paths) == sorted(paths) and (len(paths), len(set(tasks))) == (120, 3)
+
+
 def test_tasks_follow_the_listed_bytes(spark):
     assert landing.tasks_to_open(spark.range(1000).selectExpr("bigint(1e9) AS n_bytes")) > 7000
 
