@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tests.messages import at
+from tests.messages import at, rows_of
 from waybill.plans import curated
 from waybill.plans.batches import Job
 from waybill.plans.cleansed import cleanse_deliveries, merge_newer
@@ -14,7 +14,7 @@ from waybill.plans.events import stage, typed_events
 from waybill.queries.catalog import all_queries
 from waybill.sources.warehouse import open_tables
 from waybill.streams import PRODUCTS, STATUS
-from waybill.tables import CUR_STATUS, PATH_LIST
+from waybill.tables import CUR_PRODUCT, CUR_STATUS, PATH_LIST, ROOT_KEY
 
 QUERIES = all_queries()
 
@@ -102,6 +102,16 @@ def test_product_winners_are_chosen_without_their_lists(session, folder):
     assert per_line and not any(PATH_LIST in step for step in per_line)
 
 
+def test_product_updates_reach_their_merge_in_one_shuffle(session, folder, monkeypatch):
+    monkeypatch.setattr(curated, "BYTES_PER_SHARD", 200)
+    tables = open_tables(session, folder)
+    latest = stage(typed_events(tables.read(PRODUCTS.cleansed), PRODUCTS), [ROOT_KEY])
+    updates = curated.product_updates(latest, at(0))
+    merged = curated.merge_replacing(CUR_PRODUCT, tables.read(CUR_PRODUCT), updates)
+    assert plan_of(merged).count("Exchange") == plan_of(updates).count("Exchange") + 1
+    assert rows_of(updates) == rows_of(curated.product_rows(latest, at(0)))
+
+
 def test_allocations_are_compared_within_their_rows(session, folder):
     plan = plan_of(QUERIES["allocation_changes"](session, folder))
     assert not re.search("Exchange.*product_id", plan)
