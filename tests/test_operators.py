@@ -13,7 +13,7 @@ from waybill.operators import folding, ordering, sizing, skew
 from waybill.operators.components import least_connected
 from waybill.operators.frames import local_frame
 from waybill.operators.lookups import KeyFilter, key_set, matching, not_yet_in, sifted
-from waybill.operators.upsert import upsert
+from waybill.operators.upsert import merge_repeated_keys, upsert
 
 SCHEMA = "key string, place bigint, value bigint, items array<string>"
 
@@ -174,6 +174,17 @@ def test_upsert_inserts_merges_keeps_and_deletes(spark):
     assert rows_of(merged) == [(1, None, 6, 2), (2, "a", 5, 2), (4, None, 5, 1), (5, "b", 1, 1)]
 
 
+def test_only_repeated_keys_go_through_a_merge(harsh_spark, monkeypatch):
+    def merge(stored, batch):
+        return stored.union(batch).groupBy("id").count().selectExpr("id", "int(count) AS n_merged")
+
+    monkeypatch.setattr(sizing, "SMALL_BYTES", 0)
+    stored = harsh_spark.range(100).selectExpr("id", "0 AS n_merged")
+    batch = harsh_spark.range(98, 202).selectExpr("least(id, 199) AS id", "0 AS n_merged")
+    merged = merge_repeated_keys(stored, batch, ["id"], merge, lambda rows: rows)
+    assert sorted(rows_of(merged)) == [(n, {98: 2, 99: 2, 199: 3}.get(n, 0)) for n in range(200)]
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10_000, True), (100, False)])
 def test_a_key_set_is_broadcast_only_below_the_limit(spark, limit, is_broadcast):
     found = matching(spark.range(1000), key_set(spark.range(990, 1010), limit))
