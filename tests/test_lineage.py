@@ -11,6 +11,7 @@ from waybill.jobs.lineage_rows import keep_lineage_as_rows
 from waybill.jobs.models import build_models
 from waybill.jobs.pipeline import STAGES, run_pipeline
 from waybill.jobs.retract import retract_files
+from waybill.operators import lookups, sizing
 from waybill.operators.frames import project
 from waybill.operators.lookups import key_set
 from waybill.queries.quality import lineage_by_source_file, merge_lineage_lists
@@ -110,3 +111,19 @@ def test_after_a_retraction_all_is_as_if_the_files_had_never_come(spark, warehou
         assert (sum(deleted.values()), deleted[QUARANTINE.name]) == (n_deleted, n_rejected)
         for table in LAYER_TABLES:
             assert rows_of(warehouse.read(table)) == rows_of(clean.read(table)), table.name
+
+
+def test_a_large_retraction_sifts_the_tables_before_it_joins_them(spark, warehouse, monkeypatch):
+    def candidates(key_filter, rows):
+        sifted_columns.update(rows.columns)
+        return unwatched(key_filter, rows)
+
+    good, bad = products_file("1", "e1", "a", {"x": 1}), products_file("2", "e2", "a", {"y": 2})
+    run_pipeline(warehouse, as_frame(spark, [good, bad]), options=OPTIONS)
+    sifted_columns, unwatched = set(), lookups.KeyFilter.candidates
+    monkeypatch.setattr(lookups.KeyFilter, "candidates", candidates)
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(sizing, "SMALL_BYTES", 0)
+    retract_files(warehouse, as_frame(spark, [bad]), OPTIONS.run_time)
+    assert rows_of(warehouse.read(CUR_PRODUCT), "product_id", "product_qty") == [("x", 1)]
+    assert {"payload", "lines", "shipment_product_uuid"} <= sifted_columns

@@ -13,7 +13,7 @@ from waybill.jobs.lineage_rows import divert_lineage
 from waybill.jobs.repairs import delete_loaded_rows
 from waybill.jobs.run_log import read_progress
 from waybill.operators.frames import project, union_all
-from waybill.operators.lookups import key_set, matching
+from waybill.operators.lookups import key_set, sifted
 from waybill.operators.upsert import upsert
 from waybill.plans import curated
 from waybill.plans.batches import DEFAULT_ENVIRONMENT, Job, jobs_of
@@ -56,7 +56,7 @@ def retract_files(
         def cleanse_again(stream: Stream) -> DataFrame:
             """Returns the shipment of every delivery, withdrawn or not, of the affected events."""
             events = key_set(warehouse.read_matching(stream.raw, paths).select("event_id"))
-            rows = cleanse_deliveries(matching(taken("cleanse", stream), events), stream, run_time)
+            rows = cleanse_deliveries(sifted(taken("cleanse", stream), events), stream, run_time)
             _replace(transaction, stream.cleansed, rows, events)
             deliveries = warehouse.read_matching(stream.raw, events)
             return typed_deliveries(deliveries, stream).select(ROOT_KEY)
@@ -77,7 +77,7 @@ def _curate_again(
     run_time: datetime,
 ) -> None:
     def events_of(stream: Stream, chosen: DataFrame) -> DataFrame:
-        theirs = matching(all_events[stream], chosen)
+        theirs = sifted(all_events[stream], chosen)
         return materialize(divert_lineage(transaction, theirs, stream))
 
     def start_over(stream: Stream) -> DataFrame:
@@ -91,7 +91,7 @@ def _curate_again(
         """A key that one of the shipments held or now claims may belong to another one."""
         held = transaction.read_matching(CUR_PRODUCT, shipments).select(PRODUCT_KEY)
         open_keys = key_set(held.union(product_claims(events[PRODUCTS]).select(PRODUCT_KEY)))
-        claims = matching(product_claims(all_events[PRODUCTS]), open_keys)
+        claims = sifted(product_claims(all_events[PRODUCTS]), open_keys)
         latest = stage(events_of(PRODUCTS, key_set(claims.select(ROOT_KEY))), [ROOT_KEY])
         rows = curated.product_rows(materialize(latest), run_time, keys=open_keys)
         _replace(transaction, CUR_PRODUCT, rows, open_keys)
